@@ -1,0 +1,14 @@
+"""Each query's result stated in plain DuckDB SQL, against which the Spark version is tested."""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def plain_sql(query: Callable) -> str | None:
+    """The text of the ``.sql`` file that is named after the query and lies beside its code.
+
+    It reads the input tables by their names. Estimates and models have none.
+    """
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
