@@ -1,13 +1,15 @@
 """Date keys, calendar attributes and HHMM clock times."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aeromart.functions.columns import ColumnLike, as_column
+from aeromart.functions.columns import ColumnLike, any_of, as_column
 
 SUNDAY, SATURDAY = 1, 7
+MAX_DATE_RANGES = 24
 
 
 def date_key(day: ColumnLike) -> Column:
@@ -20,15 +22,9 @@ def month_key(day: ColumnLike) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def date_from_key(key: ColumnLike) -> Column:
-    """The day that a ``yyyymmdd`` integer names, or null if there is no such day."""
-    key = as_column(key)
-    key = F.when(key.between(1_01_01, 9999_12_31), key)
-    months = (F.floor(key / 10_000) - 1970) * 12 + F.floor(key / 100) % 100 - 1
-    first = F.add_months(F.date_from_unix_date(F.lit(0)), months.cast("int"))
-    day = F.date_add(first, (key % 100 - 1).cast("int"))
-    # An impossible month or day overflows into another date, whose key then differs.
-    return F.when(date_key(day) == key, day)
+def _first_day(month: Column) -> Column:
+    months_since_epoch = (F.floor(month / 100) - 1970) * 12 + F.pmod(month, F.lit(100)) - 1
+    return F.add_months(F.date_from_unix_date(F.lit(0)), months_since_epoch.cast("int"))
 
 
 def month_start(day: ColumnLike) -> Column:
@@ -36,6 +32,17 @@ def month_start(day: ColumnLike) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: ColumnLike, months: Collection[int | None]) -> Column:
+    """Whether the date lies in one of the ``yyyymm`` months; None stands for a null date."""
+    day, keys = as_column(day), [month for month in months if month is not None]
+    chosen = month_key(day).isin(keys)
+    if 0 < len(keys) <= MAX_DATE_RANGES:
+        # Adds nothing to the result, but lets a scan skip files by their date statistics.
+        firsts = [_first_day(F.lit(key)) for key in keys]
+        chosen &= any_of(day.between(first, F.last_day(first)) for first in firsts)
+    return chosen | day.isNull() if None in months else chosen
+
+
 def calendar_attributes(day: ColumnLike) -> dict[str, Column]:
     """Calendar columns by name. Names are English, and weekdays count from 1 for Sunday."""
     return {
@@ -69,9 +76,8 @@ def clock_hour(hhmm: ColumnLike) -> Column:
 
 def clock_time(hhmm: ColumnLike) -> Column:
     """An HHMM integer as ``HH:mm:00``; null for 2400 and for impossible times."""
-    hours = F.lpad(clock_hour(hhmm).cast("string"), 2, "0")
-    minutes = F.lpad((as_column(hhmm) % 100).cast("string"), 2, "0")
-    return F.when(is_clock_time(hhmm), F.concat(hours, F.lit(":"), minutes, F.lit(":00")))
+    padded = F.lpad(as_column(hhmm).cast("string"), 4, "0")
+    return F.when(is_clock_time(hhmm), F.concat(F.overlay(padded, F.lit(":"), 3, 0), F.lit(":00")))
 
 
 def timestamp_literal(moment: datetime) -> Column:

@@ -89,7 +89,8 @@ def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     existed, exists = F.col("first.op_code") != INSERT, F.col("last.op_code") != DELETE
     net_op = F.when(existed & exists, "UPDATE").when(exists, "INSERT").otherwise("DELETE")
-    return histories.where(existed | exists).select(*keys, net_op.alias("net_op"), "changes", "last.*")
+    changed = histories.where(existed | exists)
+    return changed.select(*keys, net_op.alias("net_op"), "changes", "last.*")
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,10 +117,12 @@ def version_history(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str]
     commits = last_changes(changes.select(*columns, *POSITION), [*keys, "start_lsn"]).select(
         *columns, F.col("start_lsn").alias("from_lsn"), is_operation(DELETE).alias("deleted")
     )
-    originals = snapshot.withColumns({"from_lsn": F.lit(None).cast("bigint"), "deleted": F.lit(False)})
+    originals = snapshot.withColumns(
+        {"from_lsn": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+    )
     # Most rows never change; they have one version and needn't be sorted.
     changed_keys = commits.select(*keys).distinct()
-    unchanged = lookup(originals, changed_keys, keys, "left_anti").withColumn("version_no", F.lit(1))
+    unchanged = lookup(originals, changed_keys, keys, "left_anti")
     events = union_all([lookup(originals, changed_keys, keys, "left_semi"), commits])
     sequenced = in_sequence(
         events,
@@ -128,7 +131,9 @@ def version_history(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str]
         running={"version_no": (~F.col("deleted")).cast("int")},
         following={"next": F.struct("from_lsn", "deleted")},
     )
-    versions = sequenced.where(~F.col("deleted")).unionByName(unchanged, allowMissingColumns=True)
+    versions = sequenced.where(~F.col("deleted")).unionByName(
+        unchanged.withColumn("version_no", F.lit(1)), allowMissingColumns=True
+    )
     ended_by = F.when(F.col("next.deleted"), "DELETE").when(F.col("next").isNotNull(), "CHANGE")
     return versions.select(
         *keys,

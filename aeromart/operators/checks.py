@@ -29,7 +29,9 @@ def find_orphans(fact: DataFrame, relationships: Mapping[str, Relationship]) ->
     """
     flagged = fact
     for role, link in relationships.items():
-        flagged = with_membership(flagged, link.foreign_key, link.dimension, link.key, f"_has_{role}")
+        flagged = with_membership(
+            flagged, link.foreign_key, link.dimension, link.key, f"_has_{role}"
+        )
     lacks = {role: ~F.col(f"_has_{role}") for role in relationships}
     orphans = flagged.where(any_of(lacks.values()))
     return orphans.select(*fact.columns, labels_where(lacks).alias("orphan_roles"))

@@ -97,7 +97,7 @@ def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Conversion:
-    """How a text column becomes a typed one. Outer spaces and ``ignored`` characters don't count."""
+    """How a text column becomes a typed one, without outer spaces and ``ignored`` characters."""
 
     source: str
     target: str
@@ -149,16 +149,19 @@ def convert_types(
     if on_error == "null":
         return typed.select(*columns)
 
-    def finding(name: str, rule: Conversion) -> Column:
-        kind = rule.error(F.col(name))
-        details = F.struct(
+    kinds = [rule.error(F.col(name)) for name, rule in values.items()]
+    findings = [
+        F.struct(
             F.lit(rule.source).alias("field_name"),
             F.col(rule.source).alias("raw_value"),
             kind.alias("error_kind"),
         )
-        return F.when(kind.isNotNull(), F.array(details)).otherwise(F.array())
-
-    errors = F.concat(*[finding(name, rule) for name, rule in values.items()])
+        for rule, kind in zip(conversions, kinds, strict=True)
+    ]
+    # Only bad rows reach the filter. Its presence also makes Spark compile this wide projection
+    # into small methods, in place of one that is too long for the JVM to optimize.
+    failed = F.filter(F.array(*findings), lambda finding: finding["error_kind"].isNotNull())
+    errors = F.when(F.coalesce(*kinds).isNotNull(), failed).otherwise(F.array())
     recorded = typed.select(*columns, errors.alias(CONVERSION_ERRORS))
     if on_error == "record":
         return recorded

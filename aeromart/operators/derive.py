@@ -49,7 +49,9 @@ def with_record_hash(df: DataFrame, cols: Sequence[str], encoding: str = UTF8) -
     return with_row_key(df, cols, "record_hash", encoding)
 
 
-def with_clock_time(df: DataFrame, cols: Mapping[str, str], as_timestamp: bool = False) -> DataFrame:
+def with_clock_time(
+    df: DataFrame, cols: Mapping[str, str], as_timestamp: bool = False
+) -> DataFrame:
     """Add a time of day for HHMM integers; ``cols`` maps each new column to its source.
 
     The time is ``HH:mm:00`` text, or a timestamp on 1970-01-01 with ``as_timestamp``.

@@ -1,9 +1,9 @@
 """Building and maintaining dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import timestamp_literal
@@ -55,17 +55,29 @@ def union_roles(df: DataFrame, roles: Roles, key: str) -> DataFrame:
     # Hashing the repeats away first leaves the sort behind a minimum of texts almost no work.
     spellings = mentions.where(F.col(key).isNotNull()).distinct()
     members = spellings.withColumn(key, clean_code(key))
-    preferred = [
-        F.coalesce(*[F.min(F.when(F.col("_role") == role, F.col(name))) for role in roles]).alias(name)
-        for name in attributes
-    ]
-    return members.groupBy(key).agg(*preferred) if preferred else members.select(key).distinct()
+    if not attributes:
+        return members.select(key).distinct()
 
+    def preferred(name: str) -> Column:
+        least = [F.min(F.when(F.col("_role") == role, F.col(name))) for role in roles]
+        return F.coalesce(*least).alias(name)
 
-def extend_dimension(dim: DataFrame, df: DataFrame, roles: Roles, key: str) -> DataFrame:
-    """The dimension plus the members that the rows name and it lacks, marked ``is_new``."""
-    members = union_roles(df, roles, key).withColumn("is_new", F.lit(True))
-    return insert_missing(dim.withColumn("is_new", F.lit(False)), members, [key])
+    return members.groupBy(key).agg(*map(preferred, attributes))
+
+
+def extend_dimension(
+    dim: DataFrame,
+    df: DataFrame,
+    roles: Roles,
+    key: str,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The dimension plus the members that the rows name and it lacks.
+
+    ``complete`` adds further columns, such as keys and stamps, to the new members.
+    """
+    members = union_roles(df, roles, key)
+    return insert_missing(dim, complete(members) if complete else members, [key])
 
 
 def scd1_apply(

@@ -4,6 +4,7 @@ Every few steps the state is written to the shared folder. That keeps plans shor
 executor's work be redone from there, and gives the test for convergence at no extra pass.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from aeromart.operators.joins import lookup, union_all
 from aeromart.sources.scratch import materialize, materialize_and_measure
 
-RANK_STEPS_PER_WRITE = 8
+RANK_STEPS_PER_WRITE = 7
 HOPS_PER_WRITE = 4
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """PageRank over edges with a positive ``weight``: ``node``, its ``out_weight`` and ``score``.
 
     Nodes without outgoing edges spread their score evenly. Scores add up to 1, and each is within
@@ -44,21 +45,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
     )
     moves = _moves(edges, nodes, damping, even_share)
     moves = materialize(moves.unionByName(restarts, allowMissingColumns=True), "moves")
-    received = F.coalesce("restart", F.col("share") * F.col("score"))
-    own_score = F.when(F.col("restart").isNotNull(), F.col("score"))
-    change = F.when(F.col("node").isNotNull(), F.abs(F.col("score") - F.col("before")))
+    received = F.sum(F.coalesce("restart", F.col("share") * F.col("score")))
+    is_own = F.col("restart").isNotNull()
+    own = {name: F.sum(F.when(is_own, F.col(name))) for name in ("score", "before")}
+    change = F.when(F.col("node").isNotNull(), F.abs(F.col("received") - F.col("before")))
+
+    # Over-relaxation (second-order Richardson iteration) needs about a third of the steps where
+    # traffic runs both ways. It is given up as soon as it does worse than plain steps must.
+    boost = 2 / (1 + math.sqrt(1 - damping**2))
+    scores, last_change = scores.withColumn("before", F.col("score")), math.inf
     while True:
         for _ in range(RANK_STEPS_PER_WRITE):
-            senders = scores.select(F.col("node").alias("src"), "score")
+            senders = scores.select(F.col("node").alias("src"), "score", "before")
             scores = (
                 lookup(moves, senders, ["src"], "inner", nulls_match=True)
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(received).alias("score"), F.sum(own_score).alias("before"))
+                .agg(
+                    received.alias("received"),
+                    (boost * received + (1 - boost) * own["before"]).alias("score"),
+                    own["score"].alias("before"),
+                )
             )
         scores, greatest_change = materialize_and_measure(scores, "scores", F.max(change))
         # A score's relative error is at most the greatest change relative to the restart share.
         if (greatest_change or 0) <= tolerance * (1 - damping) * even_share:
-            return lookup(nodes, scores.select("node", "score"), ["node"], "inner")
+            final = scores.select("node", F.col("received").alias("score"))
+            return lookup(nodes, final, ["node"], "inner")
+        if greatest_change > last_change * damping**RANK_STEPS_PER_WRITE:
+            boost = 1.0
+        last_change = greatest_change
 
 
 def _with_pool(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -71,7 +86,7 @@ def _with_pool(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 def _moves(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
     """The damped share of its score that each node, and the pool of dead ends, passes on."""
     weighted = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
-    along_edges = weighted.select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+    along_edges = weighted.selectExpr("src", "dst", "weight / out_weight AS share")
     from_pool = nodes.select(
         F.lit(None).alias("src"), F.col("node").alias("dst"), F.lit(even_share).alias("share")
     )
@@ -118,26 +133,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014) need logarithmically many passes even on
     long chains, and never add edges.
     """
-    links = _downward(edges.select(F.col("src").alias("node"), F.col("dst").alias("other")))
+    links = _downward(edges, "src", "dst")
     while True:
         links = materialize(links, "links")
-        both_ways = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        neighbourhoods = (
+            links.union(links.select("other", "node"))
+            .groupBy("node")
+            .agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree"))
+        )
         # In a finished star, a node with a lesser neighbour has no other neighbour.
-        neighbours = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-        if neighbours.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+        unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
+        if neighbourhoods.where(unsettled).isEmpty():
             return links.withColumnRenamed("other", "component")
 
         # Large star: link every node's greater neighbours to the least node around it.
-        lowest = neighbours.select(F.col("node").alias("other"), F.least("node", "least").alias("least"))
-        links = _downward(lookup(links, lowest, ["other"], "inner").select("node", F.col("least").alias("other")))
+        around_other = neighbourhoods.select(F.col("node").alias("other"), "least")
+        links = _downward(lookup(links, around_other, ["other"], "inner"), "node", "least")
         # Small star: link every node and its lesser neighbours to the least of them.
         lowest = links.groupBy("node").agg(F.min("other").alias("least"))
-        rewired = lookup(links, lowest, ["node"], "inner")
-        moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-        links = _downward(rewired.select(moved.alias("node"), F.col("least").alias("other")))
+        siblings = lookup(links, lowest, ["node"], "inner").select("other", "least")
+        links = _downward(lowest.union(siblings), "node", "least")
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its greater end to its lesser."""
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
+def _downward(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each edge once, from its greater end, ``node``, to its lesser, ``other``."""
+    ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
+    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()

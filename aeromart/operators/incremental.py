@@ -1,11 +1,12 @@
-"""Idempotent writes into stored tables that read and replace only the partitions a batch touches."""
+"""Idempotent writes that read and replace only the stored partitions that a batch touches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from aeromart.functions.columns import ColumnLike
 from aeromart.operators.joins import lookup
-from aeromart.operators.merge import merge_latest, missing_rows
+from aeromart.operators.merge import merge_latest
 from aeromart.operators.ordering import dedupe_latest
 from aeromart.sources.warehouse import UNPARTITIONED, Table
 
@@ -18,7 +19,7 @@ def unseen_rows(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFram
         stored = table.read(table.partitions_of(batch))
     else:
         return batch
-    return missing_rows(stored, batch, keys, nulls_match=True)
+    return lookup(batch, stored.select(*keys), keys, "left_anti", nulls_match=True)
 
 
 def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
@@ -29,7 +30,7 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
 def upsert_latest(
     table: Table,
     batch: DataFrame,
-    keys: Sequence[str],
+    key_values: Sequence[ColumnLike],
     order_by: Sequence[str],
     keys_move: bool = False,
 ) -> int:
@@ -38,13 +39,20 @@ def upsert_latest(
     Set ``keys_move`` if a new version can fall in another partition than the old one. The stored
     key columns are then searched for the partitions that the batch's keys may leave.
     """
-    batch = table.conform(batch)
+    columns = [name for name in batch.columns if name in table.spec.columns]
+    computed = {f"_key_{i}": key for i, key in enumerate(key_values) if isinstance(key, Column)}
+    keys = [*computed, *(key for key in key_values if isinstance(key, str))]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(*columns).withColumns(computed)
+
+    involved = batch = keyed(batch)
     if not table.partitions():
         return table.replace_partitions(dedupe_latest(batch, keys, order_by))
-    involved = batch
     if keys_move:
-        old = lookup(table.read(), batch.select(*keys).distinct(), keys, "left_semi", True)
+        batch_keys = batch.select(*keys).distinct()
+        old = lookup(keyed(table.read()), batch_keys, keys, "left_semi", nulls_match=True)
         involved = batch.unionByName(old)
     touched = table.partitions_of(involved)
-    merged = merge_latest(table.read(touched), batch, keys, order_by)
+    merged = merge_latest(keyed(table.read(touched)), batch, keys, order_by)
     return table.replace_partitions(merged, touched)

@@ -17,11 +17,9 @@ class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once, so the outcome would be arbitrary."""
 
 
-def missing_rows(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks. Repeats within the source all count."""
-    return lookup(source, target.select(*keys).distinct(), keys, "left_anti", nulls_match)
+    return lookup(source, target.select(*keys).distinct(), keys, "left_anti")
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,9 +29,8 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Assign new values on the rows that meet the condition."""
-    return df.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
-    )
+    updated = {name: F.when(condition, value) for name, value in assignments.items()}
+    return df.withColumns({name: new.otherwise(F.col(name)) for name, new in updated.items()})
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:

@@ -7,7 +7,7 @@ that can't be evaluated is *broken*; it is set aside and never affects the other
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.columns import ColumnLike, any_of, labels_where
+from aeromart.operators.checks import split_quarantine
 from aeromart.sources.readers import literal_table
 
 logger = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ LOOKUP_RULE = re.compile(
     re.IGNORECASE,
 )
 # SQLSTATE classes in which the rule is at fault, not the cluster: a subquery with several rows,
-# a value that an operation can't take, an invalid argument, an error that the rule raises itself.
-RULE_FAULT = re.compile(r"SQLSTATE: (21|22|42|P0)")
+# a value that an operation can't take, an error that the rule raises itself.
+RULE_FAULT = re.compile(r"SQLSTATE: (21|22|P0)")
 
 RESULT_COLUMNS = {
     "rule_id": "bigint",
@@ -70,107 +71,106 @@ def active_rules(rule_table: DataFrame, target_table: str | None = None) -> list
     return sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
 
 
-def _is_rule_fault(error: Exception) -> bool:
-    return RULE_FAULT.search(str(error)) is not None
-
-
 class RuleSet:
-    """The rules on one table, bound to its rows and to the tables that they may look up.
+    """The rules on one table, and the tables that they may look up by name."""
 
-    ``sound`` holds the rules not known to be broken.
-    """
-
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule], lookups: Mapping[str, DataFrame]):
-        self.rows = rows
+    def __init__(self, rules: Sequence[Rule], lookups: Mapping[str, DataFrame]):
         self.rules = list(rules)
-        # A stream's batches live in a session of their own, which the lookups must join.
-        anchor = rows.sparkSession.range(0).select()
-        self._lookups = {
-            name: anchor.limit(0).unionByName(table, allowMissingColumns=True)
-            for name, table in lookups.items()
-        }
-        self.sound = [rule for rule in rules if self._is_well_formed(rule)]
+        self._lookups = lookups
+        self._sound: list[Rule] | None = None
 
-    def evaluate[T](self, action: Callable[[DataFrame, Sequence[Rule]], T]) -> T:
-        """Run ``action`` on the rows with a ``flag`` column per sound rule, and those rules.
+    def evaluate[T](self, rows: DataFrame, action: Callable[[DataFrame, Sequence[Rule]], T]) -> T:
+        """Call ``action`` with the rows, each with a ``flag`` per sound rule, and those rules.
 
         Some rules break only on a certain row. If that stops the action, each rule is tried alone
-        and the action is run again without the culprits, so it must be safe to repeat.
+        and the action runs again without the culprits, so it must be safe to repeat. A rule that
+        was found broken stays set aside in later calls.
         """
+        if self._sound is None:
+            self._sound = [rule for rule in self.rules if _survives(self._analyze, rows, rule)]
         try:
-            return action(self._flagged(self.sound), self.sound)
+            return action(self._flagged(rows, self._sound), self._sound)
         except (PySparkException, Py4JJavaError) as error:
             if not _is_rule_fault(error):
                 raise
-        self.sound = [rule for rule in self.sound if self._runs_alone(rule)]
-        return action(self._flagged(self.sound), self.sound)
+        self._sound = [rule for rule in self._sound if _survives(self._count, rows, rule)]
+        return action(self._flagged(rows, self._sound), self._sound)
 
-    def _query(self, rules: Sequence[Rule], select: str, rest: str = "") -> DataFrame:
-        """Run SQL over the rows, in which the tables go by their names, without naming any view."""
-        text = " ".join(rule.rule_definition.lower() for rule in rules)
-        named = {name: table for name, table in self._lookups.items() if name.lower() in text}
-        prefix = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in [*named, "_rows"])
-        alias = rules[0].target_table.replace("`", "``")
-        body = f"SELECT {select} FROM _rows AS `{alias}` {rest}".replace("{", "{{").replace("}", "}}")
-        return self.rows.sparkSession.sql(f"WITH {prefix} {body}", _rows=self.rows, **named)
+    def _analyze(self, rows: DataFrame, rule: Rule) -> None:
+        # Bare, the text can't hide a stray bracket; in brackets, it can't hide a further clause.
+        self._query(rows, [rule], f"({rule.rule_definition}\n)", f"WHERE {rule.rule_definition}")
 
-    def _is_well_formed(self, rule: Rule) -> bool:
-        condition = rule.rule_definition
-        try:
-            # Bare, the text can't hide a stray bracket; in brackets, it can't hide a clause.
-            self._query([rule], f"({condition}\n)", f"WHERE {condition}")
-        except (PySparkException, Py4JJavaError) as error:
-            if not (isinstance(error, AnalysisException) or _is_rule_fault(error)):
-                raise
-            logger.warning("Rule %s is not valid: %s", rule.rule_id, str(error).strip().split("\n")[0])
-            return False
-        return True
+    def _count(self, rows: DataFrame, rule: Rule) -> None:
+        failure_counts(self._flagged(rows, [rule]), [rule]).first()
 
-    def _runs_alone(self, rule: Rule) -> bool:
-        try:
-            self._flagged([rule]).agg(F.count_if(rule.flag)).first()
-        except (PySparkException, Py4JJavaError) as error:
-            if not _is_rule_fault(error):
-                raise
-            logger.warning("Rule %s breaks on some row.", rule.rule_id)
-            return False
-        return True
-
-    def _flagged(self, rules: Sequence[Rule]) -> DataFrame:
+    def _flagged(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if not rules:
-            return self.rows
-        flags, joins = [], []
+            return rows
+        columns, joins = [f"`{name}`" for name in rows.columns], []
         for rule in rules:
-            fails, join = _lookup_as_join(rule) or (f"NOT ({rule.rule_definition}\n)", "")
-            flags.append(f"coalesce({fails}, false) AS {rule.flag}")
+            fails, join = self._lookup_as_join(rule) or (f"NOT ({rule.rule_definition}\n)", "")
+            columns.append(f"coalesce({fails}, false) AS {rule.flag}")
             joins.append(join)
-        columns = [f"`{name}`" for name in self.rows.columns]
-        return self._query(rules, ", ".join([*columns, *flags]), " ".join(joins))
+        return self._query(rows, rules, ", ".join(columns), " ".join(joins))
 
+    def _lookup_as_join(self, rule: Rule) -> tuple[str, str] | None:
+        """For ``column IN (SELECT member FROM table)``, the failure condition and its equi-join.
 
-def _lookup_as_join(rule: Rule) -> tuple[str, str] | None:
-    """For ``column IN (SELECT ...)``, the failure condition and the equi-join that it needs.
+        Spark would negate such a rule by broadcasting the table, whatever its size, and comparing
+        every row with all of it. The join keeps SQL's logic: a null on either side makes a miss
+        unknown, except that nothing is in an empty list.
+        """
+        match = LOOKUP_RULE.fullmatch(rule.rule_definition)
+        if not match or match["table"] not in self._lookups:
+            return None
+        column, member, table = match.groups()
+        if member not in self._lookups[table].columns:
+            return None
+        found = f"{rule.flag}_found"
+        members = f"SELECT DISTINCT {member} AS {found} FROM {table} WHERE {member} IS NOT NULL"
+        miss_is_certain = (
+            f"CASE (SELECT max(IF({member} IS NULL, 2, 1)) FROM {table}) "
+            f"WHEN 2 THEN false WHEN 1 THEN {column} IS NOT NULL ELSE true END"
+        )
+        return (
+            f"{found} IS NULL AND {miss_is_certain}",
+            f"LEFT JOIN ({members}) ON {found} <=> {column}",
+        )
+
+    def _query(self, rows: DataFrame, rules: Sequence[Rule], select: str, rest: str) -> DataFrame:
+        """Run SQL over the rows in which lookups go by their names, leaving no view behind."""
+        spark, text = rows.sparkSession, " ".join(rule.rule_definition.lower() for rule in rules)
+        named = {name: table for name, table in self._lookups.items() if name.lower() in text}
+        # The empty union brings a lookup into the session of a stream's batch, and keeps Spark
+        # from uncaching a table when it drops its temporary view of it.
+        nothing = spark.range(0).select().limit(0)
+        tables = {
+            name: nothing.unionByName(table, allowMissingColumns=True)
+            for name, table in {**named, "_rows": rows}.items()
+        }
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        body = f"SELECT {select} FROM _rows AS `{rules[0].target_table}` {rest}"
+        return spark.sql(f"WITH {names} " + body.replace("{", "{{").replace("}", "}}"), **tables)
 
-    Spark would negate such a rule by broadcasting the subquery, whatever its size, and comparing
-    every row with all of it. The join keeps SQL's logic: a null on either side makes a miss
-    unknown, except that nothing is in an empty list.
-    """
-    match = LOOKUP_RULE.fullmatch(rule.rule_definition)
-    if not match:
-        return None
-    column, member, table = match.groups()
-    found = f"{rule.flag}_found"
-    join = (
-        f"LEFT JOIN (SELECT DISTINCT {member} AS {found} FROM {table} WHERE {member} IS NOT NULL) "
-        f"ON {found} <=> {column}"
-    )
-    # Null if the list is empty.
-    has_no_nulls = f"(SELECT every({member} IS NOT NULL) FROM {table})"
-    miss_is_certain = f"CASE {has_no_nulls} WHEN true THEN {column} IS NOT NULL WHEN false THEN false ELSE true END"
-    return f"{found} IS NULL AND {miss_is_certain}", join
 
+def _is_rule_fault(error: Exception) -> bool:
+    return isinstance(error, AnalysisException) or RULE_FAULT.search(str(error)) is not None
 
-def failure_counts(flagged: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnLike] = ()) -> DataFrame:
+
+def _survives(trial: Callable[[DataFrame, Rule], None], rows: DataFrame, rule: Rule) -> bool:
+    try:
+        trial(rows, rule)
+    except (PySparkException, Py4JJavaError) as error:
+        if not _is_rule_fault(error):
+            raise
+        logger.warning("Rule %s is broken: %s", rule.rule_id, str(error).strip().splitlines()[0])
+        return False
+    return True
+
+
+def failure_counts(
+    flagged: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnLike] = ()
+) -> DataFrame:
     """Per group, ``rows_checked`` and each rule's number of failing rows under its ``flag``."""
     counts = [F.count_if(rule.flag).alias(rule.flag) for rule in rules]
     return flagged.groupBy(*by).agg(F.count("*").alias("rows_checked"), *counts)
@@ -185,13 +185,12 @@ def run_expectations(tables: Mapping[str, DataFrame], rule_table: DataFrame) ->
     counts: dict[str, int] = {}
     for name, rows in tables.items():
         if own := [rule for rule in rules if rule.target_table == name]:
-            totals = RuleSet(rows, own, tables).evaluate(lambda *args: failure_counts(*args).first())
-            counts |= totals.asDict()
+            counts |= RuleSet(own, tables).evaluate(
+                rows, lambda flagged, sound: failure_counts(flagged, sound).first().asDict()
+            )
     results = [
         {
-            "rule_id": rule.rule_id,
-            "target_table": rule.target_table,
-            "severity": rule.severity,
+            **asdict(rule),
             "failing_rows": counts.get(rule.flag, BROKEN),
             "passed": counts.get(rule.flag) == 0,
         }
@@ -200,32 +199,42 @@ def run_expectations(tables: Mapping[str, DataFrame], rule_table: DataFrame) ->
     return literal_table(rule_table.sparkSession, results, RESULT_COLUMNS)
 
 
-def route_by_severity(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Route flagged rows: QUARANTINE on a failed ERROR rule, FLAGGED on a WARN rule, or CLEAN.
+def route_by_severity(flagged: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The flagged rows that fail no ERROR rule, and those that do.
 
-    ``error_rules`` and ``warn_rules`` list the ids of the failed rules, joined by commas.
+    ``routed_to`` is QUARANTINE for the latter, FLAGGED for rows that fail only WARN rules, and
+    otherwise CLEAN. ``error_rules`` and ``warn_rules`` list the failed rules' ids.
     """
 
-    def failed(severity: str) -> Column:
-        ids = [F.when(F.col(r.flag), str(r.rule_id)) for r in rules if r.severity == severity]
-        return F.concat_ws(",", *ids)
+    def fails_any(severity: str) -> Column:
+        return any_of(F.col(rule.flag) for rule in rules if rule.severity == severity)
 
-    listed = flagged.withColumns({"error_rules": failed(ERROR), "warn_rules": failed(WARN)})
-    route = (
-        F.when(F.col("error_rules") != "", "QUARANTINE")
-        .when(F.col("warn_rules") != "", "FLAGGED")
-        .otherwise("CLEAN")
+    def failed_ids(severity: str) -> Column:
+        own = [rule for rule in rules if rule.severity == severity]
+        return F.concat_ws(",", *[F.when(F.col(rule.flag), str(rule.rule_id)) for rule in own])
+
+    route = F.when(fails_any(ERROR), "QUARANTINE").when(fails_any(WARN), "FLAGGED")
+    routed = flagged.withColumns(
+        {
+            "routed_to": route.otherwise("CLEAN"),
+            "error_rules": failed_ids(ERROR),
+            "warn_rules": failed_ids(WARN),
+        }
     )
-    return listed.withColumn("routed_to", route).drop(*[rule.flag for rule in rules])
+    accepted, diverted = split_quarantine(routed, ~fails_any(ERROR))
+    flags = [rule.flag for rule in rules]
+    return accepted.drop(*flags), diverted.drop(*flags)
 
 
 def quarantine_records(flagged: DataFrame, rules: Sequence[Rule], id_col: str) -> DataFrame:
     """One record per flagged row and failed rule, with the whole row as JSON in ``raw_payload``."""
     fails = {rule.rule_id: F.col(rule.flag) for rule in rules}
-    payload = F.to_json(F.struct(*flagged.drop(*[rule.flag for rule in rules]).columns))
+    row = F.struct(*flagged.drop(*[rule.flag for rule in rules]).columns)
     records = flagged.where(any_of(fails.values())).select(
-        id_col, F.explode(labels_where(fails, "bigint")).alias("rule_id"), payload.alias("raw_payload")
+        id_col,
+        F.explode(labels_where(fails, "bigint")).alias("rule_id"),
+        F.to_json(row).alias("raw_payload"),
     )
     details = {"rule_id": "bigint", "rule_type": "string", "target_column": "string"}
-    described = records.join(literal_table(flagged.sparkSession, map(vars, rules), details), "rule_id")
-    return described.select(id_col, *details, "raw_payload")
+    rule_details = literal_table(flagged.sparkSession, map(asdict, rules), details)
+    return records.join(rule_details, "rule_id").select(id_col, *details, "raw_payload")

@@ -15,7 +15,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def distinct_sketch(cols: Sequence[ColumnLike]) -> Column:
-    """Aggregate: a sketch of the distinct combinations of the columns, those with nulls included."""
+    """Aggregate: a sketch of the columns' distinct combinations, including those with nulls."""
     return F.hll_sketch_agg(fingerprint(cols), HLL_PRECISION)
 
 

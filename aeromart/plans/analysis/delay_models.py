@@ -5,17 +5,18 @@ passes run over those cells and not over all flights. Features are hashed, so a
 never saw needs no special care: it has no effect.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.columns import all_of
 from aeromart.functions.dates import clock_hour
 from aeromart.operators.cleanse import require_columns
 from aeromart.plans.flights import CODES, LATE_MINUTES, read_flights
@@ -26,127 +27,112 @@ SCORING_STARTS = date(2024, 7, 1)
 PLAUSIBLE_DELAYS = (-120, 1440)
 
 FEATURE_SLOTS = 2**15
-FITTING = {"weightCol": "weight", "standardization": False, "tol": 1e-5}
 # How firmly an effect is pulled toward none; it matters for rare airports and fades with traffic.
-LATE_SHRINKAGE = 20.0
-DELAY_SHRINKAGE = 30.0
+SHRINKAGE = 25.0
+MAX_PASSES = 30
 # Minutes won or lost en route are capped for training, so that wild records can't steer the fit.
 EN_ROUTE_CAP = 45
 
-Scorer = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class DelayModel:
+    """A fitted model. Where training had nothing to tell apart, it predicts a ``constant``."""
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def _planned_hour() -> Column:
-    minute_of_day = clock_hour("dep_time").cast("bigint") * 60 + F.col("dep_time") % 100
-    return F.floor(F.pmod(minute_of_day - F.col("dep_delay"), F.lit(1440)) / 60)
-
+    features: Mapping[str, Column]
+    fitted: LogisticRegressionModel | LinearRegressionModel | None
+    constant: float
 
-def _features_before_departure() -> dict[str, Column]:
-    return {
-        **{code: F.col(code) for code in CODES},
-        "month": F.month("flight_date"),
-        "weekday": F.dayofweek("flight_date"),
-        "part_of_day": F.floor(_planned_hour() / 2),
-    }
+    def predict(self, flights: DataFrame, out: str) -> DataFrame:
+        """Add the expected value of the label: for a 0/1 label, its probability."""
+        if self.fitted is None:
+            return flights.withColumn(out, F.lit(self.constant))
+        described = flights.withColumns(self.features)
+        scored = self.fitted.transform(_vectorize(described, self.features))
+        if isinstance(self.fitted, LogisticRegressionModel):
+            return scored.select(*flights.columns, vector_to_array("probability")[1].alias(out))
+        return scored.select(*flights.columns, F.col("prediction").alias(out))
 
 
-def _features_after_departure() -> dict[str, Column]:
-    return {
-        **{code: F.col(code) for code in CODES},
-        "distance_band": F.floor(_clamp(F.col("distance_miles"), -1, 5000) / 200),
-        "delay_band": F.floor(F.sqrt(_clamp(F.col("dep_delay"), -16, 240) + 16)),
-    }
-
-
-def _feature_columns(features: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_{name}": value.cast("string") for name, value in features.items()}
-
-
-def _vectorize(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def _vectorize(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=FEATURE_SLOTS)
     return hasher.transform(df)
 
 
-def _training_cells(cells: DataFrame, columns: Mapping[str, Column]) -> tuple[DataFrame, Row]:
-    """The cells with their feature vectors, and their total weight and least and greatest label."""
-    summary = F.struct(
-        F.sum("weight").alias("flights"), F.min("label").alias("least"), F.max("label").alias("greatest")
-    )
-    written, totals = materialize_and_measure(cells, "training-cells", summary)
-    return _vectorize(written, columns), totals
-
-
-def _fit(estimator: Estimator, cells: DataFrame) -> Model:
-    """Fit and store a model. The stored copy lacks the training data, which tasks don't need."""
-    path = scratch_path(cells.sparkSession, "model")
-    model = estimator.fit(cells)
-    model.save(path)
-    return type(model).load(path)
-
-
-def fit_late_arrival(history: DataFrame) -> Scorer:
-    """Learn from flights with ``is_late``; the result adds ``late_probability`` to other flights."""
-    columns = _feature_columns(_features_before_departure())
-    counted = (
-        history.withColumns(columns)
-        .groupBy(*columns, F.col("is_late").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+def _fit(
+    history: DataFrame,
+    categories: Mapping[str, Column],
+    label: Column,
+    regression: type[LogisticRegression] | type[LinearRegression],
+) -> DelayModel:
+    codes = {code: F.col(code) for code in CODES}
+    features = {f"_{name}": value.cast("string") for name, value in (codes | categories).items()}
+    rows = history.withColumns({**features, "label": label.cast("double")})
+    # A linear fit needs only a cell's mean label; a logistic one needs a cell per outcome.
+    cell = [*features, *([label] if regression is LogisticRegression else [])]
+    cells = rows.groupBy(*cell).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    cells, (flights, least, greatest) = materialize_and_measure(
+        cells.select(*features, "label", "weight"),
+        "training-cells",
+        F.struct(F.sum("weight"), F.min("label"), F.max("label")),
     )
-    cells, totals = _training_cells(counted, columns)
-    if totals.least == totals.greatest:
-        return lambda flights: flights.withColumn("late_probability", F.lit(totals.least or 0.0))
-    model = _fit(LogisticRegression(regParam=LATE_SHRINKAGE / totals.flights, **FITTING), cells)
+    if least == greatest:
+        return DelayModel(features, None, least or 0.0)
+    fitted = regression(
+        weightCol="weight", regParam=SHRINKAGE / flights, standardization=False, maxIter=MAX_PASSES
+    ).fit(_vectorize(cells, features))
+    # The stored copy is free of the training summary, which can't be sent to tasks.
+    path = scratch_path(history.sparkSession, "delay-model")
+    fitted.save(path)
+    return DelayModel(features, fitted.load(path), 0.0)
+
+
+def _clamp(value: Column, low: int, high: int) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
-    def score(flights: DataFrame) -> DataFrame:
-        scored = model.transform(_vectorize(flights.withColumns(columns), columns))
-        return scored.select(*flights.columns, vector_to_array("probability")[1].alias("late_probability"))
 
-    return score
+def fit_late_arrival(history: DataFrame) -> DelayModel:
+    """Learn the chance of ``is_late`` from what is known before a flight leaves."""
+    left_at = clock_hour("dep_time").cast("bigint") * 60 + F.col("dep_time") % 100
+    planned_minute = F.pmod(left_at - F.col("dep_delay"), F.lit(24 * 60))
+    categories = {
+        "month": F.month("flight_date"),
+        "weekday": F.dayofweek("flight_date"),
+        "part_of_day": F.floor(planned_minute / 120),
+    }
+    return _fit(history, categories, F.col("is_late"), LogisticRegression)
 
 
-def fit_arrival_delay(history: DataFrame) -> Scorer:
-    """Learn the minutes won or lost en route; the result adds ``predicted_delay`` to other flights."""
-    columns = _feature_columns(_features_after_departure())
+def fit_en_route_delay(history: DataFrame) -> DelayModel:
+    """Learn the minutes that a flight loses, or makes up, between departure and arrival."""
+    categories = {
+        "distance_band": F.floor(_clamp(F.col("distance_miles"), -1, 5000) / 200),
+        # Bands widen with the delay, because long delays are rare.
+        "delay_band": F.floor(F.sqrt(_clamp(F.col("dep_delay"), -16, 240) + 16)),
+    }
     en_route = _clamp(F.col("arr_delay") - F.col("dep_delay"), -EN_ROUTE_CAP, EN_ROUTE_CAP)
-    averaged = (
-        history.withColumns(columns)
-        .groupBy(*columns)
-        .agg(F.avg(en_route).alias("label"), F.count("*").alias("weight"))
-    )
-    cells, totals = _training_cells(averaged, columns)
-    if totals.least == totals.greatest:
-        return lambda flights: flights.withColumn("predicted_delay", F.col("dep_delay") + (totals.least or 0.0))
-    model = _fit(LinearRegression(regParam=DELAY_SHRINKAGE / totals.flights, **FITTING), cells)
+    return _fit(history, categories, en_route, LinearRegression)
 
-    def score(flights: DataFrame) -> DataFrame:
-        scored = model.transform(_vectorize(flights.withColumns(columns), columns))
-        return scored.select(*flights.columns, (F.col("dep_delay") + F.col("prediction")).alias("predicted_delay"))
 
-    return score
-
-
-def _train_and_score(flights: DataFrame, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
+def _split_by_date(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    flown = flights.where(F.col("cancelled") == 0)
     is_history = F.col("flight_date") < SCORING_STARTS
-    return fit(flights.where(is_history))(flights.where(~is_history))
+    return flown.where(is_history), flown.where(~is_history)
 
 
 def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent flight's chance of arriving late, from what is known before it leaves."""
-    arrived = require_columns(read_flights(spark, data_dir).where(F.col("cancelled") == 0), ["arr_delay"])
-    labelled = arrived.withColumn("is_late", (F.col("arr_delay") >= LATE_MINUTES).cast("int"))
-    return _train_and_score(labelled, fit_late_arrival).select("flight_id", "is_late", "late_probability")
+    arrived = require_columns(read_flights(spark, data_dir), ["arr_delay"])
+    is_late = (F.col("arr_delay") >= LATE_MINUTES).cast("int")
+    history, recent = _split_by_date(arrived.withColumn("is_late", is_late))
+    scored = fit_late_arrival(history).predict(recent, "late_probability")
+    return scored.select("flight_id", "is_late", "late_probability")
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent flight's arrival delay as predicted once it has left."""
-    flights = read_flights(spark, data_dir).where(
-        (F.col("cancelled") == 0)
-        & F.col("dep_delay").between(*PLAUSIBLE_DELAYS)
-        & F.col("arr_delay").between(*PLAUSIBLE_DELAYS)
-    )
-    scored = _train_and_score(flights, fit_arrival_delay)
-    return scored.select("flight_id", "dep_delay", "arr_delay", "predicted_delay")
+    delays = ["dep_delay", "arr_delay"]
+    is_plausible = all_of(F.col(delay).between(*PLAUSIBLE_DELAYS) for delay in delays)
+    history, recent = _split_by_date(read_flights(spark, data_dir).where(is_plausible))
+    scored = fit_en_route_delay(history).predict(recent, "en_route")
+    predicted = F.col("dep_delay") + F.col("en_route")
+    return scored.select("flight_id", *delays, predicted.alias("predicted_delay"))

@@ -16,7 +16,9 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's yearly median and tail arrival delays."""
     groups = ["carrier_code", F.year("flight_date").alias("year_no")]
     summary = quantiles(read_flights(spark, data_dir), groups, "arr_delay", PERCENTILES)
-    return summary.withColumnsRenamed({"values": "delays", "least": "min_delay", "greatest": "max_delay"})
+    return summary.withColumnsRenamed(
+        {"values": "delays", "least": "min_delay", "greatest": "max_delay"}
+    )
 
 
 def distinct_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,11 @@ def distinct_flight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_sketch(NATURAL_KEY).alias("flights"),
         distinct_sketch(["origin_code", "dest_code"]).alias("routes"),
     )
-    periods = ["month", F.trunc("month", "year").alias("year"), F.lit(None).cast("date").alias("total")]
+    periods = [
+        F.col("month"),
+        F.trunc("month", "year").alias("year"),
+        F.lit(None).cast("date").alias("total"),
+    ]
     levels = months.unpivot(["rows", "flights", "routes"], periods, "level_name", "period_start")
     return levels.groupBy("level_name", "period_start").agg(
         F.sum("rows").alias("staged_rows"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.columns import all_of
-from aeromart.operators.cleanse import require_columns
 from aeromart.operators.changes import new_images
+from aeromart.operators.cleanse import require_columns
 from aeromart.operators.graph import connected_components, fewest_hops, page_rank
 from aeromart.operators.joins import lookup, with_membership
 from aeromart.plans.flights import CODES, NATURAL_KEY, read_flights, with_clean_codes
@@ -45,11 +45,13 @@ def legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many legs each carrier needs from a listed hub to each airport that it serves."""
     legs = _flown_legs(spark, data_dir).where(_are_filled(["carrier_code"]))
     reach = fewest_hops(legs, _hubs(spark, data_dir), by=["carrier_code"])
-    return reach.withColumnsRenamed({"node": "airport_code", "hops": "legs", "source": "nearest_hub"})
+    return reach.withColumnsRenamed(
+        {"node": "airport_code", "hops": "legs", "source": "nearest_hub"}
+    )
 
 
 def flight_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that stand for one real flight, through chains of redeliveries and key corrections."""
+    """The ids that stand for one real flight, through chains of repeats and corrected keys."""
     columns = ["flight_id", *NATURAL_KEY]
     changed = with_clean_codes(new_images(read_input(spark, data_dir, "flight_changes")))
     images = read_flights(spark, data_dir).select(*columns).union(changed.select(*columns))
@@ -67,7 +69,8 @@ def flight_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("flight_id", F.col("group_id"))
     grouped = lookup(followers, sizes, ["group_id"], "inner").unionByName(leaders)
-    return images.select("flight_id").distinct().join(grouped, "flight_id", "left").select(
+    ids = images.select("flight_id").distinct()
+    return ids.join(grouped, "flight_id", "left").select(
         "flight_id",
         F.coalesce("group_id", "flight_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -17,7 +17,8 @@ def snapshot_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that lead from the older warehouse's flights to those in staging."""
     columns = ["flight_id", *LEGACY_VALUES]
     legacy = require_columns(read_input(spark, data_dir, "legacy_flights"), ["flight_id"])
-    before = dedupe_latest(legacy.select("fact_flight_id", *columns), ["flight_id"], ["fact_flight_id"])
+    legacy = legacy.select("fact_flight_id", *columns)
+    before = dedupe_latest(legacy, ["flight_id"], ["fact_flight_id"])
     after = read_input(spark, data_dir, "staging_flights").select(*columns)
     return cdc.capture_changes(before, after, ["flight_id"])
 
@@ -33,7 +34,7 @@ def change_window(
     committed = F.col("committed_at")
     first = changes.where(committed >= timestamp_literal(since)).agg(F.min("start_lsn"))
     last = changes.where(committed < timestamp_literal(until)).agg(F.max("start_lsn"))
-    window = cdc.change_window(changes.drop("committed_at", "source_table"), first.scalar(), last.scalar())
+    window = cdc.change_window(changes, first.scalar(), last.scalar())
     return window.select("start_lsn", "seq_val", "op_name", "flight_id", *FLIGHT)
 
 
@@ -53,7 +54,8 @@ def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each flight has been in since staging was taken."""
     staging = read_input(spark, data_dir, "staging_flights")
     snapshot = staging.select("flight_id", "flight_date", *LEGACY_VALUES)
-    return cdc.version_history(snapshot, read_input(spark, data_dir, "flight_changes"), ["flight_id"])
+    changes = read_input(spark, data_dir, "flight_changes")
+    return cdc.version_history(snapshot, changes, ["flight_id"])
 
 
 def corrected_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,12 +34,13 @@ def full_reload_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "lake-copy")
     warehouse.table(OFFSETS).rewrite(read_input(spark, data_dir, "cdc_watermarks"))
     reload_in_full(input_path(data_dir, "staging_flights"), warehouse)
-    return warehouse.table(LAKE_COPY).read().select(*COPIED_COLUMNS)
+    return warehouse.read(LAKE_COPY).select(*COPIED_COLUMNS)
 
 
 def change_feed_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of staging with the feed's inserts, updates and deletes applied."""
     staging = read_input(spark, data_dir, "staging_flights").select(*COPIED_COLUMNS)
+    changes = read_input(spark, data_dir, "flight_changes")
     copy = Warehouse.scratch(spark, "lake-copy").table(LAKE_COPY)
-    copy.rewrite(apply_changes(staging, read_input(spark, data_dir, "flight_changes"), ["flight_id"]))
+    copy.rewrite(apply_changes(staging, changes, ["flight_id"]))
     return copy.read()

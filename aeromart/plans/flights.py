@@ -29,6 +29,22 @@ AIRPORT_ROLES = {
     "dest": {"airport_code": "dest_code", "city_name": "dest_city"},
 }
 
+CALENDAR_COLUMNS = {
+    "date_key": "int",
+    "date_value": "date",
+    "year_no": "int",
+    "quarter_no": "int",
+    "month_no": "int",
+    "month_name": "string",
+    "day_no": "int",
+    "day_of_week": "int",
+    "day_name": "string",
+    "is_weekend": "boolean",
+    "is_holiday": "boolean",
+    "fiscal_year": "int",
+    "fiscal_quarter": "int",
+}
+
 # The columns that the star's and the lake's hash-keyed facts have in common.
 HASHED_FACT = {
     "date_key": "int",

@@ -27,7 +27,7 @@ AUDITED_QUARANTINE = TableSpec("audited_quarantine", AUDITED_FLIGHTS.columns)
 
 
 def load_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> int:
-    """Store each file's newest delivery in place of its earlier rows; other files aren't touched."""
+    """Store each file's newest delivery in place of its earlier rows, touching no other file."""
     table = warehouse.table(LATEST_DELIVERIES)
     files = table.partitions_of(deliveries) if table.partitions() else set()
     return table.replace_partitions(reload_source_files(table.read(files), deliveries, *DELIVERY))
@@ -41,7 +41,7 @@ def redelivered_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = materialize(firsts, "first-deliveries")
     load_deliveries(lookup(raw, firsts, DELIVERY, "left_semi"), warehouse)
     load_deliveries(lookup(raw, firsts, DELIVERY, "left_anti"), warehouse)
-    return warehouse.table(LATEST_DELIVERIES).read().select(
+    return warehouse.read(LATEST_DELIVERIES).select(
         *("source_file", "line_no", "loaded_at", "fl_date", "op_unique_carrier", "origin", "dest"),
         *("dep_time", "arr_time", "arr_delay", "cancelled"),
     )
@@ -76,8 +76,9 @@ def audit_load(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     unfinished = loads.drop("rows_out", "rows_rejected")
     record(unfinished, RUNNING)
+    accepted, rejected = split_quarantine(staging.withColumn("run_id", run_id), passes_hard_rules())
     try:
-        accepted, rejected = split_quarantine(staging.withColumn("run_id", run_id), passes_hard_rules())
+        # Accepted rows come last, so a load that is logged as failed has delivered none.
         warehouse.table(AUDITED_QUARANTINE).append(rejected)
         warehouse.table(AUDITED_FLIGHTS).append(accepted)
     except Exception as error:

@@ -21,7 +21,7 @@ HEADER_ALIASES = {
 
 
 def field_positions(header: Sequence[str]) -> dict[str, int]:
-    """Where each table column stands in a file. Case is ignored; of equal names the first counts."""
+    """Where each table column stands in a file, ignoring case. Of equal names the first counts."""
     reserved = {"source_file", *HEADER_ALIASES}
     positions: dict[str, int] = {}
     for position, name in enumerate(name.lower() for name in header):
@@ -51,10 +51,9 @@ def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
         {"source_file": "string", "positions": "array<int>"},
     )
     fields = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
-    lines = read_csv_raw(spark.read, folder, fields, encoding)
-    placed = lines.select("source_file", F.array(*fields).alias("fields")).join(positions, "source_file")
+    lines = read_csv_raw(spark, folder, fields, encoding).withColumn("fields", F.array(*fields))
     picked = [F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(columns)]
-    return placed.select("source_file", *picked)
+    return lines.join(positions, "source_file").select("source_file", *picked)
 
 
 def append_drifting_files(folder: str, warehouse: Warehouse, encoding: str = "UTF-8") -> int:

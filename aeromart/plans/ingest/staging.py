@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.functions.dates import timestamp_literal
 from aeromart.operators.checks import split_quarantine
 from aeromart.operators.cleanse import (
@@ -22,8 +23,9 @@ from aeromart.operators.sketches import profile_text
 from aeromart.sources.csv_files import MISSHAPEN_LINE, read_csv_raw
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import FLIGHT, RAW_NAMES, STAGING_FLIGHTS
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Layout, Table, TableSpec, Warehouse
-from aeromart.streaming.runner import file_watcher, for_each_batch, start
+from aeromart.streaming.runner import file_watcher, start
 
 # The widths of staging's text columns, in characters.
 TEXT_WIDTHS = {
@@ -42,7 +44,7 @@ REWRITTEN_LINE = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-BY_LOAD = Layout({"load_no": "load_no"})
+BY_LOAD = Layout({"load_no": "load_no"}, gather=False)
 STAGING = TableSpec("staging_flights", {**STAGING_FLIGHTS, "load_no": "bigint"}, BY_LOAD)
 REJECTED_LINES = TableSpec(
     "staging_rejected_lines",
@@ -83,8 +85,9 @@ def cleanse_lines(lines: DataFrame) -> DataFrame:
     judged = typed.withColumns(
         {"diverted": (F.col("diverted") != 0).cast("int"), "reject_reason": reason}
     )
-    line_text = F.coalesce(MISSHAPEN_LINE, F.to_csv("_fields", REWRITTEN_LINE))
-    return judged.select(*FLIGHT, "source_file", "reject_reason", line_text.alias("line_text"))
+    line = F.coalesce(MISSHAPEN_LINE, F.to_csv("_fields", REWRITTEN_LINE))
+    line_text = F.when(F.col("reject_reason").isNotNull(), line).alias("line_text")
+    return judged.select(*FLIGHT, "source_file", "reject_reason", line_text)
 
 
 def _next_flight_id(staging: Table, load_no: int) -> int:
@@ -100,11 +103,15 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, load_no: int) -> None:
     """Store one load's accepted and rejected lines. Repeating a load replaces its own rows."""
     staging = warehouse.table(STAGING)
     stamps = {"loaded_at": timestamp_literal(utc_now()), "load_no": F.lit(load_no)}
-    rows = cleanse_lines(lines).withColumns(stamps)
-    accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
     flight_id = F.monotonically_increasing_id() + _next_flight_id(staging, load_no)
-    warehouse.table(REJECTED_LINES).replace_partitions(rejected, [load_no])
-    staging.replace_partitions(accepted.withColumn("flight_id", flight_id), [load_no])
+    # Parsing is the costly part, so it is done once and both tables are filled from the result.
+    rows = materialize(cleanse_lines(lines), "cleansed-lines").withColumns(stamps)
+    accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
+    run_together(
+        lines.sparkSession,
+        lambda: staging.replace_partitions(accepted.withColumn("flight_id", flight_id), [load_no]),
+        lambda: warehouse.table(REJECTED_LINES).replace_partitions(rejected, [load_no]),
+    )
 
 
 def load_staging(folder: str, warehouse: Warehouse, encoding: str = "cp1252") -> None:
@@ -114,8 +121,9 @@ def load_staging(folder: str, warehouse: Warehouse, encoding: str = "cp1252") ->
     files belong to which load, and each load appears as one partition, so a restart loads no file
     twice or by half.
     """
-    lines = read_csv_raw(file_watcher(warehouse.spark), folder, list(FLIGHT), encoding)
-    writer = for_each_batch(lines, partial(stage_lines, warehouse))
+    spark = warehouse.spark
+    lines = read_csv_raw(spark, folder, list(FLIGHT), encoding, watcher=file_watcher(spark))
+    writer = lines.writeStream.foreachBatch(partial(stage_lines, warehouse))
     start(writer, warehouse.checkpoint(STAGING.name), interval=None).awaitTermination()
 
 

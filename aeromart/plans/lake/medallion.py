@@ -15,15 +15,15 @@ def load_medallion(
 ) -> None:
     """Run the four stages in order, each as a logged run that starts only if the last succeeded.
 
-    Every stage replaces its tables or merges by key, so after a failure the load is simply run again.
+    Every stage replaces its tables or merges by key, so a failed load is simply run again.
     """
     log = RunLog(warehouse)
     with log.run("bronze_ingest", LAKE_SYSTEM) as run:
         run.counts = ingest_bronze(folder, warehouse, run, encoding)
 
     with log.run("silver_clean", LAKE_SYSTEM) as run:
-        run.counts = rebuild_silver(warehouse.table(BRONZE).read(), warehouse)
-    silver, silver_rows = warehouse.table(SILVER).read(), run.counts.rows_out
+        run.counts = rebuild_silver(warehouse.read(BRONZE), warehouse)
+    silver, silver_rows = warehouse.read(SILVER), run.counts.rows_out
 
     with log.run("gold_dimensions", LAKE_SYSTEM) as run:
         members = rebuild_gold_dimensions(silver, carriers, warehouse, run)

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.concurrency import run_together
 from aeromart.operators import dimensions
 from aeromart.operators.checks import count_tables
 from aeromart.operators.cleanse import (
@@ -103,18 +104,22 @@ def load_window(
     upsert_latest(silver, window_flights(raw, start, end), ["lineage_id"], order)
     flights = filter_load_window(silver.read(), "flight_date", start, end)
 
-    add_observed_dates(flights, warehouse)
     carriers = dimensions.observed_dimension(flights, "carrier_code", {"carrier_name": "string"})
-    append_unseen(warehouse.table(LIGHT_CARRIER), carriers, ["carrier_code"])
     roles = {
-        role: {**columns, "airport_id": f"{role}_airport_id"} for role, columns in AIRPORT_ROLES.items()
+        role: {**columns, "airport_id": f"{role}_airport_id"}
+        for role, columns in AIRPORT_ROLES.items()
     }
     airports = dimensions.union_roles(flights, roles, "airport_code")
-    append_unseen(warehouse.table(LIGHT_AIRPORT), airports, ["airport_code"])
-
-    upsert_latest(warehouse.table(LIGHT_FACT), with_clock_time(flights, CLOCKS), ["lineage_id"], order)
-
-    tables = {spec.name: warehouse.table(spec).read() for spec in LIGHT_TABLES}
+    fact_rows = with_clock_time(flights, CLOCKS)
+    run_together(
+        warehouse.spark,
+        lambda: upsert_latest(warehouse.table(LIGHT_FACT), fact_rows, ["lineage_id"], order),
+        lambda: add_observed_dates(flights, warehouse),
+        lambda: append_unseen(warehouse.table(LIGHT_CARRIER), carriers, ["carrier_code"]),
+        lambda: append_unseen(warehouse.table(LIGHT_AIRPORT), airports, ["airport_code"]),
+    )
+
+    tables = {spec.name: warehouse.read(spec) for spec in LIGHT_TABLES}
     sizes = dict(count_tables(tables, "table_name", "row_count").collect())
     logger.info("Table rows: %s", sizes)
     return sizes
@@ -124,11 +129,11 @@ def natural_key_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light star's fact after loading all raw deliveries."""
     warehouse = Warehouse.scratch(spark, "light-star")
     load_window(read_input(spark, data_dir, "raw_flights"), warehouse)
-    return warehouse.table(LIGHT_FACT).read().drop(*DELIVERY_ORDER)
+    return warehouse.read(LIGHT_FACT).drop(*DELIVERY_ORDER)
 
 
 def observed_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date dimension of only the days that occur in the raw deliveries."""
     warehouse = Warehouse.scratch(spark, "light-star")
     add_observed_dates(type_deliveries(read_input(spark, data_dir, "raw_flights")), warehouse)
-    return warehouse.table(LIGHT_DATE).read()
+    return warehouse.read(LIGHT_DATE)

@@ -48,8 +48,8 @@ def _every_day_between(daily: DataFrame) -> DataFrame:
 def _mark_span(days: DataFrame, condition: Column, out: str) -> DataFrame:
     """Mark the calendar days from the first to the last one that meets the condition."""
     marked, all_days = F.when(condition, F.col("date_value")), Window.partitionBy()
-    in_span = F.col("date_value").between(F.min(marked).over(all_days), F.max(marked).over(all_days))
-    return days.withColumn(out, is_true(in_span))
+    first, last = F.min(marked).over(all_days), F.max(marked).over(all_days)
+    return days.withColumn(out, is_true(F.col("date_value").between(first, last)))
 
 
 def cutover_clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _load_star(data_dir: str, folder: str, encoding: str, warehouse: Warehouse)
     source = apply_changes(snapshot.select(*COPIED_COLUMNS), changes, ["flight_id"])
     load_staging(folder, warehouse, encoding)
     # Negated so that they can't collide with the ids that the source hands out.
-    delivered = warehouse.table(STAGING).read().withColumn("flight_id", -F.col("flight_id"))
+    delivered = warehouse.read(STAGING).withColumn("flight_id", -F.col("flight_id"))
     staging = materialize(source.unionByName(delivered, allowMissingColumns=True), "staging")
     Star(staging, carriers, airports, warehouse).load()
 
@@ -83,7 +83,7 @@ def _load_change_fed_lake(data_dir: str, warehouse: Warehouse) -> None:
     with RunLog(warehouse).run("change_fed_gold", LAKE_SYSTEM) as run:
         pull_and_land(read_input(spark, data_dir, "flight_changes"), warehouse)
         copy = warehouse.table(LAKE_COPY)
-        landed = warehouse.table(BRONZE_CHANGES).read()
+        landed = warehouse.read(BRONZE_CHANGES)
         copied = copy.rewrite(apply_changes(copy.read(), landed, ["flight_id"]))
         passing, failing = cleanse_flights(copy.read())
         rebuild_gold_dimensions(passing, read_input(spark, data_dir, "carriers"), warehouse, run)
@@ -92,13 +92,13 @@ def _load_change_fed_lake(data_dir: str, warehouse: Warehouse) -> None:
 
 def _flights_by_code(warehouse: Warehouse, *specs: TableSpec) -> DataFrame:
     """A fact's flights under plain codes, limited to those that both systems' rules accept."""
-    fact, carriers, airports = (warehouse.table(spec).read() for spec in specs)
+    fact, carriers, airports = (warehouse.read(spec) for spec in specs)
     links = [
         Relationship("carrier_hk", carriers, "carrier_hk", {"carrier_code": "carrier_code"}),
         Relationship("origin_hk", airports, "airport_hk", {"origin_code": "airport_code"}),
         Relationship("dest_hk", airports, "airport_hk", {"dest_code": "airport_code"}),
     ]
-    accepted = fact.where(F.col("cancelled").isin(0, 1))
+    accepted = fact.where(F.col("cancelled").isin(0, 1)).drop(*CODES)
     return flatten_star(accepted, links).select("date_key", *CODES, "dep_clock")
 
 

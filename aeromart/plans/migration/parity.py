@@ -47,9 +47,10 @@ def hash_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def parallel_run_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same monthly measures under the star's rules and the lake's, and where they disagree."""
     staging = read_input(spark, data_dir, "staging_flights")
-    star = with_star_flags(split_loadable(staging, read_input(spark, data_dir, "carriers"))[0])
-    order = ["loaded_at", "flight_id"]
-    passing = cleanse_flights(staging)[0].select(*NATURAL_KEY, *order, "cancelled", "is_on_time", "distance_miles")
-    sides = {"star": star, "lake": dedupe_latest(passing, NATURAL_KEY, order)}
-    monthly = {name: rows.withColumn("month_start", month_start("flight_date")) for name, rows in sides.items()}
-    return compare_measures(monthly, ["month_start"], PARITY_MEASURES)
+    loadable, _ = split_loadable(staging, read_input(spark, data_dir, "carriers"))
+    passing, _ = cleanse_flights(staging)
+    order, measured = ["loaded_at", "flight_id"], ["cancelled", "is_on_time", "distance_miles"]
+    latest = dedupe_latest(passing.select(*NATURAL_KEY, *order, *measured), NATURAL_KEY, order)
+    month = {"month_start": month_start("flight_date")}
+    star, lake = with_star_flags(loadable).withColumns(month), latest.withColumns(month)
+    return compare_measures({"star": star, "lake": lake}, list(month), PARITY_MEASURES)

@@ -5,12 +5,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.functions.dates import timestamp_literal
 from aeromart.operators import rules
 from aeromart.operators.changes import DELETE, POSITION, is_operation, last_changes
-from aeromart.operators.checks import split_quarantine
 from aeromart.operators.incremental import append_unseen
-from aeromart.operators.joins import lookup
+from aeromart.operators.joins import lookup, union_all
 from aeromart.operators.ordering import in_sequence
 from aeromart.operators.rules import BROKEN, ERROR, WARN, Rule, RuleSet
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
@@ -50,22 +50,24 @@ def record_expectations(
     return results
 
 
-def route_flights(staged: RuleSet, warehouse: Warehouse) -> LoadCounts:
+def route_flights(staging: DataFrame, rule_set: RuleSet, warehouse: Warehouse) -> LoadCounts:
     """Replace the accepted and the quarantined flights, and log how many went each way."""
 
     def write(flagged: DataFrame, sound: Sequence[Rule]) -> LoadCounts:
-        routed = rules.route_by_severity(flagged, sound)
-        accepted, diverted = split_quarantine(routed, F.col("routed_to") != "QUARANTINE")
-        rejected = warehouse.table(DIVERTED_FLIGHTS).overwrite(diverted)
-        loaded = warehouse.table(ACCEPTED_FLIGHTS).overwrite(accepted)
+        accepted, diverted = rules.route_by_severity(flagged, sound)
+        loaded, rejected = run_together(
+            warehouse.spark,
+            lambda: warehouse.table(ACCEPTED_FLIGHTS).overwrite(accepted),
+            lambda: warehouse.table(DIVERTED_FLIGHTS).overwrite(diverted),
+        )
         return LoadCounts(loaded + rejected, loaded, rejected)
 
     with RunLog(warehouse).run("severity_routing", STAR_SYSTEM) as run:
-        run.counts = staged.evaluate(write)
+        run.counts = rule_set.evaluate(staging, write)
     return run.counts
 
 
-def fill_triage_queue(staged: RuleSet, warehouse: Warehouse, run: Run) -> int:
+def fill_triage_queue(staging: DataFrame, rule_set: RuleSet, warehouse: Warehouse, run: Run) -> int:
     """Add a record for each flight and failed rule that isn't in the queue yet."""
 
     def write(flagged: DataFrame, sound: Sequence[Rule]) -> int:
@@ -73,13 +75,13 @@ def fill_triage_queue(staged: RuleSet, warehouse: Warehouse, run: Run) -> int:
         records = records.withColumn("failed_at", timestamp_literal(run.started_at))
         return append_unseen(warehouse.table(TRIAGE_QUEUE), records, ["flight_id", "rule_id"])
 
-    return staged.evaluate(write)
+    return rule_set.evaluate(staging, write)
 
 
-def _staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str]) -> RuleSet:
+def staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str]) -> RuleSet:
+    """The active rules on staging that have one of the severities; they may look up carriers."""
     active = rules.active_rules(read_input(spark, data_dir, "dq_rules"), "staging_flights")
     return RuleSet(
-        read_input(spark, data_dir, "staging_flights"),
         [rule for rule in active if rule.severity in severities],
         {"carriers": read_input(spark, data_dir, "carriers")},
     )
@@ -95,16 +97,18 @@ def expectation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each staged flight is routed, and the hard and soft rules that it fails."""
     warehouse = Warehouse.scratch(spark, "quality")
-    route_flights(_staging_rules(spark, data_dir, (ERROR, WARN)), warehouse)
-    routed = warehouse.table(ACCEPTED_FLIGHTS).read().union(warehouse.table(DIVERTED_FLIGHTS).read())
-    return routed.select("flight_id", *ROUTING)
+    staging = read_input(spark, data_dir, "staging_flights")
+    route_flights(staging, staging_rules(spark, data_dir, (ERROR, WARN)), warehouse)
+    routed = [warehouse.read(spec) for spec in (ACCEPTED_FLIGHTS, DIVERTED_FLIGHTS)]
+    return union_all(routed).select("flight_id", *ROUTING)
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triage queue: one record per staged flight and failed hard rule, with the whole row."""
     warehouse = Warehouse.scratch(spark, "quality")
-    fill_triage_queue(_staging_rules(spark, data_dir, (ERROR,)), warehouse, Run())
-    return warehouse.table(TRIAGE_QUEUE).read().drop("failed_at")
+    staging = read_input(spark, data_dir, "staging_flights")
+    fill_triage_queue(staging, staging_rules(spark, data_dir, (ERROR,)), warehouse, Run())
+    return warehouse.read(TRIAGE_QUEUE).drop("failed_at")
 
 
 def _failing_columns() -> Column:
@@ -114,7 +118,8 @@ def _failing_columns() -> Column:
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarantined flight tested again on its latest change, to tell which can now load."""
     staging = read_input(spark, data_dir, "staging_flights")
-    held = staging.where(~passes_hard_rules()).select("flight_id", _failing_columns().alias("failed_before"))
+    failing = staging.where(~passes_hard_rules())
+    held = failing.select("flight_id", _failing_columns().alias("failed_before"))
     changes = read_input(spark, data_dir, "flight_changes")
     retests = changes.select("flight_id", *POSITION, _failing_columns().alias("failed_after"))
     latest = last_changes(lookup(retests, held, ["flight_id"], "left_semi"), ["flight_id"])

@@ -25,9 +25,15 @@ from aeromart.sources.scratch import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
+# What happened to a flight, as opposed to which flight it is.
 OUTCOME = (
-    *("dep_delay", "arr_time", "arr_delay", "cancelled", "cancellation_code"),
-    *("diverted", "distance_miles"),
+    "dep_delay",
+    "arr_time",
+    "arr_delay",
+    "cancelled",
+    "cancellation_code",
+    "diverted",
+    "distance_miles",
 )
 
 
@@ -54,6 +60,10 @@ class GateReport:
             raise QualityGateError(f"Failed checks: {', '.join(self.failed_checks)}")
 
 
+def _cancelled_yet_arrived(fact: DataFrame, arrival: str) -> DataFrame:
+    return implication_violations(fact, F.col("cancelled") == 1, F.col(arrival).isNull())
+
+
 def check_invariants(
     staging: DataFrame, fact: DataFrame, relationships: Mapping[str, Relationship], arrival: str
 ) -> GateReport:
@@ -74,9 +84,7 @@ def check_invariants(
         "carrier_keys": duplicate_keys(carriers.dimension, [carriers.key]),
         "airport_keys": duplicate_keys(airports.dimension, [airports.key]),
         "date_coverage": missing_members(fact, relationships["date"]),
-        "cancelled_arrival": implication_violations(
-            fact, F.col("cancelled") == 1, F.col(arrival).isNull()
-        ),
+        "cancelled_arrival": _cancelled_yet_arrived(fact, arrival),
     }
     verdicts = materialize(check_verdicts(violations), "verdicts")
     outcomes = sorted(verdicts.collect())
@@ -134,11 +142,28 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uncovered_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's date keys that the calendar lacks, and which therefore drop out of reports."""
+    fact = read_input(spark, data_dir, "legacy_flights")
+    return missing_members(fact, Relationship("date_key", calendar(spark), "date_key"))
+
+
+def cancelled_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that claim both a cancellation and an arrival time."""
+    return _cancelled_yet_arrived(read_input(spark, data_dir, "legacy_flights"), "arr_time")
+
+
+def double_loaded_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging ids that the fact holds more than once."""
+    return duplicate_keys(read_input(spark, data_dir, "legacy_flights"), ["flight_id"])
+
+
 def unknown_carrier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged carrier codes that aren't listed, telling misspellings from missing carriers."""
     carriers = read_input(spark, data_dir, "carriers")
     register = read_input(spark, data_dir, "carrier_updates")
-    usage = read_input(spark, data_dir, "staging_flights").groupBy("carrier_code").agg(
+    staging = read_input(spark, data_dir, "staging_flights")
+    usage = staging.groupBy("carrier_code").agg(
         F.count("*").alias("flights"),
         F.min("flight_date").alias("first_date"),
         F.max("flight_date").alias("last_date"),
@@ -169,9 +194,11 @@ def natural_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = staging.groupBy(*NATURAL_KEY).count().where(F.col("count") > 1)
     collisions = (
         lookup(staging, shared, NATURAL_KEY, "left_semi", nulls_match=True)
+        .groupBy(*NATURAL_KEY, *OUTCOME, "loaded_at")
+        .agg(F.count("*").alias("rows"), F.max("flight_id").alias("flight_id"))
         .groupBy(*NATURAL_KEY)
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("rows").alias("copies"),
             F.count_distinct(F.struct(*OUTCOME)).alias("variants"),
             F.count_distinct("loaded_at").alias("loads"),
             F.max(F.struct("loaded_at", "flight_id"))["flight_id"].alias("kept_flight_id"),

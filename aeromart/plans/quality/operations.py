@@ -18,16 +18,25 @@ from aeromart.sources import filesystem
 from aeromart.sources.readers import input_path, read_input
 from aeromart.sources.schemas import RUN_LOG
 
-LAYERS = ("raw_flights", "staging_flights", "legacy_flights", "carriers", "airports", "gold_archive")
+LAYERS = (
+    "raw_flights",
+    "staging_flights",
+    "legacy_flights",
+    "carriers",
+    "airports",
+    "gold_archive",
+)
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load at a glance: the rows of each layer (0 if it is missing) and two probes of the fact."""
+    """A load at a glance: each layer's rows (0 if it is missing) and two probes of the fact."""
 
     def layer(name: str) -> DataFrame:
         path = input_path(data_dir, name)
+        if not filesystem.exists(spark, path):
+            return spark.range(0)
         # Counting needs no columns, and so no schema either.
-        return spark.read.schema(StructType()).parquet(path) if filesystem.exists(spark, path) else spark.range(0)
+        return spark.read.schema(StructType()).parquet(path)
 
     fact = read_input(spark, data_dir, "legacy_flights")
     first_day, last_day = (date_key(F.lit(day)) for day in RELOAD_WINDOW)
@@ -40,15 +49,18 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_runs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most recently started runs: the first thing to read after a failed night."""
-    runs = top_rows(read_input(spark, data_dir, "run_log"), [F.desc("started_at"), "run_id"], n, "recency")
+    newest_first = [F.desc("started_at"), "run_id"]
+    runs = top_rows(read_input(spark, data_dir, "run_log"), newest_first, n, "recency")
     return runs.select("run_id", "recency", *[name for name in RUN_LOG if name != "run_id"])
 
 
 def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row traced through its staging row and its logged run to the source file."""
-    fact = read_input(spark, data_dir, "legacy_flights").select("fact_flight_id", "flight_id", "run_id")
+    fact = read_input(spark, data_dir, "legacy_flights")
     staged = read_input(spark, data_dir, "staging_flights").select(
-        "flight_id", F.col("loaded_at").alias("staged_at"), F.col("source_file").alias("staged_file")
+        "flight_id",
+        F.col("loaded_at").alias("staged_at"),
+        F.col("source_file").alias("staged_file"),
     )
     runs = read_input(spark, data_dir, "run_log").select(
         "run_id", "job_name", F.col("started_at").alias("run_started_at"), "source_file"
@@ -61,8 +73,7 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("UNTRACED")
     )
     return lookup(lookup(fact, staged, ["flight_id"]), runs, ["run_id"]).select(
-        *fact.columns,
-        *("staged_at", "job_name", "run_started_at"),
+        *("fact_flight_id", "flight_id", "run_id", "staged_at", "job_name", "run_started_at"),
         F.coalesce("staged_file", "source_file").alias("source_file"),
         status.alias("trace_status"),
     )
@@ -70,24 +81,23 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: drift between the layers, quarantined rows and how the runs ended."""
-    staged = read_input(spark, data_dir, "staging_flights").groupBy(*PERIOD).agg(
+    staging = read_input(spark, data_dir, "staging_flights")
+    staged = staging.groupBy(*PERIOD).agg(
         F.count("*").alias("staging_rows"),
         F.count_if(~passes_hard_rules()).alias("quarantined_rows"),
     )
     curated = curated_counts(read_input(spark, data_dir, "legacy_flights"))
-    status = clean_code("run_status")
-    runs = (
-        read_input(spark, data_dir, "run_log")
-        .groupBy(F.year("started_at").alias("flight_year"), F.month("started_at").alias("flight_month"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(status == SUCCESS).alias("succeeded_runs"),
-            F.count_if(status == FAILED).alias("failed_runs"),
-            F.count_if(F.col("ended_at").isNull()).alias("unfinished_runs"),
-        )
+    log = read_input(spark, data_dir, "run_log").withColumns(
+        {"flight_year": F.year("started_at"), "flight_month": F.month("started_at")}
+    )
+    runs = log.groupBy(*PERIOD).agg(
+        F.count("*").alias("runs"),
+        F.count_if(clean_code("run_status") == SUCCESS).alias("succeeded_runs"),
+        F.count_if(clean_code("run_status") == FAILED).alias("failed_runs"),
+        F.count_if(F.col("ended_at").isNull()).alias("unfinished_runs"),
     )
-    months = with_drift(side_by_side([staged, curated, runs], PERIOD), "staging_rows", "curated_rows")
-    return months.select(
+    months = side_by_side([staged, curated, runs], PERIOD)
+    return with_drift(months, "staging_rows", "curated_rows").select(
         F.col("flight_year").alias("year_no"),
         F.col("flight_month").alias("month_no"),
         *("staging_rows", "curated_rows", "drift_status", "quarantined_rows"),

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.operators.derive import with_date_key
 from aeromart.operators.joins import lookup, side_by_side
+from aeromart.operators.merge import except_rows
 from aeromart.operators.reconcile import diagnose_drift, with_drift
 from aeromart.plans.flights import calendar
 from aeromart.sources.readers import read_input
+from aeromart.sources.schemas import LEGACY_VALUES
 
 PERIOD = ["flight_year", "flight_month"]
 
@@ -39,6 +42,13 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_months(staging, read_input(spark, data_dir, "legacy_flights"))
 
 
+def unmatched_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct fact rows that equal no staged flight: drift that row counts can't show."""
+    fact = read_input(spark, data_dir, "legacy_flights")
+    staged = with_date_key(read_input(spark, data_dir, "staging_flights"), "flight_date")
+    return except_rows(fact.select("flight_id", "date_key", *LEGACY_VALUES), staged)
+
+
 def drift_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause and the remedy for every month in which the layers disagree."""
     diagnosed = diagnose_drift(monthly_reconciliation(spark, data_dir))

@@ -6,9 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions.dates import timestamp_literal
+from aeromart.functions.dates import in_months, timestamp_literal
 from aeromart.operators.cleanse import require_columns, resolve_columns
 from aeromart.operators.derive import with_date_key
+from aeromart.operators.joins import lookup
 from aeromart.operators.merge import (
     MERGE_ACTION,
     delete_where,
@@ -36,7 +37,12 @@ LEGACY_FACT = TableSpec("legacy_flights", LEGACY_FLIGHTS, BY_DATE_KEY)
 # adding them rewrites nothing.
 REPAIRED_FACT = TableSpec(
     LEGACY_FACT.name,
-    {**LEGACY_FLIGHTS, "lineage_id": "string", "updated_at": "timestamp_ntz", MERGE_ACTION: "string"},
+    {
+        **LEGACY_FLIGHTS,
+        "lineage_id": "string",
+        "updated_at": "timestamp_ntz",
+        MERGE_ACTION: "string",
+    },
     BY_DATE_KEY,
 )
 
@@ -47,7 +53,8 @@ def _new_fact_rows(flights: DataFrame, run: Run) -> DataFrame:
 
 
 def _staged_fact_rows(staging: DataFrame, run: Run) -> DataFrame:
-    return _new_fact_rows(with_date_key(require_columns(staging, ["flight_date"]), "flight_date"), run)
+    dated = require_columns(staging, ["flight_date"])
+    return _new_fact_rows(with_date_key(dated, "flight_date"), run)
 
 
 def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
@@ -57,12 +64,13 @@ def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
 
 
 def merge_corrections(fact: DataFrame, staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
-    """Store ``fact`` with staging's delays and distances on matching rows, and its other rows added.
+    """Store ``fact`` with staging's delays and distances on matching rows, and the rest added.
 
     ``fact`` may be the stored table itself. A staging id that occurs twice is refused.
     """
     target = resolve_columns(fact, optional=REPAIRED_FACT.columns)
-    merged = merge_upsert(target, _staged_fact_rows(staging, run), ["flight_id"], CORRECTED_MEASURES)
+    source = _staged_fact_rows(staging, run)
+    merged = merge_upsert(target, source, ["flight_id"], CORRECTED_MEASURES)
     stamp = {"updated_at": timestamp_literal(run.started_at)}
     stamped = update_where(merged, F.col(MERGE_ACTION) == "UPDATED", stamp)
     return warehouse.table(REPAIRED_FACT).rewrite(stamped)
@@ -78,10 +86,27 @@ def reload_drifted_months(staging: DataFrame, warehouse: Warehouse, run: Run) ->
     counts = reconcile_counts(staged.select(month), fact.read().select(month), ["month_key"])
     drifted = sorted(row.month_key for row in counts.where(F.col("row_variance") != 0).collect())
     if drifted:
-        fact.replace_partitions(staged.where(month.isin(drifted)), drifted)
+        reloaded = staging.where(in_months("flight_date", drifted))
+        fact.replace_partitions(_staged_fact_rows(reloaded, run), drifted)
     return drifted
 
 
+def remove_double_loads(warehouse: Warehouse) -> None:
+    """Keep only the last fact row of each staging id, rewriting only months that lose a row."""
+    fact = warehouse.table(REPAIRED_FACT)
+    stored = fact.read()
+    doubled = (
+        stored.groupBy("flight_id")
+        .agg(F.count("*").alias("copies"), F.max("fact_flight_id").alias("last_id"))
+        .where(F.col("copies") > 1)
+    )
+    doubled = materialize(doubled, "double-loads")
+    is_surplus = F.col("fact_flight_id") < F.col("last_id")
+    months = fact.partitions_of(lookup(stored, doubled, ["flight_id"], "inner").where(is_surplus))
+    kept = delete_where(lookup(fact.read(months), doubled, ["flight_id"]), is_surplus)
+    fact.replace_partitions(kept, months)
+
+
 def window_keys(start: date, end: date) -> tuple[int, int]:
     """A date window as its first and last ``date_key``.
 
@@ -109,7 +134,8 @@ def reload_date_window(
     Returns the rows ``in_window`` and those ``cancelled_no_arrival``.
     """
     fact = warehouse.table(REPAIRED_FACT)
-    flights = window_flights(raw, start, end).select("lineage_id", "date_key", *LEGACY_VALUES, *DELIVERY_ORDER)
+    flights = window_flights(raw, start, end)
+    flights = flights.select("lineage_id", "date_key", *LEGACY_VALUES, *DELIVERY_ORDER)
     latest = dedupe_latest(flights, ["lineage_id"], list(DELIVERY_ORDER))
     rows = materialize(_new_fact_rows(latest, run), "window")
     months, in_window, deleted = fact.partitions_of(rows), F.lit(True), F.lit(False)
@@ -139,7 +165,7 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that finish the older warehouse's incomplete load."""
     warehouse, run = _adopt_legacy_fact(spark, data_dir), Run()
     backfill(read_input(spark, data_dir, "staging_flights"), warehouse, run)
-    inserted = warehouse.table(REPAIRED_FACT).read().where(F.col("run_id") == run.run_id)
+    inserted = warehouse.read(REPAIRED_FACT).where(F.col("run_id") == run.run_id)
     return inserted.select("flight_id", "date_key", *LEGACY_VALUES)
 
 
@@ -148,7 +174,7 @@ def fact_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "repair")
     legacy = read_input(spark, data_dir, "legacy_flights")
     merge_corrections(legacy, read_input(spark, data_dir, "staging_flights"), warehouse, Run())
-    fact = warehouse.table(REPAIRED_FACT).read()
+    fact = warehouse.read(REPAIRED_FACT)
     return fact.select("fact_flight_id", "flight_id", "date_key", *LEGACY_VALUES, MERGE_ACTION)
 
 
@@ -157,7 +183,14 @@ def drifted_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run = _adopt_legacy_fact(spark, data_dir), Run()
     reload_drifted_months(read_input(spark, data_dir, "staging_flights"), warehouse, run)
     reloaded = F.col("run_id").eqNullSafe(run.run_id).alias("reloaded")
-    return warehouse.table(REPAIRED_FACT).read().select("flight_id", "date_key", *LEGACY_VALUES, reloaded)
+    return warehouse.read(REPAIRED_FACT).select("flight_id", "date_key", *LEGACY_VALUES, reloaded)
+
+
+def fact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older warehouse's fact without the rows that repeated loads left in it."""
+    warehouse = _adopt_legacy_fact(spark, data_dir)
+    remove_double_loads(warehouse)
+    return warehouse.read(LEGACY_FACT)
 
 
 def date_window_reload(
@@ -169,4 +202,4 @@ def date_window_reload(
     """The older warehouse's fact with one date window reloaded from the raw deliveries."""
     warehouse = _adopt_legacy_fact(spark, data_dir)
     reload_date_window(read_input(spark, data_dir, "raw_flights"), warehouse, Run(), start, end)
-    return warehouse.table(REPAIRED_FACT).read().select("lineage_id", "date_key", *LEGACY_VALUES)
+    return warehouse.read(REPAIRED_FACT).select("lineage_id", "date_key", *LEGACY_VALUES)

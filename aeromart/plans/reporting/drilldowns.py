@@ -25,8 +25,11 @@ FLIGHT_COUNT = flight_measures("flights")
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures for the total and for each year, quarter, month and day."""
-    measures = flight_measures("flights", "cancelled_flights", "on_time_rate", "avg_arr_delay", "total_distance")
-    days = partial_sums(read_flights(spark, data_dir).where(in_calendar()), ["flight_date"], measures)
+    measures = flight_measures(
+        "flights", "cancelled_flights", "on_time_rate", "avg_arr_delay", "total_distance"
+    )
+    flights = read_flights(spark, data_dir).where(in_calendar())
+    days = partial_sums(flights, ["flight_date"], measures)
     nodes = combine_rollup(with_calendar(days, "flight_date"), CALENDAR_LEVELS, measures)
     month = calendar_attributes(F.make_date("year_no", "month_no", F.lit(1)))
     return nodes.select(
@@ -49,7 +52,8 @@ def fiscal_quarter_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     month = month_start("flight_date").alias("month_start")
     months = partial_sums(model.flights.where(in_calendar()), [month, "carrier_code"], measures)
     described = join_role(with_fiscal_period(months, "month_start"), model.carrier())
-    return with_on_time_kpi(combine(described, ["fiscal_year", "fiscal_quarter", "carrier_type"], measures))
+    quarters = combine(described, ["fiscal_year", "fiscal_quarter", "carrier_type"], measures)
+    return with_on_time_kpi(quarters)
 
 
 def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,8 @@ def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_flights(spark, data_dir).where(in_calendar())
     days = partial_sums(flights, ["carrier_code", "flight_date"], FLIGHT_COUNT)
     starts = [F.trunc("flight_date", grain).alias(grain) for grain in ("year", "quarter", "month")]
-    spread = days.unpivot(days.columns, [*starts, F.col("flight_date").alias("day")], "grain", "period_start")
+    starts.append(F.col("flight_date").alias("day"))
+    spread = days.unpivot(days.columns, starts, "grain", "period_start")
     periods = combine(spread, ["carrier_code", "grain", "period_start"], FLIGHT_COUNT)
     return year_over_year(periods, ["carrier_code", "grain"], "period_start", "flights")
 
@@ -65,5 +70,6 @@ def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's flights against the calendar month before."""
     flights = read_flights(spark, data_dir).where(in_calendar())
-    months = summarize(flights, ["origin_code", month_start("flight_date").alias("month_start")], FLIGHT_COUNT)
+    month = month_start("flight_date").alias("month_start")
+    months = summarize(flights, ["origin_code", month], FLIGHT_COUNT)
     return month_over_month(months, ["origin_code"], "month_start", "flights")

@@ -7,7 +7,7 @@ dominant carrier or airport weighs no more than any other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions.columns import is_true
+from aeromart.functions.columns import all_of, is_true
 from aeromart.functions.dates import clock_hour, is_clock_time
 from aeromart.operators.cleanse import require_columns
 from aeromart.operators.derive import with_calendar
@@ -16,8 +16,8 @@ from aeromart.operators.measures import combine, partial_sums, summarize, year_o
 from aeromart.operators.ordering import top_rows
 from aeromart.operators.star import join_role
 from aeromart.plans.flights import in_calendar, read_flights
-from aeromart.plans.reporting.measures import FLIGHT_MEASURES, flight_measures, with_on_time_kpi
-from aeromart.plans.reporting.model import FlightModel
+from aeromart.plans.reporting.measures import flight_measures, with_on_time_kpi
+from aeromart.plans.reporting.model import AIRPORT_ROLE_KEYS, FlightModel
 
 DELAY_MEASURES = flight_measures("flights", "avg_dep_delay", "avg_arr_delay")
 
@@ -28,17 +28,22 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = flight_measures("flights", "cancelled_rate", "on_time_rate")
     years = summarize(flights, [F.trunc("flight_date", "year").alias("year_start")], measures)
     compared = year_over_year(with_on_time_kpi(years), [], "year_start", "flights")
-    return compared.select(F.year("year_start").alias("year_no"), *measures, "kpi_status", "yoy_change")
+    year = F.year("year_start").alias("year_no")
+    return compared.select(year, *measures, "kpi_status", "yoy_change")
 
 
 def carrier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed carriers ranked by on-time rate, and whether each meets the target."""
     model = FlightModel.from_inputs(spark, data_dir)
-    measures = flight_measures("flights", "cancelled_rate", "on_time_rate", "avg_dep_delay", "avg_arr_delay")
-    carriers = join_role(summarize(model.flights, ["carrier_code"], measures), model.carrier(), "inner")
-    board = with_on_time_kpi(carriers.select("carrier_code", "carrier_name", "carrier_type", *measures))
-    # One row per listed carrier is left to rank.
-    return board.withColumn("on_time_rank", F.rank().over(Window.orderBy(F.desc("on_time_rate"))))
+    measures = flight_measures(
+        "flights", "cancelled_rate", "on_time_rate", "avg_dep_delay", "avg_arr_delay"
+    )
+    by_code = with_on_time_kpi(summarize(model.flights, ["carrier_code"], measures))
+    # The window sees one row per listed carrier.
+    rank = F.rank().over(Window.orderBy(F.desc("on_time_rate"))).alias("on_time_rank")
+    return join_role(by_code, model.carrier(), "inner").select(
+        "carrier_code", "carrier_name", "carrier_type", *measures, "kpi_status", rank
+    )
 
 
 def airport_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +62,22 @@ def airport_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_role_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed airport's outbound and inbound measures side by side."""
     model = FlightModel.from_inputs(spark, data_dir)
-    by_role = {
-        "origin": {"departures": "flights", "avg_dep_delay": "avg_dep_delay", "outbound_on_time_rate": "on_time_rate"},
-        "dest": {"arrivals": "flights", "avg_arr_delay": "avg_arr_delay", "inbound_on_time_rate": "on_time_rate"},
-    }
+    measures = flight_measures("flights", "on_time_rate", "avg_dep_delay", "avg_arr_delay")
     airports = model.airports
-    for role, names in by_role.items():
-        code = F.col(model.airport(role).foreign_key).alias("airport_code")
-        measures = {label: FLIGHT_MEASURES[name] for label, name in names.items()}
-        airports = lookup(airports, summarize(model.flights, [code], measures), ["airport_code"])
-    paired = [label for pair in zip(*by_role.values(), strict=True) for label in pair]
-    return airports.select("airport_code", "airport_name", *paired).fillna(0, ["departures", "arrivals"])
+    for role, foreign_key in AIRPORT_ROLE_KEYS.items():
+        totals = summarize(model.flights, [F.col(foreign_key).alias("airport_code")], measures)
+        in_role = totals.select("airport_code", F.struct(*measures).alias(role))
+        airports = lookup(airports, in_role, ["airport_code"])
+    return airports.select(
+        "airport_code",
+        "airport_name",
+        F.zeroifnull("origin.flights").alias("departures"),
+        F.zeroifnull("dest.flights").alias("arrivals"),
+        "origin.avg_dep_delay",
+        "dest.avg_arr_delay",
+        F.col("origin.on_time_rate").alias("outbound_on_time_rate"),
+        F.col("dest.on_time_rate").alias("inbound_on_time_rate"),
+    )
 
 
 def delays_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +90,17 @@ def delays_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_routes(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The ``k`` busiest one-way routes, with their punctuality and distance."""
     route = ["origin_code", "dest_code"]
-    flights = read_flights(spark, data_dir).where((F.col("origin_code") != "") & (F.col("dest_code") != ""))
+    flights = read_flights(spark, data_dir).where(all_of(F.col(code) != "" for code in route))
     measures = flight_measures("flights", "on_time_rate", "avg_arr_delay", "avg_distance")
-    busiest = top_rows(summarize(flights, route, measures), [F.desc("flights"), *route], k, "route_rank")
+    routes = summarize(flights, route, measures)
+    busiest = top_rows(routes, [F.desc("flights"), *route], k, "route_rank")
     return busiest.select(*route, "route_rank", *measures)
 
 
 def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delays by weekday and hour of departure."""
     flights = read_flights(spark, data_dir).where(in_calendar() & is_clock_time("dep_time"))
-    hours = partial_sums(flights, ["flight_date", clock_hour("dep_time").alias("dep_hour")], DELAY_MEASURES)
+    hour = clock_hour("dep_time").alias("dep_hour")
+    hours = partial_sums(flights, ["flight_date", hour], DELAY_MEASURES)
     cells = ["day_of_week", "dep_hour", "day_name"]
     return combine(with_calendar(hours, "flight_date"), cells, DELAY_MEASURES)

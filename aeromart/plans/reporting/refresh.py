@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions.dates import month_key, month_start
+from aeromart.concurrency import run_together
+from aeromart.functions.dates import in_months, month_start
 from aeromart.operators.changes import apply_changes
 from aeromart.operators.joins import lookup
-from aeromart.operators.measures import passes_slicers, summarize
+from aeromart.operators.measures import summarize
 from aeromart.operators.run_log import Run
 from aeromart.operators.star import join_role
-from aeromart.plans.flights import BY_FLIGHT_DATE, CODES, with_clean_codes
+from aeromart.plans.flights import BY_FLIGHT_DATE, CALENDAR_COLUMNS, CODES, with_clean_codes
 from aeromart.plans.reporting.measures import (
     FLIGHT_MEASURES,
     MEASURED_COLUMNS,
@@ -19,7 +20,6 @@ from aeromart.plans.reporting.measures import (
     with_on_time_kpi,
 )
 from aeromart.plans.reporting.model import AIRPORT_FIELDS, CARRIER_FIELDS, FlightModel
-from aeromart.plans.star.dimensions import DIM_DATE
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import AIRPORTS, CARRIERS, FLIGHT, pick
 from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
@@ -27,11 +27,17 @@ from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
 MODEL_FLIGHTS = TableSpec(
     "model_flights", pick(FLIGHT, ["flight_date", *CODES, *MEASURED_COLUMNS]), BY_FLIGHT_DATE
 )
-MODEL_DATES = TableSpec("model_dates", DIM_DATE.columns)
-MODEL_CARRIERS = TableSpec("model_carriers", pick(CARRIERS, ["carrier_code", *CARRIER_FIELDS.values()]))
-MODEL_AIRPORTS = TableSpec("model_airports", pick(AIRPORTS, ["airport_code", *AIRPORT_FIELDS.values()]))
+MODEL_DATES = TableSpec("model_dates", CALENDAR_COLUMNS)
+MODEL_CARRIERS = TableSpec(
+    "model_carriers", pick(CARRIERS, ["carrier_code", *CARRIER_FIELDS.values()])
+)
+MODEL_AIRPORTS = TableSpec(
+    "model_airports", pick(AIRPORTS, ["airport_code", *AIRPORT_FIELDS.values()])
+)
 
-SUMMARY_MEASURES = flight_measures("flights", "cancelled_flights", "on_time_flights", "total_distance")
+SUMMARY_MEASURES = flight_measures(
+    "flights", "cancelled_flights", "on_time_flights", "total_distance"
+)
 CARRIER_SUMMARY = TableSpec(
     "monthly_carrier_summary",
     {
@@ -49,21 +55,25 @@ def refresh_model(source: FlightModel, warehouse: Warehouse, month: date | None
 
     Given any day of a ``month``, only that month's flights are read and replaced.
     """
-    warehouse.table(MODEL_DATES).overwrite(source.dates)
-    warehouse.table(MODEL_CARRIERS).overwrite(source.carriers)
-    warehouse.table(MODEL_AIRPORTS).overwrite(source.airports)
-    flights = warehouse.table(MODEL_FLIGHTS)
-    if month is None:
-        flights.rewrite(source.flights)
-    else:
-        in_month = F.col("flight_date").between(month.replace(day=1), F.last_day(F.lit(month)))
-        flights.replace_partitions(source.flights.where(in_month), [month.year * 100 + month.month])
+    table = warehouse.table(MODEL_FLIGHTS)
+    flights, months = source.flights, table.partitions()
+    if month is not None:
+        first, last = month.replace(day=1), F.last_day(F.lit(month))
+        flights = flights.where(F.col("flight_date").between(first, last))
+        months = {month.year * 100 + month.month}
+    run_together(
+        warehouse.spark,
+        lambda: table.replace_partitions(flights, months),
+        lambda: warehouse.table(MODEL_DATES).overwrite(source.dates),
+        lambda: warehouse.table(MODEL_CARRIERS).overwrite(source.carriers),
+        lambda: warehouse.table(MODEL_AIRPORTS).overwrite(source.airports),
+    )
 
 
 def stored_model(warehouse: Warehouse) -> FlightModel:
     """The model over its imported tables."""
     specs = (MODEL_FLIGHTS, MODEL_DATES, MODEL_CARRIERS, MODEL_AIRPORTS)
-    return FlightModel(*[warehouse.table(spec).read() for spec in specs])
+    return FlightModel(*[warehouse.read(spec) for spec in specs])
 
 
 def semantic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +81,11 @@ def semantic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "model")
     refresh_model(FlightModel.from_inputs(spark, data_dir), warehouse)
     model = stored_model(warehouse)
-    grain = [month_start("flight_date").alias("month_start"), "carrier_code", "origin_code"]
-    cells = summarize(model.flights, grain, FLIGHT_MEASURES)
+    grain = ["month_start", "carrier_code", "origin_code"]
+    flights = model.flights.withColumn("month_start", month_start("flight_date"))
+    cells = with_on_time_kpi(summarize(flights, grain, FLIGHT_MEASURES))
     described = join_role(join_role(cells, model.carrier()), model.airport())
-    return with_on_time_kpi(
-        described.select(
-            "month_start", "carrier_code", "origin_code", "carrier_name", "state_code", *FLIGHT_MEASURES
-        )
-    )
+    return described.select(*grain, "carrier_name", "state_code", *FLIGHT_MEASURES, "kpi_status")
 
 
 def _carrier_summary(flights: DataFrame, run: Run) -> DataFrame:
@@ -92,19 +99,21 @@ def rebuild_summary(flights: DataFrame, warehouse: Warehouse, run: Run) -> int:
     return warehouse.table(CARRIER_SUMMARY).rewrite(_carrier_summary(flights, run))
 
 
-def refresh_changed_months(flights: DataFrame, changes: DataFrame, warehouse: Warehouse, run: Run) -> int:
+def refresh_changed_months(
+    flights: DataFrame, changes: DataFrame, warehouse: Warehouse, run: Run
+) -> int:
     """Bring the summary of ``flights`` up to date with ``changes``, equal to a full rebuild.
 
     Only the months that a change names, or that a changed flight is leaving, are computed anew.
     """
     flights = flights.select("flight_id", *MODEL_FLIGHTS.columns)
-    left_behind = lookup(flights, changes.select("flight_id").distinct(), ["flight_id"], "left_semi")
+    changed_ids = changes.select("flight_id").distinct()
+    left_behind = lookup(flights, changed_ids, ["flight_id"], "left_semi")
     dates = changes.select("flight_date").union(left_behind.select("flight_date"))
     summary = warehouse.table(CARRIER_SUMMARY)
     touched = summary.partitions_of(dates.select(month_start("flight_date").alias("month_start")))
 
-    in_months = flights.withColumn("month_key", month_key("flight_date"))
-    affected = in_months.where(passes_slicers({"month_key": touched})).drop("month_key")
+    affected = flights.where(in_months("flight_date", touched))
     current = apply_changes(affected, changes, ["flight_id"])
     return summary.replace_partitions(_carrier_summary(current, run), touched)
 
@@ -112,8 +121,9 @@ def refresh_changed_months(flights: DataFrame, changes: DataFrame, warehouse: Wa
 def changed_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly carrier summary after the change feed, marking the months that were refreshed."""
     staging = read_input(spark, data_dir, "staging_flights")
+    changes = read_input(spark, data_dir, "flight_changes")
     warehouse, refresh = Warehouse.scratch(spark, "summary"), Run()
     rebuild_summary(staging, warehouse, Run())
-    refresh_changed_months(staging, read_input(spark, data_dir, "flight_changes"), warehouse, refresh)
-    summary = warehouse.table(CARRIER_SUMMARY).read()
+    refresh_changed_months(staging, changes, warehouse, refresh)
+    summary = warehouse.read(CARRIER_SUMMARY)
     return summary.withColumn("refreshed", F.col("run_id") == refresh.run_id).drop("run_id")

@@ -56,8 +56,9 @@ def adhoc_measure_requests(
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend flights of 2024 that low-cost and regional carriers flew out of hubs."""
+    rates, delays = ["cancelled_rate", "on_time_rate"], ["avg_dep_delay", "avg_arr_delay"]
     request = ReportRequest(
-        ["flights", "cancelled_rate", "on_time_rate", "avg_dep_delay", "avg_arr_delay", "total_distance"],
+        ["flights", *rates, *delays, "total_distance"],
         by=["quarter_no", "carrier_type", "state_code"],
         slicers={
             "year_no": [2024],

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.functions.dates import timestamp_literal
 from aeromart.functions.hashing import UTF16
 from aeromart.operators.cleanse import fill_defaults
 from aeromart.operators.derive import AUDIT_COLUMNS, with_hash_key, with_record_hash
-from aeromart.operators.dimensions import scd1_apply, scd2_initial, union_roles
+from aeromart.operators.dimensions import extend_dimension, scd1_apply, scd2_initial
 from aeromart.operators.incremental import append_unseen
 from aeromart.operators.joins import lookup, with_membership
-from aeromart.operators.merge import evolve_schema, insert_missing, update_where
+from aeromart.operators.merge import evolve_schema, update_where
 from aeromart.operators.run_log import Run
-from aeromart.plans.flights import AIRPORT_ROLES, CARRIER_LIST_DATE, calendar, in_calendar
+from aeromart.plans.flights import (
+    AIRPORT_ROLES,
+    CALENDAR_COLUMNS,
+    CARRIER_LIST_DATE,
+    calendar,
+    in_calendar,
+)
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import AIRPORTS, CARRIERS, pick
 from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
@@ -20,24 +27,7 @@ from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
 AIRPORT_ATTRIBUTES = [name for name in AIRPORTS if name not in ("airport_code", "hub_listed")]
 VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
 
-DIM_DATE = TableSpec(
-    "dim_date",
-    {
-        "date_key": "int",
-        "date_value": "date",
-        "year_no": "int",
-        "quarter_no": "int",
-        "month_no": "int",
-        "month_name": "string",
-        "day_no": "int",
-        "day_of_week": "int",
-        "day_name": "string",
-        "is_weekend": "boolean",
-        "is_holiday": "boolean",
-        "fiscal_year": "int",
-        "fiscal_quarter": "int",
-    },
-)
+DIM_DATE = TableSpec("dim_date", {**CALENDAR_COLUMNS, **AUDIT_COLUMNS})
 DIM_CARRIER = TableSpec(
     "dim_carrier",
     {"carrier_hk": "string", **CARRIERS, **VALIDITY, "record_hash": "string", **AUDIT_COLUMNS},
@@ -65,11 +55,11 @@ def first_carrier_versions(carriers: DataFrame, encoding: str) -> DataFrame:
     return with_carrier_keys(scd2_initial(carriers, CARRIER_LIST_DATE), encoding)
 
 
-def load_dates(warehouse: Warehouse) -> None:
+def load_dates(warehouse: Warehouse, run: Run) -> None:
     """Fill the date dimension if it is empty."""
     table = warehouse.table(DIM_DATE)
     if table.read().isEmpty():
-        table.overwrite(calendar(warehouse.spark))
+        table.overwrite(run.stamp(calendar(warehouse.spark), "calendar"))
 
 
 def load_carriers(carriers: DataFrame, warehouse: Warehouse, run: Run) -> None:
@@ -81,9 +71,12 @@ def load_carriers(carriers: DataFrame, warehouse: Warehouse, run: Run) -> None:
 def load_airports(staging: DataFrame, airports: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Add the flown airports that the dimension lacks, and bring the hub flags up to date."""
     table = warehouse.table(DIM_AIRPORT)
-    flown = union_roles(staging, AIRPORT_ROLES, "airport_code")
-    flown = run.stamp(with_hash_key(flown, "airport_code", "airport_hk", UTF16), "staging_flights")
-    members = fill_defaults(insert_missing(table.read(), flown, ["airport_hk"]), {"is_hub": False})
+
+    def complete(flown: DataFrame) -> DataFrame:
+        keyed = with_hash_key(flown, "airport_code", "airport_hk", UTF16)
+        return run.stamp(fill_defaults(keyed, {"is_hub": False}), "staging_flights")
+
+    members = extend_dimension(table.read(), staging, AIRPORT_ROLES, "airport_code", complete)
     hubs = airports.where("hub_listed")
     members = with_membership(members, "airport_code", hubs, "airport_code", "hub_listed")
     marks = {"is_hub": F.col("hub_listed"), "updated_at": timestamp_literal(run.started_at)}
@@ -102,28 +95,32 @@ def load_dimensions(
     staging: DataFrame, carriers: DataFrame, airports: DataFrame, warehouse: Warehouse, run: Run
 ) -> None:
     """Load all three dimensions. Loading twice equals loading once."""
-    load_dates(warehouse)
-    load_carriers(carriers, warehouse, run)
-    load_airports(staging, airports, warehouse, run)
+    run_together(
+        warehouse.spark,
+        lambda: load_airports(staging, airports, warehouse, run),
+        lambda: load_carriers(carriers, warehouse, run),
+        lambda: load_dates(warehouse, run),
+    )
 
 
 def read_star_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Staging, the carrier list and the airport list."""
-    return [read_input(spark, data_dir, name) for name in ("staging_flights", "carriers", "airports")]
+    names = ("staging_flights", "carriers", "airports")
+    return [read_input(spark, data_dir, name) for name in names]
 
 
 def star_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the carrier and airport dimensions after a first load."""
     warehouse = Warehouse.scratch(spark, "star")
     load_dimensions(*read_star_inputs(spark, data_dir), warehouse, Run())
-    carriers = warehouse.table(DIM_CARRIER).read().select(
+    carriers = warehouse.read(DIM_CARRIER).select(
         F.lit("carrier").alias("dimension_name"),
         F.col("carrier_code").alias("member_code"),
         F.col("carrier_hk").alias("member_hk"),
         F.col("carrier_name").alias("member_label"),
         "record_hash",
     )
-    airports = warehouse.table(DIM_AIRPORT).read().select(
+    airports = warehouse.read(DIM_AIRPORT).select(
         F.lit("airport").alias("dimension_name"),
         F.col("airport_code").alias("member_code"),
         F.col("airport_hk").alias("member_hk"),
@@ -134,12 +131,12 @@ def star_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport dimension after enrichment; ``enriched`` tells whether the list knows a member."""
+    """The airport dimension after enrichment; ``enriched`` marks the members on the list."""
     airports = read_input(spark, data_dir, "airports")
     warehouse = Warehouse.scratch(spark, "star")
     load_airports(read_input(spark, data_dir, "staging_flights"), airports, warehouse, Run())
     enrich_airports(airports, warehouse, Run())
-    members = warehouse.table(DIM_AIRPORT).read().select("airport_code", *AIRPORT_ATTRIBUTES, "is_hub")
+    members = warehouse.read(DIM_AIRPORT).select("airport_code", *AIRPORT_ATTRIBUTES, "is_hub")
     return with_membership(members, "airport_code", airports, "airport_code", "enriched")
 
 

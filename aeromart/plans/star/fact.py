@@ -3,24 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.functions.columns import all_of, is_true
 from aeromart.functions.hashing import UTF16
 from aeromart.functions.text import clean_code
 from aeromart.operators.checks import split_quarantine
 from aeromart.operators.cleanse import fill_defaults
-from aeromart.operators.derive import (
-    AUDIT_COLUMNS,
-    flag_on_time,
-    with_clock_time,
-    with_date_key,
-    with_row_key,
-)
-from aeromart.operators.incremental import append_unseen, unseen_rows
+from aeromart.operators.derive import AUDIT_COLUMNS, flag_on_time, with_clock_time
+from aeromart.operators.incremental import append_unseen
 from aeromart.operators.joins import with_membership
 from aeromart.operators.run_log import LoadCounts, Run
 from aeromart.operators.star import Relationship, build_fact, flatten_star
 from aeromart.plans.flights import (
-    BY_DATE_KEY,
+    BY_FLIGHT_DATE,
     CLOCKS,
     CODES,
     DIMENSION_KEYS,
@@ -38,23 +33,31 @@ from aeromart.sources.warehouse import TableSpec, Warehouse
 # The staging id is part of the key, so a flight that was staged twice is loaded twice.
 STAR_KEY_PARTS = ("flight_id", "date_key", *CODES, "dep_time")
 
+
+def with_star_flags(flights: DataFrame) -> DataFrame:
+    """Fill the flags by the star's rule, under which an unknown delay is on time."""
+    flagged = flag_on_time(flights, "arr_delay", "cancelled", LATE_MINUTES, null_as_zero=True)
+    return fill_defaults(flagged, FLAG_DEFAULTS)
+
+
+def with_star_keys(flights: DataFrame) -> DataFrame:
+    """Add the star's hash keys, date key and clock times."""
+    return build_fact(
+        flights, "flight_hk", STAR_KEY_PARTS, "flight_date", DIMENSION_KEYS, CLOCKS, UTF16
+    )
+
+
 FACT_FLIGHT = TableSpec(
     "fact_flight",
     {"flight_hk": "string", "flight_id": "bigint", **HASHED_FACT, **AUDIT_COLUMNS},
-    BY_DATE_KEY,
+    BY_FLIGHT_DATE,
+    generate=with_star_keys,
 )
 FACT_QUARANTINE = TableSpec(
-    "fact_quarantine",
-    {**STAGING_FLIGHTS, "broken_key": "string", "run_id": "string"},
+    "fact_quarantine", {**STAGING_FLIGHTS, "broken_key": "string", "run_id": "string"}
 )
 
 
-def with_star_flags(flights: DataFrame) -> DataFrame:
-    """Fill the flags by the star's rule, under which an unknown delay is on time."""
-    flagged = flag_on_time(flights, "arr_delay", "cancelled", LATE_MINUTES, null_as_zero=True)
-    return fill_defaults(flagged, FLAG_DEFAULTS)
-
-
 def split_loadable(staging: DataFrame, carriers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The staged flights that have a member in every dimension, and the rest.
 
@@ -72,25 +75,24 @@ def split_loadable(staging: DataFrame, carriers: DataFrame) -> tuple[DataFrame,
     return loadable.drop("_listed"), broken.withColumn("broken_key", role).drop("_listed")
 
 
-def load_fact(staging: DataFrame, carriers: DataFrame, warehouse: Warehouse, run: Run) -> LoadCounts:
+def load_fact(
+    staging: DataFrame, carriers: DataFrame, warehouse: Warehouse, run: Run
+) -> LoadCounts:
     """Insert the staged flights that the fact lacks, and quarantine those that would be orphans.
 
     Both writes skip what is already stored, so a restart completes a load without repeats. The
     counts of written and rejected rows are those that this run added.
     """
-    fact = warehouse.table(FACT_FLIGHT)
     loadable, broken = split_loadable(staging, carriers)
-    rejected = append_unseen(
-        warehouse.table(FACT_QUARANTINE), broken.withColumn("run_id", F.lit(run.run_id)), ["flight_id"]
+    rows = with_star_keys(run.stamp(with_star_flags(loadable), "staging_flights"))
+    held = broken.withColumn("run_id", F.lit(run.run_id))
+    counts = run_together(
+        warehouse.spark,
+        staging.count,
+        lambda: append_unseen(warehouse.table(FACT_FLIGHT), rows, ["flight_hk"]),
+        lambda: append_unseen(warehouse.table(FACT_QUARANTINE), held, ["flight_id"]),
     )
-    keyed = with_row_key(with_date_key(loadable, "flight_date"), STAR_KEY_PARTS, "flight_hk", UTF16)
-    # Rows are moved to their month's tasks while narrow; the hashes would quadruple the shuffle.
-    new = fact.cluster(unseen_rows(fact, keyed, ["flight_hk"]))
-    rows = build_fact(
-        with_star_flags(new), "flight_hk", STAR_KEY_PARTS, "flight_date", DIMENSION_KEYS, CLOCKS, UTF16
-    )
-    inserted = fact.append(run.stamp(rows, "staging_flights"), clustered=True)
-    return LoadCounts(staging.count(), inserted, rejected)
+    return LoadCounts(*counts)
 
 
 def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "star")
     staging = read_input(spark, data_dir, "staging_flights")
     load_fact(staging, read_input(spark, data_dir, "carriers"), warehouse, Run())
-    return warehouse.table(FACT_FLIGHT).read().drop(*AUDIT_COLUMNS)
+    return warehouse.read(FACT_FLIGHT).drop(*AUDIT_COLUMNS)
 
 
 def flat_flight_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +108,15 @@ def flat_flight_view(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, carriers, airports = read_star_inputs(spark, data_dir)
 
     def airport_as(role: str) -> Relationship:
-        names = {f"{role}_name": "airport_name", f"{role}_city": "city_name", f"{role}_state": "state_code"}
-        return Relationship(f"{role}_code", airports, "airport_code", names)
-
-    carrier = Relationship("carrier_code", carriers, "carrier_code", {"carrier_name": "carrier_name"})
-    links = [carrier, airport_as("origin"), airport_as("dest")]
+        columns = {"name": "airport_name", "city": "city_name", "state": "state_code"}
+        attributes = {f"{role}_{label}": column for label, column in columns.items()}
+        return Relationship(f"{role}_code", airports, "airport_code", attributes)
+
+    links = [
+        Relationship("carrier_code", carriers, "carrier_code", {"carrier_name": "carrier_name"}),
+        airport_as("origin"),
+        airport_as("dest"),
+    ]
     flights = with_clean_codes(staging.where(in_calendar())).drop("origin_city", "dest_city")
     flat = with_clock_time(with_star_flags(flatten_star(flights, links)), CLOCKS)
     return flat.select(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.operators.checks import count_tables
 from aeromart.operators.dimensions import current_rows
 from aeromart.operators.run_log import LoadCounts, RunLog
@@ -42,11 +43,11 @@ class Star:
 
     def setup(self) -> None:
         """Create the tables that don't exist yet, empty."""
-        for spec in STAR_TABLES.values():
-            self.warehouse.table(spec).create()
+        tables = map(self.warehouse.table, STAR_TABLES.values())
+        run_together(self.warehouse.spark, *[table.create for table in tables])
 
     def load(self) -> LoadCounts:
-        """Load the dimensions and then the fact as one logged run, stopping at the first failure."""
+        """Load the dimensions and then the fact, as one logged run that stops at any failure."""
         with RunLog(self.warehouse).run("star_load", STAR_SYSTEM) as run:
             load_dimensions(self.staging, self.carriers, self.airports, self.warehouse, run)
             run.counts = load_fact(self.staging, self.carriers, self.warehouse, run)
@@ -55,10 +56,10 @@ class Star:
     def verify(self) -> GateReport:
         """Check every invariant on the stored tables."""
         tables = self.tables()
-        airports = tables["dim_airport"]
+        carriers, airports = current_rows(tables["dim_carrier"]), tables["dim_airport"]
         relationships = {
             "date": Relationship("date_key", tables["dim_date"], "date_key"),
-            "carrier": Relationship("carrier_hk", current_rows(tables["dim_carrier"]), "carrier_hk"),
+            "carrier": Relationship("carrier_hk", carriers, "carrier_hk"),
             "origin": Relationship("origin_hk", airports, "airport_hk"),
             "dest": Relationship("dest_hk", airports, "airport_hk"),
         }
@@ -85,7 +86,7 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by their short names."""
-        return {name: self.warehouse.table(spec).read() for name, spec in STAR_TABLES.items()}
+        return {name: self.warehouse.read(spec) for name, spec in STAR_TABLES.items()}
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

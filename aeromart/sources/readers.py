@@ -53,7 +53,7 @@ def input_path(data_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, source: str | DatabaseTable, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The chosen columns of a catalog table, a Parquet path (it has a slash) or a database table."""
+    """The chosen columns of a catalog table, a Parquet path (with a slash) or a JDBC table."""
     if isinstance(source, DatabaseTable):
         table = spark.read.format("jdbc").options(**source.reader_options()).load()
     elif "/" in source:

@@ -1,6 +1,6 @@
 """A warehouse is a folder of plain Parquet tables with declared columns and layout."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from aeromart.sources.scratch import scratch_path
 from aeromart.sources.writers import (
     NULL_PARTITION,
     Partition,
+    partition_path,
     write_append,
     write_overwrite,
     write_partitions,
@@ -23,25 +24,33 @@ from aeromart.sources.writers import (
 class Layout:
     """How a table's rows are spread over folders and ordered within files.
 
-    ``partitions`` maps each folder column to the integer SQL expression that fills it.
+    ``partitions`` maps each folder column to the integer SQL expression that fills it. With
+    ``gather``, a write first shuffles each partition's rows together, so that it gets few,
+    well-sized files; leave it off where every write fills a single partition anyway.
     """
 
     partitions: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    gather: bool = True
 
 
-UNPARTITIONED = Layout()
+UNPARTITIONED = Layout(gather=False)
 # One folder for all rows: lets a table without a natural partition be rewritten from itself.
-SINGLE_PARTITION = Layout({"part": "0"})
+SINGLE_PARTITION = Layout({"part": "0"}, gather=False)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name, columns and layout."""
+    """A stored table's name, columns and layout.
+
+    ``generate`` adds the columns that follow from a row's other values. It runs after all
+    shuffling and sorting, which bulky columns such as hash keys are thus spared.
+    """
 
     name: str
     columns: Schema
     layout: Layout = UNPARTITIONED
+    generate: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Table:
@@ -74,37 +83,25 @@ class Table:
 
         A missing table has no rows, and a column that older files lack reads as null there.
         """
-        if self.exists():
-            rows = self.spark.read.schema(ddl(self._stored_columns())).parquet(self.path)
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
         else:
-            rows = self._no_rows()
+            stored = self.partitions().intersection(partitions)
+            folders = [partition_path(self.path, self._partition_column(), p) for p in stored]
+        if not folders:
+            return self._no_rows().select(*self.spec.columns)
+        reader = self.spark.read.schema(ddl(self._stored_columns()))
         if partitions is not None:
-            column = F.col(self._partition_column())
-            wanted = column.isin([value for value in partitions if value is not None])
-            rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
-        return rows.select(*self.spec.columns)
-
-    def conform(self, df: DataFrame) -> DataFrame:
-        """The table's columns of ``df``, in the declared order and types."""
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
-        return df.selectExpr(*casts)
-
-    def cluster(self, df: DataFrame) -> DataFrame:
-        """Bring each partition's rows together so that it gets few, well-sized files.
-
-        Rebalancing splits a large partition over many tasks and lets small ones share a task.
-        """
-        if self.spec.layout in (UNPARTITIONED, SINGLE_PARTITION):
-            return df
-        return self._with_partition_columns(df).hint("rebalance", *self._partitions)
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.spec.columns)
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the table with rows that don't come from it."""
         return write_overwrite(self._arrange(df), self.path, list(self._partitions))
 
-    def append(self, df: DataFrame, clustered: bool = False) -> int:
-        """Add rows. Pass ``clustered`` if they already went through ``cluster``."""
-        return write_append(self._arrange(df, clustered), self.path, list(self._partitions))
+    def append(self, df: DataFrame) -> int:
+        """Add rows, creating the table if it is missing."""
+        return write_append(self._arrange(df), self.path, list(self._partitions))
 
     def rewrite(self, df: DataFrame) -> int:
         """Replace the table with rows that may come from it; a failed job changes nothing."""
@@ -139,15 +136,22 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return literal_table(self.spark, [], self._stored_columns())
 
-    def _with_partition_columns(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
-
-    def _arrange(self, df: DataFrame, clustered: bool = False) -> DataFrame:
-        rows = self.conform(df)
-        rows = self._with_partition_columns(rows if clustered else self.cluster(rows))
-        if self.spec.layout.sort_by:
-            rows = rows.sortWithinPartitions(*self._partitions, *self.spec.layout.sort_by)
-        return rows
+    def _arrange(self, df: DataFrame) -> DataFrame:
+        layout, folder_columns = self.spec.layout, list(self._partitions)
+        rows = df.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
+        if layout.gather:
+            # Rebalancing splits a large partition over many tasks, and lets small ones share one.
+            rows = rows.hint("rebalance", *folder_columns)
+        if layout.gather or layout.sort_by:
+            rows = rows.sortWithinPartitions(*folder_columns, *layout.sort_by)
+        if self.spec.generate:
+            rows = self.spec.generate(rows)
+        declared = [
+            f"CAST(`{name}` AS {data_type}) AS `{name}`"
+            for name, data_type in self.spec.columns.items()
+            if name not in folder_columns
+        ]
+        return rows.selectExpr(*declared, *folder_columns)
 
 
 @dataclass(frozen=True)
@@ -170,6 +174,10 @@ class Warehouse:
         """The table that ``spec`` describes, whether or not it exists yet."""
         return Table(self.spark, self.path(spec.name), spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table."""
+        return self.table(spec).read()
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress, beside the tables that it fills."""
         return f"{self.root}/checkpoints/{stream_name}"

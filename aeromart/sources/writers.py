@@ -1,5 +1,6 @@
 """Parquet sinks. Each counts the rows as it writes them, so no second pass is needed."""
 
+import secrets
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -10,11 +11,20 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = int | None
 
 
+def partition_path(table: str, column: str, partition: Partition) -> str:
+    """The folder of one partition of a table."""
+    return f"{table}/{column}={NULL_PARTITION if partition is None else int(partition)}"
+
+
 def _write(df: DataFrame, target: str, mode: str, partition_by: Sequence[str], scope: str) -> int:
     written = Observation()
     counted = df.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.mode(mode).option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(target)
+    options = {"partitionOverwriteMode": scope}
+    if mode == "append":
+        # Appends share one pending folder by default, so a commit would also publish the files
+        # that a killed job left there. An attempt number of its own gives this job another.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
+    counted.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(target)
     return written.get["rows"]
 
 
@@ -41,7 +51,6 @@ def write_partitions(
     watched = df.observe(filled, F.collect_set(F.struct(column)).alias("partitions"))
     rows = _write(watched, target, "overwrite", [column], "dynamic")
     for partition in set(replaced) - {row[0] for row in filled.get["partitions"]}:
-        name = NULL_PARTITION if partition is None else int(partition)
         no_rows = df.sparkSession.createDataFrame([], df.drop(column).schema).limit(0)
-        no_rows.write.mode("overwrite").parquet(f"{target}/{column}={name}")
+        no_rows.write.mode("overwrite").parquet(partition_path(target, column, partition))
     return rows

@@ -1,20 +1,27 @@
 """Checking the data quality rules on flights as they stream in."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aeromart.operators.joins import with_membership
 from aeromart.operators.rules import BROKEN, Rule, RuleSet, active_rules, failure_counts
 from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec, Warehouse
 from aeromart.streaming.runner import start
 
-COUNTS = {"load_day": "date", "rule_id": "bigint", "rows_checked": "bigint", "failing_rows": "bigint"}
+COUNTS = {
+    "load_day": "date",
+    "rule_id": "bigint",
+    "rows_checked": "bigint",
+    "failing_rows": "bigint",
+}
 # A replayed batch replaces its own partition, so no row is counted twice.
 BATCH_COUNTS = TableSpec(
-    "rule_monitor_batches", {**COUNTS, "batch_no": "bigint"}, Layout({"batch_no": "batch_no"})
+    "rule_monitor_batches",
+    {**COUNTS, "batch_no": "bigint"},
+    Layout({"batch_no": "batch_no"}, gather=False),
 )
 RULE_MONITOR = TableSpec("rule_monitor", {**COUNTS, "passed": "boolean"}, SINGLE_PARTITION)
 
@@ -22,15 +29,16 @@ RULE_MONITOR = TableSpec("rule_monitor", {**COUNTS, "passed": "boolean"}, SINGLE
 def _totals(batch_counts: DataFrame) -> DataFrame:
     """Add up the batches. A rule that broke on any batch has no valid count on any day."""
     days = batch_counts.groupBy("load_day", "rule_id").agg(
-        F.sum("rows_checked").alias("rows_checked"), F.sum("failing_rows").alias("failing_rows")
+        F.sum("rows_checked").alias("rows_checked"),
+        F.sum("failing_rows").alias("failing_rows"),
+        F.bool_or(F.col("failing_rows") == BROKEN).alias("broke"),
     )
-    broken = batch_counts.where(F.col("failing_rows") == BROKEN)
-    marked = with_membership(days, "rule_id", broken, "rule_id", "broken")
-    failing = F.when(F.col("broken"), BROKEN).otherwise(F.col("failing_rows"))
-    return marked.withColumns({"failing_rows": failing, "passed": failing == 0})
+    ever_broke = F.bool_or("broke").over(Window.partitionBy("rule_id"))
+    failing = F.when(ever_broke, BROKEN).otherwise(F.col("failing_rows"))
+    return days.withColumns({"failing_rows": failing, "passed": failing == 0})
 
 
-def monitor_batch(rule_set: RuleSet, batch_no: int, warehouse: Warehouse) -> None:
+def monitor_batch(rule_set: RuleSet, warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
     """Count one batch's failures per load day and rule, and bring the stored totals up to date."""
     batch_counts = warehouse.table(BATCH_COUNTS)
 
@@ -47,7 +55,7 @@ def monitor_batch(rule_set: RuleSet, batch_no: int, warehouse: Warehouse) -> Non
         batch_counts.replace_partitions(counts.withColumn("batch_no", F.lit(batch_no)), [batch_no])
 
     if rule_set.rules:
-        rule_set.evaluate(store)
+        rule_set.evaluate(batch, store)
         warehouse.table(RULE_MONITOR).rewrite(_totals(batch_counts.read()))
 
 
@@ -62,8 +70,6 @@ def stream_rules(
 
     A broken rule counts -1 and doesn't stop the stream.
     """
-    rules = active_rules(rule_table, "staging_flights")
-    writer = flights.writeStream.foreachBatch(
-        lambda batch, batch_no: monitor_batch(RuleSet(batch, rules, lookups), batch_no, warehouse)
-    )
+    rule_set = RuleSet(active_rules(rule_table, "staging_flights"), lookups)
+    writer = flights.writeStream.foreachBatch(partial(monitor_batch, rule_set, warehouse))
     return start(writer, warehouse.checkpoint(RULE_MONITOR.name), interval)

@@ -1,6 +1,7 @@
 """Opening file streams and starting their queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -9,6 +10,8 @@ from aeromart.sources.schemas import Schema, ddl
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "365000d"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -34,7 +37,25 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started within keep their state in RocksDB, where it can outgrow the heap.
+
+    A state store that the session has chosen is left alone.
+    """
+    is_chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
+    if not is_chosen:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
+def for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     """Hand each batch and its number to ``write``, reading the batch only once.
 
     Spark records progress after ``write`` returns and replays the same batch after a crash, so

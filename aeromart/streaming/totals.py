@@ -16,9 +16,15 @@ from aeromart.operators.changes import (
 )
 from aeromart.operators.measures import summarize, total
 from aeromart.plans.flights import with_clean_codes
-from aeromart.plans.reporting.measures import CANCELLED, ON_TIME, flight_measures, with_on_time_kpi
+from aeromart.plans.reporting.measures import (
+    CANCELLED,
+    MEASURED_COLUMNS,
+    ON_TIME,
+    flight_measures,
+    with_on_time_kpi,
+)
 from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
-from aeromart.streaming.runner import start
+from aeromart.streaming.runner import start, state_on_disk
 
 DAILY_MEASURES = flight_measures(
     "flights", "cancelled_flights", "on_time_flights", "on_time_rate", "avg_arr_delay"
@@ -51,7 +57,9 @@ MONTHLY_DELTAS = TableSpec(
 )
 
 
-def _keep_stored(totals: DataFrame, spec: TableSpec, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
+def _keep_stored(
+    totals: DataFrame, spec: TableSpec, warehouse: Warehouse, interval: str | None
+) -> StreamingQuery:
     """The totals grow with the calendar and not with the stream, so each batch stores them all."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _batch_no: warehouse.table(spec).rewrite(batch)
@@ -63,20 +71,29 @@ def stream_punctuality(
     flights: DataFrame, carriers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep daily punctuality by carrier type current; a late flight counts on its own day."""
-    typed = with_clean_codes(flights).join(carriers.select("carrier_code", "carrier_type"), "carrier_code", "left")
+    types = carriers.select("carrier_code", "carrier_type")
+    typed = with_clean_codes(flights).join(types, "carrier_code", "left")
     totals = with_on_time_kpi(summarize(typed, ["flight_date", "carrier_type"], DAILY_MEASURES))
     return _keep_stored(totals, DAILY_PUNCTUALITY, warehouse, interval)
 
 
-def stream_deltas(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def stream_deltas(
+    changes: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Track how the feed moves monthly carrier totals: old images subtract and new ones add.
 
     A change counts once however much later it is repeated, so the state holds the position of
     every change seen.
     """
-    weight = F.when(is_operation(INSERT, UPDATE_AFTER), 1).when(is_operation(DELETE, UPDATE_BEFORE), -1)
-    images = changes.withColumn("weight", weight.cast("bigint")).where(F.col("weight").isNotNull())
-    grain = [month_start("flight_date").alias("month_start"), clean_code("carrier_code").alias("carrier_code")]
-    narrow = images.select(*POSITION, *grain, "weight", "cancelled", "arr_delay", "distance_miles")
-    totals = summarize(narrow.dropDuplicates(list(POSITION)), ["month_start", "carrier_code"], DELTA_MEASURES)
-    return _keep_stored(totals, MONTHLY_DELTAS, warehouse, interval)
+    is_new, is_old = is_operation(INSERT, UPDATE_AFTER), is_operation(DELETE, UPDATE_BEFORE)
+    images = changes.where(is_new | is_old).select(
+        *POSITION,
+        *MEASURED_COLUMNS,
+        month_start("flight_date").alias("month_start"),
+        clean_code("carrier_code").alias("carrier_code"),
+        F.when(is_new, 1).otherwise(-1).cast("bigint").alias("weight"),
+    )
+    distinct_images = images.dropDuplicates(list(POSITION))
+    totals = summarize(distinct_images, ["month_start", "carrier_code"], DELTA_MEASURES)
+    with state_on_disk(changes.sparkSession):
+        return _keep_stored(totals, MONTHLY_DELTAS, warehouse, interval)

@@ -31,14 +31,14 @@ def seed_replica(snapshot: DataFrame, warehouse: Warehouse) -> int:
 
 def read_replica(warehouse: Warehouse) -> DataFrame:
     """The replica's live flights, with the log position that set each in ``last_lsn``."""
-    live = delete_where(warehouse.table(REPLICA).read(), is_operation(DELETE))
+    live = delete_where(warehouse.read(REPLICA), is_operation(DELETE))
     return live.select(*COPIED_COLUMNS, F.col("start_lsn").alias("last_lsn"))
 
 
 def stream_apply_changes(
     changes: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of changes to the replica, rewriting only the months that each batch touches."""
+    """Apply a stream of changes to the replica, rewriting only the months a batch touches."""
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
         replica = warehouse.table(REPLICA)
@@ -47,7 +47,9 @@ def stream_apply_changes(
     return start(for_each_batch(changes, merge), warehouse.checkpoint(REPLICA.name), interval)
 
 
-def stream_silver(bronze: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def stream_silver(
+    bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep live silver deduplicated, and its quarantine filled, from a stream of bronze rows."""
     writer = for_each_batch(bronze, lambda batch, _batch_no: merge_silver(batch, warehouse))
     return start(writer, warehouse.checkpoint(LIVE_SILVER.name), interval)
