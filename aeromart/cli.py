@@ -1,0 +1,213 @@
+"""The command line: one command per job, for a scheduler to call. A failed check exits with 1."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from aeromart.catalog import all_queries
+from aeromart.operators.rules import ERROR, WARN
+from aeromart.operators.run_log import Run
+from aeromart.plans.changes import gold_feed, lake_copy, pull
+from aeromart.plans.ingest import deliveries, layout_drift, staging
+from aeromart.plans.lake import medallion, natural_key_star
+from aeromart.plans.migration import cutover
+from aeromart.plans.quality import expectations, invariants, repairs
+from aeromart.plans.reporting import model, refresh
+from aeromart.plans.star import carrier_history, dimensions, rebuild
+from aeromart.session import build_session
+from aeromart.sources.readers import read_input
+from aeromart.sources.warehouse import Warehouse
+from aeromart.streaming.ingest import stream_ingest
+
+SHOWN_ROWS = 50
+
+
+def _report(gate: invariants.GateReport) -> bool:
+    gate.verdicts.show(truncate=False)
+    if "month_counts" in gate.failed_checks:
+        gate.drifting_months.orderBy("flight_year", "flight_month").show(SHOWN_ROWS)
+    return gate.passed
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Show the first rows of a query, or write all of them to a new Parquet folder."""
+    result = all_queries()[name](spark, data)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS)
+
+
+def stage(warehouse: Warehouse, landing: str, encoding: str = "cp1252") -> None:
+    """Append the landing folder's new CSV files to staging."""
+    staging.load_staging(landing, warehouse, encoding)
+
+
+def load_by_header(warehouse: Warehouse, landing: str, encoding: str = "UTF-8") -> None:
+    """Append CSV files of any layout to a table of text."""
+    layout_drift.append_drifting_files(landing, warehouse, encoding)
+
+
+def load_deliveries(warehouse: Warehouse, data: str) -> None:
+    """Store each file's newest raw delivery."""
+    deliveries.load_deliveries(read_input(warehouse.spark, data, "raw_flights"), warehouse)
+
+
+def watch(
+    warehouse: Warehouse, landing: str, encoding: str = "UTF-8", interval: str | None = None
+) -> None:
+    """Land CSV files in bronze as they arrive."""
+    stream_ingest(landing, warehouse, encoding, interval=interval).awaitTermination()
+
+
+def star(warehouse: Warehouse, step: str, data: str) -> bool:
+    """Set up, load or verify the star, do all three, or rebuild it from empty tables."""
+    outcome = rebuild.Star(*dimensions.read_star_inputs(warehouse.spark, data), warehouse).run(step)
+    return _report(outcome) if isinstance(outcome, invariants.GateReport) else True
+
+
+def update_carriers(warehouse: Warehouse, data: str) -> None:
+    """Work the register's updates into the carrier history, starting it if need be."""
+    spark = warehouse.spark
+    if not warehouse.table(carrier_history.CARRIER_VERSIONS).partitions():
+        carrier_history.start_carrier_history(read_input(spark, data, "carriers"), warehouse)
+    carrier_history.apply_carrier_updates(read_input(spark, data, "carrier_updates"), warehouse)
+
+
+def lake(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8") -> None:
+    """Load the lake from CSV files, through bronze and silver to gold."""
+    carriers = read_input(warehouse.spark, data, "carriers")
+    medallion.load_medallion(landing, carriers, warehouse, encoding)
+
+
+def light_star(
+    warehouse: Warehouse, data: str, start: date | None = None, end: date | None = None
+) -> None:
+    """Load the star of plain codes from the raw deliveries."""
+    raw = read_input(warehouse.spark, data, "raw_flights")
+    natural_key_star.load_window(raw, warehouse, start, end)
+
+
+def pull_changes(warehouse: Warehouse, data: str) -> None:
+    """Land each capture's changes since its stored offset."""
+    pull.register_captures(read_input(warehouse.spark, data, "cdc_watermarks"), warehouse)
+    changes = read_input(warehouse.spark, data, "flight_changes")
+    pull.pull_and_land(changes, warehouse).show(SHOWN_ROWS)
+
+
+def follow_feed(warehouse: Warehouse, data: str, windows: int = 1) -> None:
+    """Merge the unread changes into gold, first building it from staging if need be."""
+    gold_feed.seed_lake(read_input(warehouse.spark, data, "staging_flights"), warehouse)
+    gold_feed.follow_feed(read_input(warehouse.spark, data, "flight_changes"), warehouse, windows)
+
+
+def full_reload(warehouse: Warehouse, source: str) -> None:
+    """Copy a whole source table to the lake and clear the offsets."""
+    lake_copy.reload_in_full(source, warehouse)
+
+
+def check_rules(warehouse: Warehouse, data: str) -> None:
+    """Record the rule results, route staging by severity and fill the triage queue."""
+    spark, run = warehouse.spark, Run()
+    tables = {name: read_input(spark, data, name) for name in expectations.RULED_TABLES}
+    rule_table, flights = read_input(spark, data, "dq_rules"), tables["staging_flights"]
+    expectations.record_expectations(tables, rule_table, warehouse, run).show(SHOWN_ROWS)
+    hard_rules = expectations.staging_rules(spark, data, [ERROR])
+    expectations.fill_triage_queue(flights, hard_rules, warehouse, run)
+    all_rules = expectations.staging_rules(spark, data, [ERROR, WARN])
+    expectations.route_flights(flights, all_rules, warehouse)
+
+
+def gate(spark: SparkSession, data: str) -> bool:
+    """Check the older warehouse's fact against every invariant."""
+    return _report(invariants.gate_legacy_fact(spark, data))
+
+
+def repair_drift(warehouse: Warehouse, data: str) -> None:
+    """Reload the months of the stored older fact whose row counts differ from staging."""
+    flights = read_input(warehouse.spark, data, "staging_flights")
+    print("Reloaded months:", repairs.reload_drifted_months(flights, warehouse, Run()))
+
+
+def refresh_model(warehouse: Warehouse, data: str, month: date | None = None) -> None:
+    """Import the reporting model's tables, in full or for one month."""
+    refresh.refresh_model(model.FlightModel.from_inputs(warehouse.spark, data), warehouse, month)
+
+
+def parallel_run(warehouse: Warehouse, landing: str, data: str, encoding: str = "cp1252") -> bool:
+    """Load the star and both lakes; succeed only if the latest parallel day allows the cutover."""
+    days = cutover.run_side_by_side(data, landing, warehouse, encoding).where("in_parallel_run")
+    latest = days.orderBy("flight_date", ascending=False).take(cutover.CUTOVER_DAYS)
+    warehouse.spark.createDataFrame(latest, days.schema).show(SHOWN_ROWS)
+    return bool(latest and latest[0].cutover_allowed)
+
+
+COMMANDS = (
+    query,
+    stage,
+    load_by_header,
+    load_deliveries,
+    watch,
+    star,
+    update_carriers,
+    lake,
+    light_star,
+    pull_changes,
+    follow_feed,
+    full_reload,
+    check_rules,
+    gate,
+    repair_drift,
+    refresh_model,
+    parallel_run,
+)
+
+# How each parameter of a command is given.
+OPTIONS = {
+    "warehouse": {"help": "folder of the tables to maintain"},
+    "data": {"help": "folder of the input tables"},
+    "landing": {"help": "folder of delivered CSV files"},
+    "source": {"help": "catalog table or Parquet path"},
+    "output": {"help": "folder to create for the result"},
+    "encoding": {"help": "encoding of the CSV files (default: %(default)s)"},
+    "interval": {"help": "keep running at this interval, such as '5 minutes'"},
+    "windows": {"help": "number of steps in which to read the feed", "type": int},
+    "start": {"help": "first day to load", "type": date.fromisoformat},
+    "end": {"help": "last day to load", "type": date.fromisoformat},
+    "month": {"help": "any day of the month to refresh", "type": date.fromisoformat},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per function of ``COMMANDS``, taking its parameters."""
+    choices = {"name": sorted(all_queries()), "step": rebuild.COMMANDS}
+    parser = argparse.ArgumentParser(prog="aeromart", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for key, parameter in inspect.signature(command).parameters.items():
+            if key in choices:
+                listed = ", ".join(choices[key])
+                subparser.add_argument(key, choices=choices[key], metavar=key, help=listed)
+            elif key in OPTIONS:
+                required = parameter.default is parameter.empty
+                subparser.add_argument(
+                    f"--{key}", required=required, default=parameter.default, **OPTIONS[key]
+                )
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("aeromart").setLevel(logging.INFO)
+    command, spark = arguments.pop("command"), build_session()
+    target = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
+    return 1 if command(target, **arguments) is False else 0

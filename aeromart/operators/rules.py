@@ -30,9 +30,10 @@ LOOKUP_RULE = re.compile(
     r"\s+FROM\s+(?P<table>\w+)\s*\)\s*",
     re.IGNORECASE,
 )
-# SQLSTATE classes in which the rule is at fault, not the cluster: a subquery with several rows,
-# a value that an operation can't take, an error that the rule raises itself.
-RULE_FAULT = re.compile(r"SQLSTATE: (21|22|P0)")
+# Errors for which a rule is to blame, and not the cluster or the storage: the SQLSTATE classes for
+# unsupported features, subqueries with several rows, bad values, bad arguments and raised errors,
+# and the faults in patterns that Spark passes on from Java as they are.
+RULE_FAULT = re.compile(r"SQLSTATE: (0A|21|22|42|P0)|java\.util\.[\w.]*(PatternSyntax|Format)\w+")
 
 RESULT_COLUMNS = {
     "rule_id": "bigint",
@@ -140,14 +141,15 @@ class RuleSet:
     def _query(self, rows: DataFrame, rules: Sequence[Rule], select: str, rest: str) -> DataFrame:
         """Run SQL over the rows in which lookups go by their names, leaving no view behind."""
         spark, text = rows.sparkSession, " ".join(rule.rule_definition.lower() for rule in rules)
-        named = {name: table for name, table in self._lookups.items() if name.lower() in text}
-        # The empty union brings a lookup into the session of a stream's batch, and keeps Spark
-        # from uncaching a table when it drops its temporary view of it.
+        # The empty union brings a lookup into the rows' session, which a stream keeps apart.
         nothing = spark.range(0).select().limit(0)
         tables = {
             name: nothing.unionByName(table, allowMissingColumns=True)
-            for name, table in {**named, "_rows": rows}.items()
+            for name, table in self._lookups.items()
+            if name.lower() in text
         }
+        # The filter keeps Spark from uncaching the rows when it drops its view of them.
+        tables["_rows"] = rows.where("true")
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         body = f"SELECT {select} FROM _rows AS `{rules[0].target_table}` {rest}"
         return spark.sql(f"WITH {names} " + body.replace("{", "{{").replace("}", "}}"), **tables)

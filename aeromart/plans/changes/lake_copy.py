@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.changes import apply_changes
 from aeromart.operators.run_log import LoadCounts, RunLog
-from aeromart.plans.changes.pull import OFFSETS
+from aeromart.plans.changes.pull import OFFSETS, register_captures
 from aeromart.plans.flights import LAKE_SYSTEM
 from aeromart.sources.readers import DatabaseTable, input_path, read_input, read_table
 from aeromart.sources.schemas import FLIGHT
@@ -32,7 +32,7 @@ def reload_in_full(source: str | DatabaseTable, warehouse: Warehouse) -> None:
 def full_reload_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of staging after a full reload."""
     warehouse = Warehouse.scratch(spark, "lake-copy")
-    warehouse.table(OFFSETS).rewrite(read_input(spark, data_dir, "cdc_watermarks"))
+    register_captures(read_input(spark, data_dir, "cdc_watermarks"), warehouse)
     reload_in_full(input_path(data_dir, "staging_flights"), warehouse)
     return warehouse.read(LAKE_COPY).select(*COPIED_COLUMNS)
 

@@ -14,7 +14,7 @@ from aeromart.operators.reconcile import clean_streaks, reconcile_counts, with_c
 from aeromart.operators.run_log import LoadCounts, RunLog
 from aeromart.operators.star import Relationship, flatten_star
 from aeromart.plans.changes.lake_copy import COPIED_COLUMNS, LAKE_COPY, reload_in_full
-from aeromart.plans.changes.pull import BRONZE_CHANGES, OFFSETS, pull_and_land
+from aeromart.plans.changes.pull import BRONZE_CHANGES, pull_and_land, register_captures
 from aeromart.plans.flights import CODES, LAKE_SYSTEM, calendar
 from aeromart.plans.ingest.staging import STAGING, load_staging
 from aeromart.plans.lake.gold import (
@@ -78,7 +78,7 @@ def _load_star(data_dir: str, folder: str, encoding: str, warehouse: Warehouse)
 def _load_change_fed_lake(data_dir: str, warehouse: Warehouse) -> None:
     """Copy the snapshot, pull every capture's changes onto it, and build gold from the result."""
     spark = warehouse.spark
-    warehouse.table(OFFSETS).rewrite(read_input(spark, data_dir, "cdc_watermarks"))
+    register_captures(read_input(spark, data_dir, "cdc_watermarks"), warehouse)
     reload_in_full(input_path(data_dir, "staging_flights"), warehouse)
     with RunLog(warehouse).run("change_fed_gold", LAKE_SYSTEM) as run:
         pull_and_land(read_input(spark, data_dir, "flight_changes"), warehouse)

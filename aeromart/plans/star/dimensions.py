@@ -44,15 +44,10 @@ DIM_AIRPORT = TableSpec(
 )
 
 
-def with_carrier_keys(carriers: DataFrame, encoding: str) -> DataFrame:
-    """Add ``carrier_hk`` and ``record_hash``."""
-    keyed = with_hash_key(carriers, "carrier_code", "carrier_hk", encoding)
-    return with_record_hash(keyed, list(CARRIERS), encoding)
-
-
 def first_carrier_versions(carriers: DataFrame, encoding: str) -> DataFrame:
-    """The carrier list as keyed, current versions."""
-    return with_carrier_keys(scd2_initial(carriers, CARRIER_LIST_DATE), encoding)
+    """The carrier list as current versions with ``carrier_hk`` and ``record_hash``."""
+    keyed = with_hash_key(carriers, "carrier_code", "carrier_hk", encoding)
+    return scd2_initial(with_record_hash(keyed, list(CARRIERS), encoding), CARRIER_LIST_DATE)
 
 
 def load_dates(warehouse: Warehouse, run: Run) -> None:
