@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.cleanse import resolve_columns
+from aeromart.operators.merge import missing_rows
+from aeromart.sources import filesystem
 from aeromart.sources.csv_files import read_csv_headers, read_csv_raw
 from aeromart.sources.readers import literal_table
 from aeromart.sources.warehouse import Warehouse
@@ -57,9 +59,13 @@ def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
 
 
 def append_drifting_files(folder: str, warehouse: Warehouse, encoding: str = "UTF-8") -> int:
-    """Append the folder's files to the table, with any columns that are new to it."""
-    rows = read_by_header(warehouse.spark, folder, encoding)
-    return write_append(rows, warehouse.path(DRIFTING_TABLE))
+    """Append the folder's files that the table lacks, with any columns that are new to it."""
+    spark, path = warehouse.spark, warehouse.path(DRIFTING_TABLE)
+    rows = read_by_header(spark, folder, encoding)
+    if filesystem.exists(spark, path):
+        loaded = spark.read.schema("source_file string").parquet(path)
+        rows = missing_rows(loaded, rows, ["source_file"])
+    return write_append(rows, path)
 
 
 def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> DataFrame:

@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.operators.rules import BROKEN, Rule, RuleSet, active_rules, failure_counts
-from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec, Warehouse
+from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
 from aeromart.streaming.runner import start
 
-COUNTS = {
-    "load_day": "date",
-    "rule_id": "bigint",
-    "rows_checked": "bigint",
-    "failing_rows": "bigint",
-}
-# A replayed batch replaces its own partition, so no row is counted twice.
-BATCH_COUNTS = TableSpec(
-    "rule_monitor_batches",
-    {**COUNTS, "batch_no": "bigint"},
-    Layout({"batch_no": "batch_no"}, gather=False),
+# Holds the totals after each of the last two batches. A batch adds its counts to its predecessor's
+# totals and replaces the other partition, so replaying it counts no row twice.
+RULE_MONITOR = TableSpec(
+    "rule_monitor",
+    {
+        "load_day": "date",
+        "rule_id": "bigint",
+        "rows_checked": "bigint",
+        "failing_rows": "bigint",
+        "passed": "boolean",
+        "batch_no": "bigint",
+    },
+    Layout({"slot": "batch_no % 2"}, gather=False),
 )
-RULE_MONITOR = TableSpec("rule_monitor", {**COUNTS, "passed": "boolean"}, SINGLE_PARTITION)
 
 
-def _totals(batch_counts: DataFrame) -> DataFrame:
-    """Add up the batches. A rule that broke on any batch has no valid count on any day."""
-    days = batch_counts.groupBy("load_day", "rule_id").agg(
+def _daily_counts(flagged: DataFrame, sound: Sequence[Rule], rules: Sequence[Rule]) -> DataFrame:
+    days = failure_counts(flagged, sound, [F.col("loaded_at").cast("date").alias("load_day")])
+    results = [
+        F.struct(
+            F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+            (F.col(rule.flag) if rule in sound else F.lit(BROKEN)).alias("failing_rows"),
+        )
+        for rule in rules
+    ]
+    return days.select("load_day", "rows_checked", F.inline(F.array(*results)))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    """Totals per day and rule. A rule that broke on any batch has no valid count on any day."""
+    days = counts.groupBy("load_day", "rule_id").agg(
         F.sum("rows_checked").alias("rows_checked"),
         F.sum("failing_rows").alias("failing_rows"),
         F.bool_or(F.col("failing_rows") == BROKEN).alias("broke"),
@@ -39,24 +52,26 @@ def _totals(batch_counts: DataFrame) -> DataFrame:
 
 
 def monitor_batch(rule_set: RuleSet, warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
-    """Count one batch's failures per load day and rule, and bring the stored totals up to date."""
-    batch_counts = warehouse.table(BATCH_COUNTS)
+    """Count one batch's failures per load day and rule, and store the new totals."""
+    table = warehouse.table(RULE_MONITOR)
+    earlier = table.read([(batch_no - 1) % 2]).where(F.col("batch_no") == batch_no - 1)
 
     def store(flagged: DataFrame, sound: Sequence[Rule]) -> None:
-        days = failure_counts(flagged, sound, [F.col("loaded_at").cast("date").alias("load_day")])
-        results = [
-            F.struct(
-                F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
-                (F.col(rule.flag) if rule in sound else F.lit(BROKEN)).alias("failing_rows"),
-            )
-            for rule in rule_set.rules
-        ]
-        counts = days.select("load_day", "rows_checked", F.inline(F.array(*results)))
-        batch_counts.replace_partitions(counts.withColumn("batch_no", F.lit(batch_no)), [batch_no])
+        counts = _daily_counts(flagged, sound, rule_set.rules)
+        totals = _add_up(counts.union(earlier.select(*counts.columns)))
+        table.replace_partitions(totals.withColumn("batch_no", F.lit(batch_no)))
 
     if rule_set.rules:
         rule_set.evaluate(batch, store)
-        warehouse.table(RULE_MONITOR).rewrite(_totals(batch_counts.read()))
+    else:
+        table.replace_partitions(earlier.withColumn("batch_no", F.lit(batch_no)))
+
+
+def read_rule_totals(warehouse: Warehouse) -> DataFrame:
+    """The current failure counts per load day and rule."""
+    stored = warehouse.read(RULE_MONITOR)
+    latest = stored.agg(F.max("batch_no")).scalar()
+    return stored.where(F.col("batch_no") == latest).drop("batch_no")
 
 
 def stream_rules(

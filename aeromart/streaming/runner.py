@@ -1,7 +1,6 @@
 """Opening file streams and starting their queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -37,20 +36,18 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started within keep their state in RocksDB, where it can outgrow the heap.
+def state_settings(spark: SparkSession, partitions: int | None, on_disk: bool) -> dict[str, str]:
+    """Settings under which to start a stateful query; its checkpoint then keeps them for good.
 
-    A state store that the session has chosen is left alone.
+    State is never coalesced, so by default it gets one partition per core and not the many of a
+    large batch shuffle. State that can outgrow the heap goes ``on_disk``, to RocksDB, unless the
+    session has chosen a store.
     """
-    is_chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STORE)
-    try:
-        yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(STATE_STORE_SETTING)
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if on_disk:
+        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STORE)
+    return settings
 
 
 def for_each_batch(

@@ -23,8 +23,9 @@ from aeromart.plans.reporting.measures import (
     flight_measures,
     with_on_time_kpi,
 )
+from aeromart.session import session_settings
 from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
-from aeromart.streaming.runner import start, state_on_disk
+from aeromart.streaming.runner import start, state_settings
 
 DAILY_MEASURES = flight_measures(
     "flights", "cancelled_flights", "on_time_flights", "on_time_rate", "avg_arr_delay"
@@ -68,17 +69,26 @@ def _keep_stored(
 
 
 def stream_punctuality(
-    flights: DataFrame, carriers: DataFrame, warehouse: Warehouse, interval: str | None = None
+    flights: DataFrame,
+    carriers: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep daily punctuality by carrier type current; a late flight counts on its own day."""
     types = carriers.select("carrier_code", "carrier_type")
     typed = with_clean_codes(flights).join(types, "carrier_code", "left")
     totals = with_on_time_kpi(summarize(typed, ["flight_date", "carrier_type"], DAILY_MEASURES))
-    return _keep_stored(totals, DAILY_PUNCTUALITY, warehouse, interval)
+    spark = flights.sparkSession
+    with session_settings(spark, state_settings(spark, state_partitions, on_disk=False)):
+        return _keep_stored(totals, DAILY_PUNCTUALITY, warehouse, interval)
 
 
 def stream_deltas(
-    changes: DataFrame, warehouse: Warehouse, interval: str | None = None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Track how the feed moves monthly carrier totals: old images subtract and new ones add.
 
@@ -95,5 +105,6 @@ def stream_deltas(
     )
     distinct_images = images.dropDuplicates(list(POSITION))
     totals = summarize(distinct_images, ["month_start", "carrier_code"], DELTA_MEASURES)
-    with state_on_disk(changes.sparkSession):
+    spark = changes.sparkSession
+    with session_settings(spark, state_settings(spark, state_partitions, on_disk=True)):
         return _keep_stored(totals, MONTHLY_DELTAS, warehouse, interval)

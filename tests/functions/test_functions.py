@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import dates, hashing, text
 from aeromart.functions.columns import labels_where
-from tests.support import frame, settings, values
+from aeromart.session import session_settings
+from tests.support import frame, values
 
 
 def apply(spark, function, inputs, kind="string"):
@@ -20,7 +21,7 @@ def assert_maps(spark, function, cases, kind="string"):
 
 @pytest.fixture(params=["true", "false"], autouse=True)
 def ansi_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -110,7 +111,7 @@ def test_in_months_ignores_months_that_hold_no_date(spark, others):
 
 def test_timestamp_literal_ignores_the_session_zone(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert spark.range(1).select(dates.timestamp_literal(moment)).first()[0] == moment
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.joins import as_of_join, lookup, lookup_violations, side_by_side
 from aeromart.operators.ordering import dedupe_latest, in_sequence
-from tests.support import bag, contents, frame, settings, values
+from aeromart.session import session_settings
+from tests.support import bag, contents, frame, values
 
 MANY_SLICES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -58,20 +59,20 @@ def test_sequence_equals_a_plain_window(spark, keys, descending):
         F.lag("v").over(window),
         F.lead("v").over(window),
     )
-    with settings(spark, MANY_SLICES):
+    with session_settings(spark, MANY_SLICES):
         result = in_sequence(table, keys, order, {"sum": F.col("v")}, {"lag": "v"}, {"lead": "v"})
         assert contents(result) == contents(expected)
 
 
 def test_sequence_spreads_a_hot_key(spark, hot_rows):
-    with settings(spark, NO_SIDE_IS_SMALL):
+    with session_settings(spark, NO_SIDE_IS_SMALL):
         numbered = in_sequence(hot_rows, ["key"], ["n"], running={"number": F.lit(1)})
         assert largest_task_share(numbered) < 0.15
         assert values(numbered.where("key = -1"), "number") == list(range(1, 20_001))
 
 
 def test_lookup_of_group_totals_spreads_a_hot_key(spark, hot_rows):
-    with settings(spark, NO_SIDE_IS_SMALL):
+    with session_settings(spark, NO_SIDE_IS_SMALL):
         totals = hot_rows.groupBy("key").count()
         assert largest_task_share(lookup(hot_rows, totals, ["key"])) < 0.15
 

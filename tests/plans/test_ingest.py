@@ -85,7 +85,8 @@ def test_table_grows_with_the_headers(warehouse, landing):
     append_drifting_files(write_csv(landing / "1/a.csv", ["AA,7"], "Carrier,DISTANCE"), warehouse)
     assert read_drifting_table(warehouse).columns[1:] == ["carrier_code", "distance_miles"]
     header = "TAIL_NUM,CARRIER,OP_UNIQUE_CARRIER,tail_num"
-    append_drifting_files(write_csv(landing / "2/b.csv", ["N1,x,NA,y", "N2"], header), warehouse)
+    folder = write_csv(landing / "2/b.csv", ["N1,x,NA,y", "N2"], header)
+    assert [append_drifting_files(folder, warehouse) for _ in range(2)] == [2, 0]
     table = read_drifting_table(warehouse)
     assert contents(table, "carrier_code", "distance_miles", "tail_num") == bag(
         [("AA", "7", None), ("NA", None, "N1"), (None, None, "N2")]

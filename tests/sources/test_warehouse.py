@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.session import session_settings
 from aeromart.sources.readers import DatabaseTable, read_table
 from aeromart.sources.scratch import materialize_and_measure, scratch_path, shared_folder
 from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec
 from aeromart.sources.writers import write_overwrite
-from tests.support import contents, data_files, frame, settings, untouched_partitions, values
+from tests.support import contents, data_files, frame, untouched_partitions, values
 
 COLUMNS = {"id": "int", "day": "int"}
 BY_TENS = TableSpec("by_tens", COLUMNS, Layout({"tens": "day div 10"}, sort_by=("day",)))
@@ -82,7 +83,7 @@ def test_append_does_not_publish_what_a_killed_job_left_pending(warehouse, rows)
 
 def test_overwrite_replaces_schema_and_all_partitions_in_any_session(spark, tmp_path, rows):
     target = str(tmp_path / "table")
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         write_overwrite(rows, target, ["day"])
         write_overwrite(frame(spark, "name string, day int", [("x", 11)]), target, ["day"])
     assert [row.asDict() for row in spark.read.parquet(target).collect()] == [

@@ -149,9 +149,9 @@ def test_rule_that_breaks_midstream_is_void_on_every_day(spark, warehouse, strea
     def start_query():
         return rule_monitor.stream_rules(flights, rule_table, lookups, warehouse)
 
-    drain_with_crash(start_query, rule_monitor.BATCH_COUNTS, after)
+    drain_with_crash(start_query, rule_monitor.RULE_MONITOR, after)
     checked = {MARCH: 1, APRIL: 2}
     void = [(day, rule, rows, -1, False) for day, rows in checked.items() for rule in (1, 2)]
-    assert contents(warehouse.read(rule_monitor.RULE_MONITOR)) == bag(
+    assert contents(rule_monitor.read_rule_totals(warehouse)) == bag(
         [(MARCH, 0, 1, 0, True), (APRIL, 0, 2, 1, False), *void]
     )

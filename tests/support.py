@@ -182,22 +182,6 @@ def untouched_partitions(before, after):
     return {path.split("/")[0] for path in before & after}
 
 
-@contextmanager
-def settings(spark, overrides):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def crash_at(spec, write_no=1, after=False):
     """Expect the job within to crash just before, or ``after``, its nth write to a table."""
