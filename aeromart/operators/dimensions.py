@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.dates import timestamp_literal
 from aeromart.functions.text import clean_code
 from aeromart.operators.derive import with_calendar, with_date_key, with_fiscal_period
-from aeromart.operators.joins import lookup, union_all
+from aeromart.operators.joins import hot_keys, lookup, union_all
 from aeromart.operators.merge import insert_missing, update_where
 from aeromart.operators.ordering import dedupe_latest, in_sequence
 
@@ -136,10 +136,11 @@ def scd2_apply(
     A late statement can split a closed version, or turn an earlier repeat into a change. So
     ``statements`` must hold everything ever said about those keys, not just the news.
     """
-    keys = touched.select(key).distinct()
-    relevant = lookup(statements, keys, [key], "left_semi")
+    keys, hot = touched.select(key).distinct(), hot_keys(statements, [key])
+    relevant = lookup(statements, keys, [key], "left_semi", hot=hot)
     versions = scd2_versions(relevant, key, attrs, effective_at, precedence)
-    return lookup(dim.select(*versions.columns), keys, [key], "left_anti").unionByName(versions)
+    untouched = lookup(dim.select(*versions.columns), keys, [key], "left_anti", hot=hot)
+    return untouched.unionByName(versions)
 
 
 def current_rows(dim: DataFrame) -> DataFrame:

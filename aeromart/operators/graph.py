@@ -7,10 +7,10 @@ executor's work be redone from there, and gives the test for convergence at no e
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import lookup, union_all
+from aeromart.operators.joins import hot_keys, lookup, union_all
 from aeromart.sources.scratch import materialize, materialize_and_measure
 
 RANK_STEPS_PER_WRITE = 7
@@ -45,37 +45,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
     )
     moves = _moves(edges, nodes, damping, even_share)
     moves = materialize(moves.unionByName(restarts, allowMissingColumns=True), "moves")
-    received = F.sum(F.coalesce("restart", F.col("share") * F.col("score")))
-    is_own = F.col("restart").isNotNull()
-    own = {name: F.sum(F.when(is_own, F.col(name))) for name in ("score", "before")}
-    change = F.when(F.col("node").isNotNull(), F.abs(F.col("received") - F.col("before")))
+    # A score's relative error is at most the greatest change relative to the restart share.
+    settled = _settle(scores, moves, damping, tolerance * (1 - damping) * even_share)
+    return lookup(nodes, settled, ["node"], "inner")
+
 
-    # Over-relaxation (second-order Richardson iteration) needs about a third of the steps where
-    # traffic runs both ways. It is given up as soon as it does worse than plain steps must.
+def _settle(scores: DataFrame, moves: DataFrame, damping: float, max_change: float) -> DataFrame:
+    """Pass scores along the moves until a step would change none by more than ``max_change``.
+
+    Over-relaxation (second-order Richardson iteration) needs about half the steps where traffic
+    runs both ways. It is given up as soon as it converges more slowly than plain steps must.
+    """
     boost = 2 / (1 + math.sqrt(1 - damping**2))
+    change = F.when(F.col("node").isNotNull(), F.abs(F.col("received") - F.col("before")))
     scores, last_change = scores.withColumn("before", F.col("score")), math.inf
     while True:
         for _ in range(RANK_STEPS_PER_WRITE):
-            senders = scores.select(F.col("node").alias("src"), "score", "before")
-            scores = (
-                lookup(moves, senders, ["src"], "inner", nulls_match=True)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    received.alias("received"),
-                    (boost * received + (1 - boost) * own["before"]).alias("score"),
-                    own["score"].alias("before"),
-                )
-            )
+            scores = _step(scores, moves, boost)
         scores, greatest_change = materialize_and_measure(scores, "scores", F.max(change))
-        # A score's relative error is at most the greatest change relative to the restart share.
-        if (greatest_change or 0) <= tolerance * (1 - damping) * even_share:
-            final = scores.select("node", F.col("received").alias("score"))
-            return lookup(nodes, final, ["node"], "inner")
+        if (greatest_change or 0) <= max_change:
+            return scores.select("node", F.col("received").alias("score"))
         if greatest_change > last_change * damping**RANK_STEPS_PER_WRITE:
             boost = 1.0
         last_change = greatest_change
 
 
+def _step(scores: DataFrame, moves: DataFrame, boost: float) -> DataFrame:
+    """What each node ``received``, its new ``score`` and the score that it had ``before``."""
+
+    def own(name: str) -> Column:
+        return F.sum(F.when(F.col("restart").isNotNull(), F.col(name)))
+
+    senders = scores.select(F.col("node").alias("src"), "score", "before")
+    sent = lookup(moves, senders, ["src"], "inner", nulls_match=True)
+    received = F.sum(F.coalesce("restart", F.col("share") * F.col("score")))
+    return sent.groupBy(F.col("dst").alias("node")).agg(
+        received.alias("received"),
+        (boost * received + (1 - boost) * own("before")).alias("score"),
+        own("score").alias("before"),
+    )
+
+
 def _with_pool(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """The rows, and once more those whose ``column`` is a dead end, with null in its place."""
     dead_ends = nodes.where(F.col("out_weight") == 0).select(F.col("node").alias(column))
@@ -129,32 +139,53 @@ def fewest_hops(edges: DataFrame, sources: DataFrame, by: Sequence[str] = ()) ->
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, the least node that it is connected to.
 
-    That least node itself is left out. Alternating large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) need logarithmically many passes even on
-    long chains, and never add edges.
+    That least node itself is left out.
+    """
+    links = materialize(_downward(edges, "src", "dst"), "links")
+    # Most nodes hang on a single lesser node and simply follow it, so they sit out the passes.
+    leaves = _neighbourhoods(links).where((F.col("least") < F.col("node")) & (F.col("degree") == 1))
+    hubs = hot_keys(_both_ways(links), ["node"])
+    core = _contract_to_stars(lookup(links, leaves, ["node"], "left_anti", hot=hubs))
+    followed = lookup(leaves, core.withColumnRenamed("node", "least"), ["least"], hot=hubs)
+    members = core.union(followed.select("node", F.coalesce("other", "least")))
+    return materialize(members.withColumnRenamed("other", "component"), "components")
+
+
+def _contract_to_stars(links: DataFrame) -> DataFrame:
+    """Rewire links until each leads straight to the least node of its component.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014) need few passes even on long chains, and never add links.
     """
-    links = _downward(edges, "src", "dst")
     while True:
         links = materialize(links, "links")
-        neighbourhoods = (
-            links.union(links.select("other", "node"))
-            .groupBy("node")
-            .agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree"))
-        )
+        neighbourhoods = _neighbourhoods(links)
         # In a finished star, a node with a lesser neighbour has no other neighbour.
         unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
         if neighbourhoods.where(unsettled).isEmpty():
-            return links.withColumnRenamed("other", "component")
+            return links
 
+        hubs = hot_keys(_both_ways(links), ["node"])
         # Large star: link every node's greater neighbours to the least node around it.
         around_other = neighbourhoods.select(F.col("node").alias("other"), "least")
-        links = _downward(lookup(links, around_other, ["other"], "inner"), "node", "least")
+        lifted = lookup(links, around_other, ["other"], "inner", hot=hubs)
+        links = _downward(lifted, "node", "least")
         # Small star: link every node and its lesser neighbours to the least of them.
         lowest = links.groupBy("node").agg(F.min("other").alias("least"))
-        siblings = lookup(links, lowest, ["node"], "inner").select("other", "least")
+        siblings = lookup(links, lowest, ["node"], "inner", hot=hubs).select("other", "least")
         links = _downward(lowest.union(siblings), "node", "least")
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("other", "node"))
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and the ``least`` among itself and its neighbours."""
+    least = F.least("node", F.min("other")).alias("least")
+    return _both_ways(links).groupBy("node").agg(least, F.count("*").alias("degree"))
+
+
 def _downward(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each edge once, from its greater end, ``node``, to its lesser, ``other``."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")

@@ -8,23 +8,19 @@ from aeromart.functions.columns import ColumnLike
 from aeromart.operators.joins import lookup
 from aeromart.operators.merge import merge_latest
 from aeromart.operators.ordering import dedupe_latest
-from aeromart.sources.warehouse import UNPARTITIONED, Table
+from aeromart.sources.warehouse import Table
 
 
-def unseen_rows(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch rows whose key isn't stored yet. A key must always fall in the same partition."""
-    if table.spec.layout == UNPARTITIONED:
+def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
+    """Append the rows whose key isn't stored yet, and return their number.
+
+    Null keys match. A key must always fall in the same partition.
+    """
+    if not table.spec.layout.partitions:
         stored = table.read()
-    elif table.partitions():
-        stored = table.read(table.partitions_of(batch))
     else:
-        return batch
-    return lookup(batch, stored.select(*keys), keys, "left_anti", nulls_match=True)
-
-
-def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
-    """Append the rows whose key isn't stored yet, and return their number."""
-    return table.append(unseen_rows(table, batch, keys))
+        stored = table.read(table.partitions_of(batch) if table.partitions() else [])
+    return table.append(lookup(batch, stored.select(*keys), keys, "left_anti", nulls_match=True))
 
 
 def upsert_latest(
@@ -36,8 +32,9 @@ def upsert_latest(
 ) -> int:
     """Store each key's row with the greatest ``order_by``, and return the number of rows written.
 
-    Set ``keys_move`` if a new version can fall in another partition than the old one. The stored
-    key columns are then searched for the partitions that the batch's keys may leave.
+    ``key_values`` are column names or expressions. Set ``keys_move`` if a new version can fall in
+    another partition than the old one; the stored keys are then searched for the partitions that
+    the batch's keys may leave.
     """
     columns = [name for name in batch.columns if name in table.spec.columns]
     computed = {f"_key_{i}": key for i, key in enumerate(key_values) if isinstance(key, Column)}

@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.columns import ColumnLike, all_of, as_column
 
+MAX_HOT_KEYS = 1000
+# How often a key must turn up in the sample to count as hot.
+HOT_KEY_SIGHTINGS = 50
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = 10_000) -> list[int]:
+    """Hashes of the heaviest keys with about ``min_rows`` rows or more, for ``lookup``.
+
+    They are estimated from a sample, which affects only how a join's work is spread.
+    """
+    sample = df.select(*keys).sample(min(1.0, HOT_KEY_SIGHTINGS / min_rows), seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_SIGHTINGS).orderBy(F.desc("count"))
+    return [row.key for row in hot.take(MAX_HOT_KEYS)]
+
 
 def lookup(
     left: DataFrame,
@@ -15,21 +30,39 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
-    """Join ``left``, whose keys may be hot, to a ``right`` side with few rows per key.
+    """An inner, left, semi or anti join to a ``right`` side that has few rows per key.
 
-    Spark broadcasts the right side if it measures small enough, and otherwise splits hot keys
-    over several tasks. It can only split a join whose sides both come straight from a shuffle,
-    though, and a right side that was just grouped by the keys has none. Null-safe equality
-    partitions rows differently from grouping, so it always gets that shuffle.
+    Spark broadcasts the right side if it measures small enough. Where it may be large, pass the
+    left side's ``hot_keys``: their rows are then dealt over all tasks, each of which gets a copy
+    of their right rows.
     """
     if not nulls_match:
         right = right.where(all_of(F.col(key).isNotNull() for key in keys))
+    if hot:
+        left, right = _salted(left, right, keys, hot)
+        return lookup(left, right, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
     renamed = {key: f"_right_{key}" for key in keys}
+    # Null-safe equality also gives a freshly grouped right side a shuffle of its own, without
+    # which adaptive execution can't split whatever skew remains.
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    is_hot = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]).isin(hot)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, tasks).otherwise(1)
+    # Unlike a random number, a row's input partition is the same when its task is run again.
+    return (
+        left.withColumn("_salt", F.spark_partition_id() % salts),
+        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def with_membership(
     df: DataFrame, value: ColumnLike, members: DataFrame, member: ColumnLike, out: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.columns import is_true
 from aeromart.operators.checks import duplicate_keys
-from aeromart.operators.joins import lookup, union_all
+from aeromart.operators.joins import hot_keys, lookup, union_all
 from aeromart.operators.ordering import dedupe_latest
 
 MERGE_ACTION = "merge_action"
@@ -62,7 +62,7 @@ def merge_upsert(
         .otherwise("UPDATED")
     )
     existing = update_where(
-        lookup(target, offers, keys).withColumn(MERGE_ACTION, action),
+        lookup(target, offers, keys, hot=hot_keys(target, keys)).withColumn(MERGE_ACTION, action),
         matched,
         {name: F.col(f"_new.{name}") for name in update_cols},
     )
@@ -113,4 +113,9 @@ def except_rows(left: DataFrame, right: DataFrame, distinct: bool = True) -> Dat
     With ``distinct`` each appears once; otherwise each right row cancels one left row.
     """
     right = right.select(*left.columns)
-    return left.subtract(right) if distinct else left.exceptAll(right)
+    if not distinct:
+        return left.exceptAll(right)
+    # Spark's own set difference joins the raw rows; an aggregate folds copies before the shuffle.
+    sides = [left.withColumn("_right", F.lit(False)), right.withColumn("_right", F.lit(True))]
+    seen = union_all(sides).groupBy(*left.columns).agg(F.bool_or("_right").alias("_right"))
+    return seen.where(~F.col("_right")).drop("_right")

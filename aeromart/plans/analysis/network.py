@@ -9,7 +9,7 @@ from aeromart.functions.columns import all_of
 from aeromart.operators.changes import new_images
 from aeromart.operators.cleanse import require_columns
 from aeromart.operators.graph import connected_components, fewest_hops, page_rank
-from aeromart.operators.joins import lookup, with_membership
+from aeromart.operators.joins import hot_keys, lookup, with_membership
 from aeromart.plans.flights import CODES, NATURAL_KEY, read_flights, with_clean_codes
 from aeromart.sources.readers import read_input
 
@@ -63,14 +63,15 @@ def flight_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("flight_id").alias("dst"), F.max("flight_id").alias("greatest"))
         .where(F.col("dst") < F.col("greatest"))
     )
-    links = lookup(keyed, shared_keys, NATURAL_KEY, "inner").withColumnRenamed("flight_id", "src")
-    followers = connected_components(links).toDF("flight_id", "group_id")
+    links = lookup(keyed, shared_keys, NATURAL_KEY, "inner", hot=hot_keys(keyed, NATURAL_KEY))
+    components = connected_components(links.withColumnRenamed("flight_id", "src"))
+    followers = components.toDF("flight_id", "group_id")
 
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("flight_id", F.col("group_id"))
-    grouped = lookup(followers, sizes, ["group_id"], "inner").unionByName(leaders)
+    sized = lookup(followers, sizes, ["group_id"], "inner", hot=hot_keys(followers, ["group_id"]))
     ids = images.select("flight_id").distinct()
-    return ids.join(grouped, "flight_id", "left").select(
+    return ids.join(sized.unionByName(leaders), "flight_id", "left").select(
         "flight_id",
         F.coalesce("group_id", "flight_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

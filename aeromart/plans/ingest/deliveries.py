@@ -42,8 +42,8 @@ def redelivered_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     load_deliveries(lookup(raw, firsts, DELIVERY, "left_semi"), warehouse)
     load_deliveries(lookup(raw, firsts, DELIVERY, "left_anti"), warehouse)
     return warehouse.read(LATEST_DELIVERIES).select(
-        *("source_file", "line_no", "loaded_at", "fl_date", "op_unique_carrier", "origin", "dest"),
-        *("dep_time", "arr_time", "arr_delay", "cancelled"),
+        "source_file", "line_no", "loaded_at", "fl_date", "op_unique_carrier", "origin", "dest",
+        "dep_time", "arr_time", "arr_delay", "cancelled",
     )
 
 

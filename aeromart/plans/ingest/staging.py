@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.concurrency import run_together
 from aeromart.functions.dates import timestamp_literal
 from aeromart.operators.checks import split_quarantine
 from aeromart.operators.cleanse import (
@@ -23,7 +22,7 @@ from aeromart.operators.sketches import profile_text
 from aeromart.sources.csv_files import MISSHAPEN_LINE, read_csv_raw
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import FLIGHT, RAW_NAMES, STAGING_FLIGHTS
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import cached
 from aeromart.sources.warehouse import Layout, Table, TableSpec, Warehouse
 from aeromart.streaming.runner import file_watcher, start
 
@@ -101,17 +100,13 @@ def _next_flight_id(staging: Table, load_no: int) -> int:
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, load_no: int) -> None:
     """Store one load's accepted and rejected lines. Repeating a load replaces its own rows."""
-    staging = warehouse.table(STAGING)
+    staging, set_aside = warehouse.table(STAGING), warehouse.table(REJECTED_LINES)
     stamps = {"loaded_at": timestamp_literal(utc_now()), "load_no": F.lit(load_no)}
     flight_id = F.monotonically_increasing_id() + _next_flight_id(staging, load_no)
-    # Parsing is the costly part, so it is done once and both tables are filled from the result.
-    rows = materialize(cleanse_lines(lines), "cleansed-lines").withColumns(stamps)
-    accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
-    run_together(
-        lines.sparkSession,
-        lambda: staging.replace_partitions(accepted.withColumn("flight_id", flight_id), [load_no]),
-        lambda: warehouse.table(REJECTED_LINES).replace_partitions(rejected, [load_no]),
-    )
+    with cached(cleanse_lines(lines).withColumns(stamps)) as rows:
+        accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
+        set_aside.replace_partitions(rejected, [load_no])
+        staging.replace_partitions(accepted.withColumn("flight_id", flight_id), [load_no])
 
 
 def load_staging(folder: str, warehouse: Warehouse, encoding: str = "cp1252") -> None:

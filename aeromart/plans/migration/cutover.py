@@ -85,7 +85,7 @@ def _load_change_fed_lake(data_dir: str, warehouse: Warehouse) -> None:
         copy = warehouse.table(LAKE_COPY)
         landed = warehouse.read(BRONZE_CHANGES)
         copied = copy.rewrite(apply_changes(copy.read(), landed, ["flight_id"]))
-        passing, failing = cleanse_flights(copy.read())
+        passing, failing = cleanse_flights(copy.read().withColumnRenamed("last_lsn", "start_lsn"))
         rebuild_gold_dimensions(passing, read_input(spark, data_dir, "carriers"), warehouse, run)
         run.counts = LoadCounts(copied, merge_gold_fact(passing, warehouse, run), failing.count())
 

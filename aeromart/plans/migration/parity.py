@@ -8,7 +8,7 @@ from aeromart.functions.hashing import UTF16, hash_key, key_text, row_hash, sha2
 from aeromart.operators.checks import duplicate_keys
 from aeromart.operators.cleanse import require_columns
 from aeromart.operators.derive import with_date_key
-from aeromart.operators.joins import lookup
+from aeromart.operators.joins import hot_keys, lookup
 from aeromart.operators.measures import total
 from aeromart.operators.ordering import dedupe_latest
 from aeromart.operators.reconcile import compare_measures
@@ -33,7 +33,8 @@ def hash_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = require_columns(read_input(spark, data_dir, "staging_flights"), ["flight_date"])
     # The key's text is shorter than its hash, so hashing waits until after the shuffle.
     flights = staging.withColumn("lake_key", key_text(NATURAL_KEY))
-    counted = lookup(flights, duplicate_keys(flights, ["lake_key"]), ["lake_key"])
+    key = ["lake_key"]
+    counted = lookup(flights, duplicate_keys(flights, key), key, hot=hot_keys(flights, key))
     return with_date_key(counted, "flight_date").select(
         "flight_id",
         row_hash(STAR_KEY_PARTS, UTF16).alias("star_flight_hk"),

@@ -122,7 +122,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     held = failing.select("flight_id", _failing_columns().alias("failed_before"))
     changes = read_input(spark, data_dir, "flight_changes")
     retests = changes.select("flight_id", *POSITION, _failing_columns().alias("failed_after"))
-    latest = last_changes(lookup(retests, held, ["flight_id"], "left_semi"), ["flight_id"])
+    latest = last_changes(retests, ["flight_id"])
 
     untouched, deleted = F.col("op_code").isNull(), is_operation(DELETE)
     outcome = (
@@ -147,8 +147,8 @@ def failed_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = [F.desc("evaluated_at"), F.desc("result_id")]
     numbered = in_sequence(failures, [], newest_first, running={"recency": F.lit(1)})
     return lookup(numbered, read_input(spark, data_dir, "dq_rules"), ["rule_id"]).select(
-        *("result_id", "recency", "run_id", "rule_id", "evaluated_at", "failing_rows"),
-        *("target_table", "rule_definition", "severity"),
+        "result_id", "recency", "run_id", "rule_id", "evaluated_at", "failing_rows",
+        "target_table", "rule_definition", "severity",
     )
 
 

@@ -16,7 +16,7 @@ from aeromart.operators.checks import (
     missing_members,
 )
 from aeromart.operators.cleanse import normalize_text
-from aeromart.operators.joins import lookup, lookup_violations, with_membership
+from aeromart.operators.joins import hot_keys, lookup, lookup_violations, with_membership
 from aeromart.operators.star import Relationship
 from aeromart.plans.flights import NATURAL_KEY, calendar, with_clean_codes
 from aeromart.plans.quality.reconciliation import PERIOD, reconcile_months
@@ -192,8 +192,9 @@ def natural_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_input(spark, data_dir, "staging_flights")
     # Few keys collide, so only their rows go through the costly distinct counts.
     shared = staging.groupBy(*NATURAL_KEY).count().where(F.col("count") > 1)
+    hot = hot_keys(staging, NATURAL_KEY)
     collisions = (
-        lookup(staging, shared, NATURAL_KEY, "left_semi", nulls_match=True)
+        lookup(staging, shared, NATURAL_KEY, "left_semi", nulls_match=True, hot=hot)
         .groupBy(*NATURAL_KEY, *OUTCOME, "loaded_at")
         .agg(F.count("*").alias("rows"), F.max("flight_id").alias("flight_id"))
         .groupBy(*NATURAL_KEY)

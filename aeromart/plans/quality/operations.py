@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from aeromart.functions.dates import date_key
 from aeromart.functions.text import clean_code
 from aeromart.operators.checks import count_tables
-from aeromart.operators.joins import lookup, side_by_side
+from aeromart.operators.joins import hot_keys, lookup, side_by_side
 from aeromart.operators.ordering import top_rows
 from aeromart.operators.reconcile import with_drift
 from aeromart.operators.run_log import FAILED, SUCCESS
@@ -72,8 +72,9 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(has_run, "NO_STAGING")
         .otherwise("UNTRACED")
     )
-    return lookup(lookup(fact, staged, ["flight_id"]), runs, ["run_id"]).select(
-        *("fact_flight_id", "flight_id", "run_id", "staged_at", "job_name", "run_started_at"),
+    traced = lookup(fact, staged, ["flight_id"], hot=hot_keys(fact, ["flight_id"]))
+    return lookup(traced, runs, ["run_id"], hot=hot_keys(fact, ["run_id"])).select(
+        "fact_flight_id", "flight_id", "run_id", "staged_at", "job_name", "run_started_at",
         F.coalesce("staged_file", "source_file").alias("source_file"),
         status.alias("trace_status"),
     )
@@ -100,6 +101,6 @@ def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_drift(months, "staging_rows", "curated_rows").select(
         F.col("flight_year").alias("year_no"),
         F.col("flight_month").alias("month_no"),
-        *("staging_rows", "curated_rows", "drift_status", "quarantined_rows"),
-        *("runs", "succeeded_runs", "failed_runs", "unfinished_runs"),
+        "staging_rows", "curated_rows", "drift_status", "quarantined_rows",
+        "runs", "succeeded_runs", "failed_runs", "unfinished_runs",
     )

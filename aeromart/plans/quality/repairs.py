@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.dates import in_months, timestamp_literal
 from aeromart.operators.cleanse import require_columns, resolve_columns
 from aeromart.operators.derive import with_date_key
-from aeromart.operators.joins import lookup
+from aeromart.operators.joins import hot_keys, lookup
 from aeromart.operators.merge import (
     MERGE_ACTION,
     delete_where,
@@ -100,10 +100,10 @@ def remove_double_loads(warehouse: Warehouse) -> None:
         .agg(F.count("*").alias("copies"), F.max("fact_flight_id").alias("last_id"))
         .where(F.col("copies") > 1)
     )
-    doubled = materialize(doubled, "double-loads")
+    doubled, hot = materialize(doubled, "double-loads"), hot_keys(stored, ["flight_id"])
     is_surplus = F.col("fact_flight_id") < F.col("last_id")
-    months = fact.partitions_of(lookup(stored, doubled, ["flight_id"], "inner").where(is_surplus))
-    kept = delete_where(lookup(fact.read(months), doubled, ["flight_id"]), is_surplus)
+    months = fact.partitions_of(lookup(stored, doubled, ["flight_id"], hot=hot).where(is_surplus))
+    kept = delete_where(lookup(fact.read(months), doubled, ["flight_id"], hot=hot), is_surplus)
     fact.replace_partitions(kept, months)
 
 

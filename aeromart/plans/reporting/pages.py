@@ -53,7 +53,7 @@ def airport_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = summarize(require_columns(model.flights, ["origin_code"]), ["origin_code"], measures)
     return join_role(origins, model.airport()).select(
         F.col("origin_code").alias("airport_code"),
-        *("airport_name", "state_code", "latitude", "longitude"),
+        "airport_name", "state_code", "latitude", "longitude",
         is_true(F.col("is_hub")).alias("is_hub"),
         *measures,
     )

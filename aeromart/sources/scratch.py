@@ -1,7 +1,9 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Keeping intermediate results in ways that survive the loss of any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +31,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/aeromart/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the few actions within. Lineage is kept, so lost parts are redone."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Cut lineage by writing the rows to the shared folder and reading them back.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from aeromart.sources.schemas import Schema, ddl
+from aeromart.sources.scratch import cached
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "365000d"
@@ -60,10 +61,7 @@ def for_each_batch(
     """
 
     def write_cached(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             write(batch, batch_no)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.foreachBatch(write_cached)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import as_of_join, lookup, lookup_violations, side_by_side
+from aeromart.operators.joins import as_of_join, hot_keys, lookup, lookup_violations, side_by_side
 from aeromart.operators.ordering import dedupe_latest, in_sequence
 from aeromart.session import session_settings
 from tests.support import bag, contents, frame, values
@@ -77,6 +77,25 @@ def test_lookup_of_group_totals_spreads_a_hot_key(spark, hot_rows):
         assert largest_task_share(lookup(hot_rows, totals, ["key"])) < 0.15
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_rows):
+    with session_settings(spark, {**NO_SIDE_IS_SMALL, "spark.sql.adaptive.enabled": "false"}):
+        totals, hot = hot_rows.groupBy("key").count(), hot_keys(hot_rows, ["key"])
+        assert largest_task_share(lookup(hot_rows, totals, ["key"])) > 0.33
+        assert largest_task_share(lookup(hot_rows, totals, ["key"], hot=hot)) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_changes_no_result(spark, how, nulls_match):
+    keys = [1] * 60 + [2] * 60 + [None] * 60 + list(range(10))
+    left = frame(spark, "key int", [(key,) for key in keys])
+    right = frame(spark, "key bigint, v int", [(1, 1), (1, 2), (None, 3), (7, 4), (2**40, 5)])
+    hot = hot_keys(left, ["key"], min_rows=50)
+    assert len(hot) == 3
+    salted = lookup(left, right, ["key"], how, nulls_match, hot)
+    assert contents(salted) == contents(lookup(left, right, ["key"], how, nulls_match))
+
+
 def test_null_keys_match_only_on_request(spark):
     left = frame(spark, "key int", [(None,), (0,), (1,)])
     right = frame(spark, "key int, v string", [(None, "null"), (1, "one")])
