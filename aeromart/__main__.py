@@ -2,7 +2,7 @@
 
 import sys
 
-from aeromart.cli import main
+from aeromart.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,12 +1,9 @@
-"""The command line: one command per job, for a scheduler to call. A failed check exits with 1."""
+"""The commands. A function's parameters are its options; returning False means a failed check."""
 
-import argparse
-import inspect
-import logging
-from collections.abc import Sequence
 from datetime import date
+from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.catalog import all_queries
 from aeromart.operators.rules import ERROR, WARN
@@ -18,13 +15,16 @@ from aeromart.plans.migration import cutover
 from aeromart.plans.quality import expectations, invariants, repairs
 from aeromart.plans.reporting import model, refresh
 from aeromart.plans.star import carrier_history, dimensions, rebuild
-from aeromart.session import build_session
-from aeromart.sources.readers import read_input
+from aeromart.sources.readers import read_input, read_table
+from aeromart.sources.schemas import FLIGHT_CHANGES, STAGING_FLIGHTS
 from aeromart.sources.warehouse import Warehouse
-from aeromart.streaming.ingest import stream_ingest
+from aeromart.streaming import ingest, rule_monitor, totals, upserts
+from aeromart.streaming.runner import read_parquet_stream
 
 SHOWN_ROWS = 50
 
+QueryName = Literal[*sorted(all_queries())]
+
 
 def _report(gate: invariants.GateReport) -> bool:
     gate.verdicts.show(truncate=False)
@@ -33,7 +33,11 @@ def _report(gate: invariants.GateReport) -> bool:
     return gate.passed
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def _staging(spark: SparkSession, data: str, source: str | None) -> DataFrame:
+    return read_table(spark, source) if source else read_input(spark, data, "staging_flights")
+
+
+def query(spark: SparkSession, name: QueryName, data: str, output: str | None = None) -> None:
     """Show the first rows of a query, or write all of them to a new Parquet folder."""
     result = all_queries()[name](spark, data)
     if output:
@@ -57,19 +61,19 @@ def load_deliveries(warehouse: Warehouse, data: str) -> None:
     deliveries.load_deliveries(read_input(warehouse.spark, data, "raw_flights"), warehouse)
 
 
-def watch(
-    warehouse: Warehouse, landing: str, encoding: str = "UTF-8", interval: str | None = None
-) -> None:
-    """Land CSV files in bronze as they arrive."""
-    stream_ingest(landing, warehouse, encoding, interval=interval).awaitTermination()
-
-
-def star(warehouse: Warehouse, step: str, data: str) -> bool:
+def star(warehouse: Warehouse, step: rebuild.Command, data: str, source: str | None = None) -> bool:
     """Set up, load or verify the star, do all three, or rebuild it from empty tables."""
-    outcome = rebuild.Star(*dimensions.read_star_inputs(warehouse.spark, data), warehouse).run(step)
+    spark = warehouse.spark
+    lists = [read_input(spark, data, name) for name in ("carriers", "airports")]
+    outcome = rebuild.Star(_staging(spark, data, source), *lists, warehouse).run(step)
     return _report(outcome) if isinstance(outcome, invariants.GateReport) else True
 
 
+def enrich_airports(warehouse: Warehouse, data: str) -> None:
+    """Fill the star's airports with names, places and coordinates from the airport list."""
+    dimensions.enrich_airports(read_input(warehouse.spark, data, "airports"), warehouse, Run())
+
+
 def update_carriers(warehouse: Warehouse, data: str) -> None:
     """Work the register's updates into the carrier history, starting it if need be."""
     spark = warehouse.spark
@@ -110,11 +114,56 @@ def full_reload(warehouse: Warehouse, source: str) -> None:
     lake_copy.reload_in_full(source, warehouse)
 
 
+def watch(
+    warehouse: Warehouse, landing: str, encoding: str = "UTF-8", interval: str | None = None
+) -> None:
+    """Land CSV files in bronze as they arrive."""
+    ingest.stream_ingest(landing, warehouse, encoding, interval=interval).awaitTermination()
+
+
+def stream_flights(
+    warehouse: Warehouse,
+    target: Literal["silver", "punctuality", "rules"],
+    arrivals: str,
+    data: str,
+    interval: str | None = None,
+) -> None:
+    """Keep silver, daily punctuality or rule failure counts current from arriving flights."""
+    spark = warehouse.spark
+    flights = read_parquet_stream(spark, arrivals, STAGING_FLIGHTS)
+    carriers = read_input(spark, data, "carriers")
+    if target == "silver":
+        stream = upserts.stream_silver(flights, warehouse, interval)
+    elif target == "punctuality":
+        stream = totals.stream_punctuality(flights, carriers, warehouse, interval)
+    else:
+        rule_table, lookups = expectations.read_rule_table(spark, data), {"carriers": carriers}
+        stream = rule_monitor.stream_rules(flights, rule_table, lookups, warehouse, interval)
+    stream.awaitTermination()
+
+
+def stream_changes(
+    warehouse: Warehouse,
+    target: Literal["replica", "deltas"],
+    arrivals: str,
+    data: str,
+    interval: str | None = None,
+) -> None:
+    """Keep the replica of staging, or the monthly deltas, current from arriving changes."""
+    changes = read_parquet_stream(warehouse.spark, arrivals, FLIGHT_CHANGES)
+    if target == "replica":
+        upserts.seed_replica(read_input(warehouse.spark, data, "staging_flights"), warehouse)
+        stream = upserts.stream_apply_changes(changes, warehouse, interval)
+    else:
+        stream = totals.stream_deltas(changes, warehouse, interval)
+    stream.awaitTermination()
+
+
 def check_rules(warehouse: Warehouse, data: str) -> None:
     """Record the rule results, route staging by severity and fill the triage queue."""
     spark, run = warehouse.spark, Run()
     tables = {name: read_input(spark, data, name) for name in expectations.RULED_TABLES}
-    rule_table, flights = read_input(spark, data, "dq_rules"), tables["staging_flights"]
+    rule_table, flights = expectations.read_rule_table(spark, data), tables["staging_flights"]
     expectations.record_expectations(tables, rule_table, warehouse, run).show(SHOWN_ROWS)
     hard_rules = expectations.staging_rules(spark, data, [ERROR])
     expectations.fill_triage_queue(flights, hard_rules, warehouse, run)
@@ -127,10 +176,27 @@ def gate(spark: SparkSession, data: str) -> bool:
     return _report(invariants.gate_legacy_fact(spark, data))
 
 
-def repair_drift(warehouse: Warehouse, data: str) -> None:
-    """Reload the months of the stored older fact whose row counts differ from staging."""
-    flights = read_input(warehouse.spark, data, "staging_flights")
-    print("Reloaded months:", repairs.reload_drifted_months(flights, warehouse, Run()))
+def repair(
+    warehouse: Warehouse,
+    remedy: Literal["backfill", "corrections", "drifted-months", "double-loads", "window"],
+    data: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> None:
+    """Repair the warehouse's copy of the older fact, taking that copy first if need be."""
+    spark, run = warehouse.spark, Run()
+    repairs.adopt_legacy_fact(read_input(spark, data, "legacy_flights"), warehouse)
+    flights = read_input(spark, data, "raw_flights" if remedy == "window" else "staging_flights")
+    if remedy == "backfill":
+        repairs.backfill(flights, warehouse, run)
+    elif remedy == "corrections":
+        repairs.merge_corrections(warehouse.read(repairs.REPAIRED_FACT), flights, warehouse, run)
+    elif remedy == "drifted-months":
+        repairs.reload_drifted_months(flights, warehouse, run)
+    elif remedy == "double-loads":
+        repairs.remove_double_loads(warehouse)
+    else:
+        repairs.reload_date_window(flights, warehouse, run, start, end)
 
 
 def refresh_model(warehouse: Warehouse, data: str, month: date | None = None) -> None:
@@ -141,9 +207,10 @@ def refresh_model(warehouse: Warehouse, data: str, month: date | None = None) ->
 def parallel_run(warehouse: Warehouse, landing: str, data: str, encoding: str = "cp1252") -> bool:
     """Load the star and both lakes; succeed only if the latest parallel day allows the cutover."""
     days = cutover.run_side_by_side(data, landing, warehouse, encoding).where("in_parallel_run")
-    latest = days.orderBy("flight_date", ascending=False).take(cutover.CUTOVER_DAYS)
-    warehouse.spark.createDataFrame(latest, days.schema).show(SHOWN_ROWS)
-    return bool(latest and latest[0].cutover_allowed)
+    newest_first = days.orderBy("flight_date", ascending=False)
+    newest_first.show(cutover.CUTOVER_DAYS)
+    latest = newest_first.first()
+    return latest is not None and latest.cutover_allowed
 
 
 COMMANDS = (
@@ -151,63 +218,20 @@ COMMANDS = (
     stage,
     load_by_header,
     load_deliveries,
-    watch,
     star,
+    enrich_airports,
     update_carriers,
     lake,
     light_star,
     pull_changes,
     follow_feed,
     full_reload,
+    watch,
+    stream_flights,
+    stream_changes,
     check_rules,
     gate,
-    repair_drift,
+    repair,
     refresh_model,
     parallel_run,
 )
-
-# How each parameter of a command is given.
-OPTIONS = {
-    "warehouse": {"help": "folder of the tables to maintain"},
-    "data": {"help": "folder of the input tables"},
-    "landing": {"help": "folder of delivered CSV files"},
-    "source": {"help": "catalog table or Parquet path"},
-    "output": {"help": "folder to create for the result"},
-    "encoding": {"help": "encoding of the CSV files (default: %(default)s)"},
-    "interval": {"help": "keep running at this interval, such as '5 minutes'"},
-    "windows": {"help": "number of steps in which to read the feed", "type": int},
-    "start": {"help": "first day to load", "type": date.fromisoformat},
-    "end": {"help": "last day to load", "type": date.fromisoformat},
-    "month": {"help": "any day of the month to refresh", "type": date.fromisoformat},
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per function of ``COMMANDS``, taking its parameters."""
-    choices = {"name": sorted(all_queries()), "step": rebuild.COMMANDS}
-    parser = argparse.ArgumentParser(prog="aeromart", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        for key, parameter in inspect.signature(command).parameters.items():
-            if key in choices:
-                listed = ", ".join(choices[key])
-                subparser.add_argument(key, choices=choices[key], metavar=key, help=listed)
-            elif key in OPTIONS:
-                required = parameter.default is parameter.empty
-                subparser.add_argument(
-                    f"--{key}", required=required, default=parameter.default, **OPTIONS[key]
-                )
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("aeromart").setLevel(logging.INFO)
-    command, spark = arguments.pop("command"), build_session()
-    target = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
-    return 1 if command(target, **arguments) is False else 0

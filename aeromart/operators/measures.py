@@ -8,11 +8,10 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.columns import ColumnLike, all_of, as_column
-from aeromart.operators.joins import lookup
 from aeromart.operators.star import Relationship, join_role
 
 # Column name to the values that pass; None among them lets nulls pass.
@@ -142,10 +141,13 @@ def with_prior_period(
     position, so a gap gives null and never an older period.
     """
     prior = f"prior_{value}"
-    earlier = totals.select(*by, F.col(period).alias("_prior_start"), F.col(value).alias(prior))
-    shifted = totals.withColumn("_prior_start", F.add_months(period, -months))
-    compared = lookup(shifted, earlier, [*by, "_prior_start"], nulls_match=True)
-    return compared.drop("_prior_start").withColumn(change, relative_change(value, prior))
+    # Each row both asks for its prior period and offers its own. A self-join would compute the
+    # totals twice.
+    twice = totals.withColumn("_asks", F.explode(F.array(F.lit(True), F.lit(False))))
+    subject = F.when(F.col("_asks"), F.add_months(period, -months)).otherwise(F.col(period))
+    offered = F.max(F.when(~F.col("_asks"), F.col(value))).over(Window.partitionBy(subject, *by))
+    compared = twice.withColumn(prior, offered).where("_asks").drop("_asks")
+    return compared.withColumn(change, relative_change(value, prior))
 
 
 def year_over_year(totals: DataFrame, by: Sequence[str], period: str, value: str) -> DataFrame:

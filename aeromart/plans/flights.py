@@ -64,6 +64,10 @@ BY_DATE_KEY = Layout({"month_key": "date_key div 100"}, ("date_key",))
 BY_FLIGHT_DATE = Layout(
     {"month_key": "year(flight_date) * 100 + month(flight_date)"}, ("flight_date",)
 )
+# For tables so large that a day fills whole files; a merge then rewrites days and not months.
+BY_FLIGHT_DAY = Layout(
+    {"day_key": "year(flight_date) * 10000 + month(flight_date) * 100 + day(flight_date)"}
+)
 BY_REPORTING_PERIOD = Layout({"flight_year": "flight_year", "flight_month": "flight_month"})
 
 STAR_SYSTEM, LAKE_SYSTEM, LOADER_SYSTEM = "WAREHOUSE", "LAKE", "LOADER"

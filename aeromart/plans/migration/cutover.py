@@ -1,5 +1,6 @@
 """Deciding when the star may be switched off: after 30 days in a row without drift."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +35,19 @@ from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import TableSpec, Warehouse
 
 CUTOVER_DAYS = 30
+SYSTEMS = ("star", "change_lake", "file_lake")
+
+DAILY_RECONCILIATION = TableSpec(
+    "daily_reconciliation",
+    {
+        "flight_date": "date",
+        **{f"{kind}_flights": "bigint" for kind in (*SYSTEMS, "missing", "surplus")},
+        "in_parallel_run": "boolean",
+        "is_clean": "boolean",
+        "clean_days": "int",
+        "cutover_allowed": "boolean",
+    },
+)
 
 
 def _every_day_between(daily: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def reconcile_systems(star: DataFrame, change_lake: DataFrame, file_lake: DataFr
     flights themselves keeps a missing and a surplus one from cancelling out. Only days within the
     file-fed lake's span, when all three systems ran, count toward the cutover.
     """
-    sides = {"star": star, "change_lake": change_lake, "file_lake": file_lake}
+    sides = dict(zip(SYSTEMS, (star, change_lake, file_lake), strict=True))
     tagged = union_all([rows.withColumn("side", F.lit(name)) for name, rows in sides.items()])
     flights = tagged.groupBy(*star.columns).agg(
         *[F.bool_or(F.col("side") == name).alias(name) for name in sides]
@@ -140,7 +154,7 @@ def run_side_by_side(
     """
     spark = warehouse.spark
     star, change_lake, file_lake = (
-        Warehouse(spark, warehouse.path(name)) for name in ("star", "change_lake", "file_lake")
+        replace(warehouse, root=warehouse.path(name)) for name in SYSTEMS
     )
     carriers = read_input(spark, data_dir, "carriers")
     run_together(
@@ -150,8 +164,10 @@ def run_side_by_side(
         partial(load_medallion, folder, carriers, file_lake, encoding),
     )
     gold = (GOLD_FACT, GOLD_CARRIER, GOLD_AIRPORT)
-    return reconcile_systems(
+    days = reconcile_systems(
         _flights_by_code(star, FACT_FLIGHT, DIM_CARRIER, DIM_AIRPORT),
         _flights_by_code(change_lake, *gold),
         _flights_by_code(file_lake, *gold),
     )
+    warehouse.table(DAILY_RECONCILIATION).overwrite(days)
+    return warehouse.read(DAILY_RECONCILIATION)

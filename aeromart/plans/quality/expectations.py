@@ -1,6 +1,7 @@
 """Running the rule table, acting on its findings and following them over time."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,26 @@ from aeromart.operators.ordering import in_sequence
 from aeromart.operators.rules import BROKEN, ERROR, WARN, Rule, RuleSet
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.plans.flights import STAR_SYSTEM, hard_rule_failures, passes_hard_rules
-from aeromart.sources.readers import read_input
-from aeromart.sources.schemas import STAGING_FLIGHTS
+from aeromart.sources import filesystem
+from aeromart.sources.readers import input_path, literal_table, read_input
+from aeromart.sources.schemas import DQ_RULES, STAGING_FLIGHTS
 from aeromart.sources.warehouse import TableSpec, Warehouse
 
 RULED_TABLES = ("staging_flights", "legacy_flights", "run_log", "carriers")
 ROUTING = dict.fromkeys(["routed_to", "error_rules", "warn_rules"], "string")
 
+# The rules on staging that a new warehouse starts with: column, type, condition and severity.
+STARTER_RULES = (
+    ("dep_delay", "range", "BETWEEN -120 AND 1440", WARN),
+    ("arr_delay", "range", "BETWEEN -120 AND 1440", WARN),
+    ("origin_code", "not_null", "IS NOT NULL", ERROR),
+    ("dest_code", "not_null", "IS NOT NULL", ERROR),
+    ("cancelled", "enum", "IN (0, 1)", ERROR),
+    ("flight_date", "range", "BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'", ERROR),
+    ("distance_miles", "range", "BETWEEN 0 AND 5000", WARN),
+    ("carrier_code", "lookup", "IN (SELECT carrier_code FROM carriers)", ERROR),
+)
+
 RULE_RESULTS = TableSpec(
     "rule_results", {"run_id": "string", "evaluated_at": "timestamp_ntz", **rules.RESULT_COLUMNS}
 )
@@ -40,6 +54,17 @@ TRIAGE_QUEUE = TableSpec(
 )
 
 
+def read_rule_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule table among a folder's input tables, or the starter rules if it has none."""
+    if filesystem.exists(spark, input_path(folder, "dq_rules")):
+        return read_input(spark, folder, "dq_rules")
+    starters = [
+        Rule(rule_id, "staging_flights", f"{column} {condition}", severity, rule_type, column)
+        for rule_id, (column, rule_type, condition, severity) in enumerate(STARTER_RULES, 1)
+    ]
+    return literal_table(spark, [asdict(rule) | {"is_active": True} for rule in starters], DQ_RULES)
+
+
 def record_expectations(
     tables: Mapping[str, DataFrame], rule_table: DataFrame, warehouse: Warehouse, run: Run
 ) -> DataFrame:
@@ -80,7 +105,7 @@ def fill_triage_queue(staging: DataFrame, rule_set: RuleSet, warehouse: Warehous
 
 def staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str]) -> RuleSet:
     """The active rules on staging that have one of the severities; they may look up carriers."""
-    active = rules.active_rules(read_input(spark, data_dir, "dq_rules"), "staging_flights")
+    active = rules.active_rules(read_rule_table(spark, data_dir), "staging_flights")
     return RuleSet(
         [rule for rule in active if rule.severity in severities],
         {"carriers": read_input(spark, data_dir, "carriers")},
@@ -90,7 +115,7 @@ def staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str
 def expectation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows fail each active rule; -1 for a rule that can't be evaluated."""
     tables = {name: read_input(spark, data_dir, name) for name in RULED_TABLES}
-    rule_table = read_input(spark, data_dir, "dq_rules")
+    rule_table = read_rule_table(spark, data_dir)
     return record_expectations(tables, rule_table, Warehouse.scratch(spark, "quality"), Run())
 
 
@@ -146,7 +171,7 @@ def failed_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     failures = read_input(spark, data_dir, "dq_results").where(~F.col("passed"))
     newest_first = [F.desc("evaluated_at"), F.desc("result_id")]
     numbered = in_sequence(failures, [], newest_first, running={"recency": F.lit(1)})
-    return lookup(numbered, read_input(spark, data_dir, "dq_rules"), ["rule_id"]).select(
+    return lookup(numbered, read_rule_table(spark, data_dir), ["rule_id"]).select(
         "result_id", "recency", "run_id", "rule_id", "evaluated_at", "failing_rows",
         "target_table", "rule_definition", "severity",
     )

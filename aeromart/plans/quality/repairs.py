@@ -57,6 +57,13 @@ def _staged_fact_rows(staging: DataFrame, run: Run) -> DataFrame:
     return _new_fact_rows(with_date_key(dated, "flight_date"), run)
 
 
+def adopt_legacy_fact(legacy: DataFrame, warehouse: Warehouse) -> None:
+    """Store the older warehouse's fact by month, unless the warehouse already has it."""
+    fact = warehouse.table(LEGACY_FACT)
+    if not fact.partitions():
+        fact.overwrite(legacy)
+
+
 def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
     """Append the dated staging rows whose id the fact lacks. Existing rows never change."""
     fact = warehouse.table(REPAIRED_FACT)
@@ -88,6 +95,7 @@ def reload_drifted_months(staging: DataFrame, warehouse: Warehouse, run: Run) ->
     if drifted:
         reloaded = staging.where(in_months("flight_date", drifted))
         fact.replace_partitions(_staged_fact_rows(reloaded, run), drifted)
+        logger.info("Reloaded months: %s", drifted)
     return drifted
 
 
@@ -155,15 +163,15 @@ def reload_date_window(
     return report
 
 
-def _adopt_legacy_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+def _warehouse_to_repair(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "repair")
-    warehouse.table(LEGACY_FACT).overwrite(read_input(spark, data_dir, "legacy_flights"))
+    adopt_legacy_fact(read_input(spark, data_dir, "legacy_flights"), warehouse)
     return warehouse
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that finish the older warehouse's incomplete load."""
-    warehouse, run = _adopt_legacy_fact(spark, data_dir), Run()
+    warehouse, run = _warehouse_to_repair(spark, data_dir), Run()
     backfill(read_input(spark, data_dir, "staging_flights"), warehouse, run)
     inserted = warehouse.read(REPAIRED_FACT).where(F.col("run_id") == run.run_id)
     return inserted.select("flight_id", "date_key", *LEGACY_VALUES)
@@ -180,7 +188,7 @@ def fact_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drifted_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older warehouse's fact with its drifted months reloaded from staging."""
-    warehouse, run = _adopt_legacy_fact(spark, data_dir), Run()
+    warehouse, run = _warehouse_to_repair(spark, data_dir), Run()
     reload_drifted_months(read_input(spark, data_dir, "staging_flights"), warehouse, run)
     reloaded = F.col("run_id").eqNullSafe(run.run_id).alias("reloaded")
     return warehouse.read(REPAIRED_FACT).select("flight_id", "date_key", *LEGACY_VALUES, reloaded)
@@ -188,7 +196,7 @@ def drifted_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older warehouse's fact without the rows that repeated loads left in it."""
-    warehouse = _adopt_legacy_fact(spark, data_dir)
+    warehouse = _warehouse_to_repair(spark, data_dir)
     remove_double_loads(warehouse)
     return warehouse.read(LEGACY_FACT)
 
@@ -200,6 +208,6 @@ def date_window_reload(
     end: date | None = RELOAD_WINDOW[1],
 ) -> DataFrame:
     """The older warehouse's fact with one date window reloaded from the raw deliveries."""
-    warehouse = _adopt_legacy_fact(spark, data_dir)
+    warehouse = _warehouse_to_repair(spark, data_dir)
     reload_date_window(read_input(spark, data_dir, "raw_flights"), warehouse, Run(), start, end)
     return warehouse.read(REPAIRED_FACT).select("lineage_id", "date_key", *LEGACY_VALUES)

@@ -1,6 +1,7 @@
 """Setting up, loading and verifying the whole star."""
 
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ STAR_TABLES = {
     "fact": FACT_FLIGHT,
     "quarantine": FACT_QUARANTINE,
 }
-COMMANDS = ("setup", "load", "verify", "all", "rebuild")
+
+Command = Literal["setup", "load", "verify", "all", "rebuild"]
+COMMANDS = get_args(Command)
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ class Star:
                 table.truncate()
         return self.all()
 
-    def run(self, command: str) -> GateReport | LoadCounts | None:
+    def run(self, command: Command) -> GateReport | LoadCounts | None:
         """Run one of ``COMMANDS`` by name."""
         if command not in COMMANDS:
             raise ValueError(f"Unknown command {command!r}; choose from {', '.join(COMMANDS)}.")

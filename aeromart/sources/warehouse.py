@@ -1,7 +1,7 @@
 """A warehouse is a folder of plain Parquet tables with declared columns and layout."""
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,8 +115,11 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, from their folder names."""
-        folders = filesystem.matching_names(self.spark, f"{self.path}/{self._partition_column()}=*")
-        values = [folder.partition("=")[2] for folder in folders]
+        prefix = f"{self._partition_column()}="
+        folders = filesystem.matching_names(self.spark, f"{self.path}/*=*")
+        if not all(folder.startswith(prefix) for folder in folders):
+            raise ValueError(f"Table {self.spec.name} is stored in another layout.")
+        values = [folder.removeprefix(prefix) for folder in folders]
         return {None if value == NULL_PARTITION else int(value) for value in values}
 
     def partitions_of(self, df: DataFrame) -> set[Partition]:
@@ -156,10 +159,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one subfolder per table."""
+    """A folder with one subfolder per table. ``layouts`` overrides layouts by table name."""
 
     spark: SparkSession
     root: str
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -172,7 +176,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, whether or not it exists yet."""
-        return Table(self.spark, self.path(spec.name), spec)
+        layout = self.layouts.get(spec.name, spec.layout)
+        return Table(self.spark, self.path(spec.name), replace(spec, layout=layout))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table."""

@@ -14,6 +14,7 @@ from aeromart.operators.merge import delete_where
 from aeromart.plans.changes.lake_copy import COPIED_COLUMNS
 from aeromart.plans.flights import BY_FLIGHT_DATE
 from aeromart.plans.lake.silver import LIVE_SILVER, merge_silver
+from aeromart.sources import filesystem
 from aeromart.sources.schemas import FLIGHT_CHANGES, pick
 from aeromart.sources.warehouse import TableSpec, Warehouse
 from aeromart.streaming.runner import for_each_batch, start
@@ -24,9 +25,11 @@ REPLICA = TableSpec(
 )
 
 
-def seed_replica(snapshot: DataFrame, warehouse: Warehouse) -> int:
-    """Start the replica from a snapshot, whose rows yield to any change."""
-    return warehouse.table(REPLICA).overwrite(resolve_columns(snapshot, optional=REPLICA.columns))
+def seed_replica(snapshot: DataFrame, warehouse: Warehouse) -> None:
+    """Start the replica from a snapshot, unless its stream has already begun."""
+    if not filesystem.exists(warehouse.spark, warehouse.checkpoint(REPLICA.name)):
+        # Without a position, the snapshot's rows yield to any change.
+        warehouse.table(REPLICA).overwrite(resolve_columns(snapshot, optional=REPLICA.columns))
 
 
 def read_replica(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 
 from aeromart.operators import rules
 from aeromart.operators.rules import BROKEN, Rule, RuleSet
-from tests.support import frame, input_table
+from tests.support import frame, input_table, physical_plan
 
 EXPECTED_FAILURES = {
     "n BETWEEN 1 AND 5": 1,
@@ -70,7 +70,7 @@ def test_rules_share_one_scan_and_look_up_by_equi_join(tables):
     texts = ["n > 0", "n < 9", "code IN (SELECT code FROM listed)"]
     rule_set = RuleSet([Rule(i, "things", text) for i, text in enumerate(texts)], tables)
     counts = rule_set.evaluate(tables["things"], rules.failure_counts)
-    plan = counts._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(counts)
     assert plan.count("FileScan") == 1
     assert "NestedLoop" not in plan
 

@@ -1,8 +1,10 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
+from aeromart.plans.flights import BY_FLIGHT_DAY
 from aeromart.plans.ingest.bronze import BRONZE
 from aeromart.plans.lake.gold import GOLD_AIRPORT, GOLD_CARRIER, GOLD_FACT, merge_gold_fact
 from aeromart.plans.lake.medallion import load_medallion
@@ -62,7 +64,22 @@ def test_gold_merge_rewrites_only_its_months_and_ignores_replays(spark, warehous
     assert contents(fact.read()) == merged
 
 
-@pytest.mark.parametrize(("stage", "spec"), enumerate([BRONZE, SILVER, GOLD_CARRIER, GOLD_FACT]))
+def test_daily_layout_rewrites_single_days_and_cannot_be_mixed(spark, warehouse):
+    rows = [flight(1), flight(2, flight_date=date(2024, 3, 6)), flight(3)]
+    passing, _ = cleanse_flights(input_table(spark, "staging_flights", rows))
+    daily = replace(warehouse, layouts={GOLD_FACT.name: BY_FLIGHT_DAY})
+    merge_gold_fact(passing.where("flight_id < 3"), daily, Run())
+    before = data_files(daily.table(GOLD_FACT))
+    merge_gold_fact(passing.where("flight_id = 3"), daily, Run())
+    assert values(daily.read(GOLD_FACT), "flight_id") == [2, 3]
+    assert untouched_partitions(before, data_files(daily.table(GOLD_FACT))) == {"day_key=20240306"}
+    with pytest.raises(ValueError, match="another layout"):
+        merge_gold_fact(passing, warehouse, Run())
+
+
+@pytest.mark.parametrize(
+    ("stage", "spec"), [(0, BRONZE), (1, SILVER), (2, GOLD_CARRIER), (3, GOLD_FACT)]
+)
 def test_lake_load_stops_at_a_failed_stage_and_restarts(spark, warehouse, tmp_path, stage, spec):
     write_csv(tmp_path / "in/a.csv", [csv_line(), csv_line(dep_time=1), csv_line(dest_code=None)])
     folder = write_csv(tmp_path / "in/a_fix.csv", [csv_line(arr_delay=-9)])

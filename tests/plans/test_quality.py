@@ -68,6 +68,11 @@ def test_triage_records_carry_the_whole_row(spark, any_data):
         assert payload == row
 
 
+def test_folder_without_a_rule_table_gets_the_starter_rules(spark, small_data, tmp_path):
+    configured = expectations.read_rule_table(spark, small_data).where("rule_id <= 8")
+    assert contents(expectations.read_rule_table(spark, str(tmp_path))) == contents(configured)
+
+
 def test_rule_jobs_store_their_findings(spark, warehouse):
     staging = input_table(spark, "staging_flights", [flight(1), flight(2, dep_delay=99)])
     rule = Rule(7, "staging_flights", "dep_delay < 60")

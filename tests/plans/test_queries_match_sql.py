@@ -1,9 +1,11 @@
 """Every query with an exact result against its plain SQL, on realistic, awkward and empty input."""
 
+import re
+
 import pytest
 
 from aeromart.catalog import all_queries, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -11,4 +13,6 @@ EXACT_QUERIES = {name: query for name, query in all_queries().items() if plain_s
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_matches_its_sql(spark, any_data, name):
     query = EXACT_QUERIES[name]
-    assert_matches_sql(query(spark, any_data), plain_sql(query), any_data)
+    result = query(spark, any_data)
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+    assert_matches_sql(result, plain_sql(query), any_data)

@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -172,6 +172,13 @@ def assert_matches_sql(result, sql, data_dir):
     assert got == wanted, f"surplus: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
+def physical_plan(df):
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def data_files(table):
     """A stored table's files. Their names change whenever they are rewritten."""
     return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("part-*.parquet")}

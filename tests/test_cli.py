@@ -2,7 +2,7 @@ import threading
 
 import pytest
 
-from aeromart.cli import main
+from aeromart.cli.main import main
 from aeromart.concurrency import run_together
 from tests.support import (
     AIRPORTS,
@@ -19,7 +19,7 @@ from tests.support import (
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a command line in which DATA, LANDING and WAREHOUSE stand for the folder options."""
+    """Run a command line in which words in capitals stand for the options that name a path."""
     rule = {"rule_id": 1, "target_table": "staging_flights", "rule_definition": "false"}
     data = write_inputs(
         tmp_path / "inputs",
@@ -35,6 +35,8 @@ def run(spark, tmp_path):
         "DATA": ["--data", data],
         "LANDING": ["--landing", write_csv(tmp_path / "landing/a.csv", [csv_line()])],
         "WAREHOUSE": ["--warehouse", str(tmp_path / "warehouse")],
+        "FLIGHTS": ["--arrivals", f"{data}/staging_flights*"],
+        "CHANGES": ["--arrivals", f"{data}/flight_changes*"],
         "SOURCE": ["--source", f"{data}/staging_flights.parquet"],
     }
     return lambda line: main([part for word in line.split() for part in options.get(word, [word])])
@@ -55,7 +57,15 @@ def run(spark, tmp_path):
         ("follow-feed DATA --windows 2", "gold_fact_flight"),
         ("full-reload SOURCE", "flight_copy"),
         ("check-rules DATA", "quarantine_records"),
-        ("repair-drift DATA", "legacy_flights"),
+        ("repair backfill DATA", "legacy_flights"),
+        ("repair corrections DATA", "legacy_flights"),
+        ("repair drifted-months DATA", "legacy_flights"),
+        ("repair window DATA --start 2024-03-05 --end 2024-03-05", "legacy_flights"),
+        ("stream-flights silver FLIGHTS DATA", "live_silver_flights"),
+        ("stream-flights punctuality FLIGHTS DATA", "daily_punctuality"),
+        ("stream-flights rules FLIGHTS DATA", "rule_monitor"),
+        ("stream-changes replica CHANGES DATA", "flight_replica"),
+        ("stream-changes deltas CHANGES DATA", "monthly_change_deltas"),
         ("refresh-model DATA --month 2024-03-01", "model_flights"),
     ],
 )
@@ -64,6 +74,15 @@ def test_job_fills_its_table(spark, run, warehouse, line, table):
     assert spark.read.parquet(warehouse.path(table)).count() == 1
 
 
+def test_files_reach_a_verified_and_enriched_star(spark, run, warehouse):
+    assert run("stage LANDING WAREHOUSE") == 0
+    staged = warehouse.path("staging_flights")
+    assert run(f"--daily-partitions star rebuild DATA WAREHOUSE --source {staged}") == 0
+    assert run("enrich-airports DATA WAREHOUSE") == 0
+    assert values(spark.read.parquet(warehouse.path("fact_flight")), "day_key") == [20240305]
+    assert values(spark.read.parquet(warehouse.path("dim_airport")), "state_code") == ["CA", "NY"]
+
+
 @pytest.mark.parametrize(
     "line", ["gate DATA", "star verify DATA WAREHOUSE", "parallel-run DATA LANDING WAREHOUSE"]
 )
