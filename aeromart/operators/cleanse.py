@@ -87,6 +87,8 @@ def filter_load_window(df: DataFrame, col: str, start: date | None, end: date |
     """Keep an inclusive date range. Nothing is filtered unless both bounds are set."""
     if start is None or end is None:
         return df
+    if start > end:
+        raise ValueError(f"The window starts on {start}, after its end on {end}.")
     return df.where(F.col(col).between(start, end))
 
 

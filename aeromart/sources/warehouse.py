@@ -165,6 +165,11 @@ class Warehouse:
     root: str
     layouts: Mapping[str, Layout] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Spark would write to such a path but read it as a pattern, finding every table empty.
+        if any(character in self.root for character in "*?[]{}"):
+            raise ValueError(f"A warehouse path can't hold wildcard characters: {self.root}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""

@@ -59,6 +59,8 @@ def test_load_window_needs_both_bounds(spark):
     rows = frame(spark, "day date", [(day,) for day in days])
     assert values(cleanse.filter_load_window(rows, "day", days[1], days[2]), "day") == days[1:3]
     assert values(cleanse.filter_load_window(rows, "day", days[1], None), "day") == days
+    with pytest.raises(ValueError, match="after its end"):
+        cleanse.filter_load_window(rows, "day", days[2], days[1])
 
 
 def test_conversion_records_each_bad_field(spark):

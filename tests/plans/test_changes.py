@@ -51,6 +51,8 @@ def test_windows_cover_the_unread_log_without_gaps(feed):
     assert unread_windows(feed, None, 3) == [(10, 20), (21, 31), (32, 40)]
     assert unread_windows(feed, 30, 3) == [(40, 40)]
     assert unread_windows(feed, 40, 3) == []
+    with pytest.raises(ValueError, match="at least one"):
+        unread_windows(feed, None, 0)
 
 
 @pytest.mark.parametrize("spec", [BRONZE_CHANGES, LIVE_SILVER, GOLD_FACT, GOLD_OFFSETS])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.session import session_settings
 from aeromart.sources.readers import DatabaseTable, read_table
 from aeromart.sources.scratch import materialize_and_measure, scratch_path, shared_folder
-from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec
+from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec, Warehouse
 from aeromart.sources.writers import write_overwrite
 from tests.support import contents, data_files, frame, untouched_partitions, values
 
@@ -98,6 +98,11 @@ def test_added_column_reads_null_in_older_files(warehouse, rows):
     assert values(wider.read(), "note") == [None, "new"]
 
 
+def test_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="wildcard"):
+        Warehouse(spark, f"{tmp_path}/copy [2]")
+
+
 def test_read_table_by_path_and_by_name(spark, tmp_path, rows):
     write_overwrite(rows, str(tmp_path / "source"))
     rows.createOrReplaceTempView("named_source")
