@@ -43,6 +43,7 @@ def upsert_latest(
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.select(*columns).withColumns(computed)
 
+    table.recover()
     involved = batch = keyed(batch)
     if not table.partitions():
         return table.replace_partitions(dedupe_latest(batch, keys, order_by))

@@ -9,6 +9,7 @@ from aeromart.functions.columns import is_true
 from aeromart.operators.checks import duplicate_keys
 from aeromart.operators.joins import hot_keys, lookup, union_all
 from aeromart.operators.ordering import dedupe_latest
+from aeromart.sources.scratch import materialize
 
 MERGE_ACTION = "merge_action"
 
@@ -99,6 +100,9 @@ def reload_source_files(
     )
     delivery = [file_col, delivered_col, "_held"]
     newest = dedupe_latest(rows.select(*delivery).distinct(), [file_col], [delivered_col, "_held"])
+    # One row per file. Written down, its size is known before the join, which can then do without
+    # shuffling the files' rows.
+    newest = materialize(newest, "newest-deliveries")
     return lookup(rows, newest, delivery, "left_semi", nulls_match=True).drop("_held")
 
 

@@ -1,19 +1,18 @@
 """Loading CSV files whose headers drift into one table of text that grows to fit them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.cleanse import resolve_columns
-from aeromart.operators.merge import missing_rows
-from aeromart.sources import filesystem
 from aeromart.sources.csv_files import read_csv_headers, read_csv_raw
 from aeromart.sources.readers import literal_table
-from aeromart.sources.warehouse import Warehouse
+from aeromart.sources.warehouse import TableSpec, Warehouse
 from aeromart.sources.writers import write_append
 
-DRIFTING_TABLE = "delivered_flights"
+# All further columns come from the files' headers.
+DRIFTING_TABLE = TableSpec("delivered_flights", {"source_file": "string"})
 
 # Table columns that headers call something else, with the preferred header first.
 HEADER_ALIASES = {
@@ -35,14 +34,16 @@ def field_positions(header: Sequence[str]) -> dict[str, int]:
     return positions
 
 
-def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """The folder's CSV files as one table of text, each file read by its own header.
+def read_by_header(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", skipped: Collection[str] = ()
+) -> DataFrame:
+    """The folder's CSV files, but for the ``skipped`` ones, each read by its own header as text.
 
     Lines are parsed in one scan however many layouts there are: each picks its fields through
     its file's list of positions.
     """
     headers = read_csv_headers(spark, folder, encoding)
-    layouts = {name: field_positions(header) for name, header in sorted(headers.items())}
+    layouts = {name: field_positions(headers[name]) for name in sorted(headers.keys() - skipped)}
     columns = list(dict.fromkeys(column for layout in layouts.values() for column in layout))
     positions = literal_table(
         spark,
@@ -60,12 +61,9 @@ def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
 
 def append_drifting_files(folder: str, warehouse: Warehouse, encoding: str = "UTF-8") -> int:
     """Append the folder's files that the table lacks, with any columns that are new to it."""
-    spark, path = warehouse.spark, warehouse.path(DRIFTING_TABLE)
-    rows = read_by_header(spark, folder, encoding)
-    if filesystem.exists(spark, path):
-        loaded = spark.read.schema("source_file string").parquet(path)
-        rows = missing_rows(loaded, rows, ["source_file"])
-    return write_append(rows, path)
+    loaded = warehouse.read(DRIFTING_TABLE).distinct().collect()
+    rows = read_by_header(warehouse.spark, folder, encoding, {row.source_file for row in loaded})
+    return write_append(rows, warehouse.path(DRIFTING_TABLE.name))
 
 
 def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> DataFrame:
@@ -73,5 +71,5 @@ def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> D
 
     Rows are null in the columns that their own load lacked.
     """
-    table = warehouse.spark.read.parquet(warehouse.path(DRIFTING_TABLE), mergeSchema=True)
+    table = warehouse.spark.read.parquet(warehouse.path(DRIFTING_TABLE.name), mergeSchema=True)
     return resolve_columns(table, optional=dict.fromkeys(expected, "string"))

@@ -93,6 +93,12 @@ def add_observed_dates(flights: DataFrame, warehouse: Warehouse) -> int:
     return append_unseen(warehouse.table(LIGHT_DATE), days, ["date_key"])
 
 
+def add_observed_carriers(flights: DataFrame, warehouse: Warehouse) -> int:
+    """Add the flights' carriers that the dimension lacks; deliveries don't tell their names."""
+    carriers = dimensions.observed_dimension(flights, "carrier_code", {"carrier_name": "string"})
+    return append_unseen(warehouse.table(LIGHT_CARRIER), carriers, ["carrier_code"])
+
+
 def load_window(
     raw: DataFrame, warehouse: Warehouse, start: date | None = None, end: date | None = None
 ) -> dict[str, int]:
@@ -104,7 +110,6 @@ def load_window(
     upsert_latest(silver, window_flights(raw, start, end), ["lineage_id"], order)
     flights = filter_load_window(silver.read(), "flight_date", start, end)
 
-    carriers = dimensions.observed_dimension(flights, "carrier_code", {"carrier_name": "string"})
     roles = {
         role: {**columns, "airport_id": f"{role}_airport_id"}
         for role, columns in AIRPORT_ROLES.items()
@@ -115,7 +120,7 @@ def load_window(
         warehouse.spark,
         lambda: upsert_latest(warehouse.table(LIGHT_FACT), fact_rows, ["lineage_id"], order),
         lambda: add_observed_dates(flights, warehouse),
-        lambda: append_unseen(warehouse.table(LIGHT_CARRIER), carriers, ["carrier_code"]),
+        lambda: add_observed_carriers(flights, warehouse),
         lambda: append_unseen(warehouse.table(LIGHT_AIRPORT), airports, ["airport_code"]),
     )
 
@@ -137,3 +142,10 @@ def observed_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "light-star")
     add_observed_dates(type_deliveries(read_input(spark, data_dir, "raw_flights")), warehouse)
     return warehouse.read(LIGHT_DATE)
+
+
+def observed_carrier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A carrier dimension of only the codes that occur in the raw deliveries, yet to be named."""
+    warehouse = Warehouse.scratch(spark, "light-star")
+    add_observed_carriers(type_deliveries(read_input(spark, data_dir, "raw_flights")), warehouse)
+    return warehouse.read(LIGHT_CARRIER)

@@ -26,14 +26,14 @@ ROUTING = dict.fromkeys(["routed_to", "error_rules", "warn_rules"], "string")
 
 # The rules on staging that a new warehouse starts with: column, type, condition and severity.
 STARTER_RULES = (
-    ("dep_delay", "range", "BETWEEN -120 AND 1440", WARN),
-    ("arr_delay", "range", "BETWEEN -120 AND 1440", WARN),
-    ("origin_code", "not_null", "IS NOT NULL", ERROR),
-    ("dest_code", "not_null", "IS NOT NULL", ERROR),
-    ("cancelled", "enum", "IN (0, 1)", ERROR),
-    ("flight_date", "range", "BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'", ERROR),
-    ("distance_miles", "range", "BETWEEN 0 AND 5000", WARN),
-    ("carrier_code", "lookup", "IN (SELECT carrier_code FROM carriers)", ERROR),
+    ("dep_delay", "range", "dep_delay BETWEEN -120 AND 1440", WARN),
+    ("arr_delay", "range", "arr_delay BETWEEN -120 AND 1440", WARN),
+    ("origin_code", "not_null", "origin_code IS NOT NULL", ERROR),
+    ("dest_code", "not_null", "dest_code IS NOT NULL", ERROR),
+    ("cancelled", "enum", "cancelled IN (0, 1)", ERROR),
+    ("flight_date", "range", "flight_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'", ERROR),
+    ("distance_miles", "range", "distance_miles BETWEEN 0 AND 5000", WARN),
+    ("carrier_code", "lookup", "carrier_code IN (SELECT carrier_code FROM carriers)", ERROR),
 )
 
 RULE_RESULTS = TableSpec(
@@ -59,7 +59,7 @@ def read_rule_table(spark: SparkSession, folder: str) -> DataFrame:
     if filesystem.exists(spark, input_path(folder, "dq_rules")):
         return read_input(spark, folder, "dq_rules")
     starters = [
-        Rule(rule_id, "staging_flights", f"{column} {condition}", severity, rule_type, column)
+        Rule(rule_id, "staging_flights", condition, severity, rule_type, column)
         for rule_id, (column, rule_type, condition, severity) in enumerate(STARTER_RULES, 1)
     ]
     return literal_table(spark, [asdict(rule) | {"is_active": True} for rule in starters], DQ_RULES)

@@ -34,7 +34,7 @@ RELOAD_WINDOW = (date(2024, 7, 1), date(2024, 7, 31))
 
 LEGACY_FACT = TableSpec("legacy_flights", LEGACY_FLIGHTS, BY_DATE_KEY)
 # The same table with the columns that repairs add. Files written without them read null there, so
-# adding them rewrites nothing.
+# adding them rewrites nothing. ``merge_action`` is what the latest merge did to a row.
 REPAIRED_FACT = TableSpec(
     LEGACY_FACT.name,
     {
@@ -89,6 +89,7 @@ def reload_drifted_months(staging: DataFrame, warehouse: Warehouse, run: Run) ->
     Drift is judged from the stored rows each time, so a restart repairs whatever is still wrong.
     """
     fact, staged = warehouse.table(REPAIRED_FACT), _staged_fact_rows(staging, run)
+    fact.recover()
     month = F.expr(BY_DATE_KEY.partitions["month_key"]).alias("month_key")
     counts = reconcile_counts(staged.select(month), fact.read().select(month), ["month_key"])
     drifted = sorted(row.month_key for row in counts.where(F.col("row_variance") != 0).collect())

@@ -1,18 +1,30 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob."""
-    return len(_glob(spark, pattern)) > 0
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches the glob."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+def matching(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The paths that match the glob, by their last component."""
+    file_system, path = _resolve(spark, pattern)
+    found = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return {match.rpartition("/")[2]: match for match in found}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}.")

@@ -109,14 +109,28 @@ class Table:
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[Partition] = ()) -> int:
         """Replace the given partitions, and any other that ``df`` has rows for, with ``df``."""
+        if self.recover():
+            raise RuntimeError(f"Table {self.spec.name} has just been recovered; run this again.")
         emptied_if_unfilled = self.partitions().intersection(partitions)
         column = self._partition_column()
         return write_partitions(self._arrange(df), self.path, column, emptied_if_unfilled)
 
+    def recover(self) -> bool:
+        """Put back the partitions that a killed job had removed but not yet replaced, if any.
+
+        Spark swaps partitions one by one, out of a hidden folder in which they are already
+        complete. Only the table's writer may call this.
+        """
+        waiting = filesystem.matching(self.spark, f"{self.path}/.spark-staging-*/*=*")
+        missing = [n for n in waiting if not filesystem.exists(self.spark, f"{self.path}/{n}")]
+        for name in missing:
+            filesystem.move(self.spark, waiting[name], f"{self.path}/{name}")
+        return bool(missing)
+
     def partitions(self) -> set[Partition]:
         """The stored partitions, from their folder names."""
         prefix = f"{self._partition_column()}="
-        folders = filesystem.matching_names(self.spark, f"{self.path}/*=*")
+        folders = filesystem.matching(self.spark, f"{self.path}/*=*")
         if not all(folder.startswith(prefix) for folder in folders):
             raise ValueError(f"Table {self.spec.name} is stored in another layout.")
         values = [folder.removeprefix(prefix) for folder in folders]

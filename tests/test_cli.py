@@ -1,7 +1,9 @@
 import threading
+from pathlib import Path
 
 import pytest
 
+from aeromart.catalog import all_queries
 from aeromart.cli.main import main
 from aeromart.concurrency import run_together
 from tests.support import (
@@ -103,6 +105,11 @@ def test_query_is_shown_or_written(spark, run, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/routes"), "origin_code") == ["NYX"]
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_concurrent_steps_all_end_before_an_error_is_raised(spark):
     failed, finished = threading.Event(), []
 
