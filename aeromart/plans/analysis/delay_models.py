@@ -29,7 +29,9 @@ PLAUSIBLE_DELAYS = (-120, 1440)
 FEATURE_SLOTS = 2**15
 # How firmly an effect is pulled toward none; it matters for rare airports and fades with traffic.
 SHRINKAGE = 25.0
-MAX_PASSES = 30
+MAX_PASSES = 20
+# A cell's weight approaches this many flights, so that copies of one flight can't outvote the rest.
+CELL_SATURATION = 20
 # Minutes won or lost en route are capped for training, so that wild records can't steer the fit.
 EN_ROUTE_CAP = 45
 
@@ -58,6 +60,14 @@ def _vectorize(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return hasher.transform(df)
 
 
+def _split_by_outcome(cells: DataFrame) -> DataFrame:
+    """Turn each cell's share of ones into a row for 0 and a row for 1 that share its weight."""
+    outcomes = cells.withColumn("outcome", F.explode(F.lit([0.0, 1.0])))
+    share = F.when(F.col("outcome") == 1, F.col("label")).otherwise(1 - F.col("label"))
+    weighted = outcomes.withColumns({"label": F.col("outcome"), "weight": F.col("weight") * share})
+    return weighted.where(F.col("weight") > 0).drop("outcome")
+
+
 def _fit(
     history: DataFrame,
     categories: Mapping[str, Column],
@@ -66,19 +76,24 @@ def _fit(
 ) -> DelayModel:
     codes = {code: F.col(code) for code in CODES}
     features = {f"_{name}": value.cast("string") for name, value in (codes | categories).items()}
-    rows = history.withColumns({**features, "label": label.cast("double")})
-    # A linear fit needs only a cell's mean label; a logistic one needs a cell per outcome.
-    cell = [*features, *([label] if regression is LogisticRegression else [])]
-    cells = rows.groupBy(*cell).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    cells, (flights, least, greatest) = materialize_and_measure(
-        cells.select(*features, "label", "weight"),
-        "training-cells",
-        F.struct(F.sum("weight"), F.min("label"), F.max("label")),
+    weight = F.count("*") / (1 + F.count("*") / CELL_SATURATION)
+    cells = (
+        history.withColumns(features)
+        .groupBy(*features)
+        .agg(F.avg(label).alias("label"), weight.alias("weight"))
+    )
+    if regression is LogisticRegression:
+        cells = _split_by_outcome(cells)
+    cells, (total_weight, least, greatest) = materialize_and_measure(
+        cells, "training-cells", F.struct(F.sum("weight"), F.min("label"), F.max("label"))
     )
     if least == greatest:
         return DelayModel(features, None, least or 0.0)
     fitted = regression(
-        weightCol="weight", regParam=SHRINKAGE / flights, standardization=False, maxIter=MAX_PASSES
+        weightCol="weight",
+        regParam=SHRINKAGE / total_weight,
+        standardization=False,
+        maxIter=MAX_PASSES,
     ).fit(_vectorize(cells, features))
     # The stored copy is free of the training summary, which can't be sent to tasks.
     path = scratch_path(history.sparkSession, "delay-model")

@@ -101,6 +101,8 @@ def _next_flight_id(staging: Table, load_no: int) -> int:
 def stage_lines(warehouse: Warehouse, lines: DataFrame, load_no: int) -> None:
     """Store one load's accepted and rejected lines. Repeating a load replaces its own rows."""
     staging, set_aside = warehouse.table(STAGING), warehouse.table(REJECTED_LINES)
+    if any(stored > load_no for stored in staging.partitions()):
+        raise RuntimeError("Staging holds later loads than its checkpoint knows of.")
     stamps = {"loaded_at": timestamp_literal(utc_now()), "load_no": F.lit(load_no)}
     flight_id = F.monotonically_increasing_id() + _next_flight_id(staging, load_no)
     with cached(cleanse_lines(lines).withColumns(stamps)) as rows:

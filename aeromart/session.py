@@ -13,9 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark would record only average sizes, which hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A load repeats a few dozen plans for every batch, which overflows the default cache.
+    # Loads repeat a few dozen plans for every batch. These keep their compiled code, and let
+    # streams share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

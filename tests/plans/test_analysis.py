@@ -139,6 +139,19 @@ def test_delay_model_beats_the_departure_delay_on_later_flights(spark, sample_da
     assert np.mean(abs(predicted - arrived)) <= 0.9 * np.mean(abs(departed - arrived))
 
 
+def test_copies_of_one_flight_do_not_steer_the_fit(spark, sample_data):
+    flights = read_input(spark, sample_data, "staging_flights").where("arr_delay IS NOT NULL")
+    flights = flights.withColumn("is_late", (F.col("arr_delay") >= 15).cast("int"))
+    one = flights.where("is_late = 1").orderBy("flight_id").limit(1)
+    copies = one.withColumn("flight_id", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    squared_error = F.avg((F.col("probability") - F.col("is_late")) ** 2)
+    plain, flooded = (
+        delay_models.fit_late_arrival(history).predict(flights, "probability").agg(squared_error)
+        for history in (flights, flights.union(copies))
+    )
+    assert flooded.first()[0] == pytest.approx(plain.first()[0], rel=0.01)
+
+
 MODELS = {
     delay_models.late_arrival_model: "late_probability",
     delay_models.arrival_delay_model: "predicted_delay",

@@ -1,5 +1,6 @@
 """The delivered lines here, sound and corrupted alike, are made up."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from aeromart.plans.ingest import deliveries
 from aeromart.plans.ingest.bronze import BRONZE, ingest_bronze
 from aeromart.plans.ingest.layout_drift import append_drifting_files, read_drifting_table
 from aeromart.plans.ingest.staging import REJECTED_LINES, STAGING, load_staging
+from aeromart.sources.warehouse import Warehouse
 from tests.support import (
     bag,
     contents,
@@ -70,6 +72,16 @@ def test_restarted_staging_load_takes_each_file_once(warehouse, landing, spec, a
     assert values(warehouse.read(REJECTED_LINES), "source_file") == ["a.csv", "b.csv", "c.csv"]
 
 
+def test_staging_load_stops_if_its_checkpoint_is_gone(warehouse, landing):
+    for name in ("a.csv", "b.csv"):
+        load_staging(write_csv(landing / name, [csv_line()]), warehouse)
+    restored = Warehouse(warehouse.spark, f"{warehouse.root}-restored")
+    shutil.copytree(warehouse.path(STAGING.name), restored.path(STAGING.name))
+    with pytest.raises(Exception, match="later loads than its checkpoint"):
+        load_staging(str(landing), restored)
+    assert values(restored.read(STAGING), "source_file") == ["a.csv", "b.csv"]
+
+
 def test_bronze_is_replaced_and_stored_by_period(warehouse, landing):
     ingest_bronze(write_csv(landing / "a.csv", [csv_line(flight_month=1)]), warehouse, Run())
     folder, run = write_csv(landing / "a.csv", [csv_line(), csv_line(dep_time="x")]), Run()

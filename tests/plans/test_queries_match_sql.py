@@ -1,18 +1,26 @@
 """Every query with an exact result against its plain SQL, on realistic, awkward and empty input."""
 
 import re
+from functools import partial
 
 import pytest
 
 from aeromart.catalog import all_queries, plain_sql
+from aeromart.concurrency import run_together
 from tests.support import assert_matches_sql, physical_plan
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(spark, any_data, name):
+def test_query_matches_its_sql(spark, sample_data, awkward_data, empty_data, name):
     query = EXACT_QUERIES[name]
-    result = query(spark, any_data)
-    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
-    assert_matches_sql(result, plain_sql(query), any_data)
+
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, plain_sql(query), data_dir)
+        return result
+
+    checks = [partial(check, folder) for folder in (sample_data, awkward_data, empty_data)]
+    for result in run_together(spark, *checks):
+        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))

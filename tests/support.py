@@ -169,7 +169,8 @@ def assert_matches_sql(result, sql, data_dir):
     columns = list(zip(expected.columns, types, strict=True))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     got, wanted = contents(result), bag(expected.fetchall())
-    assert got == wanted, f"surplus: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
+    surplus, missing = list(got - wanted), list(wanted - got)
+    assert got == wanted, f"On {data_dir}, surplus: {surplus[:3]}, missing: {missing[:3]}"
 
 
 def physical_plan(df):
