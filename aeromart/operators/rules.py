@@ -25,10 +25,10 @@ ERROR, WARN = "ERROR", "WARN"
 # Rules become part of a query plan, so a rule table must stay the size of a configuration.
 MAX_RULES = 10_000
 
+# A column, possibly inside functions such as upper(trim(...)), that must be in a subquery.
 LOOKUP_RULE = re.compile(
-    r"\s*(?P<column>\w+)\s+IN\s*\(\s*SELECT\s+(?:DISTINCT\s+)?(?P<member>\w+)"
-    r"\s+FROM\s+(?P<table>\w+)\s*\)\s*",
-    re.IGNORECASE,
+    r"\s*(?P<value>(?:(?!NOT\()\w+\()*[\w.]+\)*)\s+IN\s*\(\s*(?P<members>SELECT\b.*)\)\s*",
+    re.IGNORECASE | re.DOTALL,
 )
 # Errors for which a rule is to blame, and not the cluster or the storage: the SQLSTATE classes for
 # unsupported features, subqueries with several rows, bad values, bad arguments and raised errors,
@@ -77,7 +77,8 @@ class RuleSet:
 
     def __init__(self, rules: Sequence[Rule], lookups: Mapping[str, DataFrame]):
         self.rules = list(rules)
-        self._lookups = lookups
+        text = " ".join(rule.rule_definition for rule in rules).lower()
+        self._lookups = {name: table for name, table in lookups.items() if name.lower() in text}
         self._sound: list[Rule] | None = None
 
     def evaluate[T](self, rows: DataFrame, action: Callable[[DataFrame, Sequence[Rule]], T]) -> T:
@@ -99,7 +100,8 @@ class RuleSet:
 
     def _analyze(self, rows: DataFrame, rule: Rule) -> None:
         # Bare, the text can't hide a stray bracket; in brackets, it can't hide a further clause.
-        self._query(rows, [rule], f"({rule.rule_definition}\n)", f"WHERE {rule.rule_definition}")
+        condition, table = rule.rule_definition, rule.target_table
+        self._sql(rows, f"SELECT ({condition}\n) FROM _rows `{table}` WHERE {condition}")
 
     def _count(self, rows: DataFrame, rule: Rule) -> None:
         failure_counts(self._flagged(rows, [rule]), [rule]).first()
@@ -107,52 +109,55 @@ class RuleSet:
     def _flagged(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if not rules:
             return rows
-        columns, joins = [f"`{name}`" for name in rows.columns], []
+        table = f"`{rules[0].target_table}`"
+        columns, joins = [f"{table}.*"], []
         for rule in rules:
-            fails, join = self._lookup_as_join(rule) or (f"NOT ({rule.rule_definition}\n)", "")
+            fails, join = self._as_join(rows, rule) or (f"NOT ({rule.rule_definition}\n)", "")
             columns.append(f"coalesce({fails}, false) AS {rule.flag}")
             joins.append(join)
-        return self._query(rows, rules, ", ".join(columns), " ".join(joins))
+        return self._sql(rows, f"SELECT {', '.join(columns)} FROM _rows {table} {' '.join(joins)}")
 
-    def _lookup_as_join(self, rule: Rule) -> tuple[str, str] | None:
-        """For ``column IN (SELECT member FROM table)``, the failure condition and its equi-join.
+    def _as_join(self, rows: DataFrame, rule: Rule) -> tuple[str, str] | None:
+        """For a rule ``value IN (SELECT ...)``, the failure condition and its equi-join.
 
-        Spark would negate such a rule by broadcasting the table, whatever its size, and comparing
-        every row with all of it. The join keeps SQL's logic: a null on either side makes a miss
-        unknown, except that nothing is in an empty list.
+        Spark would negate such a rule by broadcasting the subquery, whatever its size, and
+        comparing every row with all of it. The join keeps SQL's logic: a null on either side makes
+        a miss unknown, except that nothing is in an empty list.
         """
         match = LOOKUP_RULE.fullmatch(rule.rule_definition)
-        if not match or match["table"] not in self._lookups:
+        if not match:
             return None
-        column, member, table = match.groups()
-        if member not in self._lookups[table].columns:
+        try:
+            self._sql(rows, match["members"])
+        except AnalysisException:
+            # The subquery is correlated, or the rule goes on after it.
             return None
-        found = f"{rule.flag}_found"
-        members = f"SELECT DISTINCT {member} AS {found} FROM {table} WHERE {member} IS NOT NULL"
+        value, member = match["value"], f"{rule.flag}_member"
+        members = f"({match['members']}\n) AS members({member})"
+        distinct = f"SELECT DISTINCT {member} FROM {members} WHERE {member} IS NOT NULL"
         miss_is_certain = (
-            f"CASE (SELECT max(IF({member} IS NULL, 2, 1)) FROM {table}) "
-            f"WHEN 2 THEN false WHEN 1 THEN {column} IS NOT NULL ELSE true END"
+            f"CASE (SELECT max(IF({member} IS NULL, 2, 1)) FROM {members}) "
+            f"WHEN 2 THEN false WHEN 1 THEN {value} IS NOT NULL ELSE true END"
         )
         return (
-            f"{found} IS NULL AND {miss_is_certain}",
-            f"LEFT JOIN ({members}) ON {found} <=> {column}",
+            f"{member} IS NULL AND {miss_is_certain}",
+            f"LEFT JOIN ({distinct}) ON {member} <=> {value}",
         )
 
-    def _query(self, rows: DataFrame, rules: Sequence[Rule], select: str, rest: str) -> DataFrame:
-        """Run SQL over the rows in which lookups go by their names, leaving no view behind."""
-        spark, text = rows.sparkSession, " ".join(rule.rule_definition.lower() for rule in rules)
+    def _sql(self, rows: DataFrame, query: str) -> DataFrame:
+        """Run SQL over ``_rows`` and the lookups by their names, leaving no view behind."""
+        spark = rows.sparkSession
         # The empty union brings a lookup into the rows' session, which a stream keeps apart.
         nothing = spark.range(0).select().limit(0)
         tables = {
             name: nothing.unionByName(table, allowMissingColumns=True)
             for name, table in self._lookups.items()
-            if name.lower() in text
+            if name.lower() in query.lower()
         }
         # The filter keeps Spark from uncaching the rows when it drops its view of them.
         tables["_rows"] = rows.where("true")
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        body = f"SELECT {select} FROM _rows AS `{rules[0].target_table}` {rest}"
-        return spark.sql(f"WITH {names} " + body.replace("{", "{{").replace("}", "}}"), **tables)
+        return spark.sql(f"WITH {names} " + query.replace("{", "{{").replace("}", "}}"), **tables)
 
 
 def _is_rule_fault(error: Exception) -> bool:

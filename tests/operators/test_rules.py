@@ -14,6 +14,9 @@ EXPECTED_FAILURES = {
     "code IN (SELECT code FROM with_null)": 0,
     "code IN (SELECT code FROM nothing)": 4,
     "upper(code) IN (SELECT code FROM listed)": 1,
+    "things.code IN (SELECT code FROM with_null WHERE code IS NOT NULL)": 2,
+    "code IN (SELECT code FROM listed WHERE things.n = 1)": 3,
+    "code IN (SELECT code FROM listed) OR n IN (SELECT 2)": 1,
     "code NOT IN (SELECT code FROM listed)": 1,
     "n = 0 OR code IN (SELECT code FROM listed WHERE code <> '')": 1,
     "EXISTS (SELECT 1 FROM listed WHERE listed.code = things.code)": 3,
@@ -67,7 +70,11 @@ def test_unreadable_table_is_an_error_and_not_a_broken_rule(spark, tables, tmp_p
 
 
 def test_rules_share_one_scan_and_look_up_by_equi_join(tables):
-    texts = ["n > 0", "n < 9", "code IN (SELECT code FROM listed)"]
+    texts = [
+        "n > 0",
+        "code IN (SELECT code FROM listed)",
+        "upper(trim(code)) IN (SELECT code FROM with_null WHERE code <> '')",
+    ]
     rule_set = RuleSet([Rule(i, "things", text) for i, text in enumerate(texts)], tables)
     counts = rule_set.evaluate(tables["things"], rules.failure_counts)
     plan = physical_plan(counts)
