@@ -16,7 +16,8 @@ from aeromart.operators.measures import (
 from aeromart.operators.star import join_role
 from aeromart.plans.flights import in_calendar, read_flights
 from aeromart.plans.reporting.measures import flight_measures, with_on_time_kpi
-from aeromart.plans.reporting.model import FlightModel
+from aeromart.plans.reporting.model import airport_link, carrier_link
+from aeromart.sources.readers import read_input
 
 CALENDAR_LEVELS = {"year": "year_no", "quarter": "quarter_no", "month": "month_no", "day": "day_no"}
 GEOGRAPHY_LEVELS = {"country": "country", "state": "state_code", "airport": "airport_name"}
@@ -39,19 +40,21 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures for the total and for each origin country, state and airport."""
-    model = FlightModel.from_inputs(spark, data_dir)
+    flights = read_flights(spark, data_dir)
+    origin = airport_link(read_input(spark, data_dir, "airports"))
     measures = flight_measures("flights", "cancelled_flights", "on_time_rate", "avg_dep_delay")
-    origins = partial_sums(model.flights, ["origin_code"], measures)
-    return combine_rollup(join_role(origins, model.airport()), GEOGRAPHY_LEVELS, measures)
+    origins = partial_sums(flights, ["origin_code"], measures)
+    return combine_rollup(join_role(origins, origin), GEOGRAPHY_LEVELS, measures)
 
 
 def fiscal_quarter_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, distance and the on-time KPI by July-based fiscal quarter and carrier type."""
-    model = FlightModel.from_inputs(spark, data_dir)
+    flights = read_flights(spark, data_dir)
+    carrier = carrier_link(read_input(spark, data_dir, "carriers"))
     measures = flight_measures("flights", "total_distance", "on_time_rate")
     month = month_start("flight_date").alias("month_start")
-    months = partial_sums(model.flights.where(in_calendar()), [month, "carrier_code"], measures)
-    described = join_role(with_fiscal_period(months, "month_start"), model.carrier())
+    months = partial_sums(flights.where(in_calendar()), [month, "carrier_code"], measures)
+    described = join_role(with_fiscal_period(months, "month_start"), carrier)
     quarters = combine(described, ["fiscal_year", "fiscal_quarter", "carrier_type"], measures)
     return with_on_time_kpi(quarters)
 

@@ -11,13 +11,21 @@ from aeromart.functions.columns import all_of, is_true
 from aeromart.functions.dates import clock_hour, is_clock_time
 from aeromart.operators.cleanse import require_columns
 from aeromart.operators.derive import with_calendar
-from aeromart.operators.joins import lookup
+from aeromart.operators.joins import lookup, union_all
 from aeromart.operators.measures import combine, partial_sums, summarize, year_over_year
 from aeromart.operators.ordering import top_rows
 from aeromart.operators.star import join_role
 from aeromart.plans.flights import in_calendar, read_flights
 from aeromart.plans.reporting.measures import flight_measures, with_on_time_kpi
-from aeromart.plans.reporting.model import AIRPORT_ROLE_KEYS, FlightModel
+from aeromart.plans.reporting.model import (
+    AIRPORT_ROLE_KEYS,
+    SECURITY_ROLES,
+    airport_link,
+    carrier_link,
+    visible_flights,
+)
+from aeromart.sources.readers import read_input
+from aeromart.sources.scratch import materialize
 
 DELAY_MEASURES = flight_measures("flights", "avg_dep_delay", "avg_arr_delay")
 
@@ -34,24 +42,40 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed carriers ranked by on-time rate, and whether each meets the target."""
-    model = FlightModel.from_inputs(spark, data_dir)
+    flights = read_flights(spark, data_dir)
+    carrier = carrier_link(read_input(spark, data_dir, "carriers"))
     measures = flight_measures(
         "flights", "cancelled_rate", "on_time_rate", "avg_dep_delay", "avg_arr_delay"
     )
-    by_code = with_on_time_kpi(summarize(model.flights, ["carrier_code"], measures))
+    by_code = with_on_time_kpi(summarize(flights, ["carrier_code"], measures))
     # The window sees one row per listed carrier.
     rank = F.rank().over(Window.orderBy(F.desc("on_time_rate"))).alias("on_time_rank")
-    return join_role(by_code, model.carrier(), "inner").select(
+    return join_role(by_code, carrier, "inner").select(
         "carrier_code", "carrier_name", "carrier_type", *measures, "kpi_status", rank
     )
 
 
+def role_secured_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's measures as each security role sees them."""
+    airports = read_input(spark, data_dir, "airports")
+    measures = flight_measures("flights", "cancelled_flights", "on_time_rate", "avg_arr_delay")
+    sums = partial_sums(read_flights(spark, data_dir), ["carrier_code", "origin_code"], measures)
+    # Access goes by origin, so these sums serve every role and the flights are read only once.
+    sums = materialize(sums, "origin-sums")
+    visible = [
+        visible_flights(sums, airports, role).withColumn("role_name", F.lit(role))
+        for role in SECURITY_ROLES
+    ]
+    return combine(union_all(visible), ["role_name", "carrier_code"], measures)
+
+
 def airport_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's position, traffic, delay and punctuality; unlisted airports still appear."""
-    model = FlightModel.from_inputs(spark, data_dir)
+    flights = read_flights(spark, data_dir)
+    origin = airport_link(read_input(spark, data_dir, "airports"))
     measures = flight_measures("flights", "avg_dep_delay", "on_time_rate")
-    origins = summarize(require_columns(model.flights, ["origin_code"]), ["origin_code"], measures)
-    return join_role(origins, model.airport()).select(
+    origins = summarize(require_columns(flights, ["origin_code"]), ["origin_code"], measures)
+    return join_role(origins, origin).select(
         F.col("origin_code").alias("airport_code"),
         "airport_name", "state_code", "latitude", "longitude",
         is_true(F.col("is_hub")).alias("is_hub"),
@@ -61,11 +85,11 @@ def airport_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_role_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed airport's outbound and inbound measures side by side."""
-    model = FlightModel.from_inputs(spark, data_dir)
+    flights = read_flights(spark, data_dir)
     measures = flight_measures("flights", "on_time_rate", "avg_dep_delay", "avg_arr_delay")
-    airports = model.airports
+    airports = read_input(spark, data_dir, "airports")
     for role, foreign_key in AIRPORT_ROLE_KEYS.items():
-        totals = summarize(model.flights, [F.col(foreign_key).alias("airport_code")], measures)
+        totals = summarize(flights, [F.col(foreign_key).alias("airport_code")], measures)
         in_role = totals.select("airport_code", F.struct(*measures).alias(role))
         airports = lookup(airports, in_role, ["airport_code"])
     return airports.select(
@@ -82,9 +106,10 @@ def airport_role_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delays_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delays by origin state; flights without a known state form one group."""
-    model = FlightModel.from_inputs(spark, data_dir)
-    origins = partial_sums(model.flights, ["origin_code"], DELAY_MEASURES)
-    return combine(join_role(origins, model.airport()), ["state_code"], DELAY_MEASURES)
+    flights = read_flights(spark, data_dir)
+    origin = airport_link(read_input(spark, data_dir, "airports"))
+    origins = partial_sums(flights, ["origin_code"], DELAY_MEASURES)
+    return combine(join_role(origins, origin), ["state_code"], DELAY_MEASURES)
 
 
 def top_routes(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:

@@ -19,7 +19,13 @@ from aeromart.plans.reporting.measures import (
     flight_measures,
     with_on_time_kpi,
 )
-from aeromart.plans.reporting.model import AIRPORT_FIELDS, CARRIER_FIELDS, FlightModel
+from aeromart.plans.reporting.model import (
+    AIRPORT_FIELDS,
+    CARRIER_FIELDS,
+    FlightModel,
+    airport_link,
+    carrier_link,
+)
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import AIRPORTS, CARRIERS, FLIGHT, pick
 from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
@@ -84,7 +90,8 @@ def semantic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = ["month_start", "carrier_code", "origin_code"]
     flights = model.flights.withColumn("month_start", month_start("flight_date"))
     cells = with_on_time_kpi(summarize(flights, grain, FLIGHT_MEASURES))
-    described = join_role(join_role(cells, model.carrier()), model.airport())
+    described = join_role(cells, carrier_link(model.carriers))
+    described = join_role(described, airport_link(model.airports))
     return described.select(*grain, "carrier_name", "state_code", *FLIGHT_MEASURES, "kpi_status")
 
 
