@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    # Adaptive execution sizes shuffles and output files, splits the hot keys of joins, and
-    # broadcasts a side only after measuring it. The library relies on all three.
+    # Adaptive execution sizes shuffles and output files, broadcasts a side only after measuring
+    # it, and splits the skewed joins that the library doesn't salt itself.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

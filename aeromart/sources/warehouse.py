@@ -157,8 +157,10 @@ class Table:
         layout, folder_columns = self.spec.layout, list(self._partitions)
         rows = df.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
         if layout.gather:
-            # Rebalancing splits a large partition over many tasks, and lets small ones share one.
-            rows = rows.hint("rebalance", *folder_columns)
+            # Ranges of equal size split a large partition over many tasks and let small ones
+            # share one. The last key splits even rows that agree in all others.
+            tagged = rows.withColumn("_task", F.spark_partition_id())
+            rows = tagged.repartitionByRange(*folder_columns, *layout.sort_by, "_task")
         if layout.gather or layout.sort_by:
             rows = rows.sortWithinPartitions(*folder_columns, *layout.sort_by)
         if self.spec.generate:

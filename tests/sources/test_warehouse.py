@@ -70,6 +70,16 @@ def test_failed_rewrite_changes_nothing(warehouse, rows, spec):
     assert contents(table.read()) == contents(rows)
 
 
+def test_hot_partition_is_written_by_several_tasks(spark, warehouse):
+    day = F.when(F.col("id") % 2 == 0, 11).otherwise(F.col("id") % 100)
+    table = warehouse.table(BY_TENS)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.overwrite(spark.range(8000, numPartitions=16).withColumn("day", day))
+    rows_per_file = values(table.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(rows_per_file) == 8000
+    assert max(rows_per_file) < 2000
+
+
 def test_append_does_not_publish_what_a_killed_job_left_pending(warehouse, rows):
     table = warehouse.table(PLAIN)
     table.append(rows)
