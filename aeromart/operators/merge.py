@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.columns import is_true
 from aeromart.operators.checks import duplicate_keys
-from aeromart.operators.joins import hot_keys, lookup, union_all
+from aeromart.operators.joins import hot_keys, lookup
 from aeromart.operators.ordering import dedupe_latest
 from aeromart.sources.scratch import materialize
 
@@ -71,6 +71,12 @@ def merge_upsert(
     return evolve_schema(existing.drop("_new"), inserted)
 
 
+def _stack(held: DataFrame, others: DataFrame) -> DataFrame:
+    """Both tables' rows, told apart by ``_held``."""
+    marked = held.withColumn("_held", F.lit(True))
+    return marked.unionByName(others.withColumn("_held", F.lit(False)))
+
+
 def merge_latest(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -81,10 +87,7 @@ def merge_latest(
     """
     batch_keys = batch.select(*keys).distinct()
     contested = lookup(target, batch_keys, keys, "left_semi", nulls_match=True)
-    rivals = union_all(
-        [contested.withColumn("_held", F.lit(True)), batch.withColumn("_held", F.lit(False))]
-    )
-    winners = dedupe_latest(rivals, keys, [*order_by, "_held"]).drop("_held")
+    winners = dedupe_latest(_stack(contested, batch), keys, [*order_by, "_held"]).drop("_held")
     return lookup(target, batch_keys, keys, "left_anti", nulls_match=True).unionByName(winners)
 
 
@@ -95,9 +98,7 @@ def reload_source_files(
 
     A delivery that is no newer than the one in the target is ignored, so a rerun adds nothing.
     """
-    rows = union_all(
-        [target.withColumn("_held", F.lit(True)), batch.withColumn("_held", F.lit(False))]
-    )
+    rows = _stack(target, batch)
     delivery = [file_col, delivered_col, "_held"]
     newest = dedupe_latest(rows.select(*delivery).distinct(), [file_col], [delivered_col, "_held"])
     # One row per file. Written down, its size is known before the join, which can then do without
@@ -120,6 +121,5 @@ def except_rows(left: DataFrame, right: DataFrame, distinct: bool = True) -> Dat
     if not distinct:
         return left.exceptAll(right)
     # Spark's own set difference joins the raw rows; an aggregate folds copies before the shuffle.
-    sides = [left.withColumn("_right", F.lit(False)), right.withColumn("_right", F.lit(True))]
-    seen = union_all(sides).groupBy(*left.columns).agg(F.bool_or("_right").alias("_right"))
-    return seen.where(~F.col("_right")).drop("_right")
+    seen = _stack(right, left).groupBy(*left.columns).agg(F.bool_or("_held").alias("_held"))
+    return seen.where(~F.col("_held")).drop("_held")

@@ -1,7 +1,7 @@
 """The tables behind the standard report pages.
 
 Flights are summed by their foreign key first, so dimensions are joined to a few totals, and a
-dominant carrier or airport weighs no more than any other.
+dominant carrier or airport can't skew the join.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
