@@ -153,14 +153,21 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return literal_table(self.spark, [], self._stored_columns())
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into equal ranges: a large partition spans many, small ones share one."""
+        numbers = [
+            name for name in rows.columns if self.spec.columns.get(name) in ("int", "bigint")
+        ]
+        # Splits rows that tie in the layout's columns: by their values, and copies by their origin.
+        tie_breaker = F.xxhash64("_task", *numbers)
+        tagged = rows.withColumn("_task", F.spark_partition_id())
+        return tagged.repartitionByRange(*self._partitions, *self.spec.layout.sort_by, tie_breaker)
+
     def _arrange(self, df: DataFrame) -> DataFrame:
         layout, folder_columns = self.spec.layout, list(self._partitions)
         rows = df.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
         if layout.gather:
-            # Ranges of equal size split a large partition over many tasks and let small ones
-            # share one. The last key splits even rows that agree in all others.
-            tagged = rows.withColumn("_task", F.spark_partition_id())
-            rows = tagged.repartitionByRange(*folder_columns, *layout.sort_by, "_task")
+            rows = self._gather(rows)
         if layout.gather or layout.sort_by:
             rows = rows.sortWithinPartitions(*folder_columns, *layout.sort_by)
         if self.spec.generate:

@@ -70,11 +70,12 @@ def test_failed_rewrite_changes_nothing(warehouse, rows, spec):
     assert contents(table.read()) == contents(rows)
 
 
-def test_hot_partition_is_written_by_several_tasks(spark, warehouse):
-    day = F.when(F.col("id") % 2 == 0, 11).otherwise(F.col("id") % 100)
+@pytest.mark.parametrize(("tasks", "row_id"), [(1, "id"), (16, "7")], ids=["one source", "copies"])
+def test_hot_partition_is_written_by_several_tasks(spark, warehouse, tasks, row_id):
+    columns = [f"{row_id} AS id", "IF(id % 2 = 0, 11, id % 100) AS day"]
     table = warehouse.table(BY_TENS)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        table.overwrite(spark.range(8000, numPartitions=16).withColumn("day", day))
+        table.overwrite(spark.range(8000, numPartitions=tasks).selectExpr(*columns))
     rows_per_file = values(table.read().groupBy(F.input_file_name()).count(), "count")
     assert sum(rows_per_file) == 8000
     assert max(rows_per_file) < 2000
