@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from aeromart.functions.columns import ColumnLike, all_of, as_column
 
@@ -13,15 +14,22 @@ MAX_HOT_KEYS = 1000
 HOT_KEY_SIGHTINGS = 50
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = 10_000) -> list[int]:
+def hot_keys(
+    df: DataFrame, keys: Sequence[str], min_rows: int = 10_000, weight: str | None = None
+) -> list[int]:
     """Hashes of the heaviest keys with about ``min_rows`` rows or more, for ``lookup``.
 
-    They are estimated from a sample, which affects only how a join's work is spread.
+    They are estimated from a sample, unless ``df`` has one row per key with its count in ``weight``.
+    The list affects only how a join's work is spread: a key beyond its end holds less than a
+    thousandth of the rows, and is left to adaptive execution.
     """
-    sample = df.select(*keys).sample(min(1.0, HOT_KEY_SIGHTINGS / min_rows), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_SIGHTINGS).orderBy(F.desc("count"))
-    return [row.key for row in hot.take(MAX_HOT_KEYS)]
+    key = F.xxhash64(*keys).alias("key")
+    if weight:
+        hot = df.select(key, F.col(weight).alias("count")).where(F.col("count") >= min_rows)
+    else:
+        sample = df.select(*keys).sample(min(1.0, HOT_KEY_SIGHTINGS / min_rows), seed=0)
+        hot = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_SIGHTINGS)
+    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def lookup(
@@ -56,13 +64,19 @@ def _salted(
     is_hot = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]).isin(hot)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, tasks).otherwise(1)
-    # Unlike a random number, a row's input partition is the same when its task is run again.
+    # Rows are told apart by their values, and copies by their input partition. Unlike a random
+    # number, both are the same when a task is run again.
+    values = [left[i] for i, field in enumerate(left.schema) if _is_hashable(field.dataType)]
     return (
-        left.withColumn("_salt", F.spark_partition_id() % salts),
+        left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), salts)),
         right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    return not any(kind in data_type.simpleString() for kind in ("map<", "variant"))
+
+
 def with_membership(
     df: DataFrame, value: ColumnLike, members: DataFrame, member: ColumnLike, out: str
 ) -> DataFrame:
