@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm import exact_dedup, mixing, packing, secret_scan, sharding
+from aeromart.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
 from aeromart.llm.rows import numbered, text_bytes
 from aeromart.sources.readers import input_path
 from aeromart.sources.scratch import scratch_path
@@ -15,6 +26,13 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
 MIX_BLOCK_DOCS = 4
+REPEAT_BYTES = 200
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+EMBEDDING_SCALE = 64
+QUERY_ID_STEP = 20
+NEIGHBOURS = 20
+TOXIC_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -90,3 +108,63 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the largest id that has the same text."""
     return exact_dedup.find_exact_copies(read_corpus_table(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is removed."""
+    return substring_dedup.remove_repeats(read_corpus_table(spark, data_dir), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id reachable in steps of at most four bits."""
+    docs = read_corpus_table(spark, data_dir)
+    groups = simhash.find_near_copies(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learnt without the fifth that is ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=5)
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the greatest quantised inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantize(F.col("embedding"), EMBEDDING_SCALE).alias("vector")
+    )
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return top_k.top_inner_products(queries, vectors, NEIGHBOURS)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity with its evidence, learnt without the ``held_out`` third."""
+    docs = read_corpus_table(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        _in_fold(1, of=3).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of these documents, from the folder's labels outside the held-out third."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~_in_fold(1, of=3)))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the id's checksum leaves this remainder. A null id is held out of every training."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(checksum % of == fold, F.lit(True))

@@ -16,6 +16,11 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def random_fraction(seed: int, key: str) -> Column:
+    """A number from 0 up to 1 that depends only on the seed and the key, so a retry repeats it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
+
+
 def numbered(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], out: str
 ) -> DataFrame:
