@@ -12,7 +12,7 @@ from aeromart.llm.batches import bounds_of, flat_bytes, portions, ranges
 BYTES_PER_PORTION = 1 << 22
 NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Truncation stands in for stemming in any language, and lets rare inflections share evidence.
-STEM_CHARS = (4, 5)
+STEM_CHARS = (4, 5, 6, 7)
 
 
 class SparseVectors(NamedTuple):

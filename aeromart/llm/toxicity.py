@@ -29,9 +29,11 @@ from aeromart.llm.terms import SparseVectors, count_terms, text_portions
 from aeromart.sources.scratch import materialize, materialize_and_measure
 
 # How many times likelier a term must be in toxic examples than in clean ones.
-MIN_TERM_LIFT = 8
+MIN_TERM_LIFT = 20
+# About so many of all the terms tested may pass by chance.
+CHANCE_TERMS = 10
 # The base rate votes too, with this weight, so that a few distant neighbours decide nothing.
-PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 3.0
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 2048,
-    neighbours: int = 10,
+    neighbours: int = 30,
     seed: int = 0,
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` of the documents that ``labels`` marks 0 or 1.
@@ -206,7 +208,8 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int)
         - log_likelihood(F.col("docs"), toxic + clean)
     )
     leans = in_toxic / toxic >= MIN_TERM_LIFT * in_clean / clean
-    telling = candidates.where(leans & (gain >= math.log(1 + tested))).orderBy(gain.desc(), "term")
+    significant = gain >= math.log(1 + tested / CHANCE_TERMS)
+    telling = candidates.where(leans & significant).orderBy(gain.desc(), "term")
     return pa.array([row.term for row in telling.take(max_terms)], pa.string())
 
 
