@@ -1,16 +1,16 @@
 """Predicting delays with additive models over a flight's carrier, airports, times and distance.
 
-Flights that agree in every feature are first folded into one weighted row, so the optimizer's
-passes run over those cells and not over all flights. Features are hashed, so a code that training
-never saw needs no special care: it has no effect.
+Flights that agree in every feature and in their label are first folded into one row that weighs their
+number, so the optimizer's passes run over those cells and not over all flights. Features are hashed,
+so a code that training never saw needs no special care.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,78 +27,66 @@ SCORING_STARTS = date(2024, 7, 1)
 PLAUSIBLE_DELAYS = (-120, 1440)
 
 FEATURE_SLOTS = 2**15
-# How firmly an effect is pulled toward none; it matters for rare airports and fades with traffic.
-SHRINKAGE = 25.0
-MAX_PASSES = 20
-# A cell's weight approaches this many flights, so that copies of one flight can't outvote the rest.
-CELL_SATURATION = 20
-# Minutes won or lost en route are capped for training, so that wild records can't steer the fit.
-EN_ROUTE_CAP = 45
+# How firmly an effect is pulled toward none, on the scale of each model's loss. It matters for rare
+# airports and fades with traffic.
+LATENESS_SHRINKAGE, EN_ROUTE_SHRINKAGE = 25.0, 4.0
+# A fit ends when a pass improves the loss by less than this fraction, however many it takes.
+CONVERGENCE = {"tol": 1e-5, "maxIter": 2**31 - 1}
 
 
 @dataclass(frozen=True)
 class DelayModel:
     """A fitted model. Where training had nothing to tell apart, it predicts a ``constant``."""
 
-    features: Mapping[str, Column]
-    fitted: LogisticRegressionModel | LinearRegressionModel | None
-    constant: float
+    slots: Column
+    constant: float = 0.0
+    encoder: CountVectorizerModel | None = None
+    fitted: LogisticRegressionModel | LinearRegressionModel | None = None
 
     def predict(self, flights: DataFrame, out: str) -> DataFrame:
         """Add the expected value of the label: for a 0/1 label, its probability."""
         if self.fitted is None:
             return flights.withColumn(out, F.lit(self.constant))
-        described = flights.withColumns(self.features)
-        scored = self.fitted.transform(_vectorize(described, self.features))
+        described = self.encoder.transform(flights.withColumn("slots", self.slots))
+        scored = self.fitted.transform(described)
         if isinstance(self.fitted, LogisticRegressionModel):
             return scored.select(*flights.columns, vector_to_array("probability")[1].alias(out))
         return scored.select(*flights.columns, F.col("prediction").alias(out))
 
 
-def _vectorize(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=FEATURE_SLOTS)
-    return hasher.transform(df)
-
-
-def _split_by_outcome(cells: DataFrame) -> DataFrame:
-    """Turn each cell's share of ones into a row for 0 and a row for 1 that share its weight."""
-    outcomes = cells.withColumn("outcome", F.explode(F.lit([0.0, 1.0])))
-    share = F.when(F.col("outcome") == 1, F.col("label")).otherwise(1 - F.col("label"))
-    weighted = outcomes.withColumns({"label": F.col("outcome"), "weight": F.col("weight") * share})
-    return weighted.where(F.col("weight") > 0).drop("outcome")
+def _hashed(categories: Mapping[str, Column]) -> Column:
+    """The slot of each feature's value. However many values there are, the slots are bounded."""
+    features = {code: F.col(code) for code in CODES} | dict(categories)
+    hashes = [F.xxhash64(F.lit(name), value.cast("string")) for name, value in features.items()]
+    return F.array(*[F.pmod(value, F.lit(FEATURE_SLOTS)).cast("string") for value in hashes])
 
 
 def _fit(
     history: DataFrame,
     categories: Mapping[str, Column],
     label: Column,
-    regression: type[LogisticRegression] | type[LinearRegression],
+    regression: LogisticRegression | LinearRegression,
+    shrinkage: float,
 ) -> DelayModel:
-    codes = {code: F.col(code) for code in CODES}
-    features = {f"_{name}": value.cast("string") for name, value in (codes | categories).items()}
-    weight = F.count("*") / (1 + F.count("*") / CELL_SATURATION)
-    cells = (
-        history.withColumns(features)
-        .groupBy(*features)
-        .agg(F.avg(label).alias("label"), weight.alias("weight"))
+    slots = _hashed(categories)
+    cells = history.groupBy(slots.alias("slots"), label.cast("double").alias("label")).agg(
+        F.count("*").alias("weight")
     )
-    if regression is LogisticRegression:
-        cells = _split_by_outcome(cells)
     cells, (total_weight, least, greatest) = materialize_and_measure(
         cells, "training-cells", F.struct(F.sum("weight"), F.min("label"), F.max("label"))
     )
     if least == greatest:
-        return DelayModel(features, None, least or 0.0)
-    fitted = regression(
-        weightCol="weight",
-        regParam=SHRINKAGE / total_weight,
-        standardization=False,
-        maxIter=MAX_PASSES,
-    ).fit(_vectorize(cells, features))
+        return DelayModel(slots, constant=least or 0.0)
+    # Only the slots in use become dimensions, because every pass costs time for each.
+    encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=FEATURE_SLOTS)
+    encoder = encoder.fit(cells)
+    fitted = regression.setParams(
+        weightCol="weight", regParam=shrinkage / total_weight, standardization=False, **CONVERGENCE
+    ).fit(encoder.transform(cells))
     # The stored copy is free of the training summary, which can't be sent to tasks.
     path = scratch_path(history.sparkSession, "delay-model")
     fitted.save(path)
-    return DelayModel(features, fitted.load(path), 0.0)
+    return DelayModel(slots, encoder=encoder, fitted=fitted.load(path))
 
 
 def _clamp(value: Column, low: int, high: int) -> Column:
@@ -114,18 +102,21 @@ def fit_late_arrival(history: DataFrame) -> DelayModel:
         "weekday": F.dayofweek("flight_date"),
         "part_of_day": F.floor(planned_minute / 120),
     }
-    return _fit(history, categories, F.col("is_late"), LogisticRegression)
+    return _fit(history, categories, F.col("is_late"), LogisticRegression(), LATENESS_SHRINKAGE)
 
 
 def fit_en_route_delay(history: DataFrame) -> DelayModel:
-    """Learn the minutes that a flight loses, or makes up, between departure and arrival."""
+    """Learn the minutes that a flight loses, or makes up, between departure and arrival.
+
+    Huber's loss keeps the few wild records from steering the fit, without changing any label.
+    """
     categories = {
         "distance_band": F.floor(_clamp(F.col("distance_miles"), -1, 5000) / 200),
         # Bands widen with the delay, because long delays are rare.
         "delay_band": F.floor(F.sqrt(_clamp(F.col("dep_delay"), -16, 240) + 16)),
     }
-    en_route = _clamp(F.col("arr_delay") - F.col("dep_delay"), -EN_ROUTE_CAP, EN_ROUTE_CAP)
-    return _fit(history, categories, en_route, LinearRegression)
+    en_route = F.col("arr_delay") - F.col("dep_delay")
+    return _fit(history, categories, en_route, LinearRegression(loss="huber"), EN_ROUTE_SHRINKAGE)
 
 
 def _split_by_date(flights: DataFrame) -> tuple[DataFrame, DataFrame]:

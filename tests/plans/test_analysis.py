@@ -139,17 +139,25 @@ def test_delay_model_beats_the_departure_delay_on_later_flights(spark, sample_da
     assert np.mean(abs(predicted - arrived)) <= 0.9 * np.mean(abs(departed - arrived))
 
 
-def test_copies_of_one_flight_do_not_steer_the_fit(spark, sample_data):
-    flights = read_input(spark, sample_data, "staging_flights").where("arr_delay IS NOT NULL")
-    flights = flights.withColumn("is_late", (F.col("arr_delay") >= 15).cast("int"))
-    one = flights.where("is_late = 1").orderBy("flight_id").limit(1)
+@pytest.mark.parametrize("scored_copies", [5000, 0])
+def test_both_models_keep_their_lead_when_one_late_flight_abounds(
+    spark, sample_data, tmp_path, scored_copies
+):
+    flights = read_input(spark, sample_data, "staging_flights")
+    late = "cancelled = 0 AND dep_delay > 0 AND arr_delay > 15 AND year(flight_date) = 2023"
+    one = flights.where(f"{late} AND month(flight_date) = 9").orderBy("flight_id").limit(1)
     copies = one.withColumn("flight_id", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
-    squared_error = F.avg((F.col("probability") - F.col("is_late")) ** 2)
-    plain, flooded = (
-        delay_models.fit_late_arrival(history).predict(flights, "probability").agg(squared_error)
-        for history in (flights, flights.union(copies))
-    )
-    assert flooded.first()[0] == pytest.approx(plain.first()[0], rel=0.01)
+    shift = F.when(F.col("flight_id") <= scored_copies, 364).otherwise(0)
+    flooded = flights.union(copies.withColumn("flight_date", F.date_add("flight_date", shift)))
+    flooded.write.parquet(input_path(tmp_path, "staging_flights"))
+
+    history = flooded.where("cancelled = 0 AND flight_date < '2024-07-01'")
+    base_rate = history.selectExpr("avg(int(arr_delay >= 15))").first()[0]
+    _, is_late, chance = np.array(delay_models.late_arrival_model(spark, tmp_path).collect()).T
+    assert np.mean((chance - is_late) ** 2) <= 0.98 * np.mean((base_rate - is_late) ** 2)
+    scored = delay_models.arrival_delay_model(spark, tmp_path).collect()
+    _, departed, arrived, predicted = np.array(scored).T
+    assert np.mean(abs(predicted - arrived)) <= 0.9 * np.mean(abs(departed - arrived))
 
 
 MODELS = {
