@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.catalog import all_queries
 from aeromart.operators.rules import ERROR, WARN
 from aeromart.operators.run_log import Run
-from aeromart.plans.changes import gold_feed, lake_copy, pull
+from aeromart.plans.changes import gold_feed, lake_copy, pull, recovery
 from aeromart.plans.ingest import deliveries, layout_drift, staging
-from aeromart.plans.lake import medallion, natural_key_star
-from aeromart.plans.migration import cutover
-from aeromart.plans.quality import expectations, invariants, repairs
-from aeromart.plans.reporting import model, refresh
-from aeromart.plans.star import carrier_history, dimensions, rebuild
-from aeromart.sources.readers import read_input, read_table
+from aeromart.plans.lake import file_feed, gold, medallion, natural_key_star
+from aeromart.plans.migration import cutover, handover
+from aeromart.plans.quality import expectations, invariants, nightly, repairs
+from aeromart.plans.reporting import model, refresh, stored
+from aeromart.plans.star import carrier_history, carrier_refresh, dimensions, gated_load, rebuild
+from aeromart.sources.readers import input_path, read_input, read_table
 from aeromart.sources.schemas import FLIGHT_CHANGES, STAGING_FLIGHTS
 from aeromart.sources.warehouse import Warehouse
 from aeromart.streaming import ingest, rule_monitor, totals, upserts
@@ -37,6 +37,10 @@ def _staging(spark: SparkSession, data: str, source: str | None) -> DataFrame:
     return read_table(spark, source) if source else read_input(spark, data, "staging_flights")
 
 
+def _inputs(warehouse: Warehouse, data: str, *names: str) -> list[DataFrame]:
+    return [read_input(warehouse.spark, data, name) for name in names]
+
+
 def query(spark: SparkSession, name: QueryName, data: str, output: str | None = None) -> None:
     """Show the first rows of a query, or write all of them to a new Parquet folder."""
     result = all_queries()[name](spark, data)
@@ -74,12 +78,22 @@ def enrich_airports(warehouse: Warehouse, data: str) -> None:
     dimensions.enrich_airports(read_input(warehouse.spark, data, "airports"), warehouse, Run())
 
 
+def gated_star(warehouse: Warehouse, data: str, source: str | None = None) -> None:
+    """Load the star through the stored rules, and release the flights that the feed corrected."""
+    carriers, changes = _inputs(warehouse, data, "carriers", "flight_changes")
+    rule_set = expectations.staging_rules(warehouse.spark, data, [ERROR, WARN])
+    flights = _staging(warehouse.spark, data, source)
+    gated_load.load_through_rules(flights, carriers, rule_set, warehouse)
+    gated_load.release_corrected(changes, rule_set, warehouse)
+
+
 def update_carriers(warehouse: Warehouse, data: str) -> None:
-    """Work the register's updates into the carrier history, starting it if need be."""
-    spark = warehouse.spark
-    if not warehouse.table(carrier_history.CARRIER_VERSIONS).partitions():
-        carrier_history.start_carrier_history(read_input(spark, data, "carriers"), warehouse)
-    carrier_history.apply_carrier_updates(read_input(spark, data, "carrier_updates"), warehouse)
+    """Work the register's updates into the carrier history, and into the star if there is one."""
+    statements = _inputs(warehouse, data, "carriers", "carrier_updates")
+    if warehouse.table(dimensions.DIM_CARRIER).exists():
+        carrier_refresh.refresh_carriers(*statements, warehouse)
+    else:
+        carrier_history.update_carrier_history(*statements, warehouse)
 
 
 def lake(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8") -> None:
@@ -88,6 +102,17 @@ def lake(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8")
     medallion.load_medallion(landing, carriers, warehouse, encoding)
 
 
+def new_files(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8") -> None:
+    """Merge the CSV files that gold hasn't seen into the lake."""
+    file_feed.load_new_files(landing, *_inputs(warehouse, data, "carriers"), warehouse, encoding)
+
+
+def describe_gold(warehouse: Warehouse, data: str) -> None:
+    """Give gold's dimensions the calendar, the carriers' history and the airports' details."""
+    lists = _inputs(warehouse, data, "carriers", "carrier_updates", "airports")
+    gold.describe_gold(*lists, warehouse)
+
+
 def light_star(
     warehouse: Warehouse, data: str, start: date | None = None, end: date | None = None
 ) -> None:
@@ -105,15 +130,28 @@ def pull_changes(warehouse: Warehouse, data: str) -> None:
 
 def follow_feed(warehouse: Warehouse, data: str, windows: int = 1) -> None:
     """Merge the unread changes into gold, first building it from staging if need be."""
-    gold_feed.seed_lake(read_input(warehouse.spark, data, "staging_flights"), warehouse)
-    gold_feed.follow_feed(read_input(warehouse.spark, data, "flight_changes"), warehouse, windows)
+    snapshot, changes, carriers = recovery.read_source(warehouse.spark, data)
+    gold_feed.seed_lake(snapshot, carriers, warehouse)
+    gold_feed.follow_feed(changes, warehouse, windows)
+
+
+def catch_up(warehouse: Warehouse, data: str) -> None:
+    """Make change-fed gold equal the source: pull and purge, or reload if changes were lost."""
+    snapshot, changes, carriers = recovery.read_source(warehouse.spark, data)
+    gold_feed.seed_lake(snapshot, carriers, warehouse)
+    recovery.catch_up(snapshot, changes, carriers, warehouse)
 
 
 def full_reload(warehouse: Warehouse, source: str) -> None:
-    """Copy a whole source table to the lake and clear the offsets."""
+    """Copy a whole source table to the lake, rebuild change-fed gold and clear the offsets."""
     lake_copy.reload_in_full(source, warehouse)
 
 
+def advance_copy(warehouse: Warehouse, data: str) -> None:
+    """Apply the change feed to the lake's copy of the source."""
+    lake_copy.advance_copy(*_inputs(warehouse, data, "flight_changes"), warehouse)
+
+
 def watch(
     warehouse: Warehouse, landing: str, encoding: str = "UTF-8", interval: str | None = None
 ) -> None:
@@ -127,6 +165,7 @@ def stream_flights(
     arrivals: str,
     data: str,
     interval: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Keep silver, daily punctuality or rule failure counts current from arriving flights."""
     spark = warehouse.spark
@@ -135,9 +174,9 @@ def stream_flights(
     if target == "silver":
         stream = upserts.stream_silver(flights, warehouse, interval)
     elif target == "punctuality":
-        stream = totals.stream_punctuality(flights, carriers, warehouse, interval)
+        stream = totals.stream_punctuality(flights, carriers, warehouse, interval, partitions)
     else:
-        rule_table, lookups = expectations.read_rule_table(spark, data), {"carriers": carriers}
+        rule_table, lookups = read_input(spark, data, "dq_rules"), {"carriers": carriers}
         stream = rule_monitor.stream_rules(flights, rule_table, lookups, warehouse, interval)
     stream.awaitTermination()
 
@@ -148,6 +187,7 @@ def stream_changes(
     arrivals: str,
     data: str,
     interval: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Keep the replica of staging, or the monthly deltas, current from arriving changes."""
     changes = read_parquet_stream(warehouse.spark, arrivals, FLIGHT_CHANGES)
@@ -155,15 +195,20 @@ def stream_changes(
         upserts.seed_replica(read_input(warehouse.spark, data, "staging_flights"), warehouse)
         stream = upserts.stream_apply_changes(changes, warehouse, interval)
     else:
-        stream = totals.stream_deltas(changes, warehouse, interval)
+        stream = totals.stream_deltas(changes, warehouse, interval, partitions)
     stream.awaitTermination()
 
 
+def seed_rules(spark: SparkSession, data: str) -> None:
+    """Write the starter rules into a folder of inputs that has no rule table yet."""
+    expectations.starter_rules(spark).coalesce(1).write.parquet(input_path(data, "dq_rules"))
+
+
 def check_rules(warehouse: Warehouse, data: str) -> None:
     """Record the rule results, route staging by severity and fill the triage queue."""
     spark, run = warehouse.spark, Run()
     tables = {name: read_input(spark, data, name) for name in expectations.RULED_TABLES}
-    rule_table, flights = expectations.read_rule_table(spark, data), tables["staging_flights"]
+    rule_table, flights = read_input(spark, data, "dq_rules"), tables["staging_flights"]
     expectations.record_expectations(tables, rule_table, warehouse, run).show(SHOWN_ROWS)
     hard_rules = expectations.staging_rules(spark, data, [ERROR])
     expectations.fill_triage_queue(flights, hard_rules, warehouse, run)
@@ -190,7 +235,7 @@ def repair(
     if remedy == "backfill":
         repairs.backfill(flights, warehouse, run)
     elif remedy == "corrections":
-        repairs.merge_corrections(warehouse.read(repairs.REPAIRED_FACT), flights, warehouse, run)
+        repairs.merge_corrections(flights, warehouse, run)
     elif remedy == "drifted-months":
         repairs.reload_drifted_months(flights, warehouse, run)
     elif remedy == "double-loads":
@@ -199,39 +244,83 @@ def repair(
         repairs.reload_date_window(flights, warehouse, run, start, end)
 
 
+def night(warehouse: Warehouse, data: str) -> None:
+    """Pull changes, backfill the older fact and check the rules, each as a logged run."""
+    nightly.adopt_history(data, warehouse)
+    nightly.run_night(data, warehouse)
+
+
+def on_call(warehouse: Warehouse, view: Literal["page", "failures", "streaks"], data: str) -> None:
+    """Show the on-call page, all failed rule results or repeated failures from the stored logs."""
+    results = warehouse.read(expectations.RULE_RESULTS)
+    if view == "page":
+        shown = nightly.on_call_page(warehouse).orderBy("section", "item_no")
+    elif view == "failures":
+        rule_table = read_input(warehouse.spark, data, "dq_rules")
+        shown = expectations.failed_results(results, rule_table).orderBy("recency")
+    else:
+        shown = expectations.failure_streaks(results).orderBy("last_failed_at", ascending=False)
+    shown.show(SHOWN_ROWS, truncate=False)
+
+
+def report(warehouse: Warehouse, layer: Literal["gold", "star"], month: date | None = None) -> None:
+    """Show the monthly carrier report from the stored gold or star."""
+    tables = stored.GOLD if layer == "gold" else stored.STAR
+    cells = stored.monthly_carrier_report(stored.warehouse_model(warehouse, tables), month)
+    cells.orderBy("month_start", "flights", ascending=False).show(SHOWN_ROWS)
+
+
 def refresh_model(warehouse: Warehouse, data: str, month: date | None = None) -> None:
     """Import the reporting model's tables, in full or for one month."""
     refresh.refresh_model(model.FlightModel.from_inputs(warehouse.spark, data), warehouse, month)
 
 
-def parallel_run(warehouse: Warehouse, landing: str, data: str, encoding: str = "cp1252") -> bool:
+def parallel_run(
+    warehouse: Warehouse, landing: str, data: str, start: date, end: date, encoding: str = "UTF-8"
+) -> bool:
     """Load the star and both lakes; succeed only if the latest parallel day allows the cutover."""
-    days = cutover.run_side_by_side(data, landing, warehouse, encoding).where("in_parallel_run")
-    newest_first = days.orderBy("flight_date", ascending=False)
+    days = cutover.run_side_by_side(data, landing, warehouse, start, end, encoding)
+    newest_first = days.where("in_parallel_run").orderBy("flight_date", ascending=False)
     newest_first.show(cutover.CUTOVER_DAYS)
     latest = newest_first.first()
     return latest is not None and latest.cutover_allowed
 
 
+def hand_over(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8") -> None:
+    """Pull the change feed to its end, once, and carry the same gold on from CSV files."""
+    handover.finish_change_feed(*recovery.read_source(warehouse.spark, data), warehouse)
+    new_files(warehouse, landing, data, encoding)
+
+
 COMMANDS = (
     query,
     stage,
     load_by_header,
     load_deliveries,
     star,
+    gated_star,
     enrich_airports,
     update_carriers,
     lake,
+    new_files,
+    describe_gold,
     light_star,
     pull_changes,
     follow_feed,
+    catch_up,
     full_reload,
+    advance_copy,
     watch,
     stream_flights,
     stream_changes,
+    seed_rules,
     check_rules,
     gate,
     repair,
+    night,
+    on_call,
+    report,
     refresh_model,
     parallel_run,
+    hand_over,
 )

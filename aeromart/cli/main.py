@@ -14,11 +14,8 @@ from aeromart.plans.lake.silver import LIVE_SILVER
 from aeromart.plans.star.fact import FACT_FLIGHT
 from aeromart.session import build_session
 from aeromart.sources.warehouse import Warehouse
-from aeromart.streaming.upserts import REPLICA
 
-DAILY_LAYOUTS = {
-    spec.name: BY_FLIGHT_DAY for spec in (FACT_FLIGHT, GOLD_FACT, LIVE_SILVER, REPLICA)
-}
+DAILY_LAYOUTS = {spec.name: BY_FLIGHT_DAY for spec in (FACT_FLIGHT, GOLD_FACT, LIVE_SILVER)}
 
 # The parameters that are given as options. Any other is a positional choice.
 OPTIONS = {
@@ -33,7 +30,8 @@ OPTIONS = {
     "windows": {"help": "number of steps in which to read the feed", "type": int},
     "start": {"help": "first day to load", "type": date.fromisoformat},
     "end": {"help": "last day to load", "type": date.fromisoformat},
-    "month": {"help": "any day of the month to refresh", "type": date.fromisoformat},
+    "month": {"help": "any day of the one month to work on", "type": date.fromisoformat},
+    "partitions": {"help": "state partitions of a new stream (default: all cores)", "type": int},
 }
 
 
@@ -53,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per function of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="aeromart", description=__doc__)
     parser.add_argument(
-        "--daily-partitions",
+        "--monthly-partitions",
         action="store_true",
-        help="the warehouse keeps its largest tables in a folder per day, not per month",
+        help="a small warehouse may keep its facts in a folder per month, not per day",
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -72,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aeromart").setLevel(logging.INFO)
     command, spark = arguments.pop("command"), build_session()
-    layouts = DAILY_LAYOUTS if arguments.pop("daily_partitions") else {}
+    layouts = {} if arguments.pop("monthly_partitions") else DAILY_LAYOUTS
     if "warehouse" in arguments:
         arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], layouts)
     else:

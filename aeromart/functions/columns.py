@@ -22,7 +22,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    terms = list(conditions) or [F.lit(False)]
+    # A balanced tree stays shallow for any number of conditions.
+    while len(terms) > 1:
+        terms = [reduce(or_, terms[i : i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def is_true(condition: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from aeromart.functions.columns import ColumnLike, any_of, as_column
 
 SUNDAY, SATURDAY = 1, 7
-MAX_DATE_RANGES = 24
 
 
 def date_key(day: ColumnLike) -> Column:
@@ -22,9 +21,14 @@ def month_key(day: ColumnLike) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def _first_day(month: Column) -> Column:
-    months_since_epoch = (F.floor(month / 100) - 1970) * 12 + F.pmod(month, F.lit(100)) - 1
-    return F.add_months(F.date_from_unix_date(F.lit(0)), months_since_epoch.cast("int"))
+def key_date(key: ColumnLike) -> Column:
+    """The date that a valid ``yyyymmdd`` stands for."""
+    key = as_column(key)
+    return F.make_date(F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100)
+
+
+def _first_day(months_since_epoch: int) -> Column:
+    return F.add_months(F.date_from_unix_date(F.lit(0)), months_since_epoch)
 
 
 def month_start(day: ColumnLike) -> Column:
@@ -35,11 +39,14 @@ def month_start(day: ColumnLike) -> Column:
 def in_months(day: ColumnLike, months: Collection[int | None]) -> Column:
     """Whether the date lies in one of the ``yyyymm`` months; None stands for a null date."""
     day, keys = as_column(day), [month for month in months if month is not None]
-    chosen = month_key(day).isin(keys)
-    if 0 < len(keys) <= MAX_DATE_RANGES:
-        # Adds nothing to the result, but lets a scan skip files by their date statistics.
-        firsts = [_first_day(F.lit(key)) for key in keys]
-        chosen &= any_of(day.between(first, F.last_day(first)) for first in firsts)
+    numbers = {(key // 100 - 1970) * 12 + key % 100 - 1 for key in keys}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    # Runs of adjacent months add nothing to the result, but let a scan skip files by their dates.
+    chosen = month_key(day).isin(keys) & any_of(
+        day.between(_first_day(first), F.last_day(_first_day(last)))
+        for first, last in zip(firsts, lasts, strict=True)
+    )
     return chosen | day.isNull() if None in months else chosen
 
 

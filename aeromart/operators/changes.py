@@ -107,6 +107,21 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return lookup(target, deciding.select(*keys), keys, "left_anti").unionByName(written)
 
 
+def live_images(snapshot: DataFrame, deciding: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source's current rows, given its ``last_changes``. Each keeps its own side's columns."""
+    untouched = lookup(snapshot, deciding.select(*keys), keys, "left_anti")
+    return untouched.unionByName(new_images(deciding), allowMissingColumns=True)
+
+
+def unapplied_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The deciding changes that ``apply_changes`` has not yet brought into the target."""
+    held = target.select(*keys, F.struct("last_lsn").alias("_held"))
+    set_at, at = F.col("_held.last_lsn"), F.col("start_lsn")
+    removes = F.col("_held").isNotNull() & ~is_true(set_at > at)
+    is_due = F.when(is_operation(DELETE), removes).otherwise(~is_true(set_at >= at))
+    return lookup(last_changes(changes, keys), held, keys).where(is_due).drop("_held")
+
+
 def version_history(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every committed state of each row, from a snapshot and the feed that follows it.
 
@@ -174,7 +189,9 @@ def column_corrections(changes: DataFrame, keys: Sequence[str], cols: Sequence[s
     return compared.where("differs").drop("differs")
 
 
-def _is_retained(changes: DataFrame, retention: timedelta) -> Column:
+def _is_retained(changes: DataFrame, retention: timedelta | None) -> Column:
+    if retention is None:
+        return F.lit(True)
     cutoff = changes.agg(F.max("committed_at") - F.lit(retention)).scalar()
     return F.col("committed_at") >= cutoff
 
@@ -184,6 +201,15 @@ def expire_changes(changes: DataFrame, retention: timedelta = RETENTION) -> Data
     return changes.where(_is_retained(changes, retention))
 
 
+def split_by_offset(changes: DataFrame, offsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The effective changes up to their capture's offset, and the unread ones."""
+    placed = lookup(
+        effective_changes(changes), offsets.select("source_table", "last_lsn"), ["source_table"]
+    )
+    is_read = is_true(F.col("start_lsn") <= F.col("last_lsn"))
+    return placed.where(is_read).drop("last_lsn"), placed.where(~is_read).drop("last_lsn")
+
+
 def plan_pulls(changes: DataFrame, offsets: DataFrame) -> DataFrame:
     """The offsets with the range ``from_lsn`` to ``to_lsn`` that each capture reads next.
 
@@ -226,12 +252,13 @@ def advance_offsets(pulls: DataFrame, batch: DataFrame, run_at: datetime) -> Dat
 
 
 def detect_change_gaps(
-    changes: DataFrame, offsets: DataFrame, retention: timedelta = RETENTION
+    changes: DataFrame, offsets: DataFrame, retention: timedelta | None = RETENTION
 ) -> DataFrame:
     """Judge each offset against the feed: UNSET, AHEAD of it, EXPIRED from it, or OK.
 
     Unread changes are ``pending_changes`` while retained and ``lost_changes`` once cleanup takes
-    them. ``needs_reload`` marks captures that pulling alone can no longer bring up to date.
+    them. ``needs_reload`` marks captures that pulling alone can no longer bring up to date. Without
+    a ``retention``, every change that the feed still holds counts as retained.
     """
     offsets = offsets.select("source_table", "last_lsn")
     last_lsn, retained = F.col("last_lsn"), F.col("retained")

@@ -1,14 +1,38 @@
-"""Idempotent writes that read and replace only the stored partitions that a batch touches."""
+"""Idempotent writes whose cost follows the change.
 
-from collections.abc import Sequence
+They read only the stored partitions that a batch can affect, and replace only those in which a row
+really changes. A batch that was written before therefore rewrites no file.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.functions.columns import ColumnLike
 from aeromart.operators.joins import lookup
-from aeromart.operators.merge import merge_latest
+from aeromart.operators.merge import newer_rows, replace_rows
 from aeromart.operators.ordering import dedupe_latest
+from aeromart.sources.scratch import materialize_and_measure
 from aeromart.sources.warehouse import Table
+from aeromart.sources.writers import Partition
+
+
+class Delta(NamedTuple):
+    """Rows that are about to change a table, their number, and the partitions that they are in."""
+
+    rows: DataFrame
+    size: int
+    partitions: set[Partition]
+
+
+def delta_for(table: Table, rows: DataFrame) -> Delta:
+    """Compute the rows once. Written down, their size also tells Spark how to join them."""
+    # The struct keeps the null partition in the set.
+    summary = F.struct(F.count("*"), F.collect_set(F.struct(table.partition_value())))
+    written, (size, partitions) = materialize_and_measure(rows, "delta", summary)
+    return Delta(written, size, {partition[0] for partition in partitions})
 
 
 def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
@@ -16,13 +40,20 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
 
     Null keys match. A key must always fall in the same partition.
     """
-    if not table.spec.layout.partitions:
-        stored = table.read()
+    if table.spec.layout.partitions and len(table.partitions()) > 1:
+        stored = table.read(table.partitions_of(batch))
     else:
-        stored = table.read(table.partitions_of(batch) if table.partitions() else [])
+        stored = table.read()
     return table.append(lookup(batch, stored.select(*keys), keys, "left_anti", nulls_match=True))
 
 
+def store_load(table: Table, rows: DataFrame, load_no: int) -> int:
+    """Store a numbered load as a partition of its own, in place of any earlier attempt at it."""
+    if any(stored > load_no for stored in table.partitions()):
+        raise RuntimeError(f"Table {table.spec.name} holds later loads than its checkpoint knows of.")
+    return table.replace_partitions(rows.withColumn("load_no", F.lit(load_no)), [load_no])
+
+
 def upsert_latest(
     table: Table,
     batch: DataFrame,
@@ -30,27 +61,63 @@ def upsert_latest(
     order_by: Sequence[str],
     keys_move: bool = False,
 ) -> int:
-    """Store each key's row with the greatest ``order_by``, and return the number of rows written.
+    """Store each key's row with the greatest ``order_by``; returns how many were new or newer.
 
     ``key_values`` are column names or expressions. Set ``keys_move`` if a new version can fall in
-    another partition than the old one; the stored keys are then searched for the partitions that
-    the batch's keys may leave.
+    another partition than the old one; all stored keys are then searched.
     """
-    columns = [name for name in batch.columns if name in table.spec.columns]
-    computed = {f"_key_{i}": key for i, key in enumerate(key_values) if isinstance(key, Column)}
-    keys = [*computed, *(key for key in key_values if isinstance(key, str))]
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.select(*columns).withColumns(computed)
-
+    keys, keyed = _keying(table, batch, key_values)
     table.recover()
-    involved = batch = keyed(batch)
+    latest = dedupe_latest(keyed(batch), keys, order_by)
     if not table.partitions():
-        return table.replace_partitions(dedupe_latest(batch, keys, order_by))
+        return table.replace_partitions(latest)
+    rivals = keyed(table.read(None if keys_move else table.partitions_of(batch)))
+    winners, size, changed = delta_for(table, newer_rows(rivals, latest, keys, order_by))
     if keys_move:
-        batch_keys = batch.select(*keys).distinct()
-        old = lookup(keyed(table.read()), batch_keys, keys, "left_semi", nulls_match=True)
-        involved = batch.unionByName(old)
-    touched = table.partitions_of(involved)
-    merged = merge_latest(keyed(table.read(touched)), batch, keys, order_by)
-    return table.replace_partitions(merged, touched)
+        beaten = lookup(rivals, winners.select(*keys), keys, "left_semi", nulls_match=True)
+        changed |= table.partitions_of(beaten)
+    if changed:
+        merged = replace_rows(keyed(table.read(changed)), winners, winners, keys)
+        table.replace_partitions(merged, changed)
+    return size
+
+
+def rewrite_latest(
+    table: Table, rows: DataFrame, key_values: Sequence[ColumnLike], order_by: Sequence[str]
+) -> int:
+    """Replace the whole table with each key's row with the greatest ``order_by``."""
+    keys, keyed = _keying(table, rows, key_values)
+    return table.rewrite(dedupe_latest(keyed(rows), keys, order_by))
+
+
+def retract(
+    table: Table,
+    stale: DataFrame,
+    offers: DataFrame,
+    key_values: Sequence[ColumnLike],
+    order_by: Sequence[str],
+) -> tuple[int, int]:
+    """Take out the ``stale`` stored rows. A key that is among the ``offers`` gets its latest one.
+
+    Returns how many keys were removed for good, and how many restored.
+    """
+    keys, keyed = _keying(table, offers, key_values)
+    gone = delta_for(table, keyed(stale))
+    if not gone.size:
+        return 0, 0
+    latest = dedupe_latest(keyed(offers), keys, order_by)
+    heirs = lookup(latest, gone.rows.select(*keys), keys, "left_semi", nulls_match=True)
+    restored = delta_for(table, heirs)
+    remaining = replace_rows(keyed(table.read(gone.partitions)), gone.rows, restored.rows, keys)
+    table.replace_partitions(remaining, gone.partitions)
+    return gone.size - restored.size, restored.size
+
+
+def _keying(
+    table: Table, batch: DataFrame, key_values: Sequence[ColumnLike]
+) -> tuple[list[str], Callable[[DataFrame], DataFrame]]:
+    """The key columns, and a function that gives stored and new rows the same shape with them."""
+    columns = [name for name in batch.columns if name in table.spec.columns]
+    computed = {f"_key_{i}": key for i, key in enumerate(key_values) if isinstance(key, Column)}
+    keys = [*computed, *(key for key in key_values if isinstance(key, str))]
+    return keys, lambda rows: rows.select(*columns).withColumns(computed)

@@ -77,18 +77,26 @@ def _stack(held: DataFrame, others: DataFrame) -> DataFrame:
     return marked.unionByName(others.withColumn("_held", F.lit(False)))
 
 
-def merge_latest(
+def newer_rows(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Merge versioned rows: per key the greatest ``order_by`` wins, and on a tie the target's row.
+    """The batch rows whose key is new or whose ``order_by`` exceeds that of the target's row.
 
-    Replays and late batches are therefore harmless. Null keys match. Only target rows that the
-    batch contests are compared; the others pass through an anti join.
+    A tie goes to the target, so replays and late batches give nothing. Null keys match, and each
+    side must hold a key once. Of the target, only keys and versions are read.
     """
-    batch_keys = batch.select(*keys).distinct()
-    contested = lookup(target, batch_keys, keys, "left_semi", nulls_match=True)
-    winners = dedupe_latest(_stack(contested, batch), keys, [*order_by, "_held"]).drop("_held")
-    return lookup(target, batch_keys, keys, "left_anti", nulls_match=True).unionByName(winners)
+    version = F.struct(*order_by)
+    held = target.select(*keys, version.alias("_held"))
+    compared = lookup(batch, held, keys, nulls_match=True)
+    return compared.where(F.col("_held").isNull() | (version > F.col("_held"))).drop("_held")
+
+
+def replace_rows(
+    target: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The target without the keys of ``removed``, plus the ``added`` rows. Null keys match."""
+    kept = lookup(target, removed.select(*keys), keys, "left_anti", nulls_match=True)
+    return kept.unionByName(added)
 
 
 def reload_source_files(

@@ -1,4 +1,4 @@
-"""Data quality rules kept as rows of SQL and evaluated together, in one pass over a table.
+"""Data quality rules kept as rows of SQL and evaluated together, a page of them per pass.
 
 A rule is a condition that good rows meet. A row fails only when it is false: unknown passes. A rule
 that can't be evaluated is *broken*; it is set aside and never affects the others.
@@ -8,28 +8,29 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import partial
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.columns import ColumnLike, any_of, labels_where
+from aeromart.functions.columns import ColumnLike, labels_where
 from aeromart.operators.checks import split_quarantine
+from aeromart.operators.lookups import Lookup, find_lookups
 from aeromart.sources.readers import literal_table
+from aeromart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 BROKEN = -1
 ERROR, WARN = "ERROR", "WARN"
-# Rules become part of a query plan, so a rule table must stay the size of a configuration.
-MAX_RULES = 10_000
-
-# A column, possibly inside functions such as upper(trim(...)), that must be in a subquery.
-LOOKUP_RULE = re.compile(
-    r"\s*(?P<value>(?:(?!NOT\()\w+\()*[\w.]+\)*)\s+IN\s*\(\s*(?P<members>SELECT\b.*)\)\s*",
-    re.IGNORECASE | re.DOTALL,
-)
+# Rules become part of a query plan, which this keeps to a size that Spark compiles quickly.
+RULES_PER_PAGE = 200
+# By severity, the array column in which a judged row has the ids of the rules that it fails.
+FAILED_IDS = {ERROR: "_failed_errors", WARN: "_failed_warnings"}
+
 # Errors for which a rule is to blame, and not the cluster or the storage: the SQLSTATE classes for
 # unsupported features, subqueries with several rows, bad values, bad arguments and raised errors,
 # and the faults in patterns that Spark passes on from Java as they are.
@@ -66,14 +67,12 @@ def active_rules(rule_table: DataFrame, target_table: str | None = None) -> list
     active = rule_table.where("is_active")
     if target_table is not None:
         active = active.where(F.col("target_table") == target_table)
-    rows = active.select(*[field.name for field in fields(Rule)]).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules are active; check them in several runs.")
+    rows = active.select(*[field.name for field in fields(Rule)]).toLocalIterator()
     return sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
 
 
-class RuleSet:
-    """The rules on one table, and the tables that they may look up by name."""
+class RulePage:
+    """Rules on one table that share a scan, and the tables that they may look up by name."""
 
     def __init__(self, rules: Sequence[Rule], lookups: Mapping[str, DataFrame]):
         self.rules = list(rules)
@@ -112,37 +111,27 @@ class RuleSet:
         table = f"`{rules[0].target_table}`"
         columns, joins = [f"{table}.*"], []
         for rule in rules:
-            fails, join = self._as_join(rows, rule) or (f"NOT ({rule.rule_definition}\n)", "")
-            columns.append(f"coalesce({fails}, false) AS {rule.flag}")
-            joins.append(join)
+            condition = rule.rule_definition
+            for lookup in reversed(list(find_lookups(condition))):
+                name = f"_member_{len(joins)}"
+                if self._can_join(rows, table, lookup):
+                    joins.append(lookup.join(name))
+                    before, after = condition[: lookup.start], condition[lookup.end :]
+                    condition = before + lookup.outcome(name) + after
+            columns.append(f"coalesce(NOT ({condition}\n), false) AS {rule.flag}")
         return self._sql(rows, f"SELECT {', '.join(columns)} FROM _rows {table} {' '.join(joins)}")
 
-    def _as_join(self, rows: DataFrame, rule: Rule) -> tuple[str, str] | None:
-        """For a rule ``value IN (SELECT ...)``, the failure condition and its equi-join.
+    def _can_join(self, rows: DataFrame, table: str, lookup: Lookup) -> bool:
+        """Whether a lookup can run as an equi-join: it must be uncorrelated and of one column.
 
-        Spark would negate such a rule by broadcasting the subquery, whatever its size, and
-        comparing every row with all of it. The join keeps SQL's logic: a null on either side makes
-        a miss unknown, except that nothing is in an empty list.
+        Spark itself would negate it by broadcasting the subquery, whatever its size, and comparing
+        every row with all of it.
         """
-        match = LOOKUP_RULE.fullmatch(rule.rule_definition)
-        if not match:
-            return None
         try:
-            self._sql(rows, match["members"])
+            self._sql(rows, f"SELECT 1 FROM _rows {table} {lookup.join('_member')}")
         except AnalysisException:
-            # The subquery is correlated, or the rule goes on after it.
-            return None
-        value, member = match["value"], f"{rule.flag}_member"
-        members = f"({match['members']}\n) AS members({member})"
-        distinct = f"SELECT DISTINCT {member} FROM {members} WHERE {member} IS NOT NULL"
-        miss_is_certain = (
-            f"CASE (SELECT max(IF({member} IS NULL, 2, 1)) FROM {members}) "
-            f"WHEN 2 THEN false WHEN 1 THEN {value} IS NOT NULL ELSE true END"
-        )
-        return (
-            f"{member} IS NULL AND {miss_is_certain}",
-            f"LEFT JOIN ({distinct}) ON {member} <=> {value}",
-        )
+            return False
+        return True
 
     def _sql(self, rows: DataFrame, query: str) -> DataFrame:
         """Run SQL over ``_rows`` and the lookups by their names, leaving no view behind."""
@@ -160,6 +149,48 @@ class RuleSet:
         return spark.sql(f"WITH {names} " + query.replace("{", "{{").replace("}", "}}"), **tables)
 
 
+class RuleSet:
+    """Any number of rules on one table, in ``pages``."""
+
+    def __init__(self, rules: Sequence[Rule], lookups: Mapping[str, DataFrame]):
+        self.rules = list(rules)
+        self.pages = [RulePage(page, lookups) for page in batched(rules, RULES_PER_PAGE)]
+
+    def count_failures(self, rows: DataFrame) -> dict[int, int]:
+        """By rule id, the number of failing rows, or -1 if the rule is broken."""
+        counts: dict[str, int] = {}
+        for page in self.pages:
+            counts |= page.evaluate(
+                rows, lambda flagged, sound: failure_counts(flagged, sound).first().asDict()
+            )
+        return {rule.rule_id: counts.get(rule.flag, BROKEN) for rule in self.rules}
+
+    def judge[T](self, rows: DataFrame, action: Callable[[DataFrame], T]) -> T:
+        """Call ``action``, which must be safe to repeat, with the rows and their ``FAILED_IDS``.
+
+        Between two pages the rows are written down, with what they have failed so far.
+        """
+        no_ids = F.array().cast("array<bigint>")
+        judged = rows.withColumns(dict.fromkeys(FAILED_IDS.values(), no_ids))
+        if not self.pages:
+            return action(judged)
+        write_down = partial(materialize, label="judged")
+        for page in self.pages[:-1]:
+            judged = page.evaluate(judged, partial(_act_on_failed_ids, write_down))
+        return self.pages[-1].evaluate(judged, partial(_act_on_failed_ids, action))
+
+
+def _act_on_failed_ids[T](
+    action: Callable[[DataFrame], T], flagged: DataFrame, rules: Sequence[Rule]
+) -> T:
+    def failed(severity: str) -> Column:
+        fails = {rule.rule_id: F.col(rule.flag) for rule in rules if rule.severity == severity}
+        return labels_where(fails, "bigint")
+
+    extended = {ids: F.concat(ids, failed(severity)) for severity, ids in FAILED_IDS.items()}
+    return action(flagged.withColumns(extended).drop(*[rule.flag for rule in rules]))
+
+
 def _is_rule_fault(error: Exception) -> bool:
     return isinstance(error, AnalysisException) or RULE_FAULT.search(str(error)) is not None
 
@@ -183,65 +214,60 @@ def failure_counts(
     return flagged.groupBy(*by).agg(F.count("*").alias("rows_checked"), *counts)
 
 
-def run_expectations(tables: Mapping[str, DataFrame], rule_table: DataFrame) -> DataFrame:
-    """Count the rows that fail each active rule, scanning each target table once.
+def run_expectations(tables: Mapping[str, DataFrame], rule_table: DataFrame) -> list[dict]:
+    """Each active rule's ``RESULT_COLUMNS``, from one scan of its table per page of rules.
 
     A broken rule, or one on an unknown table, gets ``failing_rows`` -1 and doesn't pass.
     """
     rules = active_rules(rule_table)
-    counts: dict[str, int] = {}
+    counts: dict[int, int] = {}
     for name, rows in tables.items():
-        if own := [rule for rule in rules if rule.target_table == name]:
-            counts |= RuleSet(own, tables).evaluate(
-                rows, lambda flagged, sound: failure_counts(flagged, sound).first().asDict()
-            )
-    results = [
-        {
-            **asdict(rule),
-            "failing_rows": counts.get(rule.flag, BROKEN),
-            "passed": counts.get(rule.flag) == 0,
-        }
-        for rule in rules
-    ]
-    return literal_table(rule_table.sparkSession, results, RESULT_COLUMNS)
+        own = [rule for rule in rules if rule.target_table == name]
+        counts |= RuleSet(own, tables).count_failures(rows)
+    outcomes = [(rule, counts.get(rule.rule_id, BROKEN)) for rule in rules]
+    return [asdict(rule) | {"failing_rows": rows, "passed": rows == 0} for rule, rows in outcomes]
 
 
-def route_by_severity(flagged: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The flagged rows that fail no ERROR rule, and those that do.
+def fails_any(severity: str) -> Column:
+    """Whether a judged row fails a rule of that severity."""
+    return F.size(FAILED_IDS[severity]) > 0
 
-    ``routed_to`` is QUARANTINE for the latter, FLAGGED for rows that fail only WARN rules, and
-    otherwise CLEAN. ``error_rules`` and ``warn_rules`` list the failed rules' ids.
-    """
 
-    def fails_any(severity: str) -> Column:
-        return any_of(F.col(rule.flag) for rule in rules if rule.severity == severity)
+def failed_rules(severity: str) -> Column:
+    """The ids of the rules of that severity that a judged row fails, joined by commas."""
+    return F.array_join(F.col(FAILED_IDS[severity]).cast("array<string>"), ",")
+
+
+def raw_payload(judged: DataFrame) -> Column:
+    """A judged row, as it came, in JSON."""
+    return F.to_json(F.struct(*judged.drop(*FAILED_IDS.values()).columns))
+
 
-    def failed_ids(severity: str) -> Column:
-        own = [rule for rule in rules if rule.severity == severity]
-        return F.concat_ws(",", *[F.when(F.col(rule.flag), str(rule.rule_id)) for rule in own])
+def route_by_severity(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The judged rows that fail no ERROR rule, and those that do.
 
+    ``routed_to`` is QUARANTINE for the latter, FLAGGED for rows that fail only WARN rules, and
+    otherwise CLEAN. ``error_rules`` and ``warn_rules`` list the failed rules' ids.
+    """
     route = F.when(fails_any(ERROR), "QUARANTINE").when(fails_any(WARN), "FLAGGED")
-    routed = flagged.withColumns(
+    routed = judged.withColumns(
         {
             "routed_to": route.otherwise("CLEAN"),
-            "error_rules": failed_ids(ERROR),
-            "warn_rules": failed_ids(WARN),
+            "error_rules": failed_rules(ERROR),
+            "warn_rules": failed_rules(WARN),
         }
     )
     accepted, diverted = split_quarantine(routed, ~fails_any(ERROR))
-    flags = [rule.flag for rule in rules]
-    return accepted.drop(*flags), diverted.drop(*flags)
+    return accepted.drop(*FAILED_IDS.values()), diverted.drop(*FAILED_IDS.values())
 
 
-def quarantine_records(flagged: DataFrame, rules: Sequence[Rule], id_col: str) -> DataFrame:
-    """One record per flagged row and failed rule, with the whole row as JSON in ``raw_payload``."""
-    fails = {rule.rule_id: F.col(rule.flag) for rule in rules}
-    row = F.struct(*flagged.drop(*[rule.flag for rule in rules]).columns)
-    records = flagged.where(any_of(fails.values())).select(
+def quarantine_records(judged: DataFrame, rules: Sequence[Rule], id_col: str) -> DataFrame:
+    """One record per judged row and failed ERROR rule, with the whole row in ``raw_payload``."""
+    records = judged.where(fails_any(ERROR)).select(
         id_col,
-        F.explode(labels_where(fails, "bigint")).alias("rule_id"),
-        F.to_json(row).alias("raw_payload"),
+        F.explode(FAILED_IDS[ERROR]).alias("rule_id"),
+        raw_payload(judged).alias("raw_payload"),
     )
     details = {"rule_id": "bigint", "rule_type": "string", "target_column": "string"}
-    rule_details = literal_table(flagged.sparkSession, map(asdict, rules), details)
+    rule_details = literal_table(judged.sparkSession, map(asdict, rules), details)
     return records.join(rule_details, "rule_id").select(id_col, *details, "raw_payload")

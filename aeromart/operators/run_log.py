@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.operators.derive import with_audit_columns
 from aeromart.operators.ordering import dedupe_latest
@@ -62,25 +63,30 @@ class RunLog:
         """One row per run in its latest state. A run that was killed stays RUNNING."""
         return dedupe_latest(self._entries.read(), ["run_id"], ["ended_at"])
 
+    def has_succeeded(self, job_name: str) -> bool:
+        """Whether any run of the job has ended well."""
+        ended_well = (F.col("job_name") == job_name) & (F.col("run_status") == SUCCESS)
+        return not self._entries.read().where(ended_well).isEmpty()
+
     def record(self, entries: DataFrame) -> None:
         """Add the states of any number of runs."""
         self._entries.append(entries)
 
     @contextmanager
-    def run(self, job_name: str, system_name: str, source_file: str | None = None) -> Iterator[Run]:
+    def run(self, job_name: str, system_name: str, run: Run | None = None) -> Iterator[Run]:
         """Log a run as RUNNING, and on leaving as SUCCESS, or as FAILED with the error."""
-        run = Run()
+        run = run or Run()
 
-        def record(status: str, **outcome: object) -> None:
+        def record(status: str, error_message: str | None = None) -> None:
             entry = {
                 "run_id": run.run_id,
                 "job_name": job_name,
                 "system_name": system_name,
-                "source_file": source_file,
                 "started_at": run.started_at,
+                "ended_at": None if status == RUNNING else max(utc_now(), run.started_at),
                 "run_status": status,
+                "error_message": error_message,
                 **asdict(run.counts),
-                **outcome,
             }
             self.record(literal_table(self._entries.spark, [entry], RUN_ENTRIES.columns))
 
@@ -88,6 +94,6 @@ class RunLog:
         try:
             yield run
         except Exception as error:
-            record(FAILED, ended_at=utc_now(), error_message=error_text(error))
+            record(FAILED, error_text(error))
             raise
-        record(SUCCESS, ended_at=utc_now())
+        record(SUCCESS)

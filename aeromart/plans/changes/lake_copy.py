@@ -3,32 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.changes import apply_changes
+from aeromart.operators.changes import apply_changes, unapplied_changes
+from aeromart.operators.incremental import delta_for
 from aeromart.operators.run_log import LoadCounts, RunLog
-from aeromart.plans.changes.pull import OFFSETS, register_captures
-from aeromart.plans.flights import LAKE_SYSTEM
+from aeromart.plans.changes.pull import OFFSETS, is_change_fed, register_captures
+from aeromart.plans.changes.recovery import rebuild_lake
+from aeromart.plans.flights import BY_ID_RANGE, LAKE_SYSTEM
 from aeromart.sources.readers import DatabaseTable, input_path, read_input, read_table
 from aeromart.sources.schemas import FLIGHT
-from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
+from aeromart.sources.warehouse import TableSpec, Warehouse
 
 COPIED_COLUMNS = {"flight_id": "bigint", **FLIGHT}
-LAKE_COPY = TableSpec("flight_copy", {**COPIED_COLUMNS, "last_lsn": "bigint"}, SINGLE_PARTITION)
+LAKE_COPY = TableSpec("flight_copy", {**COPIED_COLUMNS, "last_lsn": "bigint"}, BY_ID_RANGE)
 
 
 def reload_in_full(source: str | DatabaseTable, warehouse: Warehouse) -> None:
     """Replace the copy with the whole source table, as a first load or after changes were lost.
 
-    Only once the copy is complete are the offsets cleared, which restarts pulls from the oldest
-    change still retained.
+    If the warehouse has a change-fed gold, that is rebuilt too. Only then are the offsets cleared,
+    which restarts pulls from the oldest change still retained.
     """
     flights = read_table(warehouse.spark, source, list(COPIED_COLUMNS))
     offsets = warehouse.table(OFFSETS)
     with RunLog(warehouse).run("full_reload", LAKE_SYSTEM) as run:
         rows = warehouse.table(LAKE_COPY).rewrite(flights.withColumn("last_lsn", F.lit(None)))
+        if is_change_fed(warehouse):
+            rebuild_lake(read_table(warehouse.spark, source), warehouse, run)
         offsets.rewrite(offsets.read().withColumn("last_lsn", F.lit(None)))
         run.counts = LoadCounts(rows, rows, 0)
 
 
+def advance_copy(changes: DataFrame, warehouse: Warehouse) -> int:
+    """Apply the changes that the copy lacks, replacing only their partitions; returns how many."""
+    copy = warehouse.table(LAKE_COPY)
+    copy.recover()
+    held = copy.read(copy.partitions_of(changes))
+    due = delta_for(copy, unapplied_changes(held, changes, ["flight_id"]))
+    if due.size:
+        advanced = apply_changes(copy.read(due.partitions), due.rows, ["flight_id"])
+        copy.replace_partitions(advanced, due.partitions)
+    return due.size
+
+
 def full_reload_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of staging after a full reload."""
     warehouse = Warehouse.scratch(spark, "lake-copy")
@@ -39,8 +55,8 @@ def full_reload_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of staging with the feed's inserts, updates and deletes applied."""
-    staging = read_input(spark, data_dir, "staging_flights").select(*COPIED_COLUMNS)
-    changes = read_input(spark, data_dir, "flight_changes")
-    copy = Warehouse.scratch(spark, "lake-copy").table(LAKE_COPY)
-    copy.rewrite(apply_changes(staging, changes, ["flight_id"]))
-    return copy.read()
+    warehouse = Warehouse.scratch(spark, "lake-copy")
+    staging = read_input(spark, data_dir, "staging_flights")
+    warehouse.table(LAKE_COPY).overwrite(staging.withColumn("last_lsn", F.lit(None)))
+    advance_copy(read_input(spark, data_dir, "flight_changes"), warehouse)
+    return warehouse.read(LAKE_COPY)

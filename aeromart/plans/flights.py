@@ -69,6 +69,10 @@ BY_FLIGHT_DAY = Layout(
     {"day_key": "year(flight_date) * 10000 + month(flight_date) * 100 + day(flight_date)"}
 )
 BY_REPORTING_PERIOD = Layout({"flight_year": "flight_year", "flight_month": "flight_month"})
+# For copies of the source. A flight's id never changes, and changes gather among recent ids. Ranges
+# of 16 million ids wrap around, so that sparse ids can't make more than 4,096 folders.
+BY_ID_RANGE = Layout({"id_range": "pmod(flight_id div 16777216, 4096)"}, ("flight_id",))
+BY_LOAD = Layout({"load_no": "load_no"}, gather=False)
 
 STAR_SYSTEM, LAKE_SYSTEM, LOADER_SYSTEM = "WAREHOUSE", "LAKE", "LOADER"
 

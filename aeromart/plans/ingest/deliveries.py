@@ -8,8 +8,17 @@ from aeromart.functions.hashing import row_hash
 from aeromart.operators.checks import split_quarantine
 from aeromart.operators.cleanse import resolve_columns
 from aeromart.operators.joins import lookup
-from aeromart.operators.merge import reload_source_files
-from aeromart.operators.run_log import FAILED, RUNNING, SUCCESS, Run, RunLog, error_text, utc_now
+from aeromart.operators.merge import missing_rows, reload_source_files
+from aeromart.operators.run_log import (
+    FAILED,
+    RUNNING,
+    SUCCESS,
+    LoadCounts,
+    Run,
+    RunLog,
+    error_text,
+    utc_now,
+)
 from aeromart.plans.flights import LOADER_SYSTEM, passes_hard_rules
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import RAW_FLIGHTS, RUN_LOG, STAGING_FLIGHTS
@@ -29,8 +38,11 @@ AUDITED_QUARANTINE = TableSpec("audited_quarantine", AUDITED_FLIGHTS.columns)
 def load_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> int:
     """Store each file's newest delivery in place of its earlier rows, touching no other file."""
     table = warehouse.table(LATEST_DELIVERIES)
-    files = table.partitions_of(deliveries) if table.partitions() else set()
-    return table.replace_partitions(reload_source_files(table.read(files), deliveries, *DELIVERY))
+    with RunLog(warehouse).run("delivery_load", LOADER_SYSTEM) as run:
+        files = table.partitions_of(deliveries) if table.partitions() else set()
+        newest = reload_source_files(table.read(files), deliveries, *DELIVERY)
+        run.counts = LoadCounts(rows_out=table.replace_partitions(newest))
+    return run.counts.rows_out
 
 
 def redelivered_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +64,11 @@ def audit_load(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The deliveries are written together, so ten thousand cost no more jobs than one. Rejected rows
     go to quarantine and don't fail a run. If a write breaks, all runs are logged as FAILED.
+    Rows that are already stored are passed over, so a rerun adds nothing.
     """
     batch, log = Run(), RunLog(warehouse)
+    stored = warehouse.read(AUDITED_FLIGHTS).union(warehouse.read(AUDITED_QUARANTINE))
+    staging = missing_rows(stored, staging, ["flight_id"])
     # Hashing the id lets each row work out its own, with no join to the list of deliveries.
     run_id = F.substring(row_hash([F.lit(batch.run_id), *DELIVERY]), 1, 32)
     counts = staging.groupBy(*DELIVERY).agg(

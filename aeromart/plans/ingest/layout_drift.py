@@ -1,18 +1,25 @@
 """Loading CSV files whose headers drift into one table of text that grows to fit them."""
 
-from collections.abc import Collection, Sequence
+import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.cleanse import resolve_columns
-from aeromart.sources.csv_files import read_csv_headers, read_csv_raw
+from aeromart.operators.joins import lookup
+from aeromart.operators.merge import missing_rows
+from aeromart.operators.run_log import LoadCounts, RunLog
+from aeromart.plans.flights import LOADER_SYSTEM
+from aeromart.sources import csv_files
 from aeromart.sources.readers import literal_table
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import TableSpec, Warehouse
-from aeromart.sources.writers import write_append
+from aeromart.sources.writers import partition_path, write_overwrite
 
-# All further columns come from the files' headers.
+# A folder per load. All further columns come from the files' headers.
 DRIFTING_TABLE = TableSpec("delivered_flights", {"source_file": "string"})
+LOADED_FILES = TableSpec("delivered_files", {"source_file": "string", "load_no": "bigint"})
 
 # Table columns that headers call something else, with the preferred header first.
 HEADER_ALIASES = {
@@ -23,7 +30,7 @@ HEADER_ALIASES = {
 
 def field_positions(header: Sequence[str]) -> dict[str, int]:
     """Where each table column stands in a file, ignoring case. Of equal names the first counts."""
-    reserved = {"source_file", *HEADER_ALIASES}
+    reserved = {"source_file", "load_no", *HEADER_ALIASES}
     positions: dict[str, int] = {}
     for position, name in enumerate(name.lower() for name in header):
         if name:
@@ -34,36 +41,53 @@ def field_positions(header: Sequence[str]) -> dict[str, int]:
     return positions
 
 
-def read_by_header(
-    spark: SparkSession, folder: str, encoding: str = "UTF-8", skipped: Collection[str] = ()
-) -> DataFrame:
-    """The folder's CSV files, but for the ``skipped`` ones, each read by its own header as text.
+def read_by_header(spark: SparkSession, files: Sequence[str], encoding: str = "UTF-8") -> DataFrame:
+    """CSV files as text, each read by its own header.
 
     Lines are parsed in one scan however many layouts there are: each picks its fields through
-    its file's list of positions.
+    its file's list of positions. Only the distinct headers are collected.
     """
-    headers = read_csv_headers(spark, folder, encoding)
-    layouts = {name: field_positions(headers[name]) for name in sorted(headers.keys() - skipped)}
+    headers, body = csv_files.split_headers(csv_files.scan_lines(spark, files, encoding))
+    distinct = headers.groupBy("line_text").agg(F.min("file_path").alias("first")).orderBy("first")
+    names = {row.line_text: next(csv.reader([row.line_text])) for row in distinct.collect()}
+    layouts = {header: field_positions(own) for header, own in names.items()}
     columns = list(dict.fromkeys(column for layout in layouts.values() for column in layout))
     positions = literal_table(
         spark,
         [
-            {"source_file": name, "positions": [layout.get(column) for column in columns]}
-            for name, layout in layouts.items()
+            {"line_text": header, "positions": [layout.get(column) for column in columns]}
+            for header, layout in layouts.items()
         ],
-        {"source_file": "string", "positions": "array<int>"},
+        {"line_text": "string", "positions": "array<int>"},
     )
-    fields = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
-    lines = read_csv_raw(spark, folder, fields, encoding).withColumn("fields", F.array(*fields))
+    by_file = materialize(headers.join(positions, "line_text").drop("line_text"), "csv-layouts")
+    fields = [f"field_{i}" for i in range(max([1, *map(len, names.values())]))]
+    lines = csv_files.parse_fields(csv_files.without_empty_lines(body), fields)
+    lines = lookup(lines.withColumn("fields", F.array(*fields)), by_file, ["file_path"])
     picked = [F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(columns)]
-    return lines.join(positions, "source_file").select("source_file", *picked)
+    return lines.select("source_file", *picked)
 
 
 def append_drifting_files(folder: str, warehouse: Warehouse, encoding: str = "UTF-8") -> int:
-    """Append the folder's files that the table lacks, with any columns that are new to it."""
-    loaded = warehouse.read(DRIFTING_TABLE).distinct().collect()
-    rows = read_by_header(warehouse.spark, folder, encoding, {row.source_file for row in loaded})
-    return write_append(rows, warehouse.path(DRIFTING_TABLE.name))
+    """Append the folder's files that aren't loaded yet, with any columns that are new to the table.
+
+    Loaded files aren't opened again. They are listed as loaded last, so a load that stopped midway
+    is replaced by the next one.
+    """
+    spark, loaded = warehouse.spark, warehouse.table(LOADED_FILES)
+    paths = csv_files.list_csv_files(spark, folder)
+    listing = [{"path": path, "source_file": csv_files.file_name(path)} for path in paths]
+    present = literal_table(spark, listing, {"path": "string", "source_file": "string"})
+    arrivals = missing_rows(loaded.read(), present, ["source_file"])
+    if not (new_paths := [row.path for row in arrivals.collect()]):
+        return 0
+    load_no = 1 + (loaded.read().agg(F.max("load_no")).first()[0] or 0)
+    with RunLog(warehouse).run("load_by_header", LOADER_SYSTEM) as run:
+        target = partition_path(warehouse.path(DRIFTING_TABLE.name), "load_no", load_no)
+        rows = write_overwrite(read_by_header(spark, new_paths, encoding), target)
+        loaded.append(arrivals.withColumn("load_no", F.lit(load_no)))
+        run.counts = LoadCounts(rows, rows, 0)
+    return rows
 
 
 def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> DataFrame:
@@ -71,5 +95,6 @@ def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> D
 
     Rows are null in the columns that their own load lacked.
     """
-    table = warehouse.spark.read.parquet(warehouse.path(DRIFTING_TABLE.name), mergeSchema=True)
-    return resolve_columns(table, optional=dict.fromkeys(expected, "string"))
+    table = warehouse.table(DRIFTING_TABLE)
+    rows = table.spark.read.parquet(table.path, mergeSchema=True) if table.exists() else table.read()
+    return resolve_columns(rows.drop("load_no"), optional=dict.fromkeys(expected, "string"))

@@ -17,14 +17,16 @@ from aeromart.operators.cleanse import (
     fill_defaults,
     null_when,
 )
-from aeromart.operators.run_log import utc_now
+from aeromart.operators.incremental import store_load
+from aeromart.operators.run_log import LoadCounts, RunLog
 from aeromart.operators.sketches import profile_text
-from aeromart.sources.csv_files import MISSHAPEN_LINE, read_csv_raw
+from aeromart.plans.flights import BY_LOAD, LOADER_SYSTEM
+from aeromart.sources.csv_files import MISSHAPEN_LINE, parse_fields
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import FLIGHT, RAW_NAMES, STAGING_FLIGHTS
 from aeromart.sources.scratch import cached
-from aeromart.sources.warehouse import Layout, Table, TableSpec, Warehouse
-from aeromart.streaming.runner import file_watcher, start
+from aeromart.sources.warehouse import Table, TableSpec, Warehouse
+from aeromart.streaming.runner import watch_csv_folder
 
 # The widths of staging's text columns, in characters.
 TEXT_WIDTHS = {
@@ -36,14 +38,7 @@ TEXT_WIDTHS = {
     "cancellation_code": 10,
 }
 NOT_AVAILABLE = "NA"
-# How the fields of a rejected line are joined again, with nothing trimmed.
-REWRITTEN_LINE = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
-BY_LOAD = Layout({"load_no": "load_no"}, gather=False)
 STAGING = TableSpec("staging_flights", {**STAGING_FLIGHTS, "load_no": "bigint"}, BY_LOAD)
 REJECTED_LINES = TableSpec(
     "staging_rejected_lines",
@@ -64,12 +59,12 @@ def _conversion(column: str, source: str) -> Conversion:
 
 
 def cleanse_lines(lines: DataFrame) -> DataFrame:
-    """Type the text fields of CSV lines. ``reject_reason`` is null on the lines fit for staging.
+    """Parse and type CSV lines. ``reject_reason`` is null on the lines fit for staging.
 
     Whatever a cancelled flight says about its arrival is dropped, and so is an unreadable
     departure delay. Any other bad field, or a wrong number of fields, rejects the line.
     """
-    fields = lines.withColumn("_fields", F.struct(*FLIGHT))
+    fields = parse_fields(lines, list(FLIGHT))
     fields = clean_numeric(clean_flags(fields, ["cancelled"]), ["dep_delay"])
     fields = null_when(fields, F.col("cancelled") == 1, ["arr_time", "arr_delay"])
     fields = blank_to_null(fields, ["arr_delay"], [NOT_AVAILABLE])
@@ -84,8 +79,7 @@ def cleanse_lines(lines: DataFrame) -> DataFrame:
     judged = typed.withColumns(
         {"diverted": (F.col("diverted") != 0).cast("int"), "reject_reason": reason}
     )
-    line = F.coalesce(MISSHAPEN_LINE, F.to_csv("_fields", REWRITTEN_LINE))
-    line_text = F.when(F.col("reject_reason").isNotNull(), line).alias("line_text")
+    line_text = F.when(F.col("reject_reason").isNotNull(), F.col("line_text")).alias("line_text")
     return judged.select(*FLIGHT, "source_file", "reject_reason", line_text)
 
 
@@ -101,14 +95,14 @@ def _next_flight_id(staging: Table, load_no: int) -> int:
 def stage_lines(warehouse: Warehouse, lines: DataFrame, load_no: int) -> None:
     """Store one load's accepted and rejected lines. Repeating a load replaces its own rows."""
     staging, set_aside = warehouse.table(STAGING), warehouse.table(REJECTED_LINES)
-    if any(stored > load_no for stored in staging.partitions()):
-        raise RuntimeError("Staging holds later loads than its checkpoint knows of.")
-    stamps = {"loaded_at": timestamp_literal(utc_now()), "load_no": F.lit(load_no)}
     flight_id = F.monotonically_increasing_id() + _next_flight_id(staging, load_no)
-    with cached(cleanse_lines(lines).withColumns(stamps)) as rows:
-        accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
-        set_aside.replace_partitions(rejected, [load_no])
-        staging.replace_partitions(accepted.withColumn("flight_id", flight_id), [load_no])
+    with RunLog(warehouse).run("staging_load", LOADER_SYSTEM) as run:
+        stamped = cleanse_lines(lines).withColumn("loaded_at", timestamp_literal(run.started_at))
+        with cached(stamped) as rows:
+            accepted, rejected = split_quarantine(rows, F.col("reject_reason").isNull())
+            refused = store_load(set_aside, rejected, load_no)
+            staged = store_load(staging, accepted.withColumn("flight_id", flight_id), load_no)
+        run.counts = LoadCounts(staged + refused, staged, refused)
 
 
 def load_staging(folder: str, warehouse: Warehouse, encoding: str = "cp1252") -> None:
@@ -118,10 +112,8 @@ def load_staging(folder: str, warehouse: Warehouse, encoding: str = "cp1252") ->
     files belong to which load, and each load appears as one partition, so a restart loads no file
     twice or by half.
     """
-    spark = warehouse.spark
-    lines = read_csv_raw(spark, folder, list(FLIGHT), encoding, watcher=file_watcher(spark))
-    writer = lines.writeStream.foreachBatch(partial(stage_lines, warehouse))
-    start(writer, warehouse.checkpoint(STAGING.name), interval=None).awaitTermination()
+    load, checkpoint = partial(stage_lines, warehouse), warehouse.checkpoint(STAGING.name)
+    watch_csv_folder(warehouse.spark, folder, encoding, load, checkpoint).awaitTermination()
 
 
 def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:

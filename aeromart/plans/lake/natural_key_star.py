@@ -108,7 +108,8 @@ def load_window(
     """
     silver, order = warehouse.table(TYPED_FLIGHTS), list(DELIVERY_ORDER)
     upsert_latest(silver, window_flights(raw, start, end), ["lineage_id"], order)
-    flights = filter_load_window(silver.read(), "flight_date", start, end)
+    stored = silver.read_days("flight_date", start, end) if start and end else silver.read()
+    flights = filter_load_window(stored, "flight_date", start, end)
 
     roles = {
         role: {**columns, "airport_id": f"{role}_airport_id"}

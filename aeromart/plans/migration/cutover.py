@@ -1,47 +1,50 @@
 """Deciding when the star may be switched off: after 30 days in a row without drift."""
 
 from dataclasses import replace
-from functools import partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromart.concurrency import run_together
-from aeromart.functions.columns import is_true
+from aeromart.functions.columns import all_of
 from aeromart.operators.changes import apply_changes
-from aeromart.operators.derive import with_date_key
-from aeromart.operators.joins import lookup, union_all
+from aeromart.operators.derive import with_clock_time, with_date_key
+from aeromart.operators.dimensions import current_rows
+from aeromart.operators.joins import lookup, side_by_side, union_all
 from aeromart.operators.reconcile import clean_streaks, reconcile_counts, with_clean_streak
-from aeromart.operators.run_log import LoadCounts, RunLog
-from aeromart.operators.star import Relationship, flatten_star
-from aeromart.plans.changes.lake_copy import COPIED_COLUMNS, LAKE_COPY, reload_in_full
-from aeromart.plans.changes.pull import BRONZE_CHANGES, pull_and_land, register_captures
-from aeromart.plans.flights import CODES, LAKE_SYSTEM, calendar
-from aeromart.plans.ingest.staging import STAGING, load_staging
-from aeromart.plans.lake.gold import (
-    GOLD_AIRPORT,
-    GOLD_CARRIER,
-    GOLD_FACT,
-    merge_gold_fact,
-    rebuild_gold_dimensions,
-)
-from aeromart.plans.lake.medallion import load_medallion
-from aeromart.plans.lake.silver import cleanse_flights
-from aeromart.plans.star.dimensions import DIM_AIRPORT, DIM_CARRIER, read_star_inputs
-from aeromart.plans.star.fact import FACT_FLIGHT
+from aeromart.plans.changes.gold_feed import seed_lake
+from aeromart.plans.changes.lake_copy import COPIED_COLUMNS
+from aeromart.plans.changes.pull import register_captures
+from aeromart.plans.changes.recovery import catch_up, read_source
+from aeromart.plans.flights import CLOCKS, CODES, DIMENSION_KEYS, calendar, with_clean_codes
+from aeromart.plans.lake.file_feed import load_new_files
+from aeromart.plans.reporting.stored import GOLD, STAR
+from aeromart.plans.star.fact import FACT_QUARANTINE, forget_flights, with_star_flags
 from aeromart.plans.star.rebuild import Star
-from aeromart.sources.readers import input_path, read_input
+from aeromart.sources.readers import read_input
 from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import TableSpec, Warehouse
 
 CUTOVER_DAYS = 30
-SYSTEMS = ("star", "change_lake", "file_lake")
+# The flight dates for which the source is also delivered as files.
+PARALLEL_RUN = (date(2024, 11, 1), date(2025, 1, 19))
+LAKES = ("change_lake", "file_lake")
+SYSTEMS = ("star", *LAKES)
+
+IDENTITY = ("date_key", *CODES, "dep_clock")
+# ``described`` tells whether a flight has all its dimension members.
+OUTCOME = (
+    "dep_delay", "arr_clock", "arr_delay", "cancelled", "diverted", "distance_miles", "described"
+)
+DRIFT = [f"{lake}_{fault}" for lake in LAKES for fault in ("missing", "surplus", "differing")]
 
 DAILY_RECONCILIATION = TableSpec(
     "daily_reconciliation",
     {
         "flight_date": "date",
-        **{f"{kind}_flights": "bigint" for kind in (*SYSTEMS, "missing", "surplus")},
+        **dict.fromkeys([f"{system}_flights" for system in SYSTEMS], "bigint"),
+        **dict.fromkeys([*DRIFT, "star_rejects", "lake_rejects"], "bigint"),
         "in_parallel_run": "boolean",
         "is_clean": "boolean",
         "clean_days": "int",
@@ -55,15 +58,10 @@ def _every_day_between(daily: DataFrame) -> DataFrame:
     counts = [name for name in daily.columns if name != "date_key"]
     days = calendar(daily.sparkSession).select("date_key", "date_value")
     joined = lookup(days, daily, ["date_key"])
-    spanned = _mark_span(joined, F.col(counts[0]).isNotNull(), "in_span")
-    return spanned.where("in_span").select("date_value", *counts).fillna(0)
-
-
-def _mark_span(days: DataFrame, condition: Column, out: str) -> DataFrame:
-    """Mark the calendar days from the first to the last one that meets the condition."""
-    marked, all_days = F.when(condition, F.col("date_value")), Window.partitionBy()
-    first, last = F.min(marked).over(all_days), F.max(marked).over(all_days)
-    return days.withColumn(out, is_true(F.col("date_value").between(first, last)))
+    counted, all_days = F.when(F.isnotnull(counts[0]), F.col("date_value")), Window.partitionBy()
+    in_span = F.col("date_value").between(F.min(counted).over(all_days), F.max(counted).over(all_days))
+    spanned = joined.withColumn("in_span", in_span).where("in_span")
+    return spanned.select("date_value", *counts).fillna(0)
 
 
 def cutover_clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,66 +74,81 @@ def cutover_clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_streaks(judged, "date_value", "is_clean", CUTOVER_DAYS, totals=["flights"])
 
 
-def _load_star(data_dir: str, folder: str, encoding: str, warehouse: Warehouse) -> None:
-    """The star holds the source as it is now, and the files as the staging loader reads them."""
-    spark = warehouse.spark
-    snapshot, carriers, airports = read_star_inputs(spark, data_dir)
-    changes = read_input(spark, data_dir, "flight_changes")
+def _load_star(data_dir: str, warehouse: Warehouse) -> None:
+    """The star holds the source as it is now. It only inserts, so changed flights leave it first."""
+    snapshot, changes, carriers = read_source(warehouse.spark, data_dir)
     source = apply_changes(snapshot.select(*COPIED_COLUMNS), changes, ["flight_id"])
-    load_staging(folder, warehouse, encoding)
-    # Negated so that they can't collide with the ids that the source hands out.
-    delivered = warehouse.read(STAGING).withColumn("flight_id", -F.col("flight_id"))
-    staging = materialize(source.unionByName(delivered, allowMissingColumns=True), "staging")
-    Star(staging, carriers, airports, warehouse).load()
+    staging = materialize(source.unionByName(snapshot.limit(0), allowMissingColumns=True), "source")
+    forget_flights(changes, warehouse)
+    Star(staging, carriers, read_input(warehouse.spark, data_dir, "airports"), warehouse).load()
 
 
 def _load_change_fed_lake(data_dir: str, warehouse: Warehouse) -> None:
-    """Copy the snapshot, pull every capture's changes onto it, and build gold from the result."""
-    spark = warehouse.spark
-    register_captures(read_input(spark, data_dir, "cdc_watermarks"), warehouse)
-    reload_in_full(input_path(data_dir, "staging_flights"), warehouse)
-    with RunLog(warehouse).run("change_fed_gold", LAKE_SYSTEM) as run:
-        pull_and_land(read_input(spark, data_dir, "flight_changes"), warehouse)
-        copy = warehouse.table(LAKE_COPY)
-        landed = warehouse.read(BRONZE_CHANGES)
-        copied = copy.rewrite(apply_changes(copy.read(), landed, ["flight_id"]))
-        passing, failing = cleanse_flights(copy.read().withColumnRenamed("last_lsn", "start_lsn"))
-        rebuild_gold_dimensions(passing, read_input(spark, data_dir, "carriers"), warehouse, run)
-        run.counts = LoadCounts(copied, merge_gold_fact(passing, warehouse, run), failing.count())
-
-
-def _flights_by_code(warehouse: Warehouse, *specs: TableSpec) -> DataFrame:
-    """A fact's flights under plain codes, limited to those that both systems' rules accept."""
-    fact, carriers, airports = (warehouse.read(spec) for spec in specs)
-    links = [
-        Relationship("carrier_hk", carriers, "carrier_hk", {"carrier_code": "carrier_code"}),
-        Relationship("origin_hk", airports, "airport_hk", {"origin_code": "airport_code"}),
-        Relationship("dest_hk", airports, "airport_hk", {"dest_code": "airport_code"}),
-    ]
-    accepted = fact.where(F.col("cancelled").isin(0, 1)).drop(*CODES)
-    return flatten_star(accepted, links).select("date_key", *CODES, "dep_clock")
-
-
-def reconcile_systems(star: DataFrame, change_lake: DataFrame, file_lake: DataFrame) -> DataFrame:
-    """Day by day, whether the two lakes together hold exactly the star's flights.
-
-    Each side has ``date_key`` and the same identifying columns; repeats count once. Comparing the
-    flights themselves keeps a missing and a surplus one from cancelling out. Only days within the
-    file-fed lake's span, when all three systems ran, count toward the cutover.
+    """Seed gold once from the snapshot, which precedes every change, and pull what is unread."""
+    snapshot, changes, carriers = read_source(warehouse.spark, data_dir)
+    captures = read_input(warehouse.spark, data_dir, "cdc_watermarks").select("source_table")
+    seed_lake(snapshot, carriers, warehouse)
+    register_captures(captures, warehouse)
+    catch_up(snapshot, changes, carriers, warehouse, retention=None)
+
+
+def _stored_flights(warehouse: Warehouse, tables: tuple[TableSpec, ...]) -> DataFrame:
+    """Every row of a fact, under clean codes. An orphan stays, and is not ``described``."""
+    flights, _, carriers, airports = map(warehouse.read, tables)
+    dimensions = [current_rows(carriers).select("carrier_hk", "carrier_code")]
+    dimensions += [airports.select("airport_hk", "airport_code")] * 2
+    for (key, code), members in zip(DIMENSION_KEYS.items(), dimensions, strict=True):
+        named = lookup(flights, members.toDF(key, f"member_{code}"), [key])
+        own_code = code if code in flights.columns else key
+        flights = named.withColumn(code, F.coalesce(f"member_{code}", own_code))
+    described = all_of(F.isnotnull(f"member_{code}") for code in CODES)
+    return with_clean_codes(flights.withColumn("described", described)).select(*IDENTITY, *OUTCOME)
+
+
+def _star_flights(warehouse: Warehouse) -> DataFrame:
+    """The star's fact, and the flights that it holds back for an unlisted carrier."""
+    held = warehouse.read(FACT_QUARANTINE).dropna(subset=["origin_code", "dest_code"])
+    held = with_clean_codes(with_star_flags(held.where(F.col("broken_key") == "carrier")))
+    held = with_clock_time(with_date_key(held, "flight_date"), CLOCKS)
+    held = held.withColumn("described", F.lit(False)).select(*IDENTITY, *OUTCOME)
+    return _stored_flights(warehouse, STAR).union(held)
+
+
+def reconcile_systems(
+    star: DataFrame, change_lake: DataFrame, file_lake: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Day by day, whether each lake on its own holds the star's flights with the star's outcomes.
+
+    Each side has the ``IDENTITY`` and ``OUTCOME`` columns. The star keeps every row of a repeated
+    flight, and a lake's row may equal any of them. What a system turns away by its own rules is
+    counted apart from drift. Only clean days from ``start`` to ``end`` count toward the cutover.
     """
-    sides = dict(zip(SYSTEMS, (star, change_lake, file_lake), strict=True))
-    tagged = union_all([rows.withColumn("side", F.lit(name)) for name, rows in sides.items()])
-    flights = tagged.groupBy(*star.columns).agg(
-        *[F.bool_or(F.col("side") == name).alias(name) for name in sides]
+    lakes_accept = F.col("cancelled").isin(0, 1)
+    rejects = star.groupBy("date_key").agg(
+        F.count_if(~F.col("described")).alias("star_rejects"),
+        F.count_if(~lakes_accept).alias("lake_rejects"),
+    )
+    sides = zip(SYSTEMS, (star.where(lakes_accept), change_lake, file_lake), strict=True)
+    tagged = union_all([rows.withColumn("side", F.lit(name)) for name, rows in sides])
+    outcomes = tagged.groupBy(*IDENTITY, *OUTCOME).agg(
+        *[F.bool_or(F.col("side") == name).alias(name) for name in SYSTEMS]
+    )
+    flights = outcomes.groupBy(*IDENTITY).agg(
+        *[F.bool_or(name).alias(name) for name in SYSTEMS],
+        *[F.bool_or(F.col(lake) & ~F.col("star")).alias(f"{lake}_alone") for lake in LAKES],
     )
-    in_a_lake = F.col("change_lake") | F.col("file_lake")
+    counted = {f"{name}_flights": F.col(name) for name in SYSTEMS}
+    for lake in LAKES:
+        counted |= _drift_conditions(lake)
     daily = flights.groupBy("date_key").agg(
-        *[F.count_if(name).alias(f"{name}_flights") for name in sides],
-        F.count_if(~in_a_lake).alias("missing_flights"),
-        F.count_if(~F.col("star")).alias("surplus_flights"),
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()]
+    )
+    days = _every_day_between(side_by_side([daily, rejects], ["date_key"])).withColumns(
+        {
+            "in_parallel_run": F.col("date_value").between(start, end),
+            "is_clean": all_of(F.col(name) == 0 for name in DRIFT),
+        }
     )
-    days = _mark_span(_every_day_between(daily), F.col("file_lake_flights") > 0, "in_parallel_run")
-    days = days.withColumn("is_clean", F.col("missing_flights") + F.col("surplus_flights") == 0)
     days = days.withColumn("counts", F.col("in_parallel_run") & F.col("is_clean"))
     return (
         with_clean_streak(days, "date_value", "counts")
@@ -145,29 +158,42 @@ def reconcile_systems(star: DataFrame, change_lake: DataFrame, file_lake: DataFr
     )
 
 
+def _drift_conditions(lake: str) -> dict[str, Column]:
+    in_star, in_lake = F.col("star"), F.col(lake)
+    return {
+        f"{lake}_missing": in_star & ~in_lake,
+        f"{lake}_surplus": in_lake & ~in_star,
+        f"{lake}_differing": in_star & F.col(f"{lake}_alone"),
+    }
+
+
+def system_warehouses(warehouse: Warehouse) -> list[Warehouse]:
+    """The subfolders of the star, the change-fed lake and the file-fed lake."""
+    return [replace(warehouse, root=warehouse.path(name)) for name in SYSTEMS]
+
+
 def run_side_by_side(
-    data_dir: str, folder: str, warehouse: Warehouse, encoding: str = "cp1252"
+    data_dir: str,
+    folder: str,
+    warehouse: Warehouse,
+    start: date = PARALLEL_RUN[0],
+    end: date = PARALLEL_RUN[1],
+    encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Load the star, the change-fed lake and the file-fed lake, and reconcile them daily.
+    """Bring the star and both lakes up to date from one source, and reconcile them daily.
 
-    Each gets a subfolder of the warehouse. ``folder`` holds the delivered CSV files.
+    ``folder`` holds that source's flights from ``start`` to ``end`` as CSV files. A further run
+    pulls only new changes and parses only new files.
     """
-    spark = warehouse.spark
-    star, change_lake, file_lake = (
-        replace(warehouse, root=warehouse.path(name)) for name in SYSTEMS
-    )
-    carriers = read_input(spark, data_dir, "carriers")
+    star, change_lake, file_lake = system_warehouses(warehouse)
+    carriers = read_input(warehouse.spark, data_dir, "carriers")
     run_together(
-        spark,
-        partial(_load_star, data_dir, folder, encoding, star),
-        partial(_load_change_fed_lake, data_dir, change_lake),
-        partial(load_medallion, folder, carriers, file_lake, encoding),
-    )
-    gold = (GOLD_FACT, GOLD_CARRIER, GOLD_AIRPORT)
-    days = reconcile_systems(
-        _flights_by_code(star, FACT_FLIGHT, DIM_CARRIER, DIM_AIRPORT),
-        _flights_by_code(change_lake, *gold),
-        _flights_by_code(file_lake, *gold),
+        warehouse.spark,
+        lambda: _load_star(data_dir, star),
+        lambda: _load_change_fed_lake(data_dir, change_lake),
+        lambda: load_new_files(folder, carriers, file_lake, encoding),
     )
+    lakes = [_stored_flights(lake, GOLD) for lake in (change_lake, file_lake)]
+    days = reconcile_systems(_star_flights(star), *lakes, start, end)
     warehouse.table(DAILY_RECONCILIATION).overwrite(days)
     return warehouse.read(DAILY_RECONCILIATION)

@@ -1,6 +1,6 @@
 """Running the rule table, acting on its findings and following them over time."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,8 @@ from aeromart.operators.ordering import in_sequence
 from aeromart.operators.rules import BROKEN, ERROR, WARN, Rule, RuleSet
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.plans.flights import STAR_SYSTEM, hard_rule_failures, passes_hard_rules
-from aeromart.sources import filesystem
-from aeromart.sources.readers import input_path, literal_table, read_input
-from aeromart.sources.schemas import DQ_RULES, STAGING_FLIGHTS
+from aeromart.sources.readers import literal_table, read_input
+from aeromart.sources.schemas import DQ_RESULTS, DQ_RULES, STAGING_FLIGHTS
 from aeromart.sources.warehouse import TableSpec, Warehouse
 
 RULED_TABLES = ("staging_flights", "legacy_flights", "run_log", "carriers")
@@ -36,9 +35,7 @@ STARTER_RULES = (
     ("carrier_code", "lookup", "carrier_code IN (SELECT carrier_code FROM carriers)", ERROR),
 )
 
-RULE_RESULTS = TableSpec(
-    "rule_results", {"run_id": "string", "evaluated_at": "timestamp_ntz", **rules.RESULT_COLUMNS}
-)
+RULE_RESULTS = TableSpec("rule_results", {**DQ_RESULTS, **rules.RESULT_COLUMNS})
 ACCEPTED_FLIGHTS = TableSpec("accepted_flights", {**STAGING_FLIGHTS, **ROUTING})
 DIVERTED_FLIGHTS = TableSpec("quarantined_flights", ACCEPTED_FLIGHTS.columns)
 TRIAGE_QUEUE = TableSpec(
@@ -54,10 +51,8 @@ TRIAGE_QUEUE = TableSpec(
 )
 
 
-def read_rule_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The rule table among a folder's input tables, or the starter rules if it has none."""
-    if filesystem.exists(spark, input_path(folder, "dq_rules")):
-        return read_input(spark, folder, "dq_rules")
+def starter_rules(spark: SparkSession) -> DataFrame:
+    """A first rule table, for a folder of inputs that has none yet."""
     starters = [
         Rule(rule_id, "staging_flights", condition, severity, rule_type, column)
         for rule_id, (column, rule_type, condition, severity) in enumerate(STARTER_RULES, 1)
@@ -68,18 +63,23 @@ def read_rule_table(spark: SparkSession, folder: str) -> DataFrame:
 def record_expectations(
     tables: Mapping[str, DataFrame], rule_table: DataFrame, warehouse: Warehouse, run: Run
 ) -> DataFrame:
-    """Evaluate the active rules, append the results to the result table and return them."""
-    results = rules.run_expectations(tables, rule_table)
-    stamps = {"run_id": F.lit(run.run_id), "evaluated_at": timestamp_literal(run.started_at)}
-    warehouse.table(RULE_RESULTS).append(results.withColumns(stamps))
-    return results
+    """Evaluate the active rules as a logged run, append the results and return them."""
+    stored = warehouse.table(RULE_RESULTS)
+    with RunLog(warehouse).run("rule_check", STAR_SYSTEM, run):
+        results = rules.run_expectations(tables, rule_table)
+        first_id = 1 + (stored.read().agg(F.max("result_id")).first()[0] or 0)
+        stamps = {"run_id": run.run_id, "evaluated_at": run.started_at}
+        entries = [row | stamps | {"result_id": i} for i, row in enumerate(results, first_id)]
+        stored.append(literal_table(warehouse.spark, entries, RULE_RESULTS.columns).coalesce(1))
+        run.counts = LoadCounts(len(results), len(results), 0)
+    return literal_table(warehouse.spark, results, rules.RESULT_COLUMNS)
 
 
 def route_flights(staging: DataFrame, rule_set: RuleSet, warehouse: Warehouse) -> LoadCounts:
     """Replace the accepted and the quarantined flights, and log how many went each way."""
 
-    def write(flagged: DataFrame, sound: Sequence[Rule]) -> LoadCounts:
-        accepted, diverted = rules.route_by_severity(flagged, sound)
+    def write(judged: DataFrame) -> LoadCounts:
+        accepted, diverted = rules.route_by_severity(judged)
         loaded, rejected = run_together(
             warehouse.spark,
             lambda: warehouse.table(ACCEPTED_FLIGHTS).overwrite(accepted),
@@ -88,24 +88,24 @@ def route_flights(staging: DataFrame, rule_set: RuleSet, warehouse: Warehouse) -
         return LoadCounts(loaded + rejected, loaded, rejected)
 
     with RunLog(warehouse).run("severity_routing", STAR_SYSTEM) as run:
-        run.counts = rule_set.evaluate(staging, write)
+        run.counts = rule_set.judge(staging, write)
     return run.counts
 
 
 def fill_triage_queue(staging: DataFrame, rule_set: RuleSet, warehouse: Warehouse, run: Run) -> int:
     """Add a record for each flight and failed rule that isn't in the queue yet."""
 
-    def write(flagged: DataFrame, sound: Sequence[Rule]) -> int:
-        records = rules.quarantine_records(flagged, sound, "flight_id")
+    def write(judged: DataFrame) -> int:
+        records = rules.quarantine_records(judged, rule_set.rules, "flight_id")
         records = records.withColumn("failed_at", timestamp_literal(run.started_at))
         return append_unseen(warehouse.table(TRIAGE_QUEUE), records, ["flight_id", "rule_id"])
 
-    return rule_set.evaluate(staging, write)
+    return rule_set.judge(staging, write)
 
 
 def staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str]) -> RuleSet:
     """The active rules on staging that have one of the severities; they may look up carriers."""
-    active = rules.active_rules(read_rule_table(spark, data_dir), "staging_flights")
+    active = rules.active_rules(read_input(spark, data_dir, "dq_rules"), "staging_flights")
     return RuleSet(
         [rule for rule in active if rule.severity in severities],
         {"carriers": read_input(spark, data_dir, "carriers")},
@@ -115,7 +115,7 @@ def staging_rules(spark: SparkSession, data_dir: str, severities: Collection[str
 def expectation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows fail each active rule; -1 for a rule that can't be evaluated."""
     tables = {name: read_input(spark, data_dir, name) for name in RULED_TABLES}
-    rule_table = read_rule_table(spark, data_dir)
+    rule_table = read_input(spark, data_dir, "dq_rules")
     return record_expectations(tables, rule_table, Warehouse.scratch(spark, "quality"), Run())
 
 
@@ -166,23 +166,22 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failed_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All failed rule results, numbered from the newest, with the rule behind each."""
-    failures = read_input(spark, data_dir, "dq_results").where(~F.col("passed"))
+def failed_results(results: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """The failed results of a result log, numbered from the newest, with the rule behind each."""
+    failures = results.select(*DQ_RESULTS).where(~F.col("passed"))
     newest_first = [F.desc("evaluated_at"), F.desc("result_id")]
     numbered = in_sequence(failures, [], newest_first, running={"recency": F.lit(1)})
-    return lookup(numbered, read_rule_table(spark, data_dir), ["rule_id"]).select(
+    return lookup(numbered, rule_table, ["rule_id"]).select(
         "result_id", "recency", "run_id", "rule_id", "evaluated_at", "failing_rows",
         "target_table", "rule_definition", "severity",
     )
 
 
-def repeated_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of two or more failed evaluations of a rule, and whether it goes on."""
-    results = read_input(spark, data_dir, "dq_results").drop("run_id")
+def failure_streaks(results: DataFrame, shortest: int = 2) -> DataFrame:
+    """Each unbroken run of failed evaluations of a rule, and whether it is ``still_failing``."""
     # Failures belong to the same run exactly if the same number of passes follows them.
     counted = in_sequence(
-        results,
+        results.select(*DQ_RESULTS).drop("run_id"),
         ["rule_id"],
         [F.desc("evaluated_at"), F.desc("result_id")],
         running={"later_passes": F.col("passed").cast("int")},
@@ -199,5 +198,16 @@ def repeated_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("failing_rows").alias("worst_failing_rows"),
         )
     )
-    repeated = runs.where(F.col("failures") > 1)
+    repeated = runs.where(F.col("failures") >= shortest)
     return repeated.withColumn("still_failing", F.col("later_passes") == 0).drop("later_passes")
+
+
+def failed_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All failed rule results, numbered from the newest, with the rule behind each."""
+    results = read_input(spark, data_dir, "dq_results")
+    return failed_results(results, read_input(spark, data_dir, "dq_rules"))
+
+
+def repeated_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken run of two or more failed evaluations of a rule, and whether it goes on."""
+    return failure_streaks(read_input(spark, data_dir, "dq_results"))

@@ -19,9 +19,9 @@ from aeromart.operators.cleanse import normalize_text
 from aeromart.operators.joins import hot_keys, lookup, lookup_violations, with_membership
 from aeromart.operators.star import Relationship
 from aeromart.plans.flights import NATURAL_KEY, calendar, with_clean_codes
-from aeromart.plans.quality.reconciliation import PERIOD, reconcile_months
+from aeromart.plans.quality.reconciliation import reconcile_months
 from aeromart.sources.readers import read_input
-from aeromart.sources.scratch import materialize, materialize_and_measure
+from aeromart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,11 +72,8 @@ def check_invariants(
     ``relationships`` has the roles date, carrier, origin and dest, and ``arrival`` names the fact's
     arrival time.
     """
-    drifting, months = materialize_and_measure(
-        reconcile_months(staging, fact).where(F.col("drift_status") == "DRIFT"),
-        "drifting-months",
-        F.sort_array(F.collect_list(F.array(*PERIOD))),
-    )
+    drifting = reconcile_months(staging, fact).where(F.col("drift_status") == "DRIFT")
+    drifting = materialize(drifting, "drifting-months")
     carriers, airports = relationships["carrier"], relationships["origin"]
     violations = {
         "month_counts": drifting,
@@ -90,8 +87,6 @@ def check_invariants(
     outcomes = sorted(verdicts.collect())
     for name, count, passed in outcomes:
         logger.info("%s: %s", name, "passed" if passed else f"FAILED with {count} violations")
-    if months:
-        logger.info("Drifting months: %s", months)
     return GateReport(verdicts, drifting, [row.check_name for row in outcomes if not row.passed])
 
 

@@ -47,11 +47,15 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tables({name: layer(name) for name in LAYERS} | probes, "item", "row_count")
 
 
+def recent_runs(log: DataFrame, n: int) -> DataFrame:
+    """A run log's ``n`` most recently started runs, with their ``recency`` from 1."""
+    runs = top_rows(log, [F.desc("started_at"), "run_id"], n, "recency")
+    return runs.select("run_id", "recency", *[name for name in RUN_LOG if name != "run_id"])
+
+
 def latest_runs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most recently started runs: the first thing to read after a failed night."""
-    newest_first = [F.desc("started_at"), "run_id"]
-    runs = top_rows(read_input(spark, data_dir, "run_log"), newest_first, n, "recency")
-    return runs.select("run_id", "recency", *[name for name in RUN_LOG if name != "run_id"])
+    return recent_runs(read_input(spark, data_dir, "run_log"), n)
 
 
 def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repairing a fact table that was taken over from the older warehouse."""
+"""Repairing a fact table that was taken over from the older warehouse. Each repair logs its run."""
 
 import logging
 from datetime import date, timedelta
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.dates import in_months, timestamp_literal
 from aeromart.operators.cleanse import require_columns, resolve_columns
 from aeromart.operators.derive import with_date_key
+from aeromart.operators.incremental import delta_for
 from aeromart.operators.joins import hot_keys, lookup
 from aeromart.operators.merge import (
     MERGE_ACTION,
@@ -19,8 +20,8 @@ from aeromart.operators.merge import (
 )
 from aeromart.operators.ordering import dedupe_latest
 from aeromart.operators.reconcile import reconcile_counts
-from aeromart.operators.run_log import Run
-from aeromart.plans.flights import BY_DATE_KEY
+from aeromart.operators.run_log import LoadCounts, Run, RunLog
+from aeromart.plans.flights import BY_DATE_KEY, STAR_SYSTEM
 from aeromart.plans.lake.natural_key_star import DELIVERY_ORDER, window_flights
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import LEGACY_FLIGHTS, LEGACY_VALUES
@@ -34,17 +35,13 @@ RELOAD_WINDOW = (date(2024, 7, 1), date(2024, 7, 31))
 
 LEGACY_FACT = TableSpec("legacy_flights", LEGACY_FLIGHTS, BY_DATE_KEY)
 # The same table with the columns that repairs add. Files written without them read null there, so
-# adding them rewrites nothing. ``merge_action`` is what the latest merge did to a row.
+# adding them rewrites nothing.
 REPAIRED_FACT = TableSpec(
     LEGACY_FACT.name,
-    {
-        **LEGACY_FLIGHTS,
-        "lineage_id": "string",
-        "updated_at": "timestamp_ntz",
-        MERGE_ACTION: "string",
-    },
+    {**LEGACY_FLIGHTS, "lineage_id": "string", "updated_at": "timestamp_ntz"},
     BY_DATE_KEY,
 )
+FACT_IDS = ("fact_flight_id", "flight_id")
 
 
 def _new_fact_rows(flights: DataFrame, run: Run) -> DataFrame:
@@ -67,20 +64,35 @@ def adopt_legacy_fact(legacy: DataFrame, warehouse: Warehouse) -> None:
 def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
     """Append the dated staging rows whose id the fact lacks. Existing rows never change."""
     fact = warehouse.table(REPAIRED_FACT)
-    return fact.append(missing_rows(fact.read(), _staged_fact_rows(staging, run), ["flight_id"]))
+    with RunLog(warehouse).run("fact_backfill", STAR_SYSTEM, run):
+        added = fact.append(missing_rows(fact.read(), _staged_fact_rows(staging, run), ["flight_id"]))
+        read, undated = staging.agg(F.count("*"), F.count_if(F.isnull("flight_date"))).first()
+        run.counts = LoadCounts(read, added, undated)
+    return added
 
 
-def merge_corrections(fact: DataFrame, staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
-    """Store ``fact`` with staging's delays and distances on matching rows, and the rest added.
+def merge_corrections(staging: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Put staging's delays and distances on the matching fact rows, and add the other flights.
 
-    ``fact`` may be the stored table itself. A staging id that occurs twice is refused.
+    The two are first compared on those columns alone, and only partitions that change are rewritten.
+    Returns the ``merge_action`` of the rows that weren't UNCHANGED. A repeated staging id is refused.
     """
-    target = resolve_columns(fact, optional=REPAIRED_FACT.columns)
-    source = _staged_fact_rows(staging, run)
-    merged = merge_upsert(target, source, ["flight_id"], CORRECTED_MEASURES)
-    stamp = {"updated_at": timestamp_literal(run.started_at)}
-    stamped = update_where(merged, F.col(MERGE_ACTION) == "UPDATED", stamp)
-    return warehouse.table(REPAIRED_FACT).rewrite(stamped)
+    fact, source = warehouse.table(REPAIRED_FACT), _staged_fact_rows(staging, run)
+    compared, action = [*FACT_IDS, "date_key", *CORRECTED_MEASURES], F.col(MERGE_ACTION)
+    with RunLog(warehouse).run("fact_corrections", STAR_SYSTEM, run):
+        fact.recover()
+        sides = [rows.select(*compared) for rows in (fact.read(), source)]
+        outcome = merge_upsert(*sides, ["flight_id"], CORRECTED_MEASURES)
+        report = materialize(outcome.where(action != "UNCHANGED"), "merge-report")
+        due = delta_for(fact, report.where(action != "KEPT"))
+        if due.size:
+            news = lookup(source, due.rows.select("flight_id").distinct(), ["flight_id"], "left_semi")
+            news = materialize(news, "corrections")
+            merged = merge_upsert(fact.read(due.partitions), news, ["flight_id"], CORRECTED_MEASURES)
+            stamp = {"updated_at": timestamp_literal(run.started_at)}
+            fact.replace_partitions(update_where(merged, action == "UPDATED", stamp))
+        run.counts = LoadCounts(rows_out=due.size)
+    return report.select(*FACT_IDS, MERGE_ACTION)
 
 
 def reload_drifted_months(staging: DataFrame, warehouse: Warehouse, run: Run) -> list[int]:
@@ -89,31 +101,32 @@ def reload_drifted_months(staging: DataFrame, warehouse: Warehouse, run: Run) ->
     Drift is judged from the stored rows each time, so a restart repairs whatever is still wrong.
     """
     fact, staged = warehouse.table(REPAIRED_FACT), _staged_fact_rows(staging, run)
-    fact.recover()
     month = F.expr(BY_DATE_KEY.partitions["month_key"]).alias("month_key")
-    counts = reconcile_counts(staged.select(month), fact.read().select(month), ["month_key"])
-    drifted = sorted(row.month_key for row in counts.where(F.col("row_variance") != 0).collect())
-    if drifted:
-        reloaded = staging.where(in_months("flight_date", drifted))
-        fact.replace_partitions(_staged_fact_rows(reloaded, run), drifted)
-        logger.info("Reloaded months: %s", drifted)
+    with RunLog(warehouse).run("drifted_month_reload", STAR_SYSTEM, run):
+        fact.recover()
+        counts = reconcile_counts(staged.select(month), fact.read().select(month), ["month_key"])
+        drifted = sorted(row[0] for row in counts.where(F.col("row_variance") != 0).collect())
+        reloaded = _staged_fact_rows(staging.where(in_months("flight_date", drifted)), run)
+        run.counts = LoadCounts(rows_out=fact.replace_partitions(reloaded, drifted))
+    logger.info("Reloaded %d months.", len(drifted))
     return drifted
 
 
 def remove_double_loads(warehouse: Warehouse) -> None:
     """Keep only the last fact row of each staging id, rewriting only months that lose a row."""
-    fact = warehouse.table(REPAIRED_FACT)
-    stored = fact.read()
-    doubled = (
-        stored.groupBy("flight_id")
-        .agg(F.count("*").alias("copies"), F.max("fact_flight_id").alias("last_id"))
-        .where(F.col("copies") > 1)
-    )
-    doubled, hot = materialize(doubled, "double-loads"), hot_keys(stored, ["flight_id"])
+    fact, key = warehouse.table(REPAIRED_FACT), ["flight_id"]
     is_surplus = F.col("fact_flight_id") < F.col("last_id")
-    months = fact.partitions_of(lookup(stored, doubled, ["flight_id"], hot=hot).where(is_surplus))
-    kept = delete_where(lookup(fact.read(months), doubled, ["flight_id"], hot=hot), is_surplus)
-    fact.replace_partitions(kept, months)
+    with RunLog(warehouse).run("double_load_removal", STAR_SYSTEM) as run:
+        stored = fact.read()
+        doubled = (
+            stored.groupBy(*key)
+            .agg(F.count("*").alias("copies"), F.max("fact_flight_id").alias("last_id"))
+            .where(F.col("copies") > 1)
+        )
+        doubled, hot = materialize(doubled, "double-loads"), hot_keys(stored, key)
+        months = fact.partitions_of(lookup(stored, doubled, key, hot=hot).where(is_surplus))
+        kept = delete_where(lookup(fact.read(months), doubled, key, hot=hot), is_surplus)
+        run.counts = LoadCounts(rows_out=fact.replace_partitions(kept, months))
 
 
 def window_keys(start: date, end: date) -> tuple[int, int]:
@@ -146,14 +159,16 @@ def reload_date_window(
     flights = window_flights(raw, start, end)
     flights = flights.select("lineage_id", "date_key", *LEGACY_VALUES, *DELIVERY_ORDER)
     latest = dedupe_latest(flights, ["lineage_id"], list(DELIVERY_ORDER))
-    rows = materialize(_new_fact_rows(latest, run), "window")
-    months, in_window, deleted = fact.partitions_of(rows), F.lit(True), F.lit(False)
-    if start and end:
-        first, last = window_keys(start, end)
-        months |= {month for month in fact.partitions() if first // 100 <= month <= last // 100}
-        in_window = deleted = F.col("date_key").between(first, last)
-    kept = delete_where(fact.read(months), deleted)
-    fact.replace_partitions(merge_upsert(kept, rows, ["lineage_id"], list(LEGACY_VALUES)), months)
+    with RunLog(warehouse).run("date_window_reload", STAR_SYSTEM, run):
+        rows, reloaded, months = delta_for(fact, _new_fact_rows(latest, run))
+        in_window, deleted = F.lit(True), F.lit(False)
+        if start and end:
+            first, last = window_keys(start, end)
+            months |= {month for month in fact.partitions() if first // 100 <= month <= last // 100}
+            in_window = deleted = F.col("date_key").between(first, last)
+        kept = delete_where(fact.read(months), deleted)
+        merged = merge_upsert(kept, rows, ["lineage_id"], list(LEGACY_VALUES))
+        run.counts = LoadCounts(reloaded, fact.replace_partitions(merged, months))
 
     counts = fact.read().agg(
         F.count_if(in_window).alias("in_window"),
@@ -180,11 +195,11 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older warehouse's fact with staging merged in, and what the merge did to each row."""
-    warehouse = Warehouse.scratch(spark, "repair")
-    legacy = read_input(spark, data_dir, "legacy_flights")
-    merge_corrections(legacy, read_input(spark, data_dir, "staging_flights"), warehouse, Run())
-    fact = warehouse.read(REPAIRED_FACT)
-    return fact.select("fact_flight_id", "flight_id", "date_key", *LEGACY_VALUES, MERGE_ACTION)
+    warehouse = _warehouse_to_repair(spark, data_dir)
+    report = merge_corrections(read_input(spark, data_dir, "staging_flights"), warehouse, Run())
+    fact = lookup(warehouse.read(REPAIRED_FACT), report, FACT_IDS, nulls_match=True)
+    fact = fact.fillna("UNCHANGED", [MERGE_ACTION])
+    return fact.select(*FACT_IDS, "date_key", *LEGACY_VALUES, MERGE_ACTION)
 
 
 def drifted_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:

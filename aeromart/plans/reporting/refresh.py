@@ -1,6 +1,7 @@
 """Refreshing what reports read: the model's own tables and the monthly carrier summary."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def refresh_model(source: FlightModel, warehouse: Warehouse, month: date | None
 def stored_model(warehouse: Warehouse) -> FlightModel:
     """The model over its imported tables."""
     specs = (MODEL_FLIGHTS, MODEL_DATES, MODEL_CARRIERS, MODEL_AIRPORTS)
-    return FlightModel(*[warehouse.read(spec) for spec in specs])
+    read_days = partial(warehouse.table(MODEL_FLIGHTS).read_days, "flight_date")
+    return FlightModel(*[warehouse.read(spec) for spec in specs], read_days)
 
 
 def semantic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH statements AS (
-  SELECT NULL::BIGINT AS update_id, carrier_code, carrier_name, carrier_type, country,
-    TIMESTAMP '2020-01-01' AS effective_at
-  FROM carriers
+  SELECT NULL::BIGINT AS update_id, upper(trim(c.carrier_code, ' ')) AS carrier_code,
+    carrier_name, carrier_type, country, TIMESTAMP '2020-01-01' AS effective_at
+  FROM carriers c
+  QUALIFY c.carrier_code = min(c.carrier_code) OVER (PARTITION BY upper(trim(c.carrier_code, ' ')))
   UNION ALL
   SELECT update_id, upper(trim(carrier_code, ' ')), carrier_name, carrier_type, country,
     effective_at

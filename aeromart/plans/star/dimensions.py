@@ -31,6 +31,7 @@ DIM_DATE = TableSpec("dim_date", {**CALENDAR_COLUMNS, **AUDIT_COLUMNS})
 DIM_CARRIER = TableSpec(
     "dim_carrier",
     {"carrier_hk": "string", **CARRIERS, **VALIDITY, "record_hash": "string", **AUDIT_COLUMNS},
+    SINGLE_PARTITION,
 )
 DIM_AIRPORT = TableSpec(
     "dim_airport",
@@ -50,9 +51,9 @@ def first_carrier_versions(carriers: DataFrame, encoding: str) -> DataFrame:
     return scd2_initial(with_record_hash(keyed, list(CARRIERS), encoding), CARRIER_LIST_DATE)
 
 
-def load_dates(warehouse: Warehouse, run: Run) -> None:
+def load_dates(warehouse: Warehouse, run: Run, spec: TableSpec = DIM_DATE) -> None:
     """Fill the date dimension if it is empty."""
-    table = warehouse.table(DIM_DATE)
+    table = warehouse.table(spec)
     if table.read().isEmpty():
         table.overwrite(run.stamp(calendar(warehouse.spark), "calendar"))
 
@@ -63,8 +64,10 @@ def load_carriers(carriers: DataFrame, warehouse: Warehouse, run: Run) -> None:
     append_unseen(warehouse.table(DIM_CARRIER), members, ["carrier_hk"])
 
 
-def load_airports(staging: DataFrame, airports: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """Add the flown airports that the dimension lacks, and bring the hub flags up to date."""
+def load_airports(
+    staging: DataFrame, airports: DataFrame | None, warehouse: Warehouse, run: Run
+) -> None:
+    """Add the flown airports that the dimension lacks. Given a list, update the hub flags too."""
     table = warehouse.table(DIM_AIRPORT)
 
     def complete(flown: DataFrame) -> DataFrame:
@@ -72,22 +75,29 @@ def load_airports(staging: DataFrame, airports: DataFrame, warehouse: Warehouse,
         return run.stamp(fill_defaults(keyed, {"is_hub": False}), "staging_flights")
 
     members = extend_dimension(table.read(), staging, AIRPORT_ROLES, "airport_code", complete)
-    hubs = airports.where("hub_listed")
-    members = with_membership(members, "airport_code", hubs, "airport_code", "hub_listed")
-    marks = {"is_hub": F.col("hub_listed"), "updated_at": timestamp_literal(run.started_at)}
-    table.rewrite(update_where(members, F.col("is_hub") != F.col("hub_listed"), marks))
+    if airports is not None:
+        hubs = airports.where("hub_listed")
+        members = with_membership(members, "airport_code", hubs, "airport_code", "hub_listed")
+        marks = {"is_hub": F.col("hub_listed"), "updated_at": timestamp_literal(run.started_at)}
+        members = update_where(members, F.col("is_hub") != F.col("hub_listed"), marks)
+    table.rewrite(members)
 
 
-def enrich_airports(airports: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """Overwrite the members' names, places and coordinates with what the airport list knows."""
-    table = warehouse.table(DIM_AIRPORT)
-    table.rewrite(
-        scd1_apply(table.read(), airports, "airport_code", AIRPORT_ATTRIBUTES, run.started_at)
-    )
+def enrich_airports(
+    airports: DataFrame, warehouse: Warehouse, run: Run, spec: TableSpec = DIM_AIRPORT
+) -> None:
+    """Overwrite the members' names, places, coordinates and hub flags from the airport list."""
+    table, listed = warehouse.table(spec), airports.withColumnRenamed("hub_listed", "is_hub")
+    attributes = [*AIRPORT_ATTRIBUTES, "is_hub"]
+    table.rewrite(scd1_apply(table.read(), listed, "airport_code", attributes, run.started_at))
 
 
 def load_dimensions(
-    staging: DataFrame, carriers: DataFrame, airports: DataFrame, warehouse: Warehouse, run: Run
+    staging: DataFrame,
+    carriers: DataFrame,
+    airports: DataFrame | None,
+    warehouse: Warehouse,
+    run: Run,
 ) -> None:
     """Load all three dimensions. Loading twice equals loading once."""
     run_together(

@@ -1,17 +1,20 @@
 """The star's flight fact, and the flat view of it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.concurrency import run_together
 from aeromart.functions.columns import all_of, is_true
+from aeromart.functions.dates import key_date
 from aeromart.functions.hashing import UTF16
 from aeromart.functions.text import clean_code
 from aeromart.operators.checks import split_quarantine
 from aeromart.operators.cleanse import fill_defaults
 from aeromart.operators.derive import AUDIT_COLUMNS, flag_on_time, with_clock_time
 from aeromart.operators.incremental import append_unseen
-from aeromart.operators.joins import with_membership
+from aeromart.operators.joins import lookup, with_membership
 from aeromart.operators.run_log import LoadCounts, Run
 from aeromart.operators.star import Relationship, build_fact, flatten_star
 from aeromart.plans.flights import (
@@ -28,7 +31,7 @@ from aeromart.plans.flights import (
 from aeromart.plans.star.dimensions import read_star_inputs
 from aeromart.sources.readers import read_input
 from aeromart.sources.schemas import STAGING_FLIGHTS
-from aeromart.sources.warehouse import TableSpec, Warehouse
+from aeromart.sources.warehouse import SINGLE_PARTITION, TableSpec, Warehouse
 
 # The staging id is part of the key, so a flight that was staged twice is loaded twice.
 STAR_KEY_PARTS = ("flight_id", "date_key", *CODES, "dep_time")
@@ -54,7 +57,9 @@ FACT_FLIGHT = TableSpec(
     generate=with_star_keys,
 )
 FACT_QUARANTINE = TableSpec(
-    "fact_quarantine", {**STAGING_FLIGHTS, "broken_key": "string", "run_id": "string"}
+    "fact_quarantine",
+    {**STAGING_FLIGHTS, "broken_key": "string", "run_id": "string"},
+    SINGLE_PARTITION,
 )
 
 
@@ -75,6 +80,14 @@ def split_loadable(staging: DataFrame, carriers: DataFrame) -> tuple[DataFrame,
     return loadable.drop("_listed"), broken.withColumn("broken_key", role).drop("_listed")
 
 
+def insert_flights(
+    flights: DataFrame, warehouse: Warehouse, run: Run, spec: TableSpec = FACT_FLIGHT
+) -> int:
+    """Append the flights that the fact lacks, and return their number."""
+    rows = with_star_keys(run.stamp(with_star_flags(flights), "staging_flights"))
+    return append_unseen(warehouse.table(spec), rows, ["flight_hk"])
+
+
 def load_fact(
     staging: DataFrame, carriers: DataFrame, warehouse: Warehouse, run: Run
 ) -> LoadCounts:
@@ -84,17 +97,38 @@ def load_fact(
     counts of written and rejected rows are those that this run added.
     """
     loadable, broken = split_loadable(staging, carriers)
-    rows = with_star_keys(run.stamp(with_star_flags(loadable), "staging_flights"))
     held = broken.withColumn("run_id", F.lit(run.run_id))
     counts = run_together(
         warehouse.spark,
         staging.count,
-        lambda: append_unseen(warehouse.table(FACT_FLIGHT), rows, ["flight_hk"]),
+        lambda: insert_flights(loadable, warehouse, run),
         lambda: append_unseen(warehouse.table(FACT_QUARANTINE), held, ["flight_id"]),
     )
     return LoadCounts(*counts)
 
 
+def load_quarantined(carriers: DataFrame, warehouse: Warehouse, run: Run) -> LoadCounts:
+    """Move the quarantined flights whose carrier has become known into the fact."""
+    quarantine = warehouse.table(FACT_QUARANTINE)
+    held = quarantine.read()
+    loadable, broken = split_loadable(held, carriers)
+    return LoadCounts(
+        held.count(), insert_flights(loadable, warehouse, run), quarantine.rewrite(broken)
+    )
+
+
+def forget_flights(flights: DataFrame, warehouse: Warehouse) -> None:
+    """Take these ``flight_id`` values out of the star, so that they can be loaded anew."""
+    ids = flights.select("flight_id").distinct()
+    for spec in (replace(FACT_FLIGHT, generate=None), FACT_QUARANTINE):
+        table = warehouse.table(spec)
+        dates = {} if "flight_date" in spec.columns else {"flight_date": key_date("date_key")}
+        found = lookup(table.read().withColumns(dates), ids, ["flight_id"], "left_semi")
+        if touched := table.partitions_of(found):
+            kept = lookup(table.read(touched).withColumns(dates), ids, ["flight_id"], "left_anti")
+            table.replace_partitions(kept, touched)
+
+
 def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's fact after loading all of staging."""
     warehouse = Warehouse.scratch(spark, "star")

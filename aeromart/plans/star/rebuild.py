@@ -53,7 +53,8 @@ class Star:
         """Load the dimensions and then the fact, as one logged run that stops at any failure."""
         with RunLog(self.warehouse).run("star_load", STAR_SYSTEM) as run:
             load_dimensions(self.staging, self.carriers, self.airports, self.warehouse, run)
-            run.counts = load_fact(self.staging, self.carriers, self.warehouse, run)
+            known = current_rows(self.warehouse.read(DIM_CARRIER))
+            run.counts = load_fact(self.staging, known, self.warehouse, run)
         return run.counts
 
     def verify(self) -> GateReport:

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Shuffles on a cluster start this wide, and adaptive execution coalesces the small ones.
+CLUSTER_SHUFFLE_WIDTH = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "8192")
 
 
 def build_session(
@@ -32,7 +34,12 @@ def build_session(
     builder = SparkSession.builder.appName("aeromart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    widths = (CLUSTER_SHUFFLE_WIDTH[0], "spark.sql.shuffle.partitions")
+    is_chosen = any(spark.conf.get(setting, None) for setting in widths)
+    if not is_chosen and not spark.sparkContext.master.startswith("local"):
+        spark.conf.set(*CLUSTER_SHUFFLE_WIDTH)
+    return spark
 
 
 @contextmanager

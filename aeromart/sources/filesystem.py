@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can read."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,30 @@ def matching(spark: SparkSession, pattern: str) -> dict[str, str]:
     return {match.rpartition("/")[2]: match for match in found}
 
 
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files, and not the folders, that match the glob."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that doesn't exist yet, where it appears only when complete."""
+    unfinished = f"{target}.unfinished"
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, source),
+        *_resolve(spark, unfinished),
+        False,
+        spark._jsc.hadoopConfiguration(),
+    )
+    move(spark, unfinished, target)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that doesn't exist yet."""
     file_system, path = _resolve(spark, target)

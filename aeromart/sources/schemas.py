@@ -158,8 +158,21 @@ RUN_LOG = {
     "source_file": "string",
 }
 
+MEASURE_REQUESTS = {
+    "request_id": "bigint",
+    "security_role": "string",
+    "airport_role": "string",
+    "grain": "string",
+    "first_day": "date",
+    "last_day": "date",
+    "group_by": "array<string>",
+    "slicers": "array<struct<attribute:string,value:string>>",
+    "measures": "array<string>",
+}
+
 INPUT_TABLES = {
     "flight_csv_lines": FLIGHT_CSV_LINES,
+    "cutover_csv_lines": FLIGHT_CSV_LINES,
     "raw_flights": RAW_FLIGHTS,
     "staging_flights": STAGING_FLIGHTS,
     "legacy_flights": LEGACY_FLIGHTS,
@@ -171,4 +184,5 @@ INPUT_TABLES = {
     "dq_rules": DQ_RULES,
     "dq_results": DQ_RESULTS,
     "run_log": RUN_LOG,
+    "measure_requests": MEASURE_REQUESTS,
 }

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.dates import date_key
 from aeromart.sources import filesystem
 from aeromart.sources.readers import literal_table
 from aeromart.sources.schemas import Schema, ddl
@@ -83,17 +85,17 @@ class Table:
 
         A missing table has no rows, and a column that older files lack reads as null there.
         """
-        if partitions is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            stored = self.partitions().intersection(partitions)
-            folders = [partition_path(self.path, self._partition_column(), p) for p in stored]
-        if not folders:
-            return self._no_rows().select(*self.spec.columns)
-        reader = self.spark.read.schema(ddl(self._stored_columns()))
-        if partitions is not None:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.spec.columns)
+        return self._scan(partitions).select(*self.spec.columns)
+
+    def read_days(self, day: str, first: date, last: date) -> DataFrame:
+        """The partitions that can hold these days, by a filter on the partition column.
+
+        The layout must follow the date column ``day``, or its ``date_key``.
+        """
+        ends = literal_table(self.spark, [{day: first}, {day: last}], {day: "date"})
+        ends = ends.withColumn("date_key", date_key(day)).select(self.partition_value())
+        within = F.col(self._partition_column()).between(*[row[0] for row in ends.collect()])
+        return self._scan(None).where(within).select(*self.spec.columns)
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the table with rows that don't come from it."""
@@ -138,8 +140,24 @@ class Table:
 
     def partitions_of(self, df: DataFrame) -> set[Partition]:
         """The partitions that the rows of ``df`` belong in: one value per folder."""
-        values = df.selectExpr(self._partitions[self._partition_column()]).distinct()
-        return {row[0] for row in values.collect()}
+        return {row[0] for row in df.select(self.partition_value()).distinct().collect()}
+
+    def partition_value(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.expr(self._partitions[self._partition_column()])
+
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            stored = self.partitions().intersection(partitions)
+            folders = [partition_path(self.path, self._partition_column(), p) for p in stored]
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.schema(ddl(self._stored_columns()))
+        if partitions is not None:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders)
 
     def _partition_column(self) -> str:
         if len(self._partitions) != 1:

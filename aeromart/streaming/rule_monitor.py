@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.operators.joins import union_all
 from aeromart.operators.rules import BROKEN, Rule, RuleSet, active_rules, failure_counts
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
 from aeromart.streaming.runner import start
 
@@ -36,7 +38,8 @@ def _daily_counts(flagged: DataFrame, sound: Sequence[Rule], rules: Sequence[Rul
         )
         for rule in rules
     ]
-    return days.select("load_day", "rows_checked", F.inline(F.array(*results)))
+    counts = days.select("load_day", "rows_checked", F.inline(F.array(*results)))
+    return materialize(counts, "rule-counts")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -55,16 +58,11 @@ def monitor_batch(rule_set: RuleSet, warehouse: Warehouse, batch: DataFrame, bat
     """Count one batch's failures per load day and rule, and store the new totals."""
     table = warehouse.table(RULE_MONITOR)
     earlier = table.read([(batch_no - 1) % 2]).where(F.col("batch_no") == batch_no - 1)
-
-    def store(flagged: DataFrame, sound: Sequence[Rule]) -> None:
-        counts = _daily_counts(flagged, sound, rule_set.rules)
-        totals = _add_up(counts.union(earlier.select(*counts.columns)))
-        table.replace_partitions(totals.withColumn("batch_no", F.lit(batch_no)))
-
-    if rule_set.rules:
-        rule_set.evaluate(batch, store)
-    else:
-        table.replace_partitions(earlier.withColumn("batch_no", F.lit(batch_no)))
+    counts = [
+        page.evaluate(batch, partial(_daily_counts, rules=page.rules)) for page in rule_set.pages
+    ]
+    totals = _add_up(union_all([earlier.drop("passed", "batch_no"), *counts]))
+    table.replace_partitions(totals.withColumn("batch_no", F.lit(batch_no)))
 
 
 def read_rule_totals(warehouse: Warehouse) -> DataFrame:

@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from aeromart.sources.csv_files import split_headers, unhide, watch_lines
 from aeromart.sources.schemas import Schema, ddl
 from aeromart.sources.scratch import cached
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "365000d"
+# A backlog is worked off in batches of this size, because a batch may be cached.
+BYTES_PER_BATCH = 32 << 30
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -17,7 +20,9 @@ ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file of a folder once, however old its modification time."""
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def read_parquet_stream(
@@ -37,6 +42,30 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def watch_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    encoding: str,
+    load: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand ``load`` the lines below the headers of each batch of new files, and its number.
+
+    A file whose name starts with ``_`` or ``.`` is noticed at the start and after each batch.
+    """
+    aliases = f"{checkpoint}-aliases"
+
+    def load_body(lines: DataFrame, batch_no: int) -> None:
+        load(split_headers(lines)[1], batch_no)
+        unhide(spark, folder, aliases)
+
+    unhide(spark, folder, aliases)
+    lines = watch_lines(file_watcher(spark, files_per_batch), folder, aliases, encoding)
+    return start(lines.writeStream.foreachBatch(load_body), checkpoint, interval)
+
+
 def state_settings(spark: SparkSession, partitions: int | None, on_disk: bool) -> dict[str, str]:
     """Settings under which to start a stateful query; its checkpoint then keeps them for good.
 

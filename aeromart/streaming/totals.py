@@ -1,5 +1,7 @@
 """Running totals that Spark keeps as checkpointed state and stores after every batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,8 @@ from aeromart.operators.changes import (
     UPDATE_BEFORE,
     is_operation,
 )
-from aeromart.operators.measures import summarize, total
+from aeromart.operators.joins import lookup
+from aeromart.operators.measures import combine, partial_sums, summarize, total
 from aeromart.plans.flights import with_clean_codes
 from aeromart.plans.reporting.measures import (
     CANCELLED,
@@ -59,11 +62,15 @@ MONTHLY_DELTAS = TableSpec(
 
 
 def _keep_stored(
-    totals: DataFrame, spec: TableSpec, warehouse: Warehouse, interval: str | None
+    totals: DataFrame,
+    spec: TableSpec,
+    warehouse: Warehouse,
+    interval: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> StreamingQuery:
     """The totals grow with the calendar and not with the stream, so each batch stores them all."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _batch_no: warehouse.table(spec).rewrite(batch)
+        lambda batch, _batch_no: warehouse.table(spec).rewrite(finish(batch))
     )
     return start(writer, warehouse.checkpoint(spec.name), interval)
 
@@ -75,13 +82,19 @@ def stream_punctuality(
     interval: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep daily punctuality by carrier type current; a late flight counts on its own day."""
-    types = carriers.select("carrier_code", "carrier_type")
-    typed = with_clean_codes(flights).join(types, "carrier_code", "left")
-    totals = with_on_time_kpi(summarize(typed, ["flight_date", "carrier_type"], DAILY_MEASURES))
+    """Keep daily punctuality by carrier type current; a late flight counts on its own day.
+
+    Flights are summed by carrier before they meet the list, so a large carrier is no hot join key.
+    """
+    sums = partial_sums(with_clean_codes(flights), ["flight_date", "carrier_code"], DAILY_MEASURES)
+
+    def by_type(batch: DataFrame) -> DataFrame:
+        typed = lookup(batch, carriers.select("carrier_code", "carrier_type"), ["carrier_code"])
+        return with_on_time_kpi(combine(typed, ["flight_date", "carrier_type"], DAILY_MEASURES))
+
     spark = flights.sparkSession
     with session_settings(spark, state_settings(spark, state_partitions, on_disk=False)):
-        return _keep_stored(totals, DAILY_PUNCTUALITY, warehouse, interval)
+        return _keep_stored(sums, DAILY_PUNCTUALITY, warehouse, interval, by_type)
 
 
 def stream_deltas(

@@ -12,7 +12,7 @@ from aeromart.operators.cleanse import resolve_columns
 from aeromart.operators.incremental import upsert_latest
 from aeromart.operators.merge import delete_where
 from aeromart.plans.changes.lake_copy import COPIED_COLUMNS
-from aeromart.plans.flights import BY_FLIGHT_DATE
+from aeromart.plans.flights import BY_ID_RANGE
 from aeromart.plans.lake.silver import LIVE_SILVER, merge_silver
 from aeromart.sources import filesystem
 from aeromart.sources.schemas import FLIGHT_CHANGES, pick
@@ -21,7 +21,7 @@ from aeromart.streaming.runner import for_each_batch, start
 
 # Deletes stay in the table as markers, so that an older change can't revive a flight.
 REPLICA = TableSpec(
-    "flight_replica", {**COPIED_COLUMNS, **pick(FLIGHT_CHANGES, POSITION)}, BY_FLIGHT_DATE
+    "flight_replica", {**COPIED_COLUMNS, **pick(FLIGHT_CHANGES, POSITION)}, BY_ID_RANGE
 )
 
 
@@ -41,11 +41,10 @@ def read_replica(warehouse: Warehouse) -> DataFrame:
 def stream_apply_changes(
     changes: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of changes to the replica, rewriting only the months a batch touches."""
+    """Apply a stream of changes to the replica, touching only the id ranges of each batch."""
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
-        replica = warehouse.table(REPLICA)
-        upsert_latest(replica, effective_changes(batch), ["flight_id"], POSITION, keys_move=True)
+        upsert_latest(warehouse.table(REPLICA), effective_changes(batch), ["flight_id"], POSITION)
 
     return start(for_each_batch(changes, merge), warehouse.checkpoint(REPLICA.name), interval)
 

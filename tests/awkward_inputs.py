@@ -95,6 +95,8 @@ def awkward_tables(seed):
         ],
         **_dimensions(rng),
         **_logs(rng),
+        "cutover_csv_lines": _csv_lines(rng),
+        "measure_requests": _requests(rng),
     }
 
 
@@ -133,7 +135,7 @@ def _raw(rng):
 
 
 def _csv_lines(rng):
-    names = ["a.csv", "b 1+%41.csv", "c.csv", "d.csv", "e.csv", "f.csv", "old/a.csv", "notes.txt"]
+    names = ["a.csv", "b 1+%41.csv", "_c.csv", ".d.csv", "e.csv", "[f].csv", "old/a.csv", "n.txt"]
     rows = []
     for name, header in zip(names, [*HEADERS, CSV_HEADER, CSV_HEADER], strict=True):
         lines = [header]
@@ -142,7 +144,32 @@ def _csv_lines(rng):
             line = csv_text(fields, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
             lines.append(rng.choice([line] * 12 + ["", ",", lines[-1], header]))
         rows += [{"file_name": name, "line_no": i, "line_text": t} for i, t in enumerate(lines, 1)]
-    return [*rows, {"file_name": "header_only.csv", "line_no": 1, "line_text": CSV_HEADER}]
+    short_files = {
+        "header_only.csv": [CSV_HEADER],
+        "blank_start.csv": ["", rows[1]["line_text"], "  ", "\t", rows[2]["line_text"]],
+        "readme.txt": ["Ω is outside code page 1252"],
+    }
+    for name, lines in short_files.items():
+        rows += [{"file_name": name, "line_no": i, "line_text": t} for i, t in enumerate(lines, 1)]
+    return rows
+
+
+def _requests(rng):
+    slicers = [("state_code", "NY"), ("state_code", None), ("carrier_type", "Major")]
+    return [
+        {
+            "request_id": i,
+            "security_role": rng.choice(["analyst"] * 5 + ["east_coast"] * 3 + ["guest"]),
+            "airport_role": rng.choice(["origin", "dest"]),
+            "grain": rng.choice(["year", "quarter", "month", "day", "total"]),
+            "first_day": rng.choice([date(1, 1, 1), date(2024, 2, 29), date(2024, 7, 1)]),
+            "last_day": rng.choice([date(2024, 6, 30), date(2024, 8, 6), date(9999, 12, 31)]),
+            "group_by": rng.sample(["carrier_type", "state_code"], rng.randint(0, 2)),
+            "slicers": rng.sample(slicers, rng.randint(0, 3)),
+            "measures": ["flights", "yoy_change", "mom_change", "flights"],
+        }
+        for i in range(16)
+    ]
 
 
 def _changes(rng):

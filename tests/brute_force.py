@@ -1,10 +1,16 @@
 """Plain single-machine versions of what one SQL statement cannot state."""
 
-from collections import defaultdict
+import hashlib
+from collections import Counter, defaultdict
+from datetime import date
+from itertools import takewhile
 
 import duckdb
 import numpy as np
+import pandas as pd
 
+from aeromart.plans.reporting.model import SECURITY_ROLES
+from aeromart.plans.reporting.request_table import MEASURE_NAMES
 from tests.support import duckdb_over
 
 
@@ -72,3 +78,125 @@ def rule_outcomes(data_dir):
             yield rule, connection.sql(query).fetchall()
         except duckdb.Error:
             yield rule, None
+
+
+def gated_fact(data_dir):
+    """The rows of a fact loaded through the stored rules, with corrected flights released."""
+    rules = [
+        rule
+        for rule, rows in rule_outcomes(data_dir)
+        if rows is not None and rule["target_table"] == "staging_flights"
+    ]
+
+    def failed(severity):
+        own = [rule for rule in rules if rule["severity"] == severity]
+        cases = [", CASE WHEN NOT ({rule_definition}) THEN {rule_id} END".format(**r) for r in own]
+        return f"concat_ws(',', NULL{''.join(cases)})"
+
+    judged = f"""*, {failed("WARN")} AS warn_rules, {failed("ERROR")} <> ''
+        OR flight_date || carrier_code || origin_code || dest_code IS NULL AS held"""
+    sql = f"""
+        WITH staged AS (SELECT {judged}, false AS released FROM staging_flights), last AS (
+          FROM flight_changes
+          WHERE op_code IN (1, 2, 4) AND flight_id IN (SELECT flight_id FROM staged WHERE held)
+          QUALIFY row_number() OVER (
+            PARTITION BY flight_id ORDER BY start_lsn DESC, seq_val DESC, op_code DESC) = 1
+        ), retested AS (SELECT {judged}, true AS released FROM last WHERE op_code <> 1)
+        SELECT flight_id, strftime(flight_date, '%Y%m%d')::INT AS date_key,
+          concat_ws('|', flight_id, date_key, carrier_code, origin_code, dest_code, dep_time),
+          dep_delay, arr_delay, distance_miles, warn_rules, released
+        FROM (FROM staged UNION ALL BY NAME FROM retested) WHERE NOT held
+    """
+    for flight_id, date_key, key, *rest in duckdb_over(data_dir).sql(sql).fetchall():
+        yield flight_id, hashlib.sha256(key.encode("utf-16-le")).hexdigest(), date_key, *rest
+
+
+def on_call_page(data_dir):
+    """The page after one more night: five runs, and the staging rules that fail."""
+    connection = duckdb_over(data_dir)
+
+    def fetch(sql):
+        return connection.sql(sql).fetchall()
+
+    outcomes = [pair for pair in rule_outcomes(data_dir) if pair[0]["target_table"] == "staging_flights"]
+    tonight = {
+        "rule_check": outcomes,
+        "fact_backfill": fetch(
+            "FROM staging_flights ANTI JOIN legacy_flights USING (flight_id) "
+            "WHERE flight_date IS NOT NULL"
+        ),
+        "change_pull": fetch(
+            "SELECT DISTINCT * FROM flight_changes JOIN cdc_watermarks USING (source_table) "
+            "WHERE op_code IN (1, 2, 4) AND (last_lsn <= start_lsn) IS NOT FALSE"
+        ),
+    }
+    runs = [(job, "SUCCESS", len(rows)) for job, rows in tonight.items()] + fetch(
+        "SELECT job_name, run_status, rows_out FROM run_log ORDER BY started_at DESC, run_id LIMIT 2"
+    )
+    yield from (("run", number, *run, None, None) for number, run in enumerate(runs, 1))
+    for rule, rows in outcomes:
+        earlier = fetch(
+            f"SELECT passed FROM dq_results WHERE rule_id = {rule['rule_id']} "
+            "ORDER BY evaluated_at DESC, result_id DESC"
+        )
+        streak = 1 + len(list(takewhile(lambda result: not result[0], earlier)))
+        if rows != []:
+            yield "rule", rule["rule_id"], None, None, None, -1 if rows is None else len(rows), streak
+
+
+def _periods(request):
+    """The request's calendar days by the start of their period."""
+    first, last = max(request["first_day"], date(2020, 1, 1)), min(request["last_day"], date(2030, 12, 31))
+    periods = defaultdict(set)
+    for day in pd.date_range(first, last):
+        unit = request["grain"][0].upper()
+        periods[request["first_day"] if unit == "T" else day.to_period(unit).start_time.date()].add(day)
+    return periods
+
+
+def _shifted(days, months):
+    """The same dates earlier, where a whole month stands for the whole earlier month."""
+    earlier = {day - pd.DateOffset(months=months) for day in days}
+    for month, count in Counter(day.to_period("M") for day in days).items():
+        if count == month.days_in_month:
+            earlier |= set(pd.date_range((month - months).start_time, (month - months).end_time))
+    return {day.date() for day in earlier}
+
+
+def requested_counts(data_dir):
+    """The flight counts and their changes that the request table asks for, and the refused ids."""
+    connection, cells, refused = duckdb_over(data_dir), [], set()
+    for request in connection.table("measure_requests").to_arrow_table().to_pylist():
+        flights = connection.sql(f"""
+            SELECT flight_date, o.state_code AS home, c.* EXCLUDE (country), a.*
+            FROM staging_flights f
+            LEFT JOIN carriers c ON c.carrier_code = upper(trim(f.carrier_code, ' '))
+            LEFT JOIN airports o ON o.airport_code = upper(trim(origin_code, ' '))
+            LEFT JOIN airports a ON a.airport_code = upper(trim({request["airport_role"]}_code, ' '))
+        """).to_arrow_table()
+        allowed, role = defaultdict(set), request["security_role"]
+        for slicer in request["slicers"]:
+            allowed[slicer["attribute"]].add(slicer["value"])
+        named = {role, *allowed, *request["group_by"], *request["measures"]}
+        if named - {*SECURITY_ROLES, *flights.column_names, *MEASURE_NAMES}:
+            refused.add(request["request_id"])
+            continue
+        allowed |= {"home": SECURITY_ROLES[role]} if SECURITY_ROLES[role] else {}
+        groups = defaultdict(list)
+        for row in flights.select(list({"flight_date", *allowed, *request["group_by"]})).to_pylist():
+            if all(row[name] in chosen for name, chosen in allowed.items()):
+                groups[row["flight_date"]].append(frozenset((n, row[n]) for n in request["group_by"]))
+        for start, days in _periods(request).items():
+            now, month_ago, year_ago = (
+                Counter(group for day in _shifted(days, months) for group in groups[day])
+                for months in (0, 1, 12)
+            )
+            for group, count in now.items():
+                before = {"mom_change": month_ago[group], "yoy_change": year_ago[group]}
+                figures = {name: (count - n) / n if n else None for name, n in before.items()}
+                cells += [
+                    (request["request_id"], start, group, name, value)
+                    for name, value in (figures | {"flights": count}).items()
+                    if name in request["measures"]
+                ]
+    return cells, refused

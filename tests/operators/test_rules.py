@@ -1,8 +1,10 @@
+import duckdb
 import pytest
 
 from aeromart.operators import rules
 from aeromart.operators.rules import BROKEN, Rule, RuleSet
-from tests.support import frame, input_table, physical_plan
+from aeromart.session import session_settings
+from tests.support import bag, contents, frame, input_table, physical_plan
 
 EXPECTED_FAILURES = {
     "n BETWEEN 1 AND 5": 1,
@@ -35,6 +37,17 @@ EXPECTED_FAILURES = {
     "code = (SELECT code FROM with_null)": BROKEN,
     "assert_true(n > 0) IS NULL": BROKEN,
 }
+# Each is tried with every lookup table.
+NESTED_LOOKUPS = [
+    "(code IN (SELECT code FROM {}))",
+    "code IS NULL OR code IN (SELECT code FROM {})",
+    "n > 0 AND NOT upper(code) IN (SELECT code FROM {} WHERE code IS DISTINCT FROM ') OR ')",
+    "n BETWEEN 0 AND 1 AND code || '' NOT IN /* IN (SELECT */ (SELECT code FROM {})",
+    "(code IN (SELECT code FROM {})) IS NOT NULL",
+    "coalesce(NULL, code IN (SELECT code FROM {}), n IN (SELECT 2))",
+    "CASE WHEN n > 1 OR n < 1 THEN 'AA' ELSE code END IN (SELECT code FROM {})",
+    "CASE WHEN code IN (SELECT code FROM {0}) THEN n = 2 ELSE 'x' IN (SELECT code FROM {0}) END",
+]
 
 
 @pytest.fixture
@@ -56,10 +69,11 @@ def rule_table(spark, definitions):
 
 
 def test_broken_rules_do_not_affect_the_others(spark, tables):
-    results = rules.run_expectations(tables, rule_table(spark, EXPECTED_FAILURES)).collect()
+    results = rules.run_expectations(tables, rule_table(spark, EXPECTED_FAILURES))
     definitions = list(EXPECTED_FAILURES)
-    assert {definitions[row.rule_id]: row.failing_rows for row in results} == EXPECTED_FAILURES
-    assert all(row.passed == (row.failing_rows == 0) for row in results)
+    found = {definitions[row["rule_id"]]: row["failing_rows"] for row in results}
+    assert found == EXPECTED_FAILURES
+    assert all(row["passed"] == (row["failing_rows"] == 0) for row in results)
 
 
 def test_unreadable_table_is_an_error_and_not_a_broken_rule(spark, tables, tmp_path):
@@ -76,7 +90,7 @@ def test_rules_share_one_scan_and_look_up_by_equi_join(tables):
         "upper(trim(code)) IN (SELECT code FROM with_null WHERE code <> '')",
     ]
     rule_set = RuleSet([Rule(i, "things", text) for i, text in enumerate(texts)], tables)
-    counts = rule_set.evaluate(tables["things"], rules.failure_counts)
+    counts = rule_set.pages[0].evaluate(tables["things"], rules.failure_counts)
     plan = physical_plan(counts)
     assert plan.count("FileScan") == 1
     assert "NestedLoop" not in plan
@@ -90,7 +104,27 @@ def test_session_is_left_as_it_was(spark, tables):
     cached.unpersist()
 
 
-def test_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_RULES", 2)
-    with pytest.raises(ValueError, match="More than 2 rules"):
-        rules.active_rules(rule_table(spark, ["true"] * 3))
+def test_lookups_anywhere_in_a_rule_are_equi_joins_with_sql_logic(spark, tables):
+    texts = [rule.format(name) for rule in NESTED_LOOKUPS for name in list(tables)[1:]]
+    connection = duckdb.connect()
+    for name, table in tables.items():
+        connection.register(name, table.toArrow())
+    expected = [len(connection.sql(f"FROM things WHERE NOT ({text})").fetchall()) for text in texts]
+    (page,) = RuleSet([Rule(i, "things", text) for i, text in enumerate(texts)], tables).pages
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = page.evaluate(tables["things"], rules.failure_counts)
+        assert list(counts.collect()[0][1:]) == expected
+        assert "NestedLoop" not in physical_plan(counts)
+
+
+def test_rules_run_across_several_pages(tables, monkeypatch):
+    monkeypatch.setattr(rules, "RULES_PER_PAGE", 2)
+    texts = {1: "n > 1", 2: "10 / n > 1", 3: "n > 0", 4: "code = 'ZZ'", 5: "n > 5"}
+    own = [Rule(i, "things", text, "WARN" if i == 4 else "ERROR") for i, text in texts.items()]
+
+    def diverted(judged):
+        return contents(rules.route_by_severity(judged)[1], "n", "error_rules", "warn_rules")
+
+    routed = RuleSet(own, {}).judge(tables["things"], diverted)
+    assert routed == bag([(0, "1,3,5", ""), (1, "1,5", "4"), (2, "5", "4")])
+    assert RuleSet(own, {}).count_failures(tables["things"]) == {1: 2, 2: BROKEN, 3: 1, 4: 2, 5: 3}

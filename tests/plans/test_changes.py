@@ -2,13 +2,26 @@ from datetime import date
 
 import pytest
 
-from aeromart.operators.run_log import RunLog
-from aeromart.plans.changes.gold_feed import GOLD_OFFSETS, follow_feed, seed_lake, unread_windows
-from aeromart.plans.changes.lake_copy import LAKE_COPY, reload_in_full
+from aeromart.operators.run_log import LoadCounts, RunLog
+from aeromart.plans.changes.gold_feed import ChangeGapError, follow_feed, seed_lake, unread_windows
+from aeromart.plans.changes.lake_copy import LAKE_COPY, advance_copy, reload_in_full
 from aeromart.plans.changes.pull import BRONZE_CHANGES, OFFSETS, pull_and_land, register_captures
-from aeromart.plans.lake.gold import GOLD_AIRPORT, GOLD_FACT
+from aeromart.plans.changes.recovery import catch_up, purge_stale_rows
+from aeromart.plans.lake.gold import GOLD_AIRPORT, GOLD_CARRIER, GOLD_FACT
 from aeromart.plans.lake.silver import LIVE_QUARANTINE, LIVE_SILVER
-from tests.support import bag, change, contents, crash_at, flight, input_table, values
+from tests.support import (
+    CARRIERS,
+    bag,
+    change,
+    contents,
+    crash_at,
+    data_files,
+    flight,
+    input_table,
+    partitions_read,
+    untouched_partitions,
+    values,
+)
 
 FEED = [
     change(10, 3, 1),
@@ -25,6 +38,11 @@ def feed(spark):
     return input_table(spark, "flight_changes", FEED)
 
 
+@pytest.fixture
+def carriers(spark):
+    return input_table(spark, "carriers", CARRIERS)
+
+
 def register(spark, warehouse, last_lsn):
     capture = {"source_table": "flights_2024", "last_lsn": last_lsn}
     register_captures(input_table(spark, "cdc_watermarks", [capture]), warehouse)
@@ -55,22 +73,24 @@ def test_windows_cover_the_unread_log_without_gaps(feed):
         unread_windows(feed, None, 0)
 
 
-@pytest.mark.parametrize("spec", [BRONZE_CHANGES, LIVE_SILVER, GOLD_FACT, GOLD_OFFSETS])
-def test_restarted_feed_ends_with_the_same_lake(spark, warehouse, feed, spec):
+@pytest.mark.parametrize("spec", [BRONZE_CHANGES, LIVE_SILVER, GOLD_FACT, OFFSETS])
+def test_restarted_feed_ends_with_the_same_lake(spark, warehouse, feed, carriers, spec):
     staging = input_table(spark, "staging_flights", [flight(1)])
-    seed_lake(staging, warehouse)
+    seed_lake(staging, carriers, warehouse)
     with crash_at(spec, write_no=2):
         follow_feed(feed, warehouse, windows=2)
-    assert values(warehouse.read(GOLD_OFFSETS), "last_lsn") == [None, 25]
+    assert values(warehouse.read(OFFSETS), "last_lsn") == [25]
 
-    seed_lake(staging, warehouse)
+    seed_lake(staging, carriers, warehouse)
     follow_feed(feed, warehouse)
     for table in (LIVE_SILVER, GOLD_FACT):
         assert contents(warehouse.read(table), "flight_id", "arr_delay") == bag([(1, 30), (2, 1)])
     assert values(warehouse.read(LIVE_QUARANTINE), "flight_id") == [3]
     assert values(warehouse.read(BRONZE_CHANGES), "start_lsn") == [10, 20, 30, 40]
     assert values(warehouse.read(GOLD_AIRPORT), "airport_code") == ["CAX", "NEW", "NYX"]
-    assert values(warehouse.read(GOLD_OFFSETS), "last_lsn") == [None, 25, 40]
+    assert values(warehouse.read(OFFSETS), "last_lsn") == [40]
+    known = values(warehouse.read(GOLD_CARRIER), "carrier_hk")
+    assert set(values(warehouse.read(GOLD_FACT), "carrier_hk")) <= set(known)
 
 
 def test_offsets_are_cleared_only_after_a_complete_reload(spark, warehouse):
@@ -89,3 +109,72 @@ def test_offsets_are_cleared_only_after_a_complete_reload(spark, warehouse):
     assert values(warehouse.read(LAKE_COPY), "flight_id") == [3]
     logged = contents(RunLog(warehouse).read(), "run_status", "rows_out")
     assert logged == bag([("SUCCESS", 2), ("FAILED", None), ("SUCCESS", 1)])
+
+
+@pytest.mark.parametrize(("last_lsn", "status"), [(999, "AHEAD"), (5, "EXPIRED")])
+def test_a_gap_stops_the_feed_until_gold_is_reloaded(
+    spark, warehouse, feed, carriers, last_lsn, status
+):
+    staging = input_table(spark, "staging_flights", [flight(1)])
+    seed_lake(staging, carriers, warehouse)
+    register(spark, warehouse, last_lsn)
+    with pytest.raises(ChangeGapError):
+        follow_feed(feed, warehouse)
+    (failure,) = RunLog(warehouse).read().where("run_status = 'FAILED'").collect()
+    assert f"flights_2024 is {status}" in failure.error_message
+
+    with crash_at(GOLD_FACT):
+        catch_up(staging, feed, carriers, warehouse)
+    assert values(warehouse.read(OFFSETS), "last_lsn") == [last_lsn]
+    assert catch_up(staging, feed, carriers, warehouse)
+    whole = data_files(warehouse.table(GOLD_FACT))
+    assert not catch_up(staging, feed, carriers, warehouse)
+    assert data_files(warehouse.table(GOLD_FACT)) == whole
+    for table in (LIVE_SILVER, GOLD_FACT):
+        assert contents(warehouse.read(table), "flight_id", "arr_delay") == bag([(1, 30), (2, 1)])
+
+
+def test_full_reload_reseeds_gold_and_only_the_feed_moves_its_offsets(
+    spark, warehouse, feed, carriers
+):
+    seed_lake(input_table(spark, "staging_flights", [flight(7, dep_time=7)]), carriers, warehouse)
+    register(spark, warehouse, 999)
+    input_table(spark, "staging_flights", [flight(8, dep_time=8)]).createOrReplaceTempView("source")
+    reload_in_full("source", warehouse)
+    with pytest.raises(RuntimeError, match="follow the feed"):
+        pull_and_land(feed, warehouse)
+    follow_feed(feed, warehouse)
+    assert values(warehouse.read(GOLD_FACT), "flight_id") == [1, 2, 8]
+
+
+def test_purge_removes_and_restores_only_where_rows_are_stale(spark, warehouse, carriers):
+    rows = [flight(1), flight(2), flight(3, dep_time=3), flight(4, flight_date=date(2024, 1, 1))]
+    staging = input_table(spark, "staging_flights", rows)
+    changes = input_table(spark, "flight_changes", [change(10, 1, 2), change(11, 4, 3, dep_time=9)])
+    seed_lake(staging, carriers, warehouse)
+    follow_feed(changes, warehouse)
+    gold = warehouse.table(GOLD_FACT)
+    before = data_files(gold)
+    assert purge_stale_rows(staging, changes, warehouse).counts == LoadCounts(2, 1, 1)
+    purged = data_files(gold)
+    assert untouched_partitions(before, purged) == {"month_key=202401"}
+
+    assert not catch_up(staging, changes, carriers, warehouse)
+    assert data_files(gold) == purged
+    for table in (LIVE_SILVER, GOLD_FACT):
+        kept = contents(warehouse.read(table), "flight_id", "dep_time")
+        assert kept == bag([(1, 945), (3, 9), (4, 945)])
+
+
+def test_one_change_touches_one_id_range_of_the_copy(spark, warehouse):
+    copy, far = warehouse.table(LAKE_COPY), 2**24
+    staging = input_table(spark, "staging_flights", map(flight, (1, far, far + 1)))
+    copy.overwrite(staging.selectExpr("*", "NULL AS last_lsn"))
+    changes = input_table(spark, "flight_changes", [change(5, 4, far), change(6, 1, far + 1)])
+    before = data_files(copy)
+    with partitions_read(LAKE_COPY) as read:
+        assert advance_copy(changes, warehouse) == 2
+    advanced = data_files(copy)
+    assert (read, untouched_partitions(before, advanced)) == ({1}, {"id_range=0"})
+    assert (advance_copy(changes, warehouse), data_files(copy)) == (0, advanced)
+    assert contents(copy.read(), "flight_id", "last_lsn") == bag([(1, None), (far, 5)])

@@ -8,9 +8,16 @@ import pytest
 from aeromart.operators.run_log import Run, RunLog
 from aeromart.plans.ingest import deliveries
 from aeromart.plans.ingest.bronze import BRONZE, ingest_bronze
-from aeromart.plans.ingest.layout_drift import append_drifting_files, read_drifting_table
+from aeromart.plans.ingest.layout_drift import (
+    LOADED_FILES,
+    append_drifting_files,
+    read_drifting_table,
+)
 from aeromart.plans.ingest.staging import REJECTED_LINES, STAGING, load_staging
+from aeromart.plans.lake.gold import GOLD_FACT
+from aeromart.plans.lake.medallion import load_medallion
 from aeromart.sources.warehouse import Warehouse
+from aeromart.streaming.ingest import LIVE_BRONZE, stream_ingest
 from tests.support import (
     bag,
     contents,
@@ -72,6 +79,42 @@ def test_restarted_staging_load_takes_each_file_once(warehouse, landing, spec, a
     assert values(warehouse.read(REJECTED_LINES), "source_file") == ["a.csv", "b.csv", "c.csv"]
 
 
+def test_no_loader_loses_a_line_or_a_file(spark, warehouse, landing):
+    write_csv(landing / "_x.csv", [csv_line(dep_time=1)])
+    write_csv(landing / ".x.csv", [csv_line(dep_time=2), "  ", ""])
+    folder = write_csv(landing / "headless.csv", [csv_line(dep_time=3)] * 2, header="")
+    flights = [("_x.csv", 1), (".x.csv", 2), ("headless.csv", 3), ("headless.csv", 3)]
+
+    def stored(spec):
+        return contents(warehouse.read(spec), "source_file", "dep_time")
+
+    for _ in range(2):
+        load_staging(folder, warehouse)
+        stream_ingest(folder, warehouse).awaitTermination()
+        append_drifting_files(folder, warehouse)
+    load_medallion(folder, input_table(spark, "carriers", []), warehouse)
+    assert stored(STAGING) == bag(flights)
+    rejected = contents(warehouse.read(REJECTED_LINES), "source_file", "line_text", "reject_reason")
+    assert rejected == bag([(".x.csv", "  ", "FIELD_COUNT"), (".x.csv", "", "FIELD_COUNT")])
+    assert stored(BRONZE) == stored(LIVE_BRONZE) == bag([*flights, (".x.csv", None)])
+    assert stored(GOLD_FACT) == bag(flights[:3])
+    assert contents(read_drifting_table(warehouse), "source_file", "dep_time") == bag(
+        [("_x.csv", "1"), (".x.csv", "2"), (".x.csv", None), *[("headless.csv", None)] * 2]
+    )
+    staging_runs = RunLog(warehouse).read().where("job_name = 'staging_load'")
+    assert contents(staging_runs, "rows_in", "rows_out", "rows_rejected") == bag([(6, 4, 2)])
+
+
+def test_header_driven_load_restarts_and_opens_only_new_files(warehouse, landing):
+    append_drifting_files(write_csv(landing / "old.csv", ["1"], "N"), warehouse)
+    folder = write_csv(landing / "new.csv", ["2"], "N")
+    with crash_at(LOADED_FILES):
+        append_drifting_files(folder, warehouse)
+    write_csv(landing / "old.csv", ["3"], "UNSEEN")
+    append_drifting_files(folder, warehouse)
+    assert contents(read_drifting_table(warehouse)) == bag([("old.csv", "1"), ("new.csv", "2")])
+
+
 def test_staging_load_stops_if_its_checkpoint_is_gone(warehouse, landing):
     for name in ("a.csv", "b.csv"):
         load_staging(write_csv(landing / name, [csv_line()]), warehouse)
@@ -135,6 +178,14 @@ def test_rows_carry_the_run_of_their_delivery(warehouse, two_deliveries):
     assert held == bag([(2, runs[None])])
 
 
+def test_audited_rerun_adds_nothing(warehouse, two_deliveries):
+    with crash_at(deliveries.AUDITED_FLIGHTS):
+        deliveries.audit_load(two_deliveries, warehouse)
+    runs = [deliveries.audit_load(two_deliveries, warehouse).count() for _ in range(2)]
+    assert (runs, values(warehouse.read(deliveries.AUDITED_FLIGHTS), "flight_id")) == ([2, 0], [1, 3])
+    assert values(warehouse.read(deliveries.AUDITED_QUARANTINE), "flight_id") == [2]
+
+
 def test_broken_load_is_logged_with_its_error(warehouse, two_deliveries):
     with crash_at(deliveries.AUDITED_FLIGHTS):
         deliveries.audit_load(two_deliveries, warehouse)

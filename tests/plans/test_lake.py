@@ -6,10 +6,18 @@ import pytest
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.plans.flights import BY_FLIGHT_DAY
 from aeromart.plans.ingest.bronze import BRONZE
+from aeromart.plans.lake.file_feed import LINE_QUARANTINE, MERGED_LOADS, load_new_files
 from aeromart.plans.lake.gold import GOLD_AIRPORT, GOLD_CARRIER, GOLD_FACT, merge_gold_fact
 from aeromart.plans.lake.medallion import load_medallion
 from aeromart.plans.lake.natural_key_star import LIGHT_FACT, LIGHT_TABLES, load_window
-from aeromart.plans.lake.silver import SILVER, SILVER_QUARANTINE, cleanse_flights, rebuild_silver
+from aeromart.plans.lake.silver import (
+    LIVE_QUARANTINE,
+    SILVER,
+    SILVER_QUARANTINE,
+    cleanse_flights,
+    merge_silver,
+    rebuild_silver,
+)
 from tests.support import (
     CARRIERS,
     bag,
@@ -113,3 +121,36 @@ def test_light_star_absorbs_layout_drift_and_reruns(spark, warehouse):
         assert [sizes[spec.name] for spec in LIGHT_TABLES] == [3, 2, 2, 3, 3]
     flags = contents(warehouse.read(LIGHT_FACT), "cancelled", "diverted")
     assert flags == bag([(1, 0), (0, 1), (0, 0)])
+
+
+def test_different_bad_rows_without_ids_are_all_quarantined(spark, warehouse):
+    for dep_time in (1, 2, 2):
+        bad = flight(None, dest_code=None, dep_time=dep_time, source_file="a.csv")
+        merge_silver(input_table(spark, "staging_flights", [bad]), warehouse)
+    assert values(warehouse.read(LIVE_QUARANTINE), "dep_time") == [1, 2]
+
+
+def test_deliveries_one_by_one_give_the_gold_of_a_full_load(spark, warehouse, tmp_path):
+    carriers, bad = input_table(spark, "carriers", CARRIERS), csv_line(dest_code=None)
+    january = csv_line(flight_date=date(2024, 1, 1))
+    folder = write_csv(tmp_path / "in/b.csv", [csv_line(arr_delay=-9), january, bad, bad])
+    load_new_files(folder, carriers, warehouse)
+    gold = warehouse.table(GOLD_FACT)
+    before = data_files(gold)
+
+    write_csv(tmp_path / "in/a.csv", [csv_line(arr_delay=50), csv_line(dest_code="NEW"), bad])
+    with crash_at(MERGED_LOADS):
+        load_new_files(folder, carriers, warehouse)
+    merged = data_files(gold)
+    for _ in range(2):
+        load_new_files(folder, carriers, warehouse)
+    assert (untouched_partitions(before, merged), data_files(gold)) == ({"month_key=202401"}, merged)
+    assert values(warehouse.read(LINE_QUARANTINE), "source_file") == ["a.csv", "b.csv", "b.csv"]
+    landings = RunLog(warehouse).read().where("job_name = 'bronze_ingest'").orderBy("started_at")
+    assert [run.rows_in for run in landings.collect()] == [4, 3, 3, 0]
+
+    full = replace(warehouse, root=f"{warehouse.root}-full")
+    load_medallion(folder, carriers, full)
+    compared = {GOLD_FACT: ["flight_hk", "arr_delay", "source_file"], GOLD_AIRPORT: ["airport_hk"]}
+    for spec, columns in compared.items():
+        assert contents(warehouse.read(spec), *columns) == contents(full.read(spec), *columns)

@@ -1,49 +1,117 @@
 from datetime import date, timedelta
 
-from aeromart.plans.migration.cutover import reconcile_systems, run_side_by_side
+import pytest
+
+from aeromart.operators.run_log import RunLog
+from aeromart.plans.changes.recovery import read_source
+from aeromart.plans.lake.file_feed import load_new_files
+from aeromart.plans.lake.gold import GOLD_AIRPORT, GOLD_FACT
+from aeromart.plans.migration.cutover import (
+    DRIFT,
+    LAKES,
+    reconcile_systems,
+    run_side_by_side,
+    system_warehouses,
+)
+from aeromart.plans.migration.handover import finish_change_feed, flights_by_feed
 from tests.support import (
     AIRPORTS,
     CARRIERS,
+    bag,
     change,
+    contents,
     csv_line,
+    data_files,
     flight,
-    frame,
+    input_table,
     values,
     write_csv,
     write_inputs,
 )
 
 DAYS = [date(2024, 3, 1) + timedelta(offset) for offset in range(40)]
+FLIGHTS = [flight(i, flight_date=day) for i, day in enumerate(DAYS)]
+# What a lake holds in place of those flights, and the kinds of drift that this shows as.
+FAULTS = {
+    "empty": ([], {"missing"}),
+    "lost day": (FLIGHTS[:20] + FLIGHTS[21:], {"missing"}),
+    "delay": ([*FLIGHTS[:20], FLIGHTS[20] | {"arr_delay": 9}, *FLIGHTS[21:]], {"differing"}),
+    "swap": ([*FLIGHTS[:20], FLIGHTS[20] | {"dep_time": 9}, *FLIGHTS[21:]], {"missing", "surplus"}),
+}
 
 
-def test_cutover_is_allowed_thirty_days_after_the_last_drift(warehouse, tmp_path):
-    data_dir = write_inputs(
-        tmp_path / "inputs",
-        staging_flights=[flight(i, flight_date=day) for i, day in enumerate(DAYS)],
-        flight_changes=[
-            change(10, 1, 20, flight_date=DAYS[20]),
-            change(11, 4, 21, flight_date=DAYS[22], dep_time=700),
-            change(12, 1, 2, flight_date=DAYS[2], source_table="never_captured"),
-        ],
-        cdc_watermarks=[{"source_table": "flights_2024", "last_lsn": 999}],
-        carriers=CARRIERS,
-        airports=AIRPORTS,
-    )
-    lines = [csv_line(flight_date=day, dep_time=1800, carrier_code=" na") for day in DAYS[1:]]
-    only_the_lake_accepts = csv_line(flight_date=DAYS[4], dep_time=1900, distance_miles="1,234")
-    folder = write_csv(tmp_path / "landing/a.csv", [*lines, *lines, only_the_lake_accepts])
+def reconciled(spark, **held):
+    def side(name):
+        return input_table(spark, "staging_flights", held.get(name, FLIGHTS)).selectExpr(
+            "*",
+            "int(date_format(flight_date, 'yyyyMMdd')) AS date_key",
+            "dep_time AS dep_clock",
+            "arr_time AS arr_clock",
+            "true AS described",
+        )
+
+    sides = map(side, ("star", *LAKES))
+    return sorted(reconcile_systems(*sides, DAYS[0], DAYS[-1]).collect())
+
+
+def test_three_agreeing_systems_allow_the_cutover_after_thirty_days(spark):
+    assert [day.flight_date for day in reconciled(spark) if day.cutover_allowed] == DAYS[29:]
 
-    days = run_side_by_side(data_dir, folder, warehouse).orderBy("flight_date").collect()
-    assert [day.flight_date for day in days if not day.is_clean] == [DAYS[2], DAYS[4]]
-    assert [day.clean_days for day in days] == [0, 1, 0, 1, 0, *range(1, 36)]
-    assert [day.flight_date for day in days if day.cutover_allowed] == DAYS[34:]
-    assert days[22][1:4] == (3, 2, 1)
 
+@pytest.mark.parametrize("fault", FAULTS)
+@pytest.mark.parametrize("lake", LAKES)
+def test_a_fault_in_either_lake_alone_blocks_the_cutover(spark, lake, fault):
+    flights, kinds = FAULTS[fault]
+    days = reconciled(spark, **{lake: flights})
+    assert not any(day.cutover_allowed for day in days)
+    assert {name for name in DRIFT if days[20][name]} == {f"{lake}_{kind}" for kind in kinds}
 
-def test_equal_counts_of_different_flights_are_drift(spark):
-    def side(*flights):
-        return frame(spark, "date_key int, flight string", [(20240301, name) for name in flights])
 
-    day = reconcile_systems(side("a", "b", None), side("a", None), side("c"))
-    assert values(day, "missing_flights") == values(day, "surplus_flights") == [1]
-    assert values(day, "is_clean") == [False]
+def test_side_by_side_run_tells_rejects_from_drift_and_pulls_only_news(warehouse, tmp_path):
+    extras = [{"carrier_code": "ZZ"}, {"cancelled": 2, "dep_time": 1}, {"arr_delay": 8}]
+    source = {
+        "staging_flights": [*FLIGHTS, *[flight(50 + i, **odd) for i, odd in enumerate(extras)]],
+        "flight_changes": [change(10, 1, 20), change(11, 4, 21, flight_date=DAYS[22], dep_time=7)],
+        "cdc_watermarks": [{"source_table": "flights_2024", "last_lsn": 999}],
+        "carriers": CARRIERS,
+        "airports": AIRPORTS,
+    }
+    lines = [csv_line(flight_date=day) for day in (*DAYS[:2], *DAYS[3:20], *DAYS[22:])]
+    lines += [csv_line(flight_date=DAYS[22], dep_time=7), *[csv_line(**odd) for odd in extras]]
+    folder = write_csv(tmp_path / "landing/a.csv", lines)
+
+    def run():
+        data_dir = write_inputs(tmp_path / "inputs", **source)
+        return sorted(run_side_by_side(data_dir, folder, warehouse, DAYS[1], DAYS[-1]).collect())
+
+    days = run()
+    assert [day.clean_days for day in days] == [0, 1, 0, *range(1, 38)]
+    assert [day.flight_date for day in days if day.cutover_allowed] == DAYS[32:]
+    assert (days[2].file_lake_missing, days[4].star_rejects, days[4].lake_rejects) == (1, 1, 1)
+    assert days[22][1:4] == (2, 2, 2)
+
+    source["flight_changes"].append(change(12, 4, 25, flight_date=DAYS[25], arr_delay=60))
+    days = run()
+    assert {name: days[25][name] for name in DRIFT if days[25][name]} == {"file_lake_differing": 1}
+    assert not any(day.cutover_allowed for day in days)
+    pulls = RunLog(system_warehouses(warehouse)[1]).read().where("job_name = 'gold_feed'")
+    assert [pull.rows_in for pull in pulls.orderBy("started_at").collect()] == [2, 1]
+
+
+def test_handover_holds_each_flight_once_and_can_be_repeated(spark, warehouse, tmp_path):
+    data_dir = write_inputs(
+        tmp_path / "inputs",
+        staging_flights=[flight(1, dest_code="OLD", arr_delay=1)],
+        flight_changes=[change(10, 2, 2, arr_delay=99)],
+        carriers=CARRIERS,
+    )
+    lines = [csv_line(arr_delay=2), csv_line(dest_code="NEW", arr_delay=3)]
+    folder, source = write_csv(tmp_path / "landing/a.csv", lines), read_source(spark, data_dir)
+    files = []
+    for _ in range(2):
+        finish_change_feed(*source, warehouse)
+        load_new_files(folder, source[-1], warehouse)
+        files.append(data_files(warehouse.table(GOLD_FACT)))
+    fed = contents(flights_by_feed(warehouse), "arr_delay", "fed_by")
+    assert (fed, files[0]) == (bag([(1, "CHANGES"), (2, "BOTH"), (3, "FILES")]), files[1])
+    assert values(warehouse.read(GOLD_AIRPORT), "airport_code") == ["CAX", "NEW", "NYX", "OLD"]

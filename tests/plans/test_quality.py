@@ -8,6 +8,7 @@ from aeromart.operators.rules import Rule, RuleSet
 from aeromart.operators.run_log import Run, RunLog
 from aeromart.plans.quality import expectations, repairs
 from aeromart.plans.quality.repairs import LEGACY_FACT, REPAIRED_FACT
+from aeromart.sources.readers import read_input
 from tests.brute_force import rule_outcomes
 from tests.support import (
     bag,
@@ -68,9 +69,11 @@ def test_triage_records_carry_the_whole_row(spark, any_data):
         assert payload == row
 
 
-def test_folder_without_a_rule_table_gets_the_starter_rules(spark, small_data, tmp_path):
-    configured = expectations.read_rule_table(spark, small_data).where("rule_id <= 8")
-    assert contents(expectations.read_rule_table(spark, str(tmp_path))) == contents(configured)
+def test_a_missing_rule_table_is_an_error_and_starter_rules_are_a_choice(spark, small_data, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        expectations.staging_rules(spark, str(tmp_path), ["ERROR"])
+    configured = read_input(spark, small_data, "dq_rules").where("rule_id <= 8")
+    assert contents(expectations.starter_rules(spark)) == contents(configured)
 
 
 def test_rule_jobs_store_their_findings(spark, warehouse):
@@ -120,12 +123,18 @@ def test_second_backfill_inserts_nothing(warehouse, fact, staging):
 
 
 def test_corrections_stamp_only_the_rows_they_change(warehouse, fact, staging):
-    run = Run()
-    for attempt in (run, Run()):
-        repairs.merge_corrections(fact.read(), staging, warehouse, attempt)
-        assert values(fact.read(), "updated_at") == [None] * 4 + [run.started_at]
+    run, before = Run(), data_files(fact)
+    report = repairs.merge_corrections(staging, warehouse, run)
+    assert contents(report) == bag([(1, 1, "UPDATED"), (4, None, "KEPT"), (None, 3, "INSERTED")])
+    merged = data_files(fact)
+    assert untouched_partitions(before, merged) == {"month_key=202403", "month_key=202405"}
+    repairs.merge_corrections(staging, warehouse, Run())
+    assert data_files(fact) == merged
+    assert values(fact.read(), "updated_at") == [None] * 4 + [run.started_at]
     with pytest.raises(DuplicateKeyError):
-        repairs.merge_corrections(fact.read(), staging.union(staging), warehouse, Run())
+        repairs.merge_corrections(staging.union(staging), warehouse, Run())
+    logged = contents(RunLog(warehouse).read(), "run_status", "rows_out")
+    assert logged == bag([("SUCCESS", 2), ("SUCCESS", 0), ("FAILED", None)])
 
 
 @pytest.mark.parametrize("after", [False, True])

@@ -7,7 +7,7 @@ import pytest
 
 from aeromart.catalog import all_queries, plain_sql
 from aeromart.concurrency import run_together
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, written_plans
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -22,5 +22,6 @@ def test_query_matches_its_sql(spark, sample_data, awkward_data, empty_data, nam
         return result
 
     checks = [partial(check, folder) for folder in (sample_data, awkward_data, empty_data)]
-    for result in run_together(spark, *checks):
-        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+    with written_plans() as plans:
+        plans += map(physical_plan, run_together(spark, *checks))
+    assert not [plan for plan in plans if re.search("Cartesian|NestedLoop|Python", plan)]

@@ -1,13 +1,21 @@
 import json
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pytest
 
 from aeromart.operators.run_log import Run
+from aeromart.plans.changes.gold_feed import seed_lake
 from aeromart.plans.flights import calendar
-from aeromart.plans.reporting import refresh
+from aeromart.plans.lake.gold import describe_gold
+from aeromart.plans.reporting import refresh, stored
 from aeromart.plans.reporting.model import FlightModel, ReportRequest
+from aeromart.plans.reporting.request_table import requested_measures
 from aeromart.plans.reporting.requests import EXPLORATION_PAGE, adhoc_measure_requests
+from aeromart.plans.star.dimensions import enrich_airports
+from aeromart.plans.star.rebuild import Star
+from aeromart.session import session_settings
+from tests.brute_force import requested_counts
 from tests.support import (
     AIRPORTS,
     CARRIERS,
@@ -18,6 +26,7 @@ from tests.support import (
     duckdb_over,
     flight,
     input_table,
+    physical_plan,
     untouched_partitions,
     values,
 )
@@ -141,3 +150,40 @@ def test_summary_refresh_follows_a_flight_out_of_its_month(spark, warehouse):
     refresh.refresh_changed_months(flights, moved, warehouse, Run())
     assert values(summary.read(), "month_start") == [date(2024, 1, 1), date(2024, 4, 1)]
     assert untouched_partitions(before, data_files(summary)) == {"month_key=202401"}
+
+
+def test_stored_models_report_what_their_loads_decided(spark, warehouse):
+    rows = [flight(1), flight(2), flight(3, dest_code=None), flight(4, **EASTBOUND)]
+    rows += [flight(5, flight_date=date(2023, 3, 1)), flight(6, flight_date=date(2024, 4, 1))]
+    staging = input_table(spark, "staging_flights", rows)
+    lists = [input_table(spark, *table) for table in (("carriers", CARRIERS), ("airports", AIRPORTS))]
+    renamed = {"update_id": 1, "carrier_code": "AA", "carrier_name": "Aspen Air"}
+    updates = input_table(spark, "carrier_updates", [renamed | {"effective_at": datetime(2025, 1, 1)}])
+    Star(staging, *lists, warehouse).load()
+    enrich_airports(lists[1], warehouse, Run())
+    seed_lake(staging, lists[0], warehouse)
+    describe_gold(lists[0], updates, lists[1], warehouse)
+
+    march = {"year_no": [2024], "month_no": [3]}
+    request = ReportRequest(["flights"], ["carrier_name", "airport_code"], march, "dest", "east_coast")
+    for tables, name, flights in ((stored.GOLD, "Aspen Air", 1), (stored.STAR, "Alder Air", 2)):
+        model = stored.warehouse_model(warehouse, tables)
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = physical_plan(model.answer(request))
+        assert re.search(r"PartitionFilters: \[[^]]*>= 202403[^]]*<= 202403", plan)
+        assert model.answer(request).collect() == [(name, "CAX", flights)]
+        report = stored.monthly_carrier_report(model, date(2024, 3, 9))
+        cells = contents(report, "state_code", "flights", "prior_year_flights")
+        assert cells == bag([("NY", flights, 1), ("CA", 1, None)])
+
+
+def test_request_table_equals_counting_each_request(spark, any_data):
+    answers = requested_measures(spark, any_data).collect()
+    refused = {row.request_id for row in answers if row.refusal}
+    counted = [
+        (*row[:2], frozenset(json.loads(row.group_key).items()), *row[3:5])
+        for row in answers
+        if row.measure_name in ("flights", "yoy_change", "mom_change")
+    ]
+    expected, unknown = requested_counts(any_data)
+    assert (bag(counted), refused) == (bag(expected), unknown)

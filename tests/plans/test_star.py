@@ -5,6 +5,7 @@ import pytest
 from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.plans.quality.invariants import QualityGateError
 from aeromart.plans.star import carrier_history as history
+from aeromart.plans.star.carrier_refresh import refresh_carriers
 from aeromart.plans.star.dimensions import DIM_AIRPORT, DIM_CARRIER, DIM_DATE, enrich_airports
 from aeromart.plans.star.fact import FACT_FLIGHT, FACT_QUARANTINE
 from aeromart.plans.star.rebuild import STAR_TABLES, Star
@@ -135,3 +136,24 @@ def test_late_statement_turns_an_earlier_repeat_into_a_version(spark, warehouse)
             ]
         )
     assert values(warehouse.read(history.CURRENT_CARRIERS), "carrier_code") == ["AA", "NA"]
+
+
+def test_refresh_renames_carriers_and_loads_the_flights_of_new_ones(spark, star_of, warehouse):
+    star = star_of([*SOUND, flight(4, carrier_code="zz")])
+    star.load()
+    loaded = contents(warehouse.read(FACT_FLIGHT))
+    news = [
+        {"update_id": i, "carrier_code": code, "carrier_name": name, "effective_at": datetime(2023, 1, 1)}
+        for i, (code, name) in enumerate([("aa", "Aspen Air"), ("ZZ", "Zephyr")])
+    ]
+    updates = input_table(spark, "carrier_updates", news)
+    assert refresh_carriers(star.carriers, updates, warehouse) == LoadCounts(1, 1, 0)
+    assert contents(warehouse.read(DIM_CARRIER), "carrier_name", "is_current") == bag(
+        [("Alder Air", False), ("Aspen Air", True), ("North Air", True), ("Zephyr", True)]
+    )
+    assert loaded < contents(warehouse.read(FACT_FLIGHT)) and star.verify().passed
+
+    refreshed = snapshot(star)
+    refresh_carriers(star.carriers, updates, warehouse)
+    star.load()
+    assert snapshot(star) == refreshed

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aeromart.sources.readers import input_path, literal_table
 from aeromart.sources.schemas import FLIGHT, INPUT_TABLES, RAW_NAMES
@@ -24,6 +25,10 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(9,6)": pa.decimal128(9, 6),
+    "array<string>": pa.list_(pa.string()),
+    "array<struct<attribute:string,value:string>>": pa.list_(
+        pa.struct({"attribute": pa.string(), "value": pa.string()})
+    ),
 }
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -180,6 +185,35 @@ def physical_plan(df):
     return text.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """A list that receives the physical plan of every Parquet write within."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+@contextmanager
+def partitions_read(spec):
+    """A set that receives the partitions of a table that are read within; "all" for a full scan."""
+    seen, read = set(), Table.read
+
+    def recording(table, partitions=None):
+        if table.spec.name == spec.name:
+            seen.update(["all"] if partitions is None else partitions)
+        return read(table, partitions)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", recording)
+        yield seen
+
+
 def data_files(table):
     """A stored table's files. Their names change whenever they are rewritten."""
     return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("part-*.parquet")}

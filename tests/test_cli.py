@@ -57,6 +57,10 @@ def run(spark, tmp_path):
         ("light-star DATA --start 2024-03-01 --end 2024-03-31", "light_fact_flight"),
         ("pull-changes DATA", "bronze_changes"),
         ("follow-feed DATA --windows 2", "gold_fact_flight"),
+        ("catch-up DATA", "gold_fact_flight"),
+        ("hand-over LANDING DATA", "gold_fact_flight"),
+        ("gated-star DATA", "held_flights"),
+        ("advance-copy DATA", "flight_copy"),
         ("full-reload SOURCE", "flight_copy"),
         ("check-rules DATA", "quarantine_records"),
         ("repair backfill DATA", "legacy_flights"),
@@ -67,7 +71,7 @@ def run(spark, tmp_path):
         ("stream-flights punctuality FLIGHTS DATA", "daily_punctuality"),
         ("stream-flights rules FLIGHTS DATA", "rule_monitor"),
         ("stream-changes replica CHANGES DATA", "flight_replica"),
-        ("stream-changes deltas CHANGES DATA", "monthly_change_deltas"),
+        ("stream-changes deltas CHANGES DATA --partitions 2", "monthly_change_deltas"),
         ("refresh-model DATA --month 2024-03-01", "model_flights"),
     ],
 )
@@ -79,14 +83,40 @@ def test_job_fills_its_table(spark, run, warehouse, line, table):
 def test_files_reach_a_verified_and_enriched_star(spark, run, warehouse):
     assert run("stage LANDING WAREHOUSE") == 0
     staged = warehouse.path("staging_flights")
-    assert run(f"--daily-partitions star rebuild DATA WAREHOUSE --source {staged}") == 0
+    assert run(f"star rebuild DATA WAREHOUSE --source {staged}") == 0
     assert run("enrich-airports DATA WAREHOUSE") == 0
     assert values(spark.read.parquet(warehouse.path("fact_flight")), "day_key") == [20240305]
     assert values(spark.read.parquet(warehouse.path("dim_airport")), "state_code") == ["CA", "NY"]
 
 
+def test_files_reach_a_report_from_gold(spark, run, warehouse, capsys):
+    for line in ("new-files LANDING DATA", "describe-gold DATA", "report gold --month 2024-03-01"):
+        assert run(f"--monthly-partitions {line} WAREHOUSE") == 0
+    assert "Alder Air" in capsys.readouterr().out
+    assert values(spark.read.parquet(warehouse.path("gold_fact_flight")), "month_key") == [202403]
+
+
+def test_on_call_views_show_the_last_night(run, capsys):
+    assert run("night DATA WAREHOUSE") == 0
+    for view, shown in {"page": "fact_backfill", "failures": "ERROR", "streaks": "failures"}.items():
+        assert run(f"on-call {view} DATA WAREHOUSE") == 0
+        assert shown in capsys.readouterr().out
+
+
+def test_seeding_never_replaces_a_rule_table(spark, run, tmp_path):
+    assert run(f"seed-rules --data {tmp_path}/new") == 0
+    assert spark.read.parquet(f"{tmp_path}/new/dq_rules.parquet").count() == 8
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run("seed-rules DATA")
+
+
 @pytest.mark.parametrize(
-    "line", ["gate DATA", "star verify DATA WAREHOUSE", "parallel-run DATA LANDING WAREHOUSE"]
+    "line",
+    [
+        "gate DATA",
+        "star verify DATA WAREHOUSE",
+        "parallel-run DATA LANDING WAREHOUSE --start 2024-03-01 --end 2024-04-30",
+    ],
 )
 def test_failed_check_exits_with_one(run, line):
     assert run(line) == 1
