@@ -50,7 +50,7 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
 def store_load(table: Table, rows: DataFrame, load_no: int) -> int:
     """Store a numbered load as a partition of its own, in place of any earlier attempt at it."""
     if any(stored > load_no for stored in table.partitions()):
-        raise RuntimeError(f"Table {table.spec.name} holds later loads than its checkpoint knows of.")
+        raise RuntimeError(f"{table.spec.name} holds later loads than its checkpoint knows of.")
     return table.replace_partitions(rows.withColumn("load_no", F.lit(load_no)), [load_no])
 
 

@@ -19,9 +19,9 @@ def hot_keys(
 ) -> list[int]:
     """Hashes of the heaviest keys with about ``min_rows`` rows or more, for ``lookup``.
 
-    They are estimated from a sample, unless ``df`` has one row per key with its count in ``weight``.
-    The list affects only how a join's work is spread: a key beyond its end holds less than a
-    thousandth of the rows, and is left to adaptive execution.
+    They are estimated from a sample, unless ``df`` has one row per key with its count in
+    ``weight``. The list affects only how a join's work is spread: a key beyond its end holds less
+    than a thousandth of the rows, and is left to adaptive execution.
     """
     key = F.xxhash64(*keys).alias("key")
     if weight:

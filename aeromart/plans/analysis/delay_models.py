@@ -1,8 +1,8 @@
 """Predicting delays with additive models over a flight's carrier, airports, times and distance.
 
-Flights that agree in every feature and in their label are first folded into one row that weighs their
-number, so the optimizer's passes run over those cells and not over all flights. Features are hashed,
-so a code that training never saw needs no special care.
+Flights that agree in every feature and in their label are first folded into one row that weighs
+their number, so the optimizer's passes run over those cells and not over all flights. Features are
+hashed, so a code that training never saw needs no special care.
 """
 
 from collections.abc import Mapping

@@ -95,6 +95,6 @@ def read_drifting_table(warehouse: Warehouse, expected: Sequence[str] = ()) -> D
 
     Rows are null in the columns that their own load lacked.
     """
-    table = warehouse.table(DRIFTING_TABLE)
-    rows = table.spark.read.parquet(table.path, mergeSchema=True) if table.exists() else table.read()
+    table, reader = warehouse.table(DRIFTING_TABLE), warehouse.spark.read
+    rows = reader.parquet(table.path, mergeSchema=True) if table.exists() else table.read()
     return resolve_columns(rows.drop("load_no"), optional=dict.fromkeys(expected, "string"))

@@ -59,9 +59,9 @@ def _every_day_between(daily: DataFrame) -> DataFrame:
     days = calendar(daily.sparkSession).select("date_key", "date_value")
     joined = lookup(days, daily, ["date_key"])
     counted, all_days = F.when(F.isnotnull(counts[0]), F.col("date_value")), Window.partitionBy()
-    in_span = F.col("date_value").between(F.min(counted).over(all_days), F.max(counted).over(all_days))
-    spanned = joined.withColumn("in_span", in_span).where("in_span")
-    return spanned.select("date_value", *counts).fillna(0)
+    first, last = F.min(counted).over(all_days), F.max(counted).over(all_days)
+    spanned = joined.withColumn("in_span", F.col("date_value").between(first, last))
+    return spanned.where("in_span").select("date_value", *counts).fillna(0)
 
 
 def cutover_clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def cutover_clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_star(data_dir: str, warehouse: Warehouse) -> None:
-    """The star holds the source as it is now. It only inserts, so changed flights leave it first."""
+    """Load the source as it is now. The star only inserts, so changed flights leave it first."""
     snapshot, changes, carriers = read_source(warehouse.spark, data_dir)
     source = apply_changes(snapshot.select(*COPIED_COLUMNS), changes, ["flight_id"])
     staging = materialize(source.unionByName(snapshot.limit(0), allowMissingColumns=True), "source")

@@ -50,7 +50,7 @@ def run_night(data_dir: str, warehouse: Warehouse) -> None:
 
 
 def on_call_page(warehouse: Warehouse, runs: int = 5) -> DataFrame:
-    """Two sections: the latest runs, and the rules that failed the last check, with their streak."""
+    """The latest runs, and the rules that failed the last check with their streak of failures."""
     latest = recent_runs(RunLog(warehouse).read(), runs).select(
         F.lit("run").alias("section"),
         F.col("recency").cast("bigint").alias("item_no"),
@@ -61,7 +61,9 @@ def on_call_page(warehouse: Warehouse, runs: int = 5) -> DataFrame:
     just_failed = results.where((F.col("run_id") == last_check) & ~F.col("passed"))
     streaks = failure_streaks(results, shortest=1).where("still_failing")
     failing = lookup(just_failed, streaks, ["rule_id"]).select(
-        F.lit("rule").alias("section"), F.col("rule_id").alias("item_no"), "failing_rows", "failures"
+        F.lit("rule").alias("section"),
+        F.col("rule_id").alias("item_no"),
+        "failing_rows", "failures",
     )
     return evolve_schema(latest, failing)
 

@@ -63,9 +63,9 @@ def adopt_legacy_fact(legacy: DataFrame, warehouse: Warehouse) -> None:
 
 def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
     """Append the dated staging rows whose id the fact lacks. Existing rows never change."""
-    fact = warehouse.table(REPAIRED_FACT)
+    fact, staged = warehouse.table(REPAIRED_FACT), _staged_fact_rows(staging, run)
     with RunLog(warehouse).run("fact_backfill", STAR_SYSTEM, run):
-        added = fact.append(missing_rows(fact.read(), _staged_fact_rows(staging, run), ["flight_id"]))
+        added = fact.append(missing_rows(fact.read(), staged, ["flight_id"]))
         read, undated = staging.agg(F.count("*"), F.count_if(F.isnull("flight_date"))).first()
         run.counts = LoadCounts(read, added, undated)
     return added
@@ -74,8 +74,9 @@ def backfill(staging: DataFrame, warehouse: Warehouse, run: Run) -> int:
 def merge_corrections(staging: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Put staging's delays and distances on the matching fact rows, and add the other flights.
 
-    The two are first compared on those columns alone, and only partitions that change are rewritten.
-    Returns the ``merge_action`` of the rows that weren't UNCHANGED. A repeated staging id is refused.
+    The two are first compared on those columns alone, and only partitions that change are
+    rewritten. Returns the ``merge_action`` of the rows that weren't UNCHANGED. A repeated staging
+    id is refused.
     """
     fact, source = warehouse.table(REPAIRED_FACT), _staged_fact_rows(staging, run)
     compared, action = [*FACT_IDS, "date_key", *CORRECTED_MEASURES], F.col(MERGE_ACTION)
@@ -86,9 +87,9 @@ def merge_corrections(staging: DataFrame, warehouse: Warehouse, run: Run) -> Dat
         report = materialize(outcome.where(action != "UNCHANGED"), "merge-report")
         due = delta_for(fact, report.where(action != "KEPT"))
         if due.size:
-            news = lookup(source, due.rows.select("flight_id").distinct(), ["flight_id"], "left_semi")
-            news = materialize(news, "corrections")
-            merged = merge_upsert(fact.read(due.partitions), news, ["flight_id"], CORRECTED_MEASURES)
+            ids, held = due.rows.select("flight_id").distinct(), fact.read(due.partitions)
+            news = materialize(lookup(source, ids, ["flight_id"], "left_semi"), "corrections")
+            merged = merge_upsert(held, news, ["flight_id"], CORRECTED_MEASURES)
             stamp = {"updated_at": timestamp_literal(run.started_at)}
             fact.replace_partitions(update_where(merged, action == "UPDATED", stamp))
         run.counts = LoadCounts(rows_out=due.size)

@@ -1,7 +1,7 @@
 """Answering a whole table of report requests in one pass over the flights.
 
-Flights are summed by day, carrier and route. Each request is spread over its days, and over the same
-days a month and a year earlier if it compares periods, and meets those sums by an equi-join.
+Flights are summed by day, carrier and route. Each request is spread over its days, and over the
+same days a month and a year earlier if it compares periods, and meets those sums by an equi-join.
 """
 
 from collections.abc import Sequence
@@ -35,8 +35,8 @@ CELL = ("request_id", "period_start", "group_key")
 def answer_requests(model: FlightModel, requests: DataFrame) -> DataFrame:
     """A ``measure_value`` per request, period, group with flights and measure.
 
-    ``group_key`` is a JSON object of the group's attributes, null for an unlisted carrier or airport.
-    A request that names anything unknown gets one row with its ``refusal`` and no figures.
+    ``group_key`` is a JSON object of the group's attributes, null for an unlisted carrier or
+    airport. A request that names anything unknown gets one row with its ``refusal`` and no figures.
     """
     judged = requests.withColumn("refusal", _refusal())
     refused, accepted = split_quarantine(judged, F.col("refusal").isNotNull())
@@ -80,7 +80,8 @@ def _refusal() -> Column:
     faults = []
     for kind, (named, known) in choices.items():
         unknown = F.array_except(named, F.lit(list(known)))
-        faults.append(F.when(F.size(unknown) > 0, F.concat_ws(" ", F.lit(f"Unknown {kind}"), unknown)))
+        message = F.concat_ws(" ", F.lit(f"Unknown {kind}"), unknown)
+        faults.append(F.when(F.size(unknown) > 0, message))
     return F.coalesce(*faults)
 
 

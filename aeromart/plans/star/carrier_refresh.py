@@ -57,8 +57,8 @@ def star_carrier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = side_by_side([versions, flown], ["carrier_hk"])
     current = lookup(current_rows(dimension), counts, ["carrier_hk"])
-    marked = with_membership(current, "carrier_code", carriers, clean_code("carrier_code"), "listed")
-    return marked.select(
+    listed_code = clean_code("carrier_code")
+    return with_membership(current, "carrier_code", carriers, listed_code, "listed").select(
         "carrier_code", "carrier_hk", *CARRIER_ATTRIBUTES, "valid_from", "versions",
         (~F.col("listed")).alias("is_new"), "flights", "on_time_flights",
     )

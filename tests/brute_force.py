@@ -2,7 +2,6 @@
 
 import hashlib
 from collections import Counter, defaultdict
-from datetime import date
 from itertools import takewhile
 
 import duckdb
@@ -80,13 +79,14 @@ def rule_outcomes(data_dir):
             yield rule, None
 
 
+def _staging_outcomes(data_dir):
+    outcomes = rule_outcomes(data_dir)
+    return [(rule, rows) for rule, rows in outcomes if rule["target_table"] == "staging_flights"]
+
+
 def gated_fact(data_dir):
     """The rows of a fact loaded through the stored rules, with corrected flights released."""
-    rules = [
-        rule
-        for rule, rows in rule_outcomes(data_dir)
-        if rows is not None and rule["target_table"] == "staging_flights"
-    ]
+    rules = [rule for rule, rows in _staging_outcomes(data_dir) if rows is not None]
 
     def failed(severity):
         own = [rule for rule in rules if rule["severity"] == severity]
@@ -118,7 +118,7 @@ def on_call_page(data_dir):
     def fetch(sql):
         return connection.sql(sql).fetchall()
 
-    outcomes = [pair for pair in rule_outcomes(data_dir) if pair[0]["target_table"] == "staging_flights"]
+    outcomes = _staging_outcomes(data_dir)
     tonight = {
         "rule_check": outcomes,
         "fact_backfill": fetch(
@@ -131,7 +131,8 @@ def on_call_page(data_dir):
         ),
     }
     runs = [(job, "SUCCESS", len(rows)) for job, rows in tonight.items()] + fetch(
-        "SELECT job_name, run_status, rows_out FROM run_log ORDER BY started_at DESC, run_id LIMIT 2"
+        "SELECT job_name, run_status, rows_out FROM run_log "
+        "ORDER BY started_at DESC, run_id LIMIT 2"
     )
     yield from (("run", number, *run, None, None) for number, run in enumerate(runs, 1))
     for rule, rows in outcomes:
@@ -140,17 +141,17 @@ def on_call_page(data_dir):
             "ORDER BY evaluated_at DESC, result_id DESC"
         )
         streak = 1 + len(list(takewhile(lambda result: not result[0], earlier)))
-        if rows != []:
-            yield "rule", rule["rule_id"], None, None, None, -1 if rows is None else len(rows), streak
+        if failing := -1 if rows is None else len(rows):
+            yield "rule", rule["rule_id"], None, None, None, failing, streak
 
 
 def _periods(request):
     """The request's calendar days by the start of their period."""
-    first, last = max(request["first_day"], date(2020, 1, 1)), min(request["last_day"], date(2030, 12, 31))
-    periods = defaultdict(set)
-    for day in pd.date_range(first, last):
-        unit = request["grain"][0].upper()
-        periods[request["first_day"] if unit == "T" else day.to_period(unit).start_time.date()].add(day)
+    periods, unit = defaultdict(set), request["grain"][0].upper()
+    for day in pd.date_range("2020-01-01", "2030-12-31"):
+        if request["first_day"] <= day.date() <= request["last_day"]:
+            start = request["first_day"] if unit == "T" else day.to_period(unit).start_time.date()
+            periods[start].add(day)
     return periods
 
 
@@ -172,7 +173,8 @@ def requested_counts(data_dir):
             FROM staging_flights f
             LEFT JOIN carriers c ON c.carrier_code = upper(trim(f.carrier_code, ' '))
             LEFT JOIN airports o ON o.airport_code = upper(trim(origin_code, ' '))
-            LEFT JOIN airports a ON a.airport_code = upper(trim({request["airport_role"]}_code, ' '))
+            LEFT JOIN airports a
+              ON a.airport_code = upper(trim({request["airport_role"]}_code, ' '))
         """).to_arrow_table()
         allowed, role = defaultdict(set), request["security_role"]
         for slicer in request["slicers"]:
@@ -182,10 +184,10 @@ def requested_counts(data_dir):
             refused.add(request["request_id"])
             continue
         allowed |= {"home": SECURITY_ROLES[role]} if SECURITY_ROLES[role] else {}
-        groups = defaultdict(list)
-        for row in flights.select(list({"flight_date", *allowed, *request["group_by"]})).to_pylist():
+        groups, by = defaultdict(list), request["group_by"]
+        for row in flights.select(list({"flight_date", *allowed, *by})).to_pylist():
             if all(row[name] in chosen for name, chosen in allowed.items()):
-                groups[row["flight_date"]].append(frozenset((n, row[n]) for n in request["group_by"]))
+                groups[row["flight_date"]].append(frozenset((name, row[name]) for name in by))
         for start, days in _periods(request).items():
             now, month_ago, year_ago = (
                 Counter(group for day in _shifted(days, months) for group in groups[day])

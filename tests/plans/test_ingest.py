@@ -181,8 +181,8 @@ def test_rows_carry_the_run_of_their_delivery(warehouse, two_deliveries):
 def test_audited_rerun_adds_nothing(warehouse, two_deliveries):
     with crash_at(deliveries.AUDITED_FLIGHTS):
         deliveries.audit_load(two_deliveries, warehouse)
-    runs = [deliveries.audit_load(two_deliveries, warehouse).count() for _ in range(2)]
-    assert (runs, values(warehouse.read(deliveries.AUDITED_FLIGHTS), "flight_id")) == ([2, 0], [1, 3])
+    assert [deliveries.audit_load(two_deliveries, warehouse).count() for _ in range(2)] == [2, 0]
+    assert values(warehouse.read(deliveries.AUDITED_FLIGHTS), "flight_id") == [1, 3]
     assert values(warehouse.read(deliveries.AUDITED_QUARANTINE), "flight_id") == [2]
 
 

@@ -144,13 +144,14 @@ def test_deliveries_one_by_one_give_the_gold_of_a_full_load(spark, warehouse, tm
     merged = data_files(gold)
     for _ in range(2):
         load_new_files(folder, carriers, warehouse)
-    assert (untouched_partitions(before, merged), data_files(gold)) == ({"month_key=202401"}, merged)
+    assert untouched_partitions(before, merged) == {"month_key=202401"}
+    assert data_files(gold) == merged
     assert values(warehouse.read(LINE_QUARANTINE), "source_file") == ["a.csv", "b.csv", "b.csv"]
     landings = RunLog(warehouse).read().where("job_name = 'bronze_ingest'").orderBy("started_at")
     assert [run.rows_in for run in landings.collect()] == [4, 3, 3, 0]
 
     full = replace(warehouse, root=f"{warehouse.root}-full")
     load_medallion(folder, carriers, full)
-    compared = {GOLD_FACT: ["flight_hk", "arr_delay", "source_file"], GOLD_AIRPORT: ["airport_hk"]}
-    for spec, columns in compared.items():
+    measured = ["flight_hk", "arr_delay", "source_file"]
+    for spec, columns in ((GOLD_FACT, measured), (GOLD_AIRPORT, ["airport_hk"])):
         assert contents(warehouse.read(spec), *columns) == contents(full.read(spec), *columns)

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from aeromart.operators.rules import Rule, RuleSet
-from aeromart.operators.run_log import LoadCounts, RunLog
+from aeromart.operators.run_log import LoadCounts
 from aeromart.plans.quality import nightly
 from aeromart.plans.quality.expectations import RULE_RESULTS
 from aeromart.plans.quality.repairs import REPAIRED_FACT
@@ -62,8 +62,7 @@ def test_a_broken_job_ends_the_night_and_heads_the_page(warehouse, tmp_path):
     with crash_at(REPAIRED_FACT):
         nightly.run_night(data_dir, warehouse)
 
-    page = nightly.on_call_page(warehouse, runs=2)
-    assert contents(page, "item_no", "job_name", "run_status", "failures") == bag(
-        [(1, "fact_backfill", "FAILED", None), (2, "change_pull", "SUCCESS", None), (1, None, None, 2)]
-    )
+    page = nightly.on_call_page(warehouse, runs=2).drop("section", "rows_out", "failing_rows")
+    runs = [(1, "fact_backfill", "FAILED", None), (2, "change_pull", "SUCCESS", None)]
+    assert contents(page) == bag([*runs, (1, None, None, 2)])
     assert values(warehouse.read(RULE_RESULTS), "result_id") == [1, 2]

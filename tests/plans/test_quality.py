@@ -69,7 +69,7 @@ def test_triage_records_carry_the_whole_row(spark, any_data):
         assert payload == row
 
 
-def test_a_missing_rule_table_is_an_error_and_starter_rules_are_a_choice(spark, small_data, tmp_path):
+def test_starter_rules_never_stand_in_for_a_missing_table(spark, small_data, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         expectations.staging_rules(spark, str(tmp_path), ["ERROR"])
     configured = read_input(spark, small_data, "dq_rules").where("rule_id <= 8")
@@ -90,7 +90,8 @@ def test_rule_jobs_store_their_findings(spark, warehouse):
     queue = contents(warehouse.read(expectations.TRIAGE_QUEUE), "flight_id", "failed_at")
     assert queue == bag([(2, runs[0].started_at)])
     assert values(warehouse.read(expectations.DIVERTED_FLIGHTS), "flight_id") == [2]
-    assert values(RunLog(warehouse).read(), "rows_rejected") == [1, 1]
+    logged = contents(RunLog(warehouse).read(), "job_name", "rows_rejected")
+    assert logged == bag([("rule_check", 0), ("severity_routing", 1)] * 2)
 
 
 def fact_row(fact_id, flight_id, date_key, **overrides):

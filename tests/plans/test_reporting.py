@@ -156,16 +156,17 @@ def test_stored_models_report_what_their_loads_decided(spark, warehouse):
     rows = [flight(1), flight(2), flight(3, dest_code=None), flight(4, **EASTBOUND)]
     rows += [flight(5, flight_date=date(2023, 3, 1)), flight(6, flight_date=date(2024, 4, 1))]
     staging = input_table(spark, "staging_flights", rows)
-    lists = [input_table(spark, *table) for table in (("carriers", CARRIERS), ("airports", AIRPORTS))]
-    renamed = {"update_id": 1, "carrier_code": "AA", "carrier_name": "Aspen Air"}
-    updates = input_table(spark, "carrier_updates", [renamed | {"effective_at": datetime(2025, 1, 1)}])
-    Star(staging, *lists, warehouse).load()
-    enrich_airports(lists[1], warehouse, Run())
-    seed_lake(staging, lists[0], warehouse)
-    describe_gold(lists[0], updates, lists[1], warehouse)
-
-    march = {"year_no": [2024], "month_no": [3]}
-    request = ReportRequest(["flights"], ["carrier_name", "airport_code"], march, "dest", "east_coast")
+    carriers = input_table(spark, "carriers", CARRIERS)
+    airports = input_table(spark, "airports", AIRPORTS)
+    renamed = {"update_id": 1, "carrier_name": "Aspen Air", "effective_at": datetime(2025, 1, 1)}
+    updates = input_table(spark, "carrier_updates", [CARRIERS[0] | renamed])
+    Star(staging, carriers, airports, warehouse).load()
+    enrich_airports(airports, warehouse, Run())
+    seed_lake(staging, carriers, warehouse)
+    describe_gold(carriers, updates, airports, warehouse)
+
+    by, march = ["carrier_name", "airport_code"], {"year_no": [2024], "month_no": [3]}
+    request = ReportRequest(["flights"], by, march, airport_role="dest", security_role="east_coast")
     for tables, name, flights in ((stored.GOLD, "Aspen Air", 1), (stored.STAR, "Alder Air", 2)):
         model = stored.warehouse_model(warehouse, tables)
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

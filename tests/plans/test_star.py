@@ -142,8 +142,9 @@ def test_refresh_renames_carriers_and_loads_the_flights_of_new_ones(spark, star_
     star = star_of([*SOUND, flight(4, carrier_code="zz")])
     star.load()
     loaded = contents(warehouse.read(FACT_FLIGHT))
+    since = {"effective_at": datetime(2023, 1, 1)}
     news = [
-        {"update_id": i, "carrier_code": code, "carrier_name": name, "effective_at": datetime(2023, 1, 1)}
+        {"update_id": i, "carrier_code": code, "carrier_name": name, **since}
         for i, (code, name) in enumerate([("aa", "Aspen Air"), ("ZZ", "Zephyr")])
     ]
     updates = input_table(spark, "carrier_updates", news)

@@ -98,7 +98,8 @@ def test_files_reach_a_report_from_gold(spark, run, warehouse, capsys):
 
 def test_on_call_views_show_the_last_night(run, capsys):
     assert run("night DATA WAREHOUSE") == 0
-    for view, shown in {"page": "fact_backfill", "failures": "ERROR", "streaks": "failures"}.items():
+    views = {"page": "fact_backfill", "failures": "ERROR", "streaks": "failures"}
+    for view, shown in views.items():
         assert run(f"on-call {view} DATA WAREHOUSE") == 0
         assert shown in capsys.readouterr().out
 
