@@ -148,8 +148,9 @@ def full_reload(warehouse: Warehouse, source: str) -> None:
 
 
 def advance_copy(warehouse: Warehouse, data: str) -> None:
-    """Apply the change feed to the lake's copy of the source."""
-    lake_copy.advance_copy(*_inputs(warehouse, data, "flight_changes"), warehouse)
+    """Apply the change feed to the lake's copy of the source, starting it if need be."""
+    source = _inputs(warehouse, data, "staging_flights", "flight_changes")
+    lake_copy.advance_copy(*source, warehouse)
 
 
 def watch(

@@ -33,16 +33,21 @@ def reload_in_full(source: str | DatabaseTable, warehouse: Warehouse) -> None:
         run.counts = LoadCounts(rows, rows, 0)
 
 
-def advance_copy(changes: DataFrame, warehouse: Warehouse) -> int:
-    """Apply the changes that the copy lacks, replacing only their partitions; returns how many."""
+def advance_copy(snapshot: DataFrame, changes: DataFrame, warehouse: Warehouse) -> int:
+    """Apply the changes that the copy lacks, and return the number of rows written.
+
+    Only their partitions are replaced. A copy that doesn't exist yet starts from the snapshot.
+    """
     copy = warehouse.table(LAKE_COPY)
     copy.recover()
+    if not copy.partitions():
+        return copy.rewrite(apply_changes(snapshot.select(*COPIED_COLUMNS), changes, ["flight_id"]))
     held = copy.read(copy.partitions_of(changes))
     due = delta_for(copy, unapplied_changes(held, changes, ["flight_id"]))
-    if due.size:
-        advanced = apply_changes(copy.read(due.partitions), due.rows, ["flight_id"])
-        copy.replace_partitions(advanced, due.partitions)
-    return due.size
+    if not due.size:
+        return 0
+    advanced = apply_changes(copy.read(due.partitions), due.rows, ["flight_id"])
+    return copy.replace_partitions(advanced, due.partitions)
 
 
 def full_reload_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +62,5 @@ def change_feed_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of staging with the feed's inserts, updates and deletes applied."""
     warehouse = Warehouse.scratch(spark, "lake-copy")
     staging = read_input(spark, data_dir, "staging_flights")
-    warehouse.table(LAKE_COPY).overwrite(staging.withColumn("last_lsn", F.lit(None)))
-    advance_copy(read_input(spark, data_dir, "flight_changes"), warehouse)
+    advance_copy(staging, read_input(spark, data_dir, "flight_changes"), warehouse)
     return warehouse.read(LAKE_COPY)

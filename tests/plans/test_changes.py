@@ -169,12 +169,12 @@ def test_purge_removes_and_restores_only_where_rows_are_stale(spark, warehouse,
 def test_one_change_touches_one_id_range_of_the_copy(spark, warehouse):
     copy, far = warehouse.table(LAKE_COPY), 2**24
     staging = input_table(spark, "staging_flights", map(flight, (1, far, far + 1)))
-    copy.overwrite(staging.selectExpr("*", "NULL AS last_lsn"))
     changes = input_table(spark, "flight_changes", [change(5, 4, far), change(6, 1, far + 1)])
+    assert advance_copy(staging, changes.limit(0), warehouse) == 3
     before = data_files(copy)
     with partitions_read(LAKE_COPY) as read:
-        assert advance_copy(changes, warehouse) == 2
+        assert advance_copy(staging, changes, warehouse) == 1
     advanced = data_files(copy)
     assert (read, untouched_partitions(before, advanced)) == ({1}, {"id_range=0"})
-    assert (advance_copy(changes, warehouse), data_files(copy)) == (0, advanced)
+    assert (advance_copy(staging, changes, warehouse), data_files(copy)) == (0, advanced)
     assert contents(copy.read(), "flight_id", "last_lsn") == bag([(1, None), (far, 5)])
