@@ -17,11 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from aeromart.llm.batches import cut_bytes, subdivided
 from aeromart.llm.rows import numbered
-from aeromart.llm.tokens import encode_texts, splits_at_words
+from aeromart.llm.tokens import BatchEncoder, WordEncoder, splits_at_words
 from aeromart.sources.readers import literal_table
 
 ID_TYPE = np.dtype("<u4")
@@ -48,19 +47,17 @@ def token_pieces(
     ``token_ids`` as little-endian unsigned 32-bit integers. Only this process reads the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = splits_at_words(definition)
+    encoder_class = WordEncoder if splits_at_words(definition) else BatchEncoder
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = encoder_class(definition)
         for batch in batches:
-            for first, ids, bounds in encode_texts(tokenizer, batch["text"], by_word):
+            for first, ids, bounds in encoder.encode(batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 bounds = bounds + np.arange(len(bounds))
                 yield _pieces(batch["doc_id"][first:], ended, bounds, capacity)
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = texts.select("doc_id").schema.toDDL()
     return texts.mapInArrow(
         cut, f"{schema}, start long, length long, doc_tokens long, token_ids binary"

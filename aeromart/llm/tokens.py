@@ -1,7 +1,9 @@
-"""Token ids for batches of texts, encoding each distinct word of a batch once."""
+"""Token ids for batches of texts, from a ``tokenizers`` definition."""
 
 import json
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +11,24 @@ from tokenizers import Tokenizer
 
 from aeromart.llm.batches import bounds_of, cut_bytes, flat_bytes, portions, ranges
 
-SPACE = 0x20
-# Whether a character with this first UTF-8 byte is certainly not white space.
-STARTS_WORD = np.array([b > SPACE and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-BYTES_PER_CALL = 1 << 13
+SPACE = ord(" ")
+STOPS = ".,"
+# By first UTF-8 byte: whether a character is certainly not white space, or is an ASCII letter.
+IS_SOLID = np.array([b > SPACE and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
+BYTES_PER_CALL = 1 << 16
+WORDS_PER_STRING = 128
 WORDS_PER_PORTION = 1 << 17
 
+# For some consecutive texts: the first one's index, their ids end to end, and the bounds between.
+Encoded = tuple[int, np.ndarray, np.ndarray]
+
 
 def splits_at_words(definition: str) -> bool:
-    """Whether a tokenizer gives the same ids when a text is first cut before each " word".
+    """Whether a tokenizer gives the same ids when a text is first cut into words.
 
-    That holds for plain byte-level BPE, which itself begins a new unit at every such space.
+    That holds for plain byte-level BPE. It always begins a new unit at a space before a solid
+    character, and at a full stop or comma after a letter.
     """
     spec = json.loads(definition)
     splitter = spec["pre_tokenizer"] or {}
@@ -28,43 +37,85 @@ def splits_at_words(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+        and all(
+            token["content"].isascii()
+            and set(token["content"]).isdisjoint(" " + STOPS)
+            and not (token["lstrip"] or token["rstrip"])
             for token in spec["added_tokens"]
         )
     )
 
 
-def encode_texts(
-    tokenizer: Tokenizer, texts: pa.Array, by_word: bool
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For a few texts at a time: the first one's index, their ids end to end, and the bounds."""
-    flat, bounds = flat_bytes(texts)
-    cuts = _word_bounds(flat, bounds) if by_word else bounds
-    words = cut_bytes(flat, cuts).dictionary_encode()
-    word_ids, word_bounds = _encode_each(tokenizer, words.dictionary)
-    lengths, indices = np.diff(word_bounds), words.indices.to_numpy()
-    first_words = np.searchsorted(cuts, bounds)
-    for first, last in portions(first_words, WORDS_PER_PORTION):
-        used = indices[first_words[first] : first_words[last]]
-        text_bounds = bounds_of(lengths[used])[first_words[first : last + 1] - first_words[first]]
-        yield first, word_ids[ranges(word_bounds[used], lengths[used])], text_bounds
+class BatchEncoder:
+    """Encodes whole texts, without special tokens around them. Null counts as empty."""
+
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
+        """The ids of all texts, for a few texts at a time."""
+        flat, bounds = flat_bytes(texts)
+        for first, last in portions(bounds, BYTES_PER_CALL):
+            yield first, *self._encode_stretches(flat, bounds[first : last + 1])
+
+    def _encode_stretches(self, flat: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        strings = cut_bytes(flat, cuts).cast(pa.string()).to_pylist()
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([*map(len, ids)])
+
+
+class WordEncoder(BatchEncoder):
+    """Gives the same ids where ``splits_at_words`` holds, encoding each distinct word once."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token is spelt with one character per byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+
+    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
+        flat, bounds = flat_bytes(texts)
+        cuts = _word_bounds(flat, bounds)
+        words, firsts = cut_bytes(flat, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+        ids, counts = self._encode_words(words.dictionary)
+        starts, indices = bounds_of(counts), words.indices.to_numpy()
+        for first, last in portions(firsts, WORDS_PER_PORTION):
+            used = indices[firsts[first] : firsts[last]]
+            text_bounds = bounds_of(counts[used])[firsts[first : last + 1] - firsts[first]]
+            yield first, ids[ranges(starts[used], counts[used])], text_bounds
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has.
+
+        Words that begin with a space are encoded as one string, and told apart by their bytes.
+        """
+        flat, bounds = flat_bytes(words)
+        spaced = (flat[bounds[:-1]] == SPACE) & IS_SOLID[flat.take(bounds[:-1] + 1, mode="clip")]
+        opens_string = ~spaced | (np.diff(bounds) == 1)
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for first, last in portions(bounds, BYTES_PER_CALL):
+            edges = bounds[first : last + 1]
+            opens_string[first:last:WORDS_PER_STRING] = True
+            some, _ = self._encode_stretches(flat, edges[np.append(opens_string[first:last], True)])
+            token_edges = edges[0] + bounds_of(self.token_bytes[some])
+            ids.append(some)
+            counts.append(np.diff(np.searchsorted(token_edges, edges)))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 def _word_bounds(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut = np.append(flat == SPACE, True)
-    is_cut[:-2] &= STARTS_WORD[flat[1:]]
+    is_cut[:-2] &= IS_SOLID[flat[1:]]
     # A text's last space is followed by the next text, and not by a word of its own.
     is_cut[bounds - 1] = False
+    for stop in STOPS.encode():
+        before = np.flatnonzero(flat[1:] == stop)
+        is_cut[before + 1] = IS_LETTER[flat[before]]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for first, last in portions(flat_bytes(words)[1], BYTES_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[first:last].to_pylist()]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), bounds_of(np.concatenate(lengths))

@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 
 from aeromart.llm.packing import assemble_sequences, pack_pieces, plan_packs, token_pieces
 from aeromart.llm.queries import TOKENIZER_FILE, packed_pieces
-from aeromart.llm.tokens import encode_texts
+from aeromart.llm.tokens import WordEncoder
 from tests.llm.corpus import AWKWARD, documents, stored_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / TOKENIZER_FILE))
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "a", "'s", "é", "7"]
+BY_WORD = WordEncoder(TOKENIZER.to_str())
+FRAGMENTS = [*"  \n\t\xa0\x85\u2003\u3000\x1cas'é7.,—", "<|endoftext|>"]
 
 
 def assert_gapless(pieces, capacity):
@@ -31,10 +32,10 @@ def assert_gapless(pieces, capacity):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "—"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_by_word_equals_encoding_whole_texts(texts):
     found = []
-    for _, ids, bounds in encode_texts(TOKENIZER, pa.array(texts, pa.string()), by_word=True):
+    for _, ids, bounds in BY_WORD.encode(pa.array(texts, pa.string())):
         found += [part.tolist() for part in np.split(ids, bounds[1:-1])]
     assert found == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
@@ -62,7 +63,8 @@ def test_plan_equals_placing_one_piece_at_a_time(histogram):
 
 
 def test_plan_size_does_not_follow_the_counts():
-    assert len(plan_packs({300: 10**12, 40: 10**11, 2048: 10**10}, 2048)) < 10
+    few, many = ({300: 100 * n, 40: 10 * n, 2048: n} for n in (10, 10**10))
+    assert len(plan_packs(many, 2048)) == len(plan_packs(few, 2048))
 
 
 @pytest.mark.parametrize("file_name", [TOKENIZER_FILE, "word_bpe_49k.json"])
