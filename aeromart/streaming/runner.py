@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from aeromart.sources.csv_files import split_headers, unhide, watch_lines
+from aeromart.sources.csv_files import scan_lines, split_headers, unhide, watch_files
 from aeromart.sources.schemas import Schema, ddl
 from aeromart.sources.scratch import cached
 
@@ -57,13 +57,16 @@ def watch_csv_folder(
     """
     aliases = f"{checkpoint}-aliases"
 
-    def load_body(lines: DataFrame, batch_no: int) -> None:
-        load(split_headers(lines)[1], batch_no)
+    def load_files(batch: DataFrame, batch_no: int) -> None:
+        arrivals = sorted(set(batch.collect()))
+        files = [path for path, aliased in arrivals if not aliased]
+        copies = [path for path, aliased in arrivals if aliased]
+        load(split_headers(scan_lines(spark, files, encoding, copies))[1], batch_no)
         unhide(spark, folder, aliases)
 
     unhide(spark, folder, aliases)
-    lines = watch_lines(file_watcher(spark, files_per_batch), folder, aliases, encoding)
-    return start(lines.writeStream.foreachBatch(load_body), checkpoint, interval)
+    paths = watch_files(file_watcher(spark, files_per_batch), folder, aliases)
+    return start(paths.writeStream.foreachBatch(load_files), checkpoint, interval)
 
 
 def state_settings(spark: SparkSession, partitions: int | None, on_disk: bool) -> dict[str, str]:

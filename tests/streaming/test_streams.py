@@ -62,6 +62,14 @@ def test_each_file_lands_once_however_old_it_looks(warehouse, tmp_path):
     )
 
 
+def test_a_wildcard_in_one_name_repeats_no_file(warehouse, tmp_path):
+    names = ["[a].csv", "a.csv", "{b}.csv"]
+    for name in names:
+        write_csv(tmp_path / "in" / name, [csv_line()])
+    stream_ingest(str(tmp_path / "in"), warehouse).awaitTermination()
+    assert values(warehouse.read(LIVE_BRONZE), "source_file") == names
+
+
 def test_watcher_with_an_interval_keeps_running(warehouse, tmp_path):
     folder = write_csv(tmp_path / "in/a.csv", [csv_line()])
     query = stream_ingest(folder, warehouse, interval="100 milliseconds")
