@@ -83,7 +83,8 @@ class DualTreeSearch:
             node, candidates = pending.pop()
             candidates = self._descend(node, candidates)
             if self.queries.child_counts[node]:
-                pending += [(child, candidates) for child in self.queries.children(np.array([node]))]
+                children = self.queries.children(np.array([node]))
+                pending += [(child, candidates) for child in children]
             else:
                 yield from (self._scan(node, rows, candidates) for rows in self._groups(node))
 

@@ -5,7 +5,8 @@ their bytes that no two of them share an identifier. From then on a text is its
 list of its chunks' identifiers, at about a hundredth of the size: equal recipes are equal texts.
 
 Null text counts as empty, and texts are compared unchanged and whole. A null id is the smallest.
-Of rows that repeat both id and text, exactly one stays. An empty table gives an empty result.
+Of rows that repeat both id and text, exactly one stays. Other columns are ignored, or carried along
+by the filter, whatever their names. An empty table gives an empty result.
 """
 
 import numpy as np
@@ -28,7 +29,8 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, id_bytes: int =
     Of equal texts, the row with the largest id is kept. ``chunk_bytes`` is about the mean length of
     a chunk, and ``id_bytes`` the shortest identifier to try; neither changes the result.
     """
-    chunked = docs.select("doc_id", "text", content_chunks(text_bytes(), chunk_bytes).alias("parts"))
+    parts = content_chunks(text_bytes(), chunk_bytes).alias("parts")
+    chunked = docs.select("doc_id", "text", parts)
     width = verified_id_bytes(chunked.select(F.explode("parts").alias("chunk")), id_bytes)
     recipes = chunked.select(
         F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("member"),

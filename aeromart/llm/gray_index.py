@@ -1,10 +1,10 @@
 """A hierarchical index over 64-bit codes in Gray order, for joins by Hamming distance.
 
 Neighbours in Gray order share many bits. Each node holds the mask of the bits on which all codes
-below it agree, and their pattern there (Tang et al., "Efficient Processing of Hamming-Distance-Based
-Similarity-Search Queries over MapReduce", 2015). A child's mask contains its parent's, so the
-differences between two nodes only accumulate on the way down, and a pair that has too many is
-dropped with everything below it.
+below it agree, and their pattern there (Tang et al., "Efficient Processing of
+Hamming-Distance-Based Similarity-Search Queries over MapReduce", 2015). A child's mask contains its
+parent's, so the differences between two nodes only accumulate on the way down, and a pair that has
+too many is dropped with everything below it.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,8 @@ gets the language that most of it is in.
 
 A prediction depends on the text alone, so repeated rows get the same one and ids may be anything.
 Null texts and texts without a letter are ``und`` with a score of 0, as is everything if there was
-nothing to learn from. Ties go to the language that sorts first.
+nothing to learn from. Ties go to the language that sorts first. Other columns are ignored, and an
+empty table gives an empty result.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,8 @@ document finds its slot by arithmetic on its rank within its source.
 
 Texts aren't read. Every row is a document of its own, whether its id is null or repeated. Null and
 unnamed sources are pooled under the weight of ``None``, and are left out if there is none. An empty
-table gives an empty mix.
+table gives an empty mix. Other columns are ignored, or carried along by ``mix_sources``, whatever
+their names.
 """
 
 import heapq

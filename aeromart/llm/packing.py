@@ -5,7 +5,8 @@ without Cross-contamination", 2021), so its cost doesn't depend on the number of
 piece then finds its place in the plan by its rank among the pieces of its length.
 
 Null text counts as empty, which leaves the end-of-document id. Long documents are cut. Every row is
-packed, whether its id is null or repeated, and an empty table gives no sequences.
+packed, whether its id is null or repeated, and an empty table gives no sequences. Pieces of one
+length are placed in the order of their ids. Other columns are ignored.
 """
 
 import heapq

@@ -6,7 +6,8 @@ reported if any window's Shannon entropy reaches the class's threshold, unless t
 matches it. The allow list never suppresses a known pattern.
 
 All work stays within the row, so nothing is shuffled. Every row gives one row, whatever its id.
-Null and empty texts have no findings, and long texts are scanned whole.
+Null and empty texts have no findings, and long texts are scanned whole. Other columns are ignored,
+and an empty table gives an empty result.
 """
 
 import math
@@ -184,8 +185,8 @@ def _running_sums(values: Column) -> Column:
     firsts = F.sequence(F.lit(1), F.size(values), F.lit(SUMS_PER_BLOCK))
     totals = F.transform(firsts, lambda i: F.aggregate(block(i), F.lit(0), lambda a, b: a + b))
     bases = F.slice(scan(totals, F.lit(0)), 1, F.size(firsts))
-    sums = F.zip_with(firsts, bases, lambda i, base: F.slice(scan(block(i), base), 2, SUMS_PER_BLOCK))
-    return F.flatten(sums)
+    scans = F.zip_with(firsts, bases, lambda i, base: scan(block(i), base))
+    return F.flatten(F.transform(scans, lambda sums: F.slice(sums, 2, SUMS_PER_BLOCK)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -6,7 +6,8 @@ Rebalancing edits the map, so only the documents of the edited slots move.
 The hash is that of the text, which keeps equal texts in one shard. A group of copies too heavy for
 that is named in the map and spread by ``doc_id``. A document weighs its UTF-8 bytes plus one for a
 separator. Null text counts as empty, a null id hashes like any other, repeated rows stay together,
-and an empty table gives a map that deals the slots out evenly.
+and an empty table gives a map that deals the slots out evenly. No text is split, however long, so
+one that outweighs a shard unbalances it. Ties go to the lower slot and the lower shard.
 """
 
 import heapq

@@ -10,7 +10,8 @@ block more than the allowed distance, linked fingerprints agree on the leading b
 
 Texts without words, null ones too, have fingerprint zero and are linked like any other. Every row
 gives one row, whether its id is null or repeated. A null id names a group only if it has no other.
-An empty table gives an empty result.
+Long texts are hashed whole. Other columns are ignored, or carried along by the filter, whatever
+their names. An empty table gives an empty result.
 """
 
 import re
@@ -40,8 +41,8 @@ def find_near_copies(
 ) -> DataFrame:
     """Per row: ``doc_id``, its 64-bit ``fingerprint``, and ``component_id``.
 
-    That is the smallest id reachable in steps of at most ``max_distance`` bits. ``page_size`` bounds
-    the fingerprints that a task holds, and doesn't change the result.
+    That is the smallest id reachable in steps of at most ``max_distance`` bits. ``page_size``
+    bounds the fingerprints that a task holds, and doesn't change the result.
     """
     members = _members(docs, shingle_words, max_distance, page_size)
     return with_group_totals(members, "group", {"component_id": F.min("doc_id")}).drop("group")

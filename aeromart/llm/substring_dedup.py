@@ -5,12 +5,12 @@ suffixes with a common prefix of that length always meet. Tasks sort the buckets
 difference-cover algorithm and compare adjacent prefixes.
 
 Three exact steps keep the buckets small. Equal texts are sorted once. A suffix whose anchor occurs
-nowhere else can't repeat, so its bytes aren't sent. And a bucket that is still too large for a task,
-as around a passage that many documents share, is dealt out again by longer anchors.
+nowhere else can't repeat, so its bytes aren't sent. And a bucket that is still too large for a
+task, as around a passage that many documents share, is dealt out again by longer anchors.
 
 Matches never cross documents, may overlap, and are judged on the input. Null text counts as empty.
-Every row is a document of its own, so repeated rows repeat each other; ids may be anything. An empty
-table gives an empty result.
+Long texts are searched whole, and other columns are ignored. Every row is a document of its own, so
+repeated rows repeat each other; ids may be anything. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator, Sequence

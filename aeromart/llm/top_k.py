@@ -1,12 +1,13 @@
 """Exact top-k search by inner product, with dual cover trees over blocks of queries and data.
 
-Both sides are hashed into blocks of bounded size. A task indexes one block of each, searches the two
-trees together and passes on ``k`` results per query, of which the best ``k`` overall remain.
+Both sides are hashed into blocks of bounded size. A task indexes one block of each, searches the
+two trees together and passes on ``k`` results per query, of which the best ``k`` overall remain.
 
 Rows with a null id, a null vector or a null component take no part, nor do vectors so long that a
-score could overflow 64 bits. Shorter vectors count as padded with zeros. A query never finds its own
-id, and ties go to the smaller id. A repeated query is answered once, while a repeated data row can
-fill several ranks. If either side is empty, so is the result.
+score could overflow 64 bits. Shorter vectors count as padded with zeros. A query never finds its
+own id, and ties go to the smaller id. A repeated query is answered once, while a repeated data row
+can fill several ranks. Other columns are ignored. If either side is empty, so is the result,
+whatever the other holds.
 """
 
 import math

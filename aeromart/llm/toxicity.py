@@ -3,13 +3,14 @@
 A few words make a text toxic, and over the full vocabulary its subject would drown them. So vectors
 keep only the terms that a likelihood-ratio test ties to the toxic label (Yang and Pedersen, "A
 Comparative Study on Feature Selection in Text Categorization", 1997). Document frequencies come
-from the whole corpus. Neighbours vote by closeness, and Platt scaling of the examples' leave-one-out
-votes turns a vote into a probability.
+from the whole corpus. Neighbours vote by closeness, and Platt scaling of the examples'
+leave-one-out votes turns a vote into a probability.
 
 A score depends on the whole text and on nothing else, so repeated rows get the same one and ids may
 be anything. Null and empty texts, like all texts that share no term with an example, get the low
 score of such texts and no evidence. Ties between neighbours are broken the same way every time.
-Without examples every score is 0.5, and an empty table gives an empty result.
+Without examples every score is 0.5, and an empty table gives an empty result. Other columns are
+ignored, or carried along by the filter, whatever their names.
 """
 
 import math
@@ -82,7 +83,8 @@ def fit_toxicity(
     """Index a sample of at most ``max_examples`` of the documents that ``labels`` marks 0 or 1.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. Equal texts
-    count as one example, and where labels conflict, toxic wins.
+    count as one example, and where labels conflict, toxic wins. The model keeps the ``max_terms``
+    most telling terms of that sample, and ``neighbours`` examples vote on each text.
     """
     examples = materialize(_sample_examples(docs, labels, max_examples, seed), "examples")
     class_sizes = dict(examples.groupBy("toxic").count().collect())

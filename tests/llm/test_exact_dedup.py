@@ -24,13 +24,10 @@ from tests.llm.corpus import (
 from tests.support import bag, contents, values
 
 
-def chunks_by_id(spark, rows, size):
-    return dict(documents(spark, rows, 1).select("doc_id", content_chunks(text_bytes(), size)).collect())
-
-
 def test_chunks_add_up_to_the_text_and_survive_an_edit(spark):
     text = prose(1, 20_000)
-    chunks = chunks_by_id(spark, [doc(1, text), doc(2, f"new {text}"), doc(3, text), doc(4, "")], 256)
+    docs = documents(spark, [doc(1, text), doc(2, f"new {text}"), doc(3, text), doc(4, "")], 1)
+    chunks = dict(docs.select("doc_id", content_chunks(text_bytes(), 256)).collect())
     assert b"".join(chunks[1]) == text.encode()
     assert chunks[1] == chunks[3] and chunks[4] == []
     assert len(chunks[1]) > 200 and len(set(chunks[1]) - set(chunks[2])) <= 2

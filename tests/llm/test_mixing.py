@@ -40,7 +40,8 @@ def test_mix_meets_its_weights_by_dropping_and_repeating(spark):
     assert [row.source for row in mixed[::2]] == [row.source for row in mixed[1::2]]
     assert_fair([row.source for row in mixed[::2]], plan.weights)
     uses = Counter((row.source, row.doc_id) for row in mixed)
-    assert {(s, n) for (s, _), n in uses.items()} == {("web", 1), ("books", 1), ("code", 2), ("code", 3)}
+    times_read = {(source, times) for (source, _), times in uses.items()}
+    assert times_read == {("web", 1), ("books", 1), ("code", 2), ("code", 3)}
     assert Counter(row.source for row in rows if not row.selected) == {"web": 200, "spam": 5}
 
 

@@ -17,8 +17,9 @@ from tests.support import bag, contents, physical_plan
 
 HEX = "3f9a0c71e5b2486d9c0e7a14f6b8d253"
 RANDOM = "q7Zp2Xv9Lm4Rt8Wk1Ny6Bc3Hd5Jf0Gs"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 KNOWN = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -45,9 +46,8 @@ def kinds_found(spark, texts, **settings):
 def test_awkward_rows_equal_brute_force(spark, tmp_path):
     chance = random.Random(0)
     parts = ["token", "API_KEY", "toKen", "=", " : ", '"', "😀", "abc", HEX[:12], "AKIA", "Q7" * 4]
-    texts = [
-        "".join(chance.choices(parts, k=60)) for _ in range(200)
-    ] + ["token=token = abcdefgh", f"é{HEX} " * 700, "f" * 23, "AKIA" + "A" * 15]
+    texts = ["".join(chance.choices(parts, k=60)) for _ in range(200)]
+    texts += ["token=token = abcdefgh", f"é{HEX} " * 700, "f" * 23, "AKIA" + "A" * 15]
     rows = [*AWKWARD, *[doc(100 + i, text) for i, text in enumerate(texts)]]
     documents(spark, rows).write.parquet(input_path(tmp_path, "documents"))
     result = document_secrets(spark, str(tmp_path))

@@ -46,7 +46,7 @@ def wandering_codes(count):
     chance, codes = random.Random(0), [0, 2**64 - 1, 2**63]
     while len(codes) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 7)))
-        codes.append(chance.getrandbits(64) if len(codes) % 40 == 0 else chance.choice(codes) ^ flips)
+        codes.append(chance.choice(codes) ^ flips if len(codes) % 40 else chance.getrandbits(64))
     return sorted({code - 2**63 for code in codes})
 
 
@@ -87,5 +87,6 @@ def test_empty_table(spark):
 
 
 def test_query_equals_brute_force(spark, sample_data):
-    expected = [(i, f"{code:016x}", first) for i, code, first in brute_force(stored_rows(sample_data))]
+    rows = brute_force(stored_rows(sample_data))
+    expected = [(doc_id, f"{code:016x}", first) for doc_id, code, first in rows]
     assert contents(near_copies(spark, sample_data)) == bag(expected)

@@ -34,7 +34,8 @@ def test_tree_nests_covers_and_separates():
         assert np.linalg.norm(below - centre, axis=1).max() <= tree.radii[node]
         if len(children := tree.children(np.array([node]))):
             centres = tree.centres[children]
-            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+            one, other = np.triu_indices(len(centres), 1)
+            apart = np.linalg.norm(centres[one] - centres[other], axis=1)
             assert (centres[0] == centre).all() and apart.min() > tree.radii[children].max() - 1e-3
 
 

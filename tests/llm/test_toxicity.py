@@ -84,7 +84,7 @@ def test_evidence_names_the_nearest_examples(spark, model):
     assert rude.score > 0.9 and kind.score < 0.1 and kind.evidence == []
     nearest = rude.evidence[0]
     assert nearest.toxic == 1 and set(labelled_text(nearest.doc_id).split()) >= {"zlurp", "quonk"}
-    assert [e.cosine for e in rude.evidence] == sorted((e.cosine for e in rude.evidence), reverse=True)
+    assert rude.evidence == sorted(rude.evidence, key=lambda example: -example.cosine)
 
 
 def test_only_toxic_rows_go(spark, model):
