@@ -1,12 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
-again, so a lost executor costs part of one stage at most. All stages but the last return rows of
-``documents`` unchanged, whatever further columns they have.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and
+read again, so a lost executor costs part of one stage at most. All stages but the last return rows
+of ``documents`` unchanged, whatever further columns they have.
 
 Null text counts as empty, so one document without text reaches the end, as a lone end-of-document
-token. One of each set of repeated rows stays. Null ids and sources are carried through, and an empty
-table gives an empty result.
+token. One of each set of repeated rows stays. Null ids and sources are carried through, and an
+empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
