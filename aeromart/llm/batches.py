@@ -56,6 +56,11 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(bounds) - 1])
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed memory back. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of every run of ``length`` bytes, built by doubling the run."""
     hashes, covered, factor = BYTE_CODES.take(data), 1, GOLDEN

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aeromart.llm.batches import bounds_of, flat_bytes, portions, ranges
+from aeromart.llm.batches import bounds_of, flat_bytes, portions, ranges, release_memory
 
-BYTES_PER_PORTION = 1 << 22
+BYTES_PER_PORTION = 1 << 21
 NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Truncation stands in for stemming in any language, and lets rare inflections share evidence.
 STEM_CHARS = (4, 5, 6, 7)
@@ -35,7 +35,8 @@ class SparseVectors(NamedTuple):
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of a batch that are small enough to split into words at once."""
-    return (slice(*ends) for ends in portions(flat_bytes(texts)[1], BYTES_PER_PORTION))
+    yield from (slice(*ends) for ends in portions(flat_bytes(texts)[1], BYTES_PER_PORTION))
+    release_memory()
 
 
 def count_terms(

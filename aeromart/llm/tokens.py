@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from aeromart.llm.batches import bounds_of, cut_bytes, flat_bytes, portions, ranges
+from aeromart.llm.batches import bounds_of, cut_bytes, flat_bytes, portions, ranges, release_memory
 
 SPACE = ord(" ")
 STOPS = ".,"
@@ -18,7 +18,7 @@ IS_SOLID = np.array([b > SPACE and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in ra
 IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
 BYTES_PER_CALL = 1 << 16
 WORDS_PER_STRING = 128
-WORDS_PER_PORTION = 1 << 17
+BYTES_PER_PORTION = 1 << 19
 
 # For some consecutive texts: the first one's index, their ids end to end, and the bounds between.
 Encoded = tuple[int, np.ndarray, np.ndarray]
@@ -81,14 +81,21 @@ class WordEncoder(BatchEncoder):
 
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         flat, bounds = flat_bytes(texts)
-        cuts = _word_bounds(flat, bounds)
-        words, firsts = cut_bytes(flat, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-        ids, counts = self._encode_words(words.dictionary)
-        starts, indices = bounds_of(counts), words.indices.to_numpy()
-        for first, last in portions(firsts, WORDS_PER_PORTION):
-            used = indices[firsts[first] : firsts[last]]
-            text_bounds = bounds_of(counts[used])[firsts[first : last + 1] - firsts[first]]
-            yield first, ids[ranges(starts[used], counts[used])], text_bounds
+        parts, first_words = [], {}
+        for first, last in portions(bounds, BYTES_PER_PORTION):
+            own = flat[bounds[first] : bounds[last]]
+            edges = bounds[first : last + 1] - bounds[first]
+            cuts = _word_bounds(own, edges)
+            parts.append(cut_bytes(own, cuts))
+            first_words[first] = np.searchsorted(cuts, edges)
+        chunks = pa.chunked_array(parts, pa.binary()).dictionary_encode().chunks
+        parts.clear()
+        release_memory()
+        ids, counts = self._encode_words(chunks[-1].dictionary if chunks else texts[:0])
+        starts, indices = bounds_of(counts), pa.chunked_array([c.indices for c in chunks], "int32")
+        for first, edges in first_words.items():
+            used, indices = indices[: edges[-1]].to_numpy(), indices[edges[-1] :]
+            yield first, ids[ranges(starts[used], counts[used])], bounds_of(counts[used])[edges]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids end to end, and how many each has.
