@@ -5,7 +5,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Bytes to work on at once, so that temporary arrays stay in the processor's cache.
 STRIDE = 1 << 15
 # An odd 64-bit multiplier: the fractional part of the golden ratio.
@@ -13,6 +15,24 @@ GOLDEN = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.PCG64(0).random_raw(256)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python four megabytes at a time, unless the session has chosen a size.
+
+    A batch is copied several times outside the heap, where an executor has little room.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, None) or "4m")
+
+
+def rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size`` bytes, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held = [pa.concat_batches([*held, batch]) if held else batch]
+        if held[0].nbytes >= size:
+            yield held.pop()
+    yield from held
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and the bounds between them. Null counts as empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

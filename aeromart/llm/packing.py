@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.batches import cut_bytes, subdivided
+from aeromart.llm.batches import cut_bytes, rebatched, subdivided
 from aeromart.llm.rows import numbered
 from aeromart.llm.tokens import BatchEncoder, WordEncoder, splits_at_words
 from aeromart.sources.readers import literal_table
 
 ID_TYPE = np.dtype("<u4")
+# The more text is encoded at once, the more of its words are repeats.
+BYTES_PER_ENCODING = 1 << 24
 MAX_BROADCAST_PLACEMENTS = 500_000
 
 
@@ -52,7 +54,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_class(definition)
-        for batch in batches:
+        for batch in rebatched(batches, BYTES_PER_ENCODING):
             for first, ids, bounds in encoder.encode(batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 bounds = bounds + np.arange(len(bounds))
