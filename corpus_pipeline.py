@@ -12,21 +12,25 @@ empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.llm import exact_dedup, mixing, queries, simhash, toxicity
+from aeromart.llm.batches import use_small_batches
 from aeromart.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples make them likely to be toxic."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the largest id of each text."""
+    use_small_batches(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of linked fingerprints."""
+    use_small_batches(spark)
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -37,6 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence; one row per piece of a document."""
+    use_small_batches(spark)
     return queries.packing_manifest(docs)
 
 
