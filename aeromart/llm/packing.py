@@ -2,7 +2,8 @@
 
 The plan is made from the histogram of lengths alone (Krell et al., "Efficient Sequence Packing
 without Cross-contamination", 2021), so its cost doesn't depend on the number of documents. Each
-piece then finds its place in the plan by its rank among the pieces of its length.
+piece then finds its place in the plan by its rank among the pieces of its length. Sequences are
+numbered in the order of their first piece's id, so a model isn't fed all long documents first.
 
 Null text counts as empty, which leaves the end-of-document id. Long documents are cut. Every row is
 packed, whether its id is null or repeated, and an empty table gives no sequences. Pieces of one
@@ -20,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.batches import cut_bytes, rebatched, subdivided
-from aeromart.llm.rows import numbered
 from aeromart.llm.tokens import BatchEncoder, WordEncoder, splits_at_words
+from aeromart.operators.ordering import in_sequence
 from aeromart.sources.readers import literal_table
+from aeromart.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the more of its words are repeats.
 BYTES_PER_ENCODING = 1 << 24
 MAX_BROADCAST_PLACEMENTS = 500_000
+PIECE_ORDER = ("doc_id", "start", "piece_no")
 
 
 class Placement(NamedTuple):
@@ -70,23 +73,19 @@ def token_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, replacing columns so named.
 
-    ``pieces`` needs ``doc_id``, ``start`` and ``length``. All its columns are carried along, so
-    leave out those that aren't needed.
+    ``pieces`` needs ``doc_id``, ``start`` and ``length``, which alone decide the places. Its other
+    columns, such as the token ids, are written down once and shuffled once.
     """
-    wrapped = pieces.select("length", F.struct("*").alias("piece"))
-    ranked = numbered(wrapped, ["length"], ["piece.doc_id", "piece.start"], "rank")
-    plan = plan_packs(dict(ranked.groupBy("length").count().take(capacity + 1)), capacity)
-    placements = literal_table(
-        pieces.sparkSession, map(Placement._asdict, plan), dict.fromkeys(Placement._fields, "long")
-    ).withColumnRenamed("length", "placed_length")
-    if len(plan) <= MAX_BROADCAST_PLACEMENTS:
-        placements = F.broadcast(placements)
-    nth = F.col("rank") - F.col("first_rank")
-    covers = (F.col("length") == F.col("placed_length")) & (nth >= 0) & (nth < F.col("pieces"))
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
-    offset = F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")
-    placed = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
-    return ranked.join(placements, covers).select(placed.alias("piece")).select("piece.*")
+    piece_no = F.monotonically_increasing_id().alias("piece_no")
+    stored = materialize(pieces.select(piece_no, F.struct("*").alias("piece")), "pieces")
+    narrow = stored.select("piece_no", "piece.doc_id", "piece.start", "piece.length")
+    places = _by_first_piece(_planned_places(narrow, capacity))
+    placed = F.col("piece").withField("sequence_id", F.col("sequence_id"))
+    return (
+        stored.join(places, "piece_no")
+        .select(placed.withField("offset", F.col("offset")).alias("piece"))
+        .select("piece.*")
+    )
 
 
 def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
@@ -134,6 +133,37 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
+def _planned_places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Each piece with the ``pack`` and ``offset`` that the plan has for its length and rank."""
+    plan = plan_packs(dict(pieces.groupBy("length").count().take(capacity + 1)), capacity)
+    placements = literal_table(
+        pieces.sparkSession, map(Placement._asdict, plan), dict.fromkeys(Placement._fields, "long")
+    ).withColumnRenamed("length", "placed_length")
+    if len(plan) <= MAX_BROADCAST_PLACEMENTS:
+        placements = F.broadcast(placements)
+    ranked = in_sequence(pieces, ["length"], PIECE_ORDER, running={"rank": F.lit(1)})
+    nth = F.col("rank") - 1 - F.col("first_rank")
+    covers = (F.col("length") == F.col("placed_length")) & (nth >= 0) & (nth < F.col("pieces"))
+    return (
+        ranked.join(placements, covers)
+        .withColumn("nth", nth)
+        .selectExpr(
+            *PIECE_ORDER,
+            "first_sequence + nth DIV per_sequence AS pack",
+            "first_offset + nth % per_sequence * length AS offset",
+        )
+    )
+
+
+def _by_first_piece(places: DataFrame) -> DataFrame:
+    """Number the packs as their first pieces are ordered, and not by length as the plan does."""
+    places = materialize(places, "places")
+    firsts = places.where(F.col("offset") == 0)
+    turns = in_sequence(firsts, [], PIECE_ORDER, running={"turn": F.lit(1)})
+    sequences = turns.select("pack", (F.col("turn") - 1).alias("sequence_id"))
+    return places.join(sequences, "pack").select("piece_no", "sequence_id", "offset")
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, longest: int) -> pa.RecordBatch:
     cuts = subdivided(bounds, longest)
     owners = np.searchsorted(bounds, cuts[:-1], side="right") - 1

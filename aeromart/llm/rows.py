@@ -55,6 +55,23 @@ def tag_rows(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(tag.alias("doc_id"), *columns, F.struct("*").alias("row"))
 
 
+def tag_positions(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of a table that Spark wrote, under a ``doc_id`` that sorts as it is stored.
+
+    A scan deals files to tasks by size, so the order is taken from the numbers in their names. The
+    old id is the new one's last field.
+    """
+    file_name = F.substring_index(F.input_file_name(), "/", -1)
+    position = F.struct(
+        F.regexp_extract(file_name, r"^part-(\d+)", 1).try_cast("int").alias("part"),
+        F.regexp_extract(file_name, r"[-.]c(\d+)\.", 1).try_cast("int").alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+    )
+    return docs.select(position.alias("doc_id"), *columns)
+
+
 def fetch_rows(tagged: DataFrame, chosen: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """One original row for each row of ``chosen``, optionally sorted by columns of ``chosen``."""
     originals = tagged.select("doc_id.digest", "row").dropDuplicates(["digest"])

@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 
 from aeromart.llm.packing import assemble_sequences, pack_pieces, plan_packs, token_pieces
 from aeromart.llm.queries import TOKENIZER_FILE, packed_pieces
+from aeromart.llm.rows import tag_positions
 from aeromart.llm.tokens import WordEncoder
-from tests.llm.corpus import AWKWARD, documents, stored_rows
+from tests.llm.corpus import AWKWARD, doc, documents, prose, stored_rows
+from tests.support import frame
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / TOKENIZER_FILE))
@@ -86,6 +88,24 @@ def test_awkward_rows_can_be_read_back_from_their_sequences(spark, file_name):
     assert Counter(found) == Counter(expected)
 
 
+def test_sequences_follow_their_first_pieces_and_other_columns_are_carried(spark):
+    rows = [(i // 2, i % 2, 1 + i * 7 % 16, -i, f"own {i}") for i in range(120)]
+    pieces = frame(spark, "doc_id long, start long, length long, piece_no long, pack string", rows)
+    packed = pack_pieces(pieces.repartition(3), 16).orderBy("sequence_id").collect()
+    assert sorted(piece[:5] for piece in packed) == rows
+    assert_gapless([(p.sequence_id, p.offset, p.length) for p in packed], 16)
+    firsts = [(piece.doc_id, piece.start) for piece in packed if piece.offset == 0]
+    assert firsts == sorted(firsts)
+
+
+def test_positions_recover_the_order_of_a_table_in_many_files(spark, tmp_path):
+    rows = [doc(i, prose(i, 1 + i % 40)) for i in range(200)]
+    by_text = documents(spark, rows).repartitionByRange(5, "text").sortWithinPartitions("text")
+    by_text.write.option("maxRecordsPerFile", 15).parquet(str(tmp_path / "sorted"))
+    tagged = tag_positions(spark.read.parquet(str(tmp_path / "sorted")), "text")
+    assert [row.text for row in sorted(tagged.collect())] == sorted(row["text"] for row in rows)
+
+
 def test_empty_table(spark):
     assert pack_pieces(token_pieces(documents(spark, []), FOLDER / TOKENIZER_FILE, 1)).count() == 0
 
