@@ -10,9 +10,11 @@ empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.llm import exact_dedup, mixing, queries, simhash, toxicity
 from aeromart.llm.batches import use_small_batches
+from aeromart.llm.rows import tag_positions
 from aeromart.sources.scratch import materialize
 
 
@@ -40,9 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence; one row per piece of a document."""
+    """Place every token in sequences that follow the order of the mix; one row per piece."""
     use_small_batches(spark)
-    return queries.packing_manifest(docs)
+    packed = queries.packing_manifest(tag_positions(docs, "text"))
+    return packed.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 STAGES = [
