@@ -5,8 +5,9 @@ over its fingerprints: Spark prunes pairs of pages by their shared bit patterns,
 into the pairs that are left. No link is missed.
 
 A single order would have to follow every way of spending the allowed differences on its leading
-bits. So there is one order per *view*, a rotation that puts another block of bits first. With one
-block more than the allowed distance, linked fingerprints agree on the leading block of some view.
+bits. So there is one order per *view*, which puts other blocks of bits first, and linked
+fingerprints agree on the lead of some view. A larger corpus gets longer leads, so that a page has
+few partners at any size. That changes the work, but never the result.
 
 Texts without words, null ones too, have fingerprint zero and are linked like any other. Every row
 gives one row, whether its id is null or repeated. A null id names a group only if it has no other.
@@ -16,7 +17,7 @@ their names. An empty table gives an empty result.
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.llm.bit_views import all_views, cheapest_blocks, rearranged
 from aeromart.llm.gray_index import spanning_links
 from aeromart.llm.rows import fetch_rows, tag_rows, text_bytes, with_group_totals
 from aeromart.operators.graph import connected_components
@@ -65,11 +67,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
-    """Edges ``src`` to ``dst`` that connect just the fingerprints that close pairs connect."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("The distance must be from 0 to 63 bits.")
-    pages = materialize(_pages(prints, max_distance + 1, page_size), "gray-pages")
+def link_fingerprints(
+    prints: DataFrame, max_distance: int, page_size: int, blocks: int | None = None
+) -> DataFrame:
+    """Edges ``src`` to ``dst`` that connect just the fingerprints that close pairs connect.
+
+    The views are made of so many ``blocks``; by default, of as many as suit the number of rows.
+    """
+    if not 0 <= max_distance < (blocks or 64) <= 64:
+        raise ValueError("The distance must be from 0 to 63 bits, and below the number of blocks.")
+    blocks = blocks or cheapest_blocks(prints.count() / page_size, max_distance)
+    views = all_views(blocks, max_distance)
+    pages = materialize(_pages(prints, views, blocks, page_size), "gray-pages")
     pairs = _page_pairs(pages, max_distance)
     for side in ("left", "right"):
         contents = pages.select(F.col("page").alias(side), F.col("ranks").alias(f"{side}_ranks"))
@@ -82,12 +91,15 @@ def link_fingerprints(prints: DataFrame, max_distance: int, page_size: int) -> D
                 right = left if pair["left"] == pair["right"] else _codes(pair["right_ranks"])
                 fixed_bits = np.int64(pair["fixed_bits"].as_py()).view(np.uint64)
                 src, dst = spanning_links(left, right, max_distance, fixed_bits)
-                turn = pa.repeat(pair["left"]["turn"], len(src))
+                view = pa.repeat(pair["left"]["view"], len(src))
                 ends = {"src": src.view(np.int64), "dst": dst.view(np.int64)}
-                yield pa.record_batch({"turn": turn, **ends})
+                yield pa.record_batch({"view": view, **ends})
 
-    links = pairs.mapInArrow(descend, "turn int, src long, dst long")
-    return links.select(*[_rotated(end, "64 - turn").alias(end) for end in ("src", "dst")])
+    return (
+        pairs.mapInArrow(descend, "view int, src long, dst long")
+        .withColumn("moves", views[F.col("view")]["moves"])
+        .select(*[rearranged(end, blocks, undo=True).alias(end) for end in ("src", "dst")])
+    )
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:
@@ -118,10 +130,6 @@ def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _rotated(code: str, bits: str) -> Column:
-    return F.expr(f"shiftleft({code}, {bits}) | shiftrightunsigned({code}, 64 - ({bits}))")
-
-
 def _gray_rank(code: Column) -> Column:
     for shift in (1, 2, 4, 8, 16, 32):
         code = code.bitwiseXOR(F.shiftrightunsigned(code, shift))
@@ -133,42 +141,35 @@ def _codes(gray_ranks: pa.ListScalar) -> np.ndarray:
     return ranks ^ (ranks >> np.uint64(1))
 
 
-def _pages(prints: DataFrame, views: int, page_size: int) -> DataFrame:
-    """Runs of each view's Gray order, with what they share and the leading blocks at both ends."""
-    blocks = [
-        F.struct(
-            F.lit(first).alias("turn"),
-            F.lit(-1 << (64 - (last - first))).cast("long").alias("fixed_bits"),
-        )
-        for first, last in pairwise(64 * view // views for view in range(views + 1))
-    ]
+def _pages(prints: DataFrame, views: Column, blocks: int, page_size: int) -> DataFrame:
+    """Runs of each view's Gray order, with what they share and the leads at both ends."""
     leading = F.col("code").bitwiseAND(F.col("fixed_bits"))
     run = F.expr(f"monotonically_increasing_id() DIV {page_size}").alias("run")
     return (
         prints.select("fingerprint")
         .distinct()
-        .select("fingerprint", F.inline(F.array(*blocks)))
-        .select("turn", "fixed_bits", _rotated("fingerprint", "turn").alias("code"))
+        .select("fingerprint", F.inline(views))
+        .select("view", "fixed_bits", rearranged("fingerprint", blocks).alias("code"))
         .withColumn("rank", _gray_rank(F.col("code")))
-        .orderBy("turn", "rank")
-        .withColumn("page", F.struct("turn", run))
+        .orderBy("view", "rank")
+        .withColumn("page", F.struct("view", run))
         .groupBy("page", "fixed_bits")
         .agg(
             F.bitwise_not(F.bit_and("code").bitwiseXOR(F.bit_or("code"))).alias("mask"),
             F.bit_and("code").alias("pattern"),
-            F.array(F.min_by(leading, "rank"), F.max_by(leading, "rank")).alias("end_blocks"),
+            F.array(F.min_by(leading, "rank"), F.max_by(leading, "rank")).alias("end_leads"),
             F.sort_array(F.collect_list("rank")).alias("ranks"),
         )
     )
 
 
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
-    """Each page with itself, and with the pages that continue its end blocks and may be close."""
-    ends = pages.select("*", "page.turn", F.explode("end_blocks").alias("block")).drop("ranks")
+    """Each page with itself, and with the pages that continue its end leads and may be close."""
+    ends = pages.select("*", "page.view", F.explode("end_leads").alias("lead")).drop("ranks")
     differences = F.expr("bit_count((a.pattern ^ b.pattern) & a.mask & b.mask)")
     return (
         ends.alias("a")
-        .join(ends.alias("b"), ["turn", "block"])
+        .join(ends.alias("b"), ["view", "lead"])
         .where((F.col("a.page") <= F.col("b.page")) & (differences <= max_distance))
         .select(F.col("a.page").alias("left"), F.col("b.page").alias("right"), "a.fixed_bits")
         .distinct()

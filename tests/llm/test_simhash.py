@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from aeromart.llm.bit_views import cheapest_blocks
 from aeromart.llm.gray_index import close_pairs
 from aeromart.llm.queries import near_copies
 from aeromart.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
@@ -61,14 +62,22 @@ def test_index_finds_exactly_the_close_pairs():
     assert sorted(found) == [pair for pair in all_close(codes, 5) if pair[0] in codes[::7]]
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(4, 7), (4, 10_000), (0, 50), (6, 64)])
-def test_links_connect_what_all_pairs_connect(spark, distance, page_size):
+@pytest.mark.parametrize(
+    ("distance", "page_size", "blocks"),
+    [(4, 7, None), (4, 10_000, None), (0, 50, None), (6, 64, None), (4, 16, 6), (4, 200, 7)],
+)
+def test_links_connect_what_all_pairs_connect(spark, distance, page_size, blocks):
     codes = wandering_codes(500)
     prints = frame(spark, "fingerprint long", [(code,) for code in codes])
-    links = link_fingerprints(prints, distance, page_size).collect()
+    links = link_fingerprints(prints, distance, page_size, blocks).collect()
     assert groups_of(codes, links) == groups_of(codes, all_close(codes, distance))
 
 
+def test_leads_lengthen_with_the_corpus():
+    sizes = (0, 10**9, 10**11, 10**13)
+    assert [cheapest_blocks(size / 2**17, 4) for size in sizes] == [5, 5, 6, 7]
+
+
 def test_awkward_rows_equal_brute_force(spark):
     rows = [*AWKWARD, doc(30, "One TWO"), doc(31, "one\ntwo "), doc(32, prose(4, 59_990))]
     found = find_near_copies(documents(spark, rows)).collect()
