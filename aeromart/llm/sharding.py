@@ -12,7 +12,7 @@ one that outweighs a shard unbalances it. Ties go to the lower slot and the lowe
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +38,7 @@ class SlotMap:
 
 def plan_shards(docs: DataFrame, shards: int, slots: int = 4096) -> SlotMap:
     """The first version of a map: the heaviest slot left always goes to the lightest shard."""
-    if not 0 < shards <= slots:
-        raise ValueError(f"Cannot deal {slots} slots to {shards} shards.")
-    weights = slot_bytes(docs, slots)
-    limit = MAX_GROUP_SHARE * sum(weights) / shards
-    heavy_slots = [slot for slot, weight in enumerate(weights) if weight > limit]
-    spread = _heavy_groups(docs.where(_slot(slots).isin(heavy_slots)), limit) if heavy_slots else []
-    if spread:
-        weights = slot_bytes(docs, slots, spread)
+    weights, spread = _weigh_slots(docs, slots, shards, [])
     return SlotMap(1, shards, _adopt_orphans([None] * slots, weights, shards), spread)
 
 
@@ -56,11 +49,10 @@ def rebalance(
 
     Slots move from the heaviest shard to the lightest until the two differ by at most
     ``tolerance`` of the mean, or no move brings them closer. All other slots stay where they are.
+    A group of copies that has become too heavy for one shard is spread first.
     """
     shards = current.shards if shards is None else shards
-    if not 0 < shards <= len(current.owners):
-        raise ValueError(f"Cannot deal {len(current.owners)} slots to {shards} shards.")
-    weights = slot_bytes(docs, len(current.owners), current.spread_groups)
+    weights, spread = _weigh_slots(docs, len(current.owners), shards, current.spread_groups)
     remaining = [owner if owner < shards else None for owner in current.owners]
     owners = _adopt_orphans(remaining, weights, shards)
     loads = _shard_bytes(owners, weights, shards)
@@ -74,7 +66,7 @@ def rebalance(
         owners[slot] = taker
         loads[giver] -= weights[slot]
         loads[taker] += weights[slot]
-    return replace(current, version=current.version + 1, shards=shards, owners=owners)
+    return SlotMap(current.version + 1, shards, owners, spread)
 
 
 def slot_bytes(docs: DataFrame, slots: int, spread_groups: Sequence[int] = ()) -> list[int]:
@@ -126,10 +118,26 @@ def _slot(slots: int, spread_groups: Sequence[int] = ()) -> Column:
     return F.pmod(key, F.lit(slots)).cast("int")
 
 
-def _heavy_groups(docs: DataFrame, limit: float) -> list[int]:
+def _weigh_slots(
+    docs: DataFrame, slots: int, shards: int, spread: list[int]
+) -> tuple[list[int], list[int]]:
+    """The slots' weights once every group that is too heavy is spread, and all spread groups."""
+    if not 0 < shards <= slots:
+        raise ValueError(f"Cannot deal {slots} slots to {shards} shards.")
+    weights = slot_bytes(docs, slots, spread)
+    limit = MAX_GROUP_SHARE * sum(weights) / shards
+    if heavy_slots := [slot for slot, weight in enumerate(weights) if weight > limit]:
+        heavy = _heavy_groups(docs.where(_slot(slots, spread).isin(heavy_slots)), limit)
+        if not heavy.issubset(spread):
+            spread = sorted(heavy.union(spread))
+            weights = slot_bytes(docs, slots, spread)
+    return weights, spread
+
+
+def _heavy_groups(docs: DataFrame, limit: float) -> set[int]:
     """Hashes of the texts whose copies weigh over ``limit``: about one per shard at most."""
     groups = docs.groupBy(F.xxhash64(text_bytes()).alias("key")).agg(F.sum(_size()).alias("size"))
-    return sorted(row.key for row in groups.where(F.col("size") > limit).collect())
+    return {row.key for row in groups.where(F.col("size") > limit).collect()}
 
 
 def _shard_bytes(owners: Sequence[int | None], weights: Sequence[int], shards: int) -> list[int]:

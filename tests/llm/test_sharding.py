@@ -50,6 +50,14 @@ def test_a_dominant_group_of_copies_is_spread(spark):
     assert imbalance(docs, slot_map) < 0.01
 
 
+def test_rebalancing_spreads_a_group_that_has_become_dominant(spark):
+    docs = numbered_docs(spark, 6000)
+    flooded = docs.union(numbered_docs(spark, 3000, 6000).withColumn("text", F.lit("copy " * 20)))
+    second = rebalance(flooded, plan_shards(docs, 8))
+    assert len(second.spread_groups) == 1 and imbalance(flooded, second) < 0.02
+    assert rebalance(docs, second).spread_groups == second.spread_groups
+
+
 def test_rebalancing_moves_only_what_it_must(spark):
     docs = numbered_docs(spark, 6000)
     first = plan_shards(docs, 8)
