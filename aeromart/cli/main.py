@@ -13,6 +13,7 @@ from aeromart.plans.lake.gold import GOLD_FACT
 from aeromart.plans.lake.silver import LIVE_SILVER
 from aeromart.plans.star.fact import FACT_FLIGHT
 from aeromart.session import build_session
+from aeromart.sources.scratch import temporary_scratch
 from aeromart.sources.warehouse import Warehouse
 
 DAILY_LAYOUTS = {spec.name: BY_FLIGHT_DAY for spec in (FACT_FLIGHT, GOLD_FACT, LIVE_SILVER)}
@@ -75,4 +76,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], layouts)
     else:
         arguments["spark"] = spark
-    return 1 if command(**arguments) is False else 0
+    with temporary_scratch(spark):
+        return 1 if command(**arguments) is False else 0

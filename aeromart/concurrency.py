@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     A small write then no longer leaves the cluster idle. Every step ends before this returns or
     raises the first error, so nothing is still writing when the caller goes on.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in started]

@@ -6,27 +6,28 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def matching(spark: SparkSession, pattern: str) -> dict[str, str]:
     """The paths that match the glob, by their last component."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     found = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
     return {match.rpartition("/")[2]: match for match in found}
 
 
 def files(spark: SparkSession, pattern: str) -> list[str]:
     """The paths of the files, and not the folders, that match the glob."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     found = file_system.globStatus(path) or ()
     return sorted(status.getPath().toString() for status in found if status.isFile())
 
@@ -40,8 +41,8 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that doesn't exist yet, where it appears only when complete."""
     unfinished = f"{target}.unfinished"
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source),
-        *_resolve(spark, unfinished),
+        *resolve(spark, source),
+        *resolve(spark, unfinished),
         False,
         spark._jsc.hadoopConfiguration(),
     )
@@ -50,7 +51,7 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that doesn't exist yet."""
-    file_system, path = _resolve(spark, target)
+    file_system, path = resolve(spark, target)
     file_system.mkdirs(path.getParent())
-    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+    if file_system.exists(path) or not file_system.rename(resolve(spark, source)[1], path):
         raise OSError(f"Could not move {source} to {target}.")

@@ -4,12 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from aeromart.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -28,7 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/aeromart/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/aeromart/{label}-{uuid.uuid4().hex}"
+    _temporary_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this block made, and no others.
+
+    A DataFrame that reads one of them must be written or collected within the block.
+    """
+    made: list[str] = []
+    outer = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for folder in made:
+            file_system, path = filesystem.resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 @contextmanager

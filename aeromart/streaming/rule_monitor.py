@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.operators.joins import union_all
 from aeromart.operators.rules import BROKEN, Rule, RuleSet, active_rules, failure_counts
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import materialize, temporary_scratch
 from aeromart.sources.warehouse import Layout, TableSpec, Warehouse
 from aeromart.streaming.runner import start
 
@@ -58,11 +58,13 @@ def monitor_batch(rule_set: RuleSet, warehouse: Warehouse, batch: DataFrame, bat
     """Count one batch's failures per load day and rule, and store the new totals."""
     table = warehouse.table(RULE_MONITOR)
     earlier = table.read([(batch_no - 1) % 2]).where(F.col("batch_no") == batch_no - 1)
-    counts = [
-        page.evaluate(batch, partial(_daily_counts, rules=page.rules)) for page in rule_set.pages
-    ]
-    totals = _add_up(union_all([earlier.drop("passed", "batch_no"), *counts]))
-    table.replace_partitions(totals.withColumn("batch_no", F.lit(batch_no)))
+    with temporary_scratch(warehouse.spark):
+        counts = [
+            page.evaluate(batch, partial(_daily_counts, rules=page.rules))
+            for page in rule_set.pages
+        ]
+        totals = _add_up(union_all([earlier.drop("passed", "batch_no"), *counts]))
+        table.replace_partitions(totals.withColumn("batch_no", F.lit(batch_no)))
 
 
 def read_rule_totals(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from aeromart.sources.csv_files import scan_lines, split_headers, unhide, watch_files
 from aeromart.sources.schemas import Schema, ddl
-from aeromart.sources.scratch import cached
+from aeromart.sources.scratch import cached, temporary_scratch
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "365000d"
@@ -61,7 +61,8 @@ def watch_csv_folder(
         arrivals = sorted(set(batch.collect()))
         files = [path for path, aliased in arrivals if not aliased]
         copies = [path for path, aliased in arrivals if aliased]
-        load(split_headers(scan_lines(spark, files, encoding, copies))[1], batch_no)
+        with temporary_scratch(spark):
+            load(split_headers(scan_lines(spark, files, encoding, copies))[1], batch_no)
         unhide(spark, folder, aliases)
 
     unhide(spark, folder, aliases)
@@ -89,11 +90,11 @@ def for_each_batch(
     """Hand each batch and its number to ``write``, reading the batch only once.
 
     Spark records progress after ``write`` returns and replays the same batch after a crash, so
-    ``write`` must be safe to repeat.
+    ``write`` must be safe to repeat. Its scratch folders last as long as the batch.
     """
 
     def write_cached(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
+        with temporary_scratch(stream.sparkSession), cached(batch):
             write(batch, batch_no)
 
     return stream.writeStream.foreachBatch(write_cached)

@@ -5,9 +5,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.concurrency import run_together
 from aeromart.session import session_settings
+from aeromart.sources import filesystem
 from aeromart.sources.readers import DatabaseTable, read_table
-from aeromart.sources.scratch import materialize_and_measure, scratch_path, shared_folder
+from aeromart.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    shared_folder,
+    temporary_scratch,
+)
 from aeromart.sources.warehouse import SINGLE_PARTITION, Layout, TableSpec, Warehouse
 from aeromart.sources.writers import write_overwrite
 from tests.support import contents, data_files, frame, untouched_partitions, values
@@ -137,6 +145,20 @@ def test_scratch_results_lie_in_the_shared_folder(spark, rows):
     assert scratch_path(spark, "test") != scratch_path(spark, "test")
 
 
+def test_a_block_removes_only_its_own_scratch_even_if_it_fails(spark, rows):
+    def stored_file():
+        return materialize(rows, "test").inputFiles()[0]
+
+    before = stored_file()
+    with temporary_scratch(spark):
+        outer = stored_file()
+        with pytest.raises(RuntimeError, match="simulated failure"), temporary_scratch(spark):
+            inner = run_together(spark, stored_file, stored_file)
+            raise RuntimeError("simulated failure")
+        assert [filesystem.exists(spark, path) for path in (outer, *inner)] == [True, False, False]
+    assert [filesystem.exists(spark, path) for path in (before, outer)] == [True, False]
+
+
 def test_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
