@@ -4,11 +4,13 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.catalog import all_queries
 from aeromart.operators.rules import ERROR, WARN
-from aeromart.operators.run_log import Run
+from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.plans.changes import gold_feed, lake_copy, pull, recovery
+from aeromart.plans.flights import LAKE_SYSTEM, STAR_SYSTEM
 from aeromart.plans.ingest import deliveries, layout_drift, staging
 from aeromart.plans.lake import file_feed, gold, medallion, natural_key_star
 from aeromart.plans.migration import cutover, handover
@@ -41,6 +43,12 @@ def _inputs(warehouse: Warehouse, data: str, *names: str) -> list[DataFrame]:
     return [read_input(warehouse.spark, data, name) for name in names]
 
 
+def _await_logged(stream: StreamingQuery, target: str, warehouse: Warehouse) -> None:
+    """A stream is one run, which stays RUNNING until the stream stops or fails."""
+    with RunLog(warehouse).run(f"{target}_stream", LAKE_SYSTEM):
+        stream.awaitTermination()
+
+
 def query(spark: SparkSession, name: QueryName, data: str, output: str | None = None) -> None:
     """Show the first rows of a query, or write all of them to a new Parquet folder."""
     result = all_queries()[name](spark, data)
@@ -75,7 +83,8 @@ def star(warehouse: Warehouse, step: rebuild.Command, data: str, source: str | N
 
 def enrich_airports(warehouse: Warehouse, data: str) -> None:
     """Fill the star's airports with names, places and coordinates from the airport list."""
-    dimensions.enrich_airports(read_input(warehouse.spark, data, "airports"), warehouse, Run())
+    with RunLog(warehouse).run("airport_enrichment", STAR_SYSTEM) as run:
+        dimensions.enrich_airports(read_input(warehouse.spark, data, "airports"), warehouse, run)
 
 
 def gated_star(warehouse: Warehouse, data: str, source: str | None = None) -> None:
@@ -93,7 +102,8 @@ def update_carriers(warehouse: Warehouse, data: str) -> None:
     if warehouse.table(dimensions.DIM_CARRIER).exists():
         carrier_refresh.refresh_carriers(*statements, warehouse)
     else:
-        carrier_history.update_carrier_history(*statements, warehouse)
+        with RunLog(warehouse).run("carrier_history", STAR_SYSTEM):
+            carrier_history.update_carrier_history(*statements, warehouse)
 
 
 def lake(warehouse: Warehouse, landing: str, data: str, encoding: str = "UTF-8") -> None:
@@ -150,14 +160,16 @@ def full_reload(warehouse: Warehouse, source: str) -> None:
 def advance_copy(warehouse: Warehouse, data: str) -> None:
     """Apply the change feed to the lake's copy of the source, starting it if need be."""
     source = _inputs(warehouse, data, "staging_flights", "flight_changes")
-    lake_copy.advance_copy(*source, warehouse)
+    with RunLog(warehouse).run("copy_advance", LAKE_SYSTEM) as run:
+        run.counts = LoadCounts(rows_out=lake_copy.advance_copy(*source, warehouse))
 
 
 def watch(
     warehouse: Warehouse, landing: str, encoding: str = "UTF-8", interval: str | None = None
 ) -> None:
     """Land CSV files in bronze as they arrive."""
-    ingest.stream_ingest(landing, warehouse, encoding, interval=interval).awaitTermination()
+    stream = ingest.stream_ingest(landing, warehouse, encoding, interval=interval)
+    _await_logged(stream, "bronze", warehouse)
 
 
 def stream_flights(
@@ -179,7 +191,7 @@ def stream_flights(
     else:
         rule_table, lookups = read_input(spark, data, "dq_rules"), {"carriers": carriers}
         stream = rule_monitor.stream_rules(flights, rule_table, lookups, warehouse, interval)
-    stream.awaitTermination()
+    _await_logged(stream, target, warehouse)
 
 
 def stream_changes(
@@ -197,7 +209,7 @@ def stream_changes(
         stream = upserts.stream_apply_changes(changes, warehouse, interval)
     else:
         stream = totals.stream_deltas(changes, warehouse, interval, partitions)
-    stream.awaitTermination()
+    _await_logged(stream, target, warehouse)
 
 
 def seed_rules(spark: SparkSession, data: str) -> None:

@@ -21,12 +21,14 @@ from aeromart.operators.cleanse import (
 )
 from aeromart.operators.derive import with_clock_time, with_date_key, with_lineage_id
 from aeromart.operators.incremental import append_unseen, upsert_latest
+from aeromart.operators.run_log import LoadCounts, RunLog
 from aeromart.plans.flights import (
     AIRPORT_ROLES,
     BY_DATE_KEY,
     CLOCKS,
     CODES,
     FLAG_DEFAULTS,
+    LAKE_SYSTEM,
     NATURAL_KEY,
     with_clean_codes,
 )
@@ -106,8 +108,20 @@ def load_window(
 
     Only flights from ``start`` to ``end`` are loaded if both are set. A rerun changes nothing.
     """
+    with RunLog(warehouse).run("light_star_load", LAKE_SYSTEM) as run:
+        run.counts = _merge_window(raw, warehouse, start, end)
+    tables = {spec.name: warehouse.read(spec) for spec in LIGHT_TABLES}
+    sizes = dict(count_tables(tables, "table_name", "row_count").collect())
+    logger.info("Table rows: %s", sizes)
+    return sizes
+
+
+def _merge_window(
+    raw: DataFrame, warehouse: Warehouse, start: date | None, end: date | None
+) -> LoadCounts:
+    """The rows that are new or newer count as in where silver takes them, and out in the fact."""
     silver, order = warehouse.table(TYPED_FLIGHTS), list(DELIVERY_ORDER)
-    upsert_latest(silver, window_flights(raw, start, end), ["lineage_id"], order)
+    arrived = upsert_latest(silver, window_flights(raw, start, end), ["lineage_id"], order)
     stored = silver.read_days("flight_date", start, end) if start and end else silver.read()
     flights = filter_load_window(stored, "flight_date", start, end)
 
@@ -117,18 +131,14 @@ def load_window(
     }
     airports = dimensions.union_roles(flights, roles, "airport_code")
     fact_rows = with_clock_time(flights, CLOCKS)
-    run_together(
+    merged, *_ = run_together(
         warehouse.spark,
         lambda: upsert_latest(warehouse.table(LIGHT_FACT), fact_rows, ["lineage_id"], order),
         lambda: add_observed_dates(flights, warehouse),
         lambda: add_observed_carriers(flights, warehouse),
         lambda: append_unseen(warehouse.table(LIGHT_AIRPORT), airports, ["airport_code"]),
     )
-
-    tables = {spec.name: warehouse.read(spec) for spec in LIGHT_TABLES}
-    sizes = dict(count_tables(tables, "table_name", "row_count").collect())
-    logger.info("Table rows: %s", sizes)
-    return sizes
+    return LoadCounts(arrived, merged)
 
 
 def natural_key_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,15 @@ from aeromart.functions.dates import in_months, month_start
 from aeromart.operators.changes import apply_changes
 from aeromart.operators.joins import lookup
 from aeromart.operators.measures import summarize
-from aeromart.operators.run_log import Run
+from aeromart.operators.run_log import LoadCounts, Run, RunLog
 from aeromart.operators.star import join_role
-from aeromart.plans.flights import BY_FLIGHT_DATE, CALENDAR_COLUMNS, CODES, with_clean_codes
+from aeromart.plans.flights import (
+    BY_FLIGHT_DATE,
+    CALENDAR_COLUMNS,
+    CODES,
+    STAR_SYSTEM,
+    with_clean_codes,
+)
 from aeromart.plans.reporting.measures import (
     FLIGHT_MEASURES,
     MEASURED_COLUMNS,
@@ -68,13 +74,15 @@ def refresh_model(source: FlightModel, warehouse: Warehouse, month: date | None
         first, last = month.replace(day=1), F.last_day(F.lit(month))
         flights = flights.where(F.col("flight_date").between(first, last))
         months = {month.year * 100 + month.month}
-    run_together(
-        warehouse.spark,
-        lambda: table.replace_partitions(flights, months),
-        lambda: warehouse.table(MODEL_DATES).overwrite(source.dates),
-        lambda: warehouse.table(MODEL_CARRIERS).overwrite(source.carriers),
-        lambda: warehouse.table(MODEL_AIRPORTS).overwrite(source.airports),
-    )
+    with RunLog(warehouse).run("model_refresh", STAR_SYSTEM) as run:
+        imported, *_ = run_together(
+            warehouse.spark,
+            lambda: table.replace_partitions(flights, months),
+            lambda: warehouse.table(MODEL_DATES).overwrite(source.dates),
+            lambda: warehouse.table(MODEL_CARRIERS).overwrite(source.carriers),
+            lambda: warehouse.table(MODEL_AIRPORTS).overwrite(source.airports),
+        )
+        run.counts = LoadCounts(imported, imported, 0)
 
 
 def stored_model(warehouse: Warehouse) -> FlightModel:
@@ -105,7 +113,10 @@ def _carrier_summary(flights: DataFrame, run: Run) -> DataFrame:
 
 def rebuild_summary(flights: DataFrame, warehouse: Warehouse, run: Run) -> int:
     """Replace the whole monthly carrier summary."""
-    return warehouse.table(CARRIER_SUMMARY).rewrite(_carrier_summary(flights, run))
+    summary = warehouse.table(CARRIER_SUMMARY)
+    with RunLog(warehouse).run("summary_rebuild", STAR_SYSTEM, run):
+        run.counts = LoadCounts(rows_out=summary.rewrite(_carrier_summary(flights, run)))
+    return run.counts.rows_out
 
 
 def refresh_changed_months(
@@ -119,12 +130,15 @@ def refresh_changed_months(
     changed_ids = changes.select("flight_id").distinct()
     left_behind = lookup(flights, changed_ids, ["flight_id"], "left_semi")
     dates = changes.select("flight_date").union(left_behind.select("flight_date"))
+    months = dates.select(month_start("flight_date").alias("month_start"))
     summary = warehouse.table(CARRIER_SUMMARY)
-    touched = summary.partitions_of(dates.select(month_start("flight_date").alias("month_start")))
 
-    affected = flights.where(in_months("flight_date", touched))
-    current = apply_changes(affected, changes, ["flight_id"])
-    return summary.replace_partitions(_carrier_summary(current, run), touched)
+    with RunLog(warehouse).run("summary_refresh", STAR_SYSTEM, run):
+        touched = summary.partitions_of(months)
+        affected = flights.where(in_months("flight_date", touched))
+        current = _carrier_summary(apply_changes(affected, changes, ["flight_id"]), run)
+        run.counts = LoadCounts(rows_out=summary.replace_partitions(current, touched))
+    return run.counts.rows_out
 
 
 def changed_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

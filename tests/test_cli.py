@@ -6,10 +6,15 @@ import pytest
 from aeromart.catalog import all_queries
 from aeromart.cli.main import main
 from aeromart.concurrency import run_together
+from aeromart.operators.run_log import FAILED, SUCCESS, RunLog
+from aeromart.sources import filesystem
+from aeromart.sources.scratch import shared_folder
+from aeromart.streaming.ingest import LIVE_BRONZE
 from tests.support import (
     AIRPORTS,
     CARRIERS,
     change,
+    crash_at,
     csv_line,
     flight,
     raw_line,
@@ -75,9 +80,20 @@ def run(spark, tmp_path):
         ("refresh-model DATA --month 2024-03-01", "model_flights"),
     ],
 )
-def test_job_fills_its_table(spark, run, warehouse, line, table):
+def test_job_fills_its_table_logs_its_run_and_leaves_no_scratch(spark, run, warehouse, line, table):
+    scratch = f"{shared_folder(spark)}/aeromart/*"
+    earlier = filesystem.matching(spark, scratch)
     assert run(f"{line} WAREHOUSE") == 0
     assert spark.read.parquet(warehouse.path(table)).count() == 1
+    assert set(values(RunLog(warehouse).read(), "run_status")) == {SUCCESS}
+    assert filesystem.matching(spark, scratch) == earlier
+
+
+def test_a_broken_stream_is_logged_as_failed(run, warehouse):
+    with crash_at(LIVE_BRONZE):
+        run("watch LANDING WAREHOUSE")
+    (logged,) = RunLog(warehouse).read().collect()
+    assert (logged.job_name, logged.run_status) == ("bronze_stream", FAILED)
 
 
 def test_files_reach_a_verified_and_enriched_star(spark, run, warehouse):
