@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aeromart.llm import exact_dedup, mixing, queries, simhash, toxicity
 from aeromart.llm.batches import use_small_batches
 from aeromart.llm.rows import tag_positions
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import scratch_path, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
