@@ -1,5 +1,7 @@
 """Array helpers for the code that runs on Arrow batches inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -77,8 +79,10 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def release_memory() -> None:
-    """Hand Arrow's freed memory back. A worker outlives its task, and would keep its peak."""
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:

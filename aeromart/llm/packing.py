@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.batches import cut_bytes, rebatched, subdivided
+from aeromart.llm.batches import cut_bytes, rebatched, release_memory, subdivided
 from aeromart.llm.tokens import BatchEncoder, WordEncoder, splits_at_words
 from aeromart.operators.ordering import in_sequence
 from aeromart.sources.readers import literal_table
 from aeromart.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-BYTES_PER_ENCODING = 1 << 24
+# The more text is encoded at once, the more of its words are repeats, and the more memory it takes.
+BYTES_PER_ENCODING = 3 << 20
 MAX_BROADCAST_PLACEMENTS = 500_000
 PIECE_ORDER = ("doc_id", "start", "piece_no")
 
@@ -62,6 +62,8 @@ def token_pieces(
                 ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 bounds = bounds + np.arange(len(bounds))
                 yield _pieces(batch["doc_id"][first:], ended, bounds, capacity)
+        del encoder
+        release_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = texts.select("doc_id").schema.toDDL()
