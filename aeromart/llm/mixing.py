@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.rows import fetch_rows, numbered, tag_rows
 from aeromart.sources.readers import literal_table
+from aeromart.sources.scratch import materialize
 
 # Bounds the tables that are broadcast: one row per slot of a period, and one per source.
 MAX_PERIOD = 1_000_000
@@ -37,7 +38,8 @@ class MixPlan:
     """Integer ``weights`` by source, for a mix of ``slots`` blocks of ``block_docs`` documents.
 
     A source is read up to ``epochs`` times. If it runs dry even so, its later slots stay empty and
-    the others keep their proportions.
+    the others keep their proportions. With a ``quota``, no source gives more than that many of its
+    documents, and each source in the pool is held to it on its own.
     """
 
     weights: Mapping[str | None, int]
@@ -45,10 +47,13 @@ class MixPlan:
     block_docs: int = 1
     epochs: int = 1
     seed: int = 0
+    quota: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.block_docs, self.epochs, *self.weights.values()) < 1:
             raise ValueError("Weights, block_docs and epochs must be positive integers.")
+        if self.quota is not None and self.quota < 1:
+            raise ValueError("The quota must be a positive integer.")
         if sum(self.weights.values()) > MAX_PERIOD:
             raise ValueError(f"Scale the weights so that they add up to {MAX_PERIOD} at most.")
 
@@ -68,21 +73,24 @@ def capped_plan(
 ) -> MixPlan:
     """A mix without repeats in which no source outweighs ``max_ratio`` times the mean source.
 
-    Sources with less than ``min_share`` of the documents are pooled, which bounds their number.
+    That cap is rounded up to whole blocks, and null counts as one source. Sources with less than
+    ``min_share`` of the documents share a lane of the schedule, which bounds its size and has no
+    bearing on which documents are selected.
     """
-    total = docs.count()
-    counts = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    sizes = dict(sorted(counts.where(F.col("count") >= min_share * total).collect()))
-    if pooled := total - sum(sizes.values()):
-        sizes[None] = pooled
-    quotas = {
-        source: math.ceil(min(size, max_ratio * total / len(sizes)) / block_docs)
-        for source, size in sizes.items()
-    }
+    counts = materialize(docs.groupBy("source").count(), "sources")
+    total, sources = counts.agg(F.sum("count"), F.count("*")).first()
+    if not sources:
+        return MixPlan({}, 0, block_docs)
+    quota = math.ceil(max_ratio * total / sources / block_docs) * block_docs
+    is_named = F.col("count") >= min_share * total
+    lanes = counts.groupBy(F.when(is_named, F.col("source")).alias("source"))
+    sizes = lanes.agg(F.sum(F.least("count", F.lit(quota)))).collect()
+    sizes.sort(key=lambda lane: (lane.source is None, lane.source))
+    blocks = {source: -(-size // block_docs) for source, size in sizes}
+    periods = -(-sum(blocks.values()) // WEIGHT_RESOLUTION)
     # Rounding down keeps a source from running dry before the mix ends.
-    periods = max(1, math.ceil(sum(quotas.values()) / WEIGHT_RESOLUTION))
-    weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
-    return MixPlan(weights, periods * sum(weights.values()), block_docs)
+    weights = {source: max(1, count // periods) for source, count in blocks.items()}
+    return MixPlan(weights, periods * sum(weights.values()), block_docs, quota=quota)
 
 
 def schedule_period(weights: Sequence[int]) -> list[Turn]:
@@ -108,7 +116,7 @@ def schedule_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
     Columns: ``doc_id``, ``source``, ``target_weight``, ``epoch``, the source's ``block`` with its
     ``release``, ``deadline`` and ``slot``, the document's ``position`` in reading order, and
-    ``selected``, which is false where the slot lies beyond the end of the mix.
+    ``selected``, which is false beyond the source's quota or the end of the mix.
     """
     weights, period = list(plan.weights.values()), sum(plan.weights.values())
     turns = literal_table(
@@ -133,7 +141,7 @@ def schedule_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
             "block",
             *[(elapsed + F.col(time)).alias(time) for time in ("release", "deadline", "slot")],
             (slot * plan.block_docs + F.col("draw") % plan.block_docs).alias("position"),
-            F.coalesce(slot < plan.slots, F.lit(False)).alias("selected"),
+            F.coalesce(~F.col("surplus") & (slot < plan.slots), F.lit(False)).alias("selected"),
         )
         .where(F.col("selected") | (F.col("epoch") == 0))
     )
@@ -146,7 +154,10 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
 
 def _draws(docs: DataFrame, plan: MixPlan) -> DataFrame:
-    """Each document once per epoch, as its source's ``draw`` number 0, 1, 2 and so on."""
+    """Each document once per epoch, as its lane's ``draw`` number 0, 1, 2 and so on.
+
+    Documents beyond their source's quota are ``surplus``, and are drawn after all the others.
+    """
     lanes = [
         {"source": source, "lane": lane, "weight": weight}
         for lane, (source, weight) in enumerate(plan.weights.items())
@@ -157,9 +168,17 @@ def _draws(docs: DataFrame, plan: MixPlan) -> DataFrame:
     laned = docs.select("doc_id", "source").join(named, "source", "left")
     laned = laned.fillna({name: value for name, value in pool.items() if value is not None})
     shuffled = [F.xxhash64(F.lit(plan.seed), "doc_id"), "doc_id", "source"]
-    ranked = numbered(laned, ["lane"], shuffled, "rank")
+    surplus = F.col("rank") >= plan.quota if plan.quota else F.lit(False)
+    if plan.quota and None in plan.weights:
+        # A rank in the pool says nothing about a source's quota, so that is settled first.
+        marked = numbered(laned, ["source"], shuffled, "rank").withColumn("surplus", surplus)
+        ranked = numbered(marked.drop("rank"), ["lane"], ["surplus", *shuffled], "rank")
+    else:
+        ranked = numbered(laned, ["lane"], shuffled, "rank").withColumn("surplus", surplus)
+    sizes = ranked.groupBy("lane").agg(F.count_if(~F.col("surplus")).alias("count"))
+    passes = F.when(F.col("surplus"), plan.epochs - 1).otherwise(F.col("epoch"))
     return (
-        ranked.join(F.broadcast(ranked.groupBy("lane").count()), "lane")
+        ranked.join(F.broadcast(sizes), "lane")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(plan.epochs - 1))))
-        .withColumn("draw", F.col("epoch") * F.col("count") + F.col("rank"))
+        .withColumn("draw", passes * F.col("count") + F.col("rank"))
     )

@@ -4,11 +4,12 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aeromart.llm.mixing import MixPlan, capped_plan, mix_sources, schedule_mix, schedule_period
 from aeromart.llm.queries import source_mix
 from tests.llm.corpus import AWKWARD, assert_rows_of, doc, documents
-from tests.support import bag, contents
+from tests.support import bag, contents, frame
 
 
 def assert_fair(turns, weights):
@@ -24,6 +25,17 @@ def sourced(spark, partitions=3, **sizes):
     return documents(spark, [doc(i, "x", source=name) for i, name in enumerate(names)], partitions)
 
 
+def of_sizes(spark, sizes):
+    """Only ids and sources, so that there can be many."""
+    sources = frame(spark, "source string, size long", list(sizes.items()))
+    rows = sources.withColumn("number", F.explode(F.sequence(F.lit(1), "size")))
+    return rows.select(F.xxhash64("source", "number").alias("doc_id"), "source")
+
+
+def selected_sizes(mix):
+    return dict(mix.where("selected").groupBy("source").count().collect())
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=8))
 def test_every_block_runs_in_its_window(weights):
@@ -60,7 +72,33 @@ def test_a_dry_source_leaves_the_others_their_slots(spark):
 def test_capped_plan_trims_only_the_dominant_source(spark):
     docs = sourced(spark, web=800, books=100, code=98, rare=1, odd=1)
     plan = capped_plan(docs, min_share=0.01)
-    assert (plan.weights, plan.slots) == ({"books": 100, "code": 98, "web": 500, None: 2}, 700)
+    assert (plan.weights, plan.slots) == ({"books": 100, "code": 98, "web": 400, None: 2}, 600)
+
+
+def test_thousands_of_small_sources_keep_every_document(spark):
+    small = {f"site{i}": 3 for i in range(3000)}
+    docs = of_sizes(spark, {"web": 4500, **small})
+    # Twice the mean source is just under 9 documents, which fill three blocks.
+    mix = schedule_mix(docs, capped_plan(docs, block_docs=4))
+    assert selected_sizes(mix) == {"web": 12, **small}
+
+
+def test_pooling_does_not_change_what_is_selected(spark):
+    small = {f"site{i}": 3 for i in range(200)}
+    docs = of_sizes(spark, {"web": 300, "books": 100, "forum": 40, None: 30, **small})
+    plans = [capped_plan(docs, block_docs=4, min_share=share) for share in (0, 0.05, 1)]
+    mixes = [schedule_mix(docs, plan).where("selected") for plan in plans]
+    assert selected_sizes(mixes[1]) == dict.fromkeys(["web", "books", "forum", None], 12) | small
+    apart, partly_pooled, pooled = [contents(mix, "doc_id") for mix in mixes]
+    assert apart == partly_pooled == pooled
+    assert sorted(row.position for row in mixes[2].collect()) == list(range(648))
+
+
+def test_repeats_stay_within_the_quota(spark):
+    plan = MixPlan({None: 1}, slots=100, epochs=2, quota=5)
+    mixed = mix_sources(sourced(spark, web=20, books=3), plan).collect()
+    assert mixed[:8] == mixed[8:]
+    assert Counter(row.source for row in mixed) == {"web": 10, "books": 6}
 
 
 def test_awkward_rows_all_get_a_place(spark):
