@@ -30,6 +30,7 @@ from aeromart.sources.scratch import materialize
 
 # Bounds the tables that are broadcast: one row per slot of a period, and one per source.
 MAX_PERIOD = 1_000_000
+# About the longest period of a capped plan. It affects the order of a mix, but not what is in it.
 WEIGHT_RESOLUTION = 10_000
 
 
@@ -88,8 +89,8 @@ def capped_plan(
     sizes.sort(key=lambda lane: (lane.source is None, lane.source))
     blocks = {source: -(-size // block_docs) for source, size in sizes}
     periods = -(-sum(blocks.values()) // WEIGHT_RESOLUTION)
-    # Rounding down keeps a source from running dry before the mix ends.
-    weights = {source: max(1, count // periods) for source, count in blocks.items()}
+    # Rounding up gives every block a slot. The quota keeps the spare slots empty.
+    weights = {source: -(-count // periods) for source, count in blocks.items()}
     return MixPlan(weights, periods * sum(weights.values()), block_docs, quota=quota)
 
 

@@ -101,6 +101,22 @@ def test_repeats_stay_within_the_quota(spark):
     assert Counter(row.source for row in mixed) == {"web": 10, "books": 6}
 
 
+def test_even_sources_lose_nothing_in_a_mix_of_several_periods(spark):
+    sizes = {f"site{i}": 5000 for i in range(20)}
+    docs = of_sizes(spark, sizes)
+    plan = capped_plan(docs, block_docs=4)
+    assert plan.slots > sum(plan.weights.values())
+    assert selected_sizes(schedule_mix(docs, plan)) == sizes
+
+
+def test_the_cap_is_exact_in_a_mix_of_several_periods(spark):
+    under_cap = {"books": 9001, "code": 7003, "news": 3995, "rare": 1}
+    docs = of_sizes(spark, {"web": 80_010, **under_cap})
+    plan = capped_plan(docs, block_docs=4)
+    assert plan.slots > sum(plan.weights.values())
+    assert selected_sizes(schedule_mix(docs, plan)) == {"web": 40_004, **under_cap}
+
+
 def test_awkward_rows_all_get_a_place(spark):
     docs = documents(spark, AWKWARD)
     mixed = mix_sources(docs, capped_plan(docs))
