@@ -76,20 +76,19 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     neighbours: int = 30,
     seed: int = 0,
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` of the documents that ``labels`` marks 0 or 1.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. Equal texts
-    count as one example, and where labels conflict, toxic wins. The model keeps the ``max_terms``
-    most telling terms of that sample, and ``neighbours`` examples vote on each text.
+    count as one example, and where labels conflict, toxic wins. The model keeps every telling term
+    of that sample, and ``neighbours`` examples vote on each text.
     """
     examples = materialize(_sample_examples(docs, labels, max_examples, seed), "examples")
     class_sizes = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = class_sizes.get(1, 0), class_sizes.get(0, 0)
-    vocabulary = _telling_terms(examples, toxic, clean, max_terms)
+    vocabulary = _telling_terms(examples, toxic, clean)
     idf = _inverse_frequencies(docs, vocabulary)
     ids, marks, counts = _example_counts(examples, vocabulary)
     vectors = tf_idf(counts, idf)
@@ -193,7 +192,7 @@ def _term_frequencies(texts: DataFrame, vocabulary: pa.Array | None) -> DataFram
     return partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> pa.Array:
     """The terms whose lean towards toxic examples is large, and beyond chance among so many."""
     if not toxic or not clean:
         return pa.array([], pa.string())
@@ -212,7 +211,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int)
     leans = in_toxic / toxic >= MIN_TERM_LIFT * in_clean / clean
     significant = gain >= math.log(1 + tested / CHANCE_TERMS)
     telling = candidates.where(leans & significant).orderBy(gain.desc(), "term")
-    return pa.array([row.term for row in telling.take(max_terms)], pa.string())
+    return pa.array([row.term for row in telling.select("term").collect()], pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

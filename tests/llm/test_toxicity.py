@@ -94,6 +94,19 @@ def test_only_toxic_rows_go(spark, model):
     assert_rows_of(kept, documents(spark, AWKWARD))
 
 
+def test_every_telling_term_of_a_rich_vocabulary_counts(spark):
+    insults = [f"{i:04d}zlurp" for i in range(500)]
+    texts = [f"{insult} {copy}" for insult in insults for copy in range(10)]
+    texts += [f"kind {i} {i % 10}" for i in range(10, 10_010)]
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
+    labels = frame(spark, LABELS, [(i, int("zlurp" in text)) for i, text in enumerate(texts)])
+    rich = fit_toxicity(docs, labels)
+    *rude, kind = rich.assess(pa.array([*insults, "kind words"])).to_pylist()
+    assert sum(found["score"] > 0.9 for found in rude) == len(insults) and kind["score"] < 0.1
+    # Each insult gives itself and four stems.
+    assert len(rich.vocabulary) == 5 * len(insults)
+
+
 def test_the_sample_is_bounded(spark):
     docs = documents(spark, [doc(i, labelled_text(i)) for i in range(300)])
     labels = frame(spark, LABELS, [(i, 1) for i in range(300)])
