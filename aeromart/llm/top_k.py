@@ -3,25 +3,45 @@
 Both sides are hashed into blocks of bounded size. A task indexes one block of each, searches the
 two trees together and passes on ``k`` results per query, of which the best ``k`` overall remain.
 
-Rows with a null id, a null vector or a null component take no part, nor do vectors so long that a
-score could overflow 64 bits. Shorter vectors count as padded with zeros. A query never finds its
-own id, and ties go to the smaller id. A repeated query is answered once, while a repeated data row
-can fill several ranks. Other columns are ignored. If either side is empty, so is the result,
-whatever the other holds.
+Vectors so large that a score could overflow 64 bits stay out of the trees, and their pairs are
+scored with unbounded integers. A pair that does overflow gets its true rank and a null score.
+
+Rows with a null id, a null vector or a null component take no part. Shorter vectors count as padded
+with zeros. A query never finds its own id, and ties go to the smaller id. A repeated query is
+answered once, while a repeated data row can fill several ranks. Other columns are ignored. If
+either side is empty, so is the result, whatever the other holds.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.llm.cover_tree import CoverTree, DualTreeSearch
+from aeromart.llm.cover_tree import SLACK, CoverTree, DualTreeSearch
 from aeromart.sources.scratch import materialize_and_measure
 
-MAX_SQUARED_NORM = 9e18
-RESULT_COLUMNS = "query_id long, query_hash long, vec_id long, score long"
+# The score of two vectors with at most this squared norm fits in 64 bits.
+SAFE_SQUARED_NORM = 9e18
+# A pair's inner product is carry * 2**64 + score.
+RESULT_COLUMNS = "query_id long, query_hash long, vec_id long, score long, carry decimal(38,0)"
+CARRY_TYPE = pa.decimal128(38, 0)
+
+
+class _Block(NamedTuple):
+    """Vectors of equal length, with their ids and their ``rows`` in a task's input."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    points: np.ndarray
+
+    def by_norm(self) -> list["_Block"]:
+        """The vectors that are safe to score in 64 bits, and the others."""
+        safe = np.square(self.points, dtype=np.float64).sum(axis=1) <= SAFE_SQUARED_NORM
+        return [self._make(field[chosen] for field in self) for chosen in (safe, ~safe)]
 
 
 def quantize(embedding: Column, scale: float) -> Column:
@@ -43,35 +63,46 @@ def top_inner_products(
     lanes = max(lanes, data.sparkSession.sparkContext.defaultParallelism // stripes)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
+        found, wide = [np.empty((3, 0), np.int64)], []
         if asking.num_rows and offered.num_rows:
             # More than k copies of a row can't all be among the best.
             copies = np.minimum(offered["copies"].to_numpy(), k)
             offered = offered.take(np.repeat(np.arange(len(copies)), copies))
-            found += map(np.stack, DualTreeSearch(*_cover_trees(asking, offered), k).results())
+            all_queries, all_data = _padded(asking, offered)
+            safe_queries, large_queries = all_queries.by_norm()
+            safe_data, large_data = all_data.by_norm()
+            found += _tree_search(safe_queries, safe_data, k)
+            wide += _wide_search(safe_queries, large_data, k)
+            wide += _wide_search(large_queries, all_data, k)
+        found.append(np.array([pair[:3] for pair in wide], np.int64).reshape(-1, 3).T)
         rows, ids, scores = np.hstack(found)
+        no_carries = pa.repeat(pa.scalar(0, CARRY_TYPE), len(rows) - len(wide))
+        carries = pa.concat_arrays([no_carries, pa.array([pair[3] for pair in wide], CARRY_TYPE)])
         askers = {"query_id": asking["vec_id"].take(rows), "query_hash": asking["hash"].take(rows)}
-        return pa.table({**askers, "vec_id": ids, "score": scores})
+        return pa.table({**askers, "vec_id": ids, "score": scores, "carry": carries})
 
     asking = _on_grid(queries, "stripe", stripes, "lane", lanes).groupBy("stripe", "lane")
     offered = _on_grid(data, "lane", lanes, "stripe", stripes).groupBy("stripe", "lane")
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id", "query_hash").orderBy(
+        F.desc("carry"), F.desc("score"), "vec_id"
+    )
     return (
         asking.cogroup(offered)
         .applyInArrow(search, RESULT_COLUMNS)
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.col("carry") == 0, F.col("score")))
+        .select("query_id", "rank", "vec_id", "score")
     )
 
 
 def _distinct_vectors(vectors: DataFrame, block_components: int) -> tuple[DataFrame, int]:
     """Each usable row once, with its ``copies`` and ``hash``, and how many blocks they fill."""
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     distinct = (
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
         .groupBy("vec_id", "vector")
         .agg(F.count("*").alias("copies"))
-        .where(F.col("vec_id").isNotNull() & (squared_norm <= MAX_SQUARED_NORM))
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         .withColumn("hash", F.xxhash64("vec_id", "vector"))
     )
     padded_size = F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1))
@@ -86,13 +117,41 @@ def _on_grid(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks
     )
 
 
-def _cover_trees(*blocks: pa.Table) -> list[CoverTree]:
+def _padded(*blocks: pa.Table) -> list[_Block]:
     vectors = [block["vector"].combine_chunks() for block in blocks]
     lengths = [lists.value_lengths().to_numpy() for lists in vectors]
     positions = np.arange(max(map(np.max, lengths)))
-    trees = []
+    padded = []
     for block, lists, own_lengths in zip(blocks, vectors, lengths, strict=True):
         points = np.zeros((len(lists), len(positions)), np.int64)
         points[positions < own_lengths[:, None]] = lists.flatten().to_numpy()
-        trees.append(CoverTree(block["vec_id"].to_numpy(), points))
-    return trees
+        padded.append(_Block(np.arange(len(lists)), block["vec_id"].to_numpy(), points))
+    return padded
+
+
+def _tree_search(queries: _Block, data: _Block, k: int) -> Iterator[np.ndarray]:
+    """Batches of each query's ``k`` best pairs, as query's rows, data ids and scores."""
+    if not len(queries.ids) or not len(data.ids):
+        return
+    trees = [CoverTree(block.ids, block.points) for block in (queries, data)]
+    for askers, ids, scores in DualTreeSearch(*trees, k).results():
+        yield np.stack([queries.rows[askers], ids, scores])
+
+
+def _wide_search(queries: _Block, data: _Block, k: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each query's ``k`` best pairs at any magnitude, as (query's row, data id, score, carry)."""
+    if not len(queries.ids) or not len(data.ids):
+        return
+    real = data.points.astype(np.float64)
+    magnitudes = np.abs(real)
+    for row, query_id, point in zip(*queries, strict=True):
+        others = np.flatnonzero(data.ids != query_id)
+        if len(others) > k:
+            # Floats rule out the pairs that miss the kth score by more than rounding can explain.
+            rough = point.astype(np.float64)
+            estimates, errors = (real @ rough)[others], SLACK * (magnitudes @ np.abs(rough))[others]
+            others = others[estimates + errors >= np.partition(estimates - errors, -k)[-k]]
+        products = data.points[others].astype(object) @ point.astype(object)
+        for negated, vec_id in sorted(zip(-products, data.ids[others], strict=True))[:k]:
+            carry, shifted = divmod(2**63 - negated, 2**64)
+            yield row, vec_id, shifted - 2**63, carry

@@ -17,7 +17,7 @@ def brute_force(queries, data, k):
     for query_id, query in queries:
         scored = [(-sum(map(int.__mul__, query, v)), i) for i, v in data if i != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1):
-            yield query_id, rank, vec_id, -negated
+            yield query_id, rank, vec_id, -negated if -(2**63) <= -negated < 2**63 else None
 
 
 def clustered(count):
@@ -61,13 +61,29 @@ def test_ties_go_to_the_smaller_id_at_any_block_size(spark, block_components):
 def test_awkward_vectors(spark):
     large = 2**31 + 1
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [large, 5, 1]), (5, [large, -1]), (5, [0, 9])]
-    unusable = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**62, 2**62])]
+    usable.append((8, [2**62, 2**62]))
+    unusable = [(None, [1, 1]), (6, None), (7, [1, None])]
     table = frame(spark, COLUMNS, [*usable, *usable[:2], *unusable])
     table = table.withColumns({name: F.lit("x") for name in ("hash", "copies", "lane", "score")})
     expected = brute_force(usable, [*usable, *usable[:2]], 20)
     assert contents(top_inner_products(table, table, 20)) == bag(expected)
 
 
+def test_a_large_vector_asks_and_is_found(spark):
+    table = frame(spark, COLUMNS, [(1, [1, 2]), (2, [3, 1]), (3, [2**32, 0])])
+    expected = [(1, 1, 3, 2**32), (2, 1, 3, 3 * 2**32), (3, 1, 2, 3 * 2**32)]
+    assert contents(top_inner_products(table, table, 1)) == bag(expected)
+
+
+@pytest.mark.parametrize("k", [3, 200])
+def test_ranks_are_exact_beyond_64_bits(spark, k):
+    chance = random.Random(0)
+    extremes = [-(2**63), -(2**62), -(2**32), -1, 0, 1, 2**32, 2**62, 2**62 + 1, 2**63 - 1]
+    data = [(i, chance.choices(extremes if i % 2 else range(-2, 3), k=3)) for i in range(160)]
+    table = frame(spark, COLUMNS, data)
+    assert contents(top_inner_products(table, table, k, 200)) == bag(brute_force(data, data, k))
+
+
 def test_quantizing_floors_and_voids_what_is_not_finite(spark):
     embedding = [0.5, -0.001, float("nan"), float("inf"), None, 1e30]
     table = frame(spark, "embedding array<float>", [(embedding,)])
