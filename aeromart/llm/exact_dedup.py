@@ -1,8 +1,8 @@
 """Exact deduplication by recipes of content-defined chunks.
 
-Texts are cut where their content says so. The distinct chunks cross the network once, to prove by
-their bytes that no two of them share an identifier. From then on a text is its recipe, the ordered
-list of its chunks' identifiers, at about a hundredth of the size: equal recipes are equal texts.
+Texts are cut where their content says so, and a text becomes its recipe, the ordered list of its
+chunks' identifiers, at about a hundredth of the size. Chunks whose identifier recurs cross the
+network once, to prove by their bytes that they are equal. So equal recipes are equal texts.
 
 Null text counts as empty, and texts are compared unchanged and whole. A null id is the smallest.
 Of rows that repeat both id and text, exactly one stays. Other columns are ignored, or carried along
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.batches import STRIDE, cut_bytes, flat_bytes, gram_hashes, grouped, subdivided
-from aeromart.llm.rows import fetch_rows, tag_rows, text_bytes, with_group_totals
+from aeromart.llm.rows import keep_rows, tag_rows, text_bytes, with_group_totals
+from aeromart.operators.sieve import Sieve
 from aeromart.sources.scratch import materialize
 
 # How many bytes before a position decide whether it is a cut.
@@ -29,16 +30,13 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, id_bytes: int =
     Of equal texts, the row with the largest id is kept. ``chunk_bytes`` is about the mean length of
     a chunk, and ``id_bytes`` the shortest identifier to try; neither changes the result.
     """
-    parts = content_chunks(text_bytes(), chunk_bytes).alias("parts")
-    chunked = docs.select("doc_id", "text", parts)
-    width = verified_id_bytes(chunked.select(F.explode("parts").alias("chunk")), id_bytes)
-    recipes = chunked.select(
-        F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("member"),
-        F.transform("parts", lambda chunk: _chunk_id(chunk, width)).alias("recipe"),
-        F.sha2(text_bytes(), 256).alias("text_sha256"),
-    )
+    parts = content_chunks(text_bytes(), chunk_bytes)
+    recipes = _recipes(docs, parts, id_bytes)
+    width = verified_id_bytes(_recurring_chunks(docs, parts, recipes, id_bytes), id_bytes)
+    if width > id_bytes:
+        recipes = _recipes(docs, parts, width)
     totals = {"keeper": F.max("member"), "group_size": F.count("*")}
-    return with_group_totals(materialize(recipes, "recipes"), "recipe", totals).select(
+    return with_group_totals(recipes, "recipe", totals).select(
         "member.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
@@ -50,7 +48,7 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, id_bytes: int =
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The row with the largest id of each text, with all its columns."""
     tagged = tag_rows(docs, "text")
-    return fetch_rows(tagged, find_exact_copies(tagged).where("kept"))
+    return keep_rows(tagged, find_exact_copies(tagged))
 
 
 def content_chunks(data: Column, chunk_bytes: int) -> Column:
@@ -75,6 +73,30 @@ def verified_id_bytes(chunks: DataFrame, shortest: int) -> int:
     raise ValueError("Two different chunks have the same SHA-256 digest.")
 
 
+def _recipes(docs: DataFrame, parts: Column, width: int) -> DataFrame:
+    recipes = docs.select("doc_id", "text", parts.alias("parts")).select(
+        F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("member"),
+        F.transform("parts", lambda chunk: _chunk_id(chunk, width)).alias("recipe"),
+        F.sha2(text_bytes(), 256).alias("text_sha256"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return materialize(recipes, "recipes")
+
+
+def _recurring_chunks(docs: DataFrame, parts: Column, recipes: DataFrame, width: int) -> DataFrame:
+    """At least every ``chunk`` whose identifier occurs twice; no other can be in a collision.
+
+    Only the texts that hold such a chunk are cut again.
+    """
+    ids = recipes.select("text_hash", F.explode("recipe").alias("id"))
+    recurring = Sieve.of_repeats(ids, F.xxhash64("id"))
+    holders = Sieve.of(recurring.split(ids, F.xxhash64("id"))[0], F.col("text_hash"))
+    texts, _ = holders.split(docs.select("text"), F.xxhash64("text"))
+    # For a plain explode, Spark would cut each text once more just to filter out the empty ones.
+    chunks = texts.select(F.explode_outer(parts).alias("chunk"))
+    return recurring.split(chunks, F.xxhash64(_chunk_id(F.col("chunk"), width)))[0]
+
+
 def _chunk_id(chunk: Column, width: int) -> Column:
     return F.substring(F.unhex(F.sha2(chunk, 256)), 1, width)
 

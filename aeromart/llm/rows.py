@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.columns import ColumnLike
 from aeromart.operators.joins import hot_keys, lookup
 from aeromart.operators.ordering import in_sequence
+from aeromart.operators.sieve import Sieve
 from aeromart.sources.scratch import materialize
 
 
@@ -77,3 +78,18 @@ def fetch_rows(tagged: DataFrame, chosen: DataFrame, order_by: Sequence[str] = (
     originals = tagged.select("doc_id.digest", "row").dropDuplicates(["digest"])
     fetched = originals.join(chosen.select("doc_id.digest", *order_by), "digest")
     return (fetched.orderBy(*order_by) if order_by else fetched).select("row.*")
+
+
+def keep_rows(tagged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One original row for each tag that is ``kept``, given a verdict on every tagged row.
+
+    Only dropped and repeated rows have to meet their verdicts; the rest stay where they are read.
+    """
+    verdicts = materialize(verdicts.select("doc_id", "kept"), "verdicts")
+    tag = F.xxhash64("doc_id.digest")
+    is_plain = (F.count("*") == 1) & F.bool_and("kept")
+    tags = verdicts.groupBy(tag.alias("tag")).agg(is_plain.alias("is_plain"))
+    doubts = Sieve.of(tags.where(~F.col("is_plain")), F.col("tag"))
+    doubtful, plain = doubts.split(tagged, tag)
+    chosen = doubts.split(verdicts.where("kept"), tag)[0].select("doc_id").distinct()
+    return plain.select("row.*").union(fetch_rows(doubtful, chosen))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.bit_views import all_views, cheapest_blocks, rearranged
 from aeromart.llm.gray_index import spanning_links
-from aeromart.llm.rows import fetch_rows, tag_rows, text_bytes, with_group_totals
+from aeromart.llm.rows import keep_rows, tag_rows, text_bytes, with_group_totals
 from aeromart.operators.graph import connected_components
 from aeromart.operators.joins import hot_keys, lookup
 from aeromart.sources.scratch import materialize
@@ -54,7 +54,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """One row of each group, with all its columns: that with the smallest id, null being least."""
     tagged = tag_rows(docs, "text")
     groups = find_near_copies(tagged, shingle_words, max_distance)
-    return fetch_rows(tagged, groups.select(F.col("component_id").alias("doc_id")).distinct())
+    is_least = F.col("doc_id.digest") == F.col("component_id.digest")
+    return keep_rows(tagged, groups.withColumn("kept", is_least))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from aeromart.session import session_settings
 from aeromart.sources.readers import input_path, literal_table
 from aeromart.sources.schemas import FLIGHT, INPUT_TABLES, RAW_NAMES
 from aeromart.sources.warehouse import Table
@@ -199,6 +200,21 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def shuffled(spark):
+    """A counter that receives the ``bytes`` shuffled within, where no table counts as small."""
+    totals, context = Counter(), spark.sparkContext._jsc.sc()
+
+    def written_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written_so_far()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield totals
+    totals["bytes"] = written_so_far() - before
+
+
 @contextmanager
 def partitions_read(spec):
     """A set that receives the partitions of a table that are read within; "all" for a full scan."""
