@@ -27,7 +27,7 @@ KNOWN = [
 
 def brute_force(row):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, regex, group, least) in enumerate(KNOWN)
         for match in re.finditer(regex, row["text"] or "")
         if len(match[group]) >= least
@@ -91,9 +91,14 @@ def test_allow_list_suppresses_entropy_but_no_known_pattern(spark):
     assert kinds_found(spark, harmless) == [[], [], []]
     assert all(kinds_found(spark, harmless, allow_list=[]))
     assert kinds_found(spark, [f"token={HEX}"], allow_list=[HEX]) == [
-        [("assign", 6, 38), ("hex", 6, 38)]
+        [("assign", 0, 38), ("hex", 6, 38)]
     ]
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    texts = ['😀 Api_Key" : "abcdef" x', "password = abcde", "secret=abcde token=abcdef"]
+    assert kinds_found(spark, texts) == [[("assign", 2, 20)], [], [("assign", 13, 25)]]
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
