@@ -41,3 +41,10 @@ def test_small_files_do_not_pile_up(spark, warehouse, monkeypatch):
         silver.upsert_silver(silver.cleanse_flights(arrival)[0], warehouse)
     table = warehouse.table(silver.LIVE_SILVER)
     assert (table.read().count(), len(data_files(table))) == (3, 1)
+
+
+def test_rebuilding_silver_compares_only_repeated_flights(spark, staging, warehouse):
+    with shuffled(spark) as moved:
+        counts = silver.rebuild_silver(staging.union(staging.where("flight_id < 5")), warehouse)
+    assert (counts.rows_in, counts.rows_out) == (FLIGHTS + 5, FLIGHTS)
+    assert moved["bytes"] < 1.2 * TABLE_BYTES
