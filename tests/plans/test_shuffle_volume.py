@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.plans.changes import gold_feed
 from aeromart.plans.lake import silver
+from aeromart.plans.lake.gold import GOLD_FACT
 from aeromart.sources import warehouse as storage
 from aeromart.sources.scratch import materialize
-from tests.support import data_files, flight, input_table, shuffled
+from tests.support import CARRIERS, data_files, flight, input_table, shuffled
 
 FLIGHTS = 2000
 # A made-up file name of random digits makes up nearly all of each row.
@@ -48,3 +50,10 @@ def test_rebuilding_silver_compares_only_repeated_flights(spark, staging, wareho
         counts = silver.rebuild_silver(staging.union(staging.where("flight_id < 5")), warehouse)
     assert (counts.rows_in, counts.rows_out) == (FLIGHTS + 5, FLIGHTS)
     assert moved["bytes"] < 1.2 * TABLE_BYTES
+
+
+def test_seeding_moves_each_flight_once_for_both_layers(spark, staging, warehouse):
+    with shuffled(spark) as moved:
+        gold_feed.seed_lake(staging, input_table(spark, "carriers", CARRIERS), warehouse)
+    assert warehouse.read(GOLD_FACT).count() == FLIGHTS
+    assert moved["bytes"] < 1.2 * TABLE_BYTES
