@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.plans.changes import gold_feed
+from aeromart.plans.changes import gold_feed, recovery
 from aeromart.plans.lake import silver
 from aeromart.plans.lake.gold import GOLD_FACT
 from aeromart.sources import warehouse as storage
 from aeromart.sources.scratch import materialize
-from tests.support import CARRIERS, data_files, flight, input_table, shuffled
+from tests.support import CARRIERS, change, data_files, flight, input_table, shuffled
 
 FLIGHTS = 2000
 # A made-up file name of random digits makes up nearly all of each row.
@@ -25,6 +25,13 @@ def staging(spark):
     return materialize(rows.withColumns(own).drop("id").coalesce(2), "staging")
 
 
+@pytest.fixture
+def source(spark, staging):
+    """The snapshot, a feed that deletes one flight, and the carriers."""
+    changes = input_table(spark, "flight_changes", [change(10, 1, 7)])
+    return staging, changes, input_table(spark, "carriers", CARRIERS)
+
+
 def test_a_merge_moves_new_flights_once_and_stored_ones_never(spark, staging, warehouse):
     with shuffled(spark) as first:
         silver.merge_silver(staging, warehouse)
@@ -57,3 +64,10 @@ def test_seeding_moves_each_flight_once_for_both_layers(spark, staging, warehous
         gold_feed.seed_lake(staging, input_table(spark, "carriers", CARRIERS), warehouse)
     assert warehouse.read(GOLD_FACT).count() == FLIGHTS
     assert moved["bytes"] < 1.2 * TABLE_BYTES
+
+
+def test_a_reload_moves_each_flight_once(spark, source, warehouse):
+    with shuffled(spark) as moved:
+        recovery.reload_gold(*source, warehouse)
+    assert warehouse.read(GOLD_FACT).count() == FLIGHTS - 1
+    assert moved["bytes"] < 1.2 * TABLE_BYTES
