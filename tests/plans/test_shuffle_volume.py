@@ -71,3 +71,13 @@ def test_a_reload_moves_each_flight_once(spark, source, warehouse):
         recovery.reload_gold(*source, warehouse)
     assert warehouse.read(GOLD_FACT).count() == FLIGHTS - 1
     assert moved["bytes"] < 1.2 * TABLE_BYTES
+
+
+def test_a_purge_moves_no_unchanged_flight(spark, source, warehouse):
+    staging, changes, carriers = source
+    gold_feed.seed_lake(staging, carriers, warehouse)
+    with shuffled(spark) as moved:
+        recovery.purge_stale_rows(staging, changes, warehouse)
+    for spec in (GOLD_FACT, silver.LIVE_SILVER):
+        assert warehouse.read(spec).count() == FLIGHTS - 1
+    assert moved["bytes"] < 0.1 * TABLE_BYTES
