@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.joins import with_membership
 from aeromart.operators.run_log import LoadCounts, RunLog
+from aeromart.operators.sieve import split_matches
 from aeromart.plans.changes.gold_feed import follow_feed, seed_lake
 from aeromart.plans.flights import LAKE_SYSTEM
 from aeromart.plans.lake.gold import GOLD_FACT
@@ -33,8 +34,12 @@ def finish_change_feed(
 
 def flights_by_feed(warehouse: Warehouse) -> DataFrame:
     """Gold's flights, each ``fed_by`` CHANGES, FILES or BOTH."""
-    gold, fed = warehouse.read(GOLD_FACT), warehouse.read(CHANGE_FED_KEYS)
-    feed = F.when(F.isnull("delivered_in"), "CHANGES").when(F.col("was_fed"), "BOTH")
-    return with_membership(gold, "flight_hk", fed, "flight_hk", "was_fed").select(
+    gold, undelivered = warehouse.read(GOLD_FACT), F.isnull("delivered_in")
+    # Only a delivered flight can have come both ways, so no other is looked up.
+    delivered = gold.where(~undelivered)
+    fed, _ = split_matches(warehouse.read(CHANGE_FED_KEYS), delivered, ["flight_hk"])
+    delivered = with_membership(delivered, "flight_hk", fed, "flight_hk", "was_fed")
+    feed = F.when(undelivered, "CHANGES").when(F.col("was_fed"), "BOTH")
+    return delivered.unionByName(gold.where(undelivered), allowMissingColumns=True).select(
         "flight_hk", "flight_date", "arr_delay", feed.otherwise("FILES").alias("fed_by")
     )

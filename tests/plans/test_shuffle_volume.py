@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aeromart.plans.changes import gold_feed, recovery
 from aeromart.plans.lake import silver
 from aeromart.plans.lake.gold import GOLD_FACT
+from aeromart.plans.migration import handover
 from aeromart.sources import warehouse as storage
 from aeromart.sources.scratch import materialize
 from tests.support import CARRIERS, change, data_files, flight, input_table, shuffled
@@ -81,3 +82,11 @@ def test_a_purge_moves_no_unchanged_flight(spark, source, warehouse):
     for spec in (GOLD_FACT, silver.LIVE_SILVER):
         assert warehouse.read(spec).count() == FLIGHTS - 1
     assert moved["bytes"] < 0.1 * TABLE_BYTES
+
+
+def test_flights_that_no_file_brought_are_not_looked_up(spark, source, warehouse):
+    handover.finish_change_feed(*source, warehouse)
+    with shuffled(spark) as moved:
+        feeds = [row.fed_by for row in handover.flights_by_feed(warehouse).collect()]
+    assert feeds == ["CHANGES"] * FLIGHTS
+    assert moved["bytes"] < FLIGHTS
