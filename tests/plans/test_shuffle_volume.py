@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.operators.changes import apply_changes
 from aeromart.plans.changes import gold_feed, recovery
 from aeromart.plans.lake import silver
 from aeromart.plans.lake.gold import GOLD_FACT
@@ -90,3 +91,12 @@ def test_flights_that_no_file_brought_are_not_looked_up(spark, source, warehouse
         feeds = [row.fed_by for row in handover.flights_by_feed(warehouse).collect()]
     assert feeds == ["CHANGES"] * FLIGHTS
     assert moved["bytes"] < FLIGHTS
+
+
+def test_applying_a_feed_moves_no_unchanged_flight(spark, source):
+    staging, changes, _ = source
+    target = staging.select("flight_id", F.col("source_file").alias("origin_city"))
+    with shuffled(spark) as moved:
+        applied = materialize(apply_changes(target, changes, ["flight_id"]), "applied")
+    assert applied.count() == FLIGHTS - 1
+    assert moved["bytes"] < 0.1 * TABLE_BYTES
